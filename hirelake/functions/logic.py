@@ -1,4 +1,4 @@
-"""Helpers that build expressions from Python collections."""
+"""Helpers for putting expressions together."""
 
 import json
 import operator
@@ -33,6 +33,15 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def once(costly: Column) -> Column:
+    """Select a costly expression so that it is evaluated once per row.
+
+    The optimizer copies a plain column's expression into every filter on that column. It leaves
+    the output of a generator alone.
+    """
+    return F.explode(F.array(costly))
+
+
 def _combine(join: Callable[[Column, Column], Column], conditions: list[Column]) -> Column:
     """Join pairwise, so that long lists give a shallow tree that the analyzer can walk."""
     if len(conditions) == 1:

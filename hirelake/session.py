@@ -1,7 +1,11 @@
-"""The Spark session that the command line and the tests run on."""
+"""Starting a Spark session, and running several jobs on it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -26,3 +30,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that a small job does not leave the cluster idle.
+
+    Returns their results in order. An error is raised only after every step has ended.
+    """
+    in_callers_job_group = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(copy_context().run, step) for step in in_callers_job_group]
+    return [step.result() for step in running]

@@ -25,13 +25,15 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def last_name(self) -> str | None:
-        """The name in this folder that sorts last, or None if there is none."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        if not len(entries):
-            return None
-        self._jvm.java.util.Arrays.sort(entries)
-        return entries[len(entries) - 1].getPath().getName()
+    def files_and_bytes(self) -> tuple[int, int]:
+        """How many files lie here, at any depth, and their total size."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
+    def last_match(self) -> str | None:
+        """Taking the location as a pattern, the matching name that sorts last, if any."""
+        matches = self._fs.globStatus(self._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hirelake.schemas import INPUT_TABLES
+from hirelake.schemas import INPUT_TABLES, WAREHOUSE_TABLES
 from hirelake.sources.filesystem import Location
+from hirelake.sources.warehouse import Transaction, Warehouse
 
 # How much input a stream takes into one batch while it works off a backlog.
 BATCH_BYTES = 256 * 2**30
 
+_LEAST_TASK_BYTES = 128 * 2**10
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 class DataFolder:
     """The input tables under one folder, read with their declared schemas."""
@@ -28,14 +32,13 @@ class DataFolder:
     def spread(self, name: str) -> DataFrame:
         """Scan a table for work that costs much per row, such as parsing.
 
-        A table too small to give every core a split is dealt out over the cores. Larger tables
-        are read as they lie, without a shuffle.
+        A table with too few splits to busy the cores is dealt out over as many of them as its
+        size warrants. Large tables are read as they lie, without a shuffle.
         """
-        rows = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores:
-            return rows.repartition(cores)
-        return rows
+        files, size = Location(self.spark, self._path(name)).files_and_bytes()
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+        splits = max(files, size // _ROW_GROUP_BYTES, 1)
+        return self.table(name).repartition(tasks) if 2 * splits <= tasks else self.table(name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as a stream: the files it has now, then those that land later."""
@@ -48,6 +51,22 @@ class DataFolder:
             return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
         return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 
+    def as_warehouse(self, folder: str | None = None) -> Warehouse:
+        """A warehouse that starts as a copy of the stored employers, vacancies and rates.
+
+        If ``folder`` already holds a warehouse, that one is returned as it is.
+        """
+        warehouse = Warehouse(self.spark, folder)
+        if not warehouse.snapshot().version:
+            with warehouse.transaction() as draft:
+                self.attach_to(draft, *WAREHOUSE_TABLES)
+        return warehouse
+
+    def attach_to(self, draft: Transaction, *names: str) -> None:
+        """Put tables into a warehouse. No data is moved, and this folder is never changed."""
+        for name in names:
+            draft.attach(name, self._path(name), INPUT_TABLES[name])
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -12,12 +12,14 @@ reader keeps its version for as long as it needs. There must be one writer at a
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hirelake.session import side_by_side
 from hirelake.sources.filesystem import Location
 from hirelake.sources.scratch import new_folder
 
@@ -45,11 +47,12 @@ class Snapshot:
         return self._scan(StructType.fromJson(self.tables[name]["schema"]), self.parts(name))
 
     def parts(self, name: str) -> list[str]:
-        """The folders that hold the table, relative to the warehouse."""
+        """The folders that hold the table: relative to the warehouse, or URIs if attached."""
         return self.tables[name]["parts"] if name in self else []
 
     def _scan(self, schema: StructType, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{part}" for part in parts])
+        paths = [f"{self.folder}/{part}" if part.startswith("tables/") else part for part in parts]
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Transaction(Snapshot):
@@ -72,6 +75,30 @@ class Transaction(Snapshot):
             rows = rows.select(*stored.names)
         return self._write(name, rows, earlier=self.parts(name))
 
+    def write(
+        self,
+        replace: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Replace and append to several tables, none made from another, at the same time."""
+        side_by_side(
+            self.spark,
+            *[partial(self.replace, name, rows) for name, rows in (replace or {}).items()],
+            *[partial(self.append, name, rows) for name, rows in (append or {}).items()],
+        )
+
+    def drop(self, *names: str) -> None:
+        """Leave tables out of this version, if they exist. Earlier versions keep them."""
+        for name in names:
+            self.tables.pop(name, None)
+
+    def attach(self, name: str, path: str, schema: StructType) -> None:
+        """Start the table from Parquet files that lie elsewhere, without copying them.
+
+        They are only ever read. Later changes to the table go to the warehouse's own folders.
+        """
+        self.tables[name] = {"schema": schema.jsonValue(), "parts": [Location(self.spark, path).uri]}
+
     def _write(self, name: str, rows: DataFrame, earlier: list[str]) -> DataFrame:
         part = f"tables/{name}/{self.version:08d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{part}")
@@ -80,24 +107,18 @@ class Transaction(Snapshot):
 
 
 class Warehouse:
-    """The tables under ``folder``, which need not exist yet."""
+    """The tables under ``folder``, which need not exist yet; by default a new scratch folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = str(folder or new_folder(spark, "warehouse")).rstrip("/")
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the shared checkpoint folder."""
-        return cls(spark, new_folder(spark, "warehouse"))
-
-    def snapshot(self) -> Snapshot:
-        """The current version; version 0, without tables, if nothing was ever published."""
-        # Unpublished drafts begin with a dot, so they sort before every version.
-        latest = Location(self.spark, f"{self.folder}/versions").last_name() or "."
-        if latest.startswith("."):
-            return Snapshot(self.spark, self.folder, 0, {}, {})
-        return Snapshot(self.spark, self.folder, **json.loads(self._version(latest).read_text()))
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The given version, by default the current one. Version 0 has no tables."""
+        version = self._current_version() if version is None else version
+        content = json.loads(self._listing(version).read_text()) if version else {}
+        tables, notes = content.get("tables", {}), content.get("notes", {})
+        return Snapshot(self.spark, self.folder, version, tables, notes)
 
     def read(self, name: str) -> DataFrame:
         """A table of the current version. To read several, take one ``snapshot``."""
@@ -110,10 +131,9 @@ class Warehouse:
 
     def publish(self, draft: Transaction) -> None:
         """Make the draft current. Raises FileExistsError if another writer got there first."""
-        content = {"version": draft.version, "tables": draft.tables, "notes": draft.notes}
-        pending = self._version(f".{uuid.uuid4().hex}")
-        pending.write_text(json.dumps(content))
-        pending.move_to(self._version(f"{draft.version:012d}.json"))
+        pending = Location(self.spark, f"{self.folder}/versions/.{uuid.uuid4().hex}")
+        pending.write_text(json.dumps({"tables": draft.tables, "notes": draft.notes}))
+        pending.move_to(self._listing(draft.version))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -122,5 +142,9 @@ class Warehouse:
         yield draft
         self.publish(draft)
 
-    def _version(self, file_name: str) -> Location:
-        return Location(self.spark, f"{self.folder}/versions/{file_name}")
+    def _current_version(self) -> int:
+        last = Location(self.spark, f"{self.folder}/versions/*.json").last_match()
+        return int(last.removesuffix(".json")) if last else 0
+
+    def _listing(self, version: int) -> Location:
+        return Location(self.spark, f"{self.folder}/versions/{version:012d}.json")
