@@ -32,16 +32,11 @@ def crawl(
     A rerun on the same ``landing`` resumes the crawl; use a new one to fetch fresh data.
     """
     api_url = api_url.rstrip("/")
-
-    def single_request(url: str) -> DataFrame:
-        request = literal_table(landing.spark, [(url,)], "url string")
-        return request.withColumn("request_id", F.xxhash64("url"))
-
-    fetch_pages(landing, "rate_pages", single_request(f"{api_url}/dictionaries"), source, CURRENCIES)
+    crawl_rates(landing, api_url, source)
 
     search = urlencode({"text": " or ".join(names), **EMPLOYER_PARAMETERS})
     search_url = f"{api_url}/employers?{search}&page={{page}}"
-    fetch_pages(landing, "employer_pages", single_request(search_url), source)
+    fetch_pages(landing, "employer_pages", _request(landing, search_url), source)
 
     found = check_employers(ParsedPages.of(landing.read("employer_pages"), EMPLOYER_FIELDS).records)
     listing_url = f"{api_url}/vacancies?{urlencode(VACANCY_PARAMETERS)}&page={{page}}&employer_id="
@@ -55,3 +50,15 @@ def crawl(
     )
     fetch_pages(landing, "vacancy_pages", listings, source)
     return Responses.read(landing.snapshot().read)
+
+
+def crawl_rates(landing: Warehouse, api_url: str, source: ResponseSource) -> DataFrame:
+    """Land the currency dictionary, which is all that an income refresh needs."""
+    request = _request(landing, f"{api_url.rstrip('/')}/dictionaries")
+    fetch_pages(landing, "rate_pages", request, source, CURRENCIES)
+    return landing.read("rate_pages")
+
+
+def _request(landing: Warehouse, url: str) -> DataFrame:
+    request = literal_table(landing.spark, [(url,)], "url string")
+    return request.withColumn("request_id", F.xxhash64("url"))

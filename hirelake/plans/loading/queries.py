@@ -45,8 +45,7 @@ def full_reload(
     """Replace the warehouse for a new list of employers, and rank them by their vacancies."""
     landed = rebuild.Responses.read(DataFolder(spark, data_dir).spread)
     loaded = rebuild.reload(Warehouse(spark, folder), landed, names)
-    per_employer = rankings.vacancies_per_employer(loaded.read("vacancies"))
-    return rankings.rank_companies(per_employer, loaded.read("employers"))
+    return rankings.standard_report(loaded, "company_counts")
 
 
 def employer_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

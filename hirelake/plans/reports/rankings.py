@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from hirelake.functions.text import matches_keywords
 from hirelake.operators.joins import lookup
 from hirelake.operators.ordering import number_rows
-from hirelake.plans.rates.income import is_above_average
+from hirelake.plans.rates.income import average_income, is_above_average, with_income
+from hirelake.sources.warehouse import Snapshot
 
+REPORTS = ("company_counts", "all_vacancies", "average_income", "above_average", "keyword_matches")
 DEFAULT_KEYWORDS = "программист+разработчик+Python"
 
 LISTING_COLUMNS = ("empl_name", "vac_name", "income", "vac_url", "sal_currency")
@@ -23,6 +25,25 @@ SELECTION_COLUMNS = ("income", "vac_name", "empl_name", "area_name", "vac_url",
 _ORDER_COLUMNS = ("income", "empl_name", "vac_outid", "vac_id")
 
 
+def standard_report(warehouse: Snapshot, name: str, keywords: str = DEFAULT_KEYWORDS) -> DataFrame:
+    """One of the ``REPORTS``, from a version of a warehouse."""
+    vacancies, employers = warehouse.read("vacancies"), warehouse.read("employers")
+    if "income" not in vacancies.columns:
+        vacancies = with_income(vacancies, warehouse.read("exchange_rate"))
+    match name:
+        case "company_counts":
+            return rank_companies(vacancies_per_employer(vacancies), employers)
+        case "all_vacancies":
+            return rank_by_income(vacancies, employers)
+        case "average_income":
+            return average_income(vacancies)
+        case "above_average":
+            return rank_above_average(vacancies, employers)
+        case "keyword_matches":
+            return rank_keyword_matches(vacancies, employers, keywords)
+    raise ValueError(f"{name!r} is not one of {REPORTS}")
+
+
 def best_paid_first() -> list[Column]:
     """The order of every vacancy report. It is total, so each run gives the same numbers."""
     return [F.desc("income"), F.asc_nulls_last("empl_name"), F.asc("vac_outid"), F.asc("vac_id")]
