@@ -73,13 +73,14 @@ def kind_of(value: Column) -> Column:
     return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 2))
 
 
-def spelling_at(body: Column, path: Column) -> Column:
-    """The number at a variant path as the body spells it, which parsing forgets (1.50, 1e3).
+def as_spelt(body: Column, path: Column) -> Column:
+    """The value at a variant path, with each number in it as the string that the body spells.
 
-    This parses the body again, so it belongs behind a condition that rarely holds.
+    Parsing forgets the difference between 1.50 and 1.5, or 1e3 and 1000.0. This parses the body
+    again, so it belongs behind a condition that rarely holds.
     """
     quoted = F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"')
-    return F.try_variant_get(F.try_parse_json(quoted), path, "string")
+    return F.try_variant_get(F.try_parse_json(quoted), path, "variant")
 
 
 def cast_value(kind: Column, text: Column, target: str) -> Column:

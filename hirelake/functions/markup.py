@@ -36,7 +36,8 @@ def decode_entities(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def unescape(batch: pa.Array) -> pa.Array:
-        return pa.array([text and html.unescape(text) for text in batch.to_pylist()], batch.type)
+        texts = batch.to_numpy(zero_copy_only=False)
+        return pa.array([text and html.unescape(text) for text in texts], batch.type)
 
     return unescape(text)
 

@@ -21,7 +21,8 @@ WORD_CHARACTER = r"[\p{L}\p{Nd}]"
 
 def normalize_name(name: Column | str) -> Column:
     """Lower-case a title or name, trim its spaces and turn each run of them into one."""
-    return F.regexp_replace(F.trim(F.lower(name)), " {2,}", " ")
+    name = F.trim(name)
+    return F.lower(F.when(name.contains("  "), F.regexp_replace(name, " +", " ")).otherwise(name))
 
 
 def words(text: Column | str) -> Column:
@@ -34,27 +35,25 @@ def split_terms(query: Column | str, separator: str = TERM_SEPARATOR) -> Column:
     return F.split(query, re.escape(separator), -1)
 
 
-def has_wildcard(term: str) -> bool:
-    """Whether a keyword uses ``%`` (any characters) or ``_`` (any one character)."""
-    return "%" in term or "_" in term
+def literal_parts(keyword: str) -> list[str]:
+    """What lies between a keyword's wildcards, ``%`` for any characters and ``_`` for any one."""
+    return re.split("[%_]", keyword)
 
 
-def contains_keyword(text: Column, term: str) -> Column:
-    """Whether the term occurs in the text, with ``%`` and ``_`` as wildcards.
+def keyword_pattern(keyword: str) -> str:
+    """A regular expression, for Java and Python alike, for texts in which the keyword occurs.
 
     Each stretch between two ``%`` is bound to its first occurrence. That gives the answers of
     ``LIKE`` without its backtracking, which many ``%`` on a long text would blow up.
     """
-    if not has_wildcard(term):
-        return text.contains(term)
-    stretches = (".".join(map(re.escape, part.split("_"))) for part in term.split("%"))
-    return text.rlike(r"(?s)\A" + "".join(f"(?>.*?{stretch})" for stretch in stretches))
+    stretches = (".".join(map(re.escape, part.split("_"))) for part in keyword.split("%"))
+    return r"(?s)\A" + "".join(f"(?>.*?{stretch})" for stretch in stretches)
 
 
 def matches_keywords(texts: Sequence[Column | str], query: str) -> Column:
     """Whether any ``+``-separated keyword occurs in any of the texts, ignoring case."""
     terms = sorted(set(query.lower().split(TERM_SEPARATOR)))
-    return _in_any_lowered(texts, lambda text: any_of(contains_keyword(text, t) for t in terms))
+    return _in_any_lowered(texts, lambda text: any_of(_has_keyword(text, t) for t in terms))
 
 
 def mentions_any(texts: Sequence[Column | str], terms: Iterable[str]) -> Column:
@@ -73,6 +72,11 @@ def holds_any_term(text: Column, terms: Iterable[str]) -> Column:
     return is_true(any_of(_holds(text, term) for term in terms))
 
 
+def _has_keyword(text: Column, keyword: str) -> Column:
+    is_literal = literal_parts(keyword) == [keyword]
+    return text.contains(keyword) if is_literal else text.rlike(keyword_pattern(keyword))
+
+
 def _holds(text: Column, term: str) -> Column:
     return all_of(text.contains(piece) for piece in term.split(PIECE_SEPARATOR))
 

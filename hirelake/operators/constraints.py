@@ -39,7 +39,8 @@ def flag_collisions(
     ``key_stored`` if the one column of ``stored_keys`` has it. Only contested values are joined
     back to the rows, and a small batch scans the stored keys without shuffling them.
     """
-    claiming = rows.withColumns({"_claim": claim, "_turn": F.struct(*order)})
+    turn = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    claiming = rows.withColumns({"_claim": claim, "_turn": turn})
     claims = (
         claiming.filter(F.col("_claim").isNotNull())
         .groupBy("_claim")

@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from hirelake.functions.logic import all_of
-from hirelake.sources.scratch import materialize
+from hirelake.operators.skew import HotKeys
 
 BROADCAST_SETTING = "spark.hirelake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# Share of the rows that is looked at to find hot keys. It affects balance, never the result.
-_PROBE_FRACTION = 0.01
-
 
 def is_small(table: DataFrame) -> bool:
     """Measure the table's uncompressed size and tell whether it may be broadcast."""
@@ -42,44 +39,28 @@ def lookup(
 
 
 class Lookup:
-    """The measurements behind ``lookup``, taken once for loops that repeat a join."""
+    """The measurements behind ``lookup``, to use again or to take on cheaper, similar frames."""
 
     def __init__(self, rows: DataFrame, table: DataFrame, on: str | Sequence[str]):
         self._keys = [on] if isinstance(on, str) else list(on)
-        self._hot_keys = None if is_small(table) else self._find_hot_keys(rows)
+        self._small = is_small(table)
+        self._hot_keys = None if self._small else HotKeys(rows, self._keys)
 
     def join(
         self, rows: DataFrame, table: DataFrame, how: str = "inner", *, null_safe: bool = False
     ) -> DataFrame:
         """Join frames of about the size and key spread of those that were measured."""
-        if self._hot_keys is None:
-            return join_on(rows, F.broadcast(table), self._keys, how, null_safe=null_safe)
-        # The input partition is a salt that a retried task repeats and that also parts copies.
-        salted = self._with_ways(rows).withColumn("_salt", F.spark_partition_id() % F.col("_ways"))
-        copied = self._with_ways(table).withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-        )
-        keys = [*self._keys, "_salt"]
-        joined = join_on(salted.drop("_ways"), copied.drop("_ways"), keys, how, null_safe=null_safe)
-        return joined.drop("_salt")
-
-    def _find_hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The keys with more than one task's share of the rows: fewer than there are tasks."""
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        probe = rows.select(self._key_hash().alias("_key")).sample(_PROBE_FRACTION, seed=0)
-        share = F.col("count") / probe.agg(F.count("*")).scalar()
-        ways = probe.groupBy("_key").count().select("_key", F.ceil(share * tasks).alias("_ways"))
-        return materialize(ways.filter(F.col("_ways") > 1), "hot-keys")
-
-    def _with_ways(self, frame: DataFrame) -> DataFrame:
-        """Add ``_ways``, the number of tasks that share the row's key."""
-        keyed = frame.withColumn("_key", self._key_hash())
-        return keyed.join(F.broadcast(self._hot_keys), "_key", "left").select(
-            *frame.columns, F.coalesce("_ways", F.lit(1)).cast("int").alias("_ways")
-        )
-
-    def _key_hash(self) -> Column:
-        return F.xxhash64(*self._keys)
+        keys = self._keys
+        if self._hot_keys:
+            keys, pieces = [*keys, "_salt"], F.col("_salt")
+            # The input partition is a salt that a retried task repeats and that also parts copies.
+            one_salt = F.spark_partition_id() % pieces
+            every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+            rows = self._hot_keys.with_pieces(rows, "_salt").withColumn("_salt", one_salt)
+            table = self._hot_keys.with_pieces(table, "_salt").withColumn("_salt", every_salt)
+        # Without a hint the planner would go by compressed file sizes, and might still broadcast.
+        table = table.hint("broadcast" if self._small else "merge")
+        return join_on(rows, table, keys, how, null_safe=null_safe).drop("_salt")
 
 
 def join_on(

@@ -1,21 +1,19 @@
 """Matching many search terms against many texts without pairing each with each."""
 
+import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hirelake.functions.logic import any_of, constant_array
-from hirelake.functions.text import contains_keyword, has_wildcard
+from hirelake.functions.text import keyword_pattern, literal_parts
 from hirelake.sources.scratch import materialize
 
-# Bytes of terms that one pass over the texts takes on. A wildcard term becomes an expression of
-# its own, so it is charged as much as a long one.
-PASS_BYTES = 2**20
-_WILDCARD_BYTES = 2**13
+# Bytes of terms that one pass over the texts takes on.
+PASS_BYTES = 4 * 2**20
 
 
 def with_matches(
@@ -36,49 +34,49 @@ def with_matches(
     terms there are. They are measured first, and too many for one pass are split into several.
     """
     terms = terms.select("label", "term")
-    is_pattern = F.lit(wildcards) & F.col("term").rlike("[%_]")
-    cost = F.octet_length("term") + F.when(is_pattern, _WILDCARD_BYTES).otherwise(8)
-    passes = (terms.agg(F.sum(cost)).first()[0] or 0) // pass_bytes + 1
-
-    named = {f"_text_{index}": text for index, text in enumerate(texts)}
-    rows = rows.withColumns(named).select(*keep, *named)
-    earlier = []
+    size = terms.agg(F.sum(F.octet_length("term") + 8)).first()[0] or 0
+    passes = size // pass_bytes + 1
+    rows = rows.select(*keep, F.array(*texts).alias("_texts"))
     for index in range(passes):
-        if index:
-            rows, earlier = materialize(rows, "matches"), [F.col("matches")]
         share = terms.filter(F.pmod(F.xxhash64("label", "term"), F.lit(passes)) == index)
-        found = _label_arrays([F.col(name) for name in named], share.collect(), wildcards)
-        rows = rows.withColumn("matches", F.array_distinct(F.concat(*earlier, *found)))
-    return rows.drop(*named)
+        found = _scan(F.col("_texts"), len(texts), share.collect(), wildcards)
+        if index:
+            rows, found = materialize(rows, "matches"), F.array_union("matches", found)
+        rows = rows.withColumn("matches", found)
+    return rows.drop("_texts")
 
 
-def _label_arrays(texts: list[Column], terms: list[Row], wildcards: bool) -> list[Column]:
-    """Arrays of labels that together are a row's matches."""
-    labels = defaultdict(set)
+def _scan(texts: Column, width: int, terms: list[Row], wildcards: bool) -> Column:
+    """A term with wildcards is tried only on texts in which its longest literal part is found."""
+    certain, to_try = defaultdict(list), defaultdict(list)
     for label, term in terms:
-        labels[term].add(label)
-    nothing = constant_array([], "bigint")
-    arrays = [nothing]
-    for term in [t for t in labels if not t or (wildcards and has_wildcard(t))]:
-        occurs = any_of(contains_keyword(text, term) for text in texts)
-        arrays.append(F.when(occurs, constant_array(labels.pop(term), "bigint")).otherwise(nothing))
-    return [*arrays, _scan(F.array(*texts), dict(labels))] if labels else arrays
-
+        needle = max(literal_parts(term), key=len) if wildcards else term
+        if needle == term:
+            certain[needle].append(label)
+        else:
+            to_try[needle].append((re.compile(keyword_pattern(term)), label))
+    outcomes = {needle: (certain[needle], to_try[needle]) for needle in {"", *certain, *to_try}}
 
-def _scan(texts: Column, labels: Mapping[str, set[int]]) -> Column:
     @F.arrow_udf("array<bigint>")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = ahocorasick.Automaton()
-        for term, owners in labels.items():
-            automaton.add_word(term, owners)
+        for needle in outcomes:
+            automaton.add_word(needle, needle)
         automaton.make_automaton()
 
-        def found_in(row: list[str | None]) -> list[int]:
-            hits = (owners for text in row if text for _, owners in automaton.iter(text))
-            return list(set().union(*hits))
+        def labels_in(text: str) -> Iterator[int]:
+            occurring = {needle for _, needle in automaton.iter(text)} if automaton else ()
+            for needle in ("", *occurring):
+                labels, patterns = outcomes[needle]
+                yield from labels
+                for pattern, label in patterns:
+                    if pattern.match(text):
+                        yield label
 
         for batch in batches:
-            yield pa.array(map(found_in, batch.to_pylist()), pa.list_(pa.int64()))
+            rows = batch.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).tolist()
+            found = [{x for text in row if text is not None for x in labels_in(text)} for row in rows]
+            yield pa.array(found, pa.list_(pa.int64()))
 
     # The mark keeps the optimizer from running the scan a second time for a filter on its result.
     return scan.asNondeterministic()(texts)

@@ -1,9 +1,9 @@
-"""Row numbers, running totals and previous rows without sending a whole group to one task.
+"""Row numbers, running totals and previous rows without sending a large group to one task.
 
 A window puts each of its partitions into a single task, and one without ``partitionBy`` puts the
-whole table there. Here the rows are cut into slices by ranges of the full sort key, so even one
-huge group, or a long tie on the leading column, spreads evenly. Each slice is worked on alone
-and then corrected by a summary of the slices before it.
+whole table there. Here such rows are cut into slices by ranges of the full sort key, so even a
+long tie on the leading column spreads evenly. Each slice is worked on alone and then corrected
+by a summary of the others.
 
 The slices are written once. Range bounds come from a sample, and two evaluations of the same
 plan could otherwise cut in different places.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.logic import constant_array
 from hirelake.operators.joins import join_on
+from hirelake.operators.skew import HotKeys
 from hirelake.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -50,16 +51,33 @@ def number_within(
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Window functions over groups of any size. A null key is a group like any other."""
+    """Window functions over groups of any size. A null key is a group like any other.
+
+    Only hot groups are sliced. Where there is none, this is a plain window with one shuffle.
+    """
 
     _sliced: DataFrame
-    _keys: tuple[str, ...]
+    _keys: Sequence[str]
+    _order: Sequence[Column | str]
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        sized_like: DataFrame | None = None,
     ) -> "OrderedGroups":
-        return cls(_slice(rows, [*keys, *order]), tuple(keys))
+        """Group rows that ``order`` leaves no ties in.
+
+        If they are costly to compute, pass what they are made from as ``sized_like``, and hot
+        groups are looked for there.
+        """
+        hot_keys = HotKeys(rows if sized_like is None else sized_like, keys)
+        if hot_keys:
+            sliced = _slice(rows.filter(hot_keys.is_hot()), [*keys, *order])
+            rows = sliced.unionByName(rows.filter(~hot_keys.is_hot()), allowMissingColumns=True)
+        return cls(rows, keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -104,18 +122,20 @@ class OrderedGroups:
     ) -> DataFrame:
         """Add the ``local`` window columns, and those ``carried`` over from other slices.
 
-        Only the first and the last group of a slice can reach into another one, so the
-        broadcast holds at most two rows per slice.
+        The broadcast has at most one row per slice plus one per hot key.
         """
-        piece = [_SLICE, *self._keys]
-        summaries = self._sliced.groupBy(*piece).agg(*[c.alias(n) for n, c in summary.items()])
-        pieces = F.count("*").over(Window.partitionBy(*self._keys))
-        shared = summaries.withColumns({**carried, "_pieces": pieces}).filter(F.col("_pieces") > 1)
-        corrections = F.broadcast(shared.select(*piece, *carried))
-        return join_on(self._sliced.withColumns(local), corrections, piece, "left", null_safe=True)
+        rows = self._sliced.withColumns(local)
+        if _SLICE not in rows.columns:
+            return rows.withColumns({name: F.lit(None) for name in carried})
+        piece = [*self._keys, _SLICE]
+        pieces = self._sliced.filter(F.col(_SLICE).isNotNull()).groupBy(*piece)
+        summaries = pieces.agg(*[value.alias(name) for name, value in summary.items()])
+        corrections = F.broadcast(summaries.withColumns(carried).select(*piece, *carried))
+        return join_on(rows, corrections, piece, "left", null_safe=True)
 
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self._keys).orderBy(_TICK)
+        piece = [column for column in (*self._keys, _SLICE) if column in self._sliced.columns]
+        return Window.partitionBy(*piece).orderBy(*self._order)
 
     def _over_slices(self) -> WindowSpec:
         return Window.partitionBy(*self._keys).orderBy(_SLICE)

@@ -1,7 +1,7 @@
 """Exact percentiles per group.
 
 Spark's own ``percentile`` holds every distinct value of a group in one task's memory. Here equal
-values are counted first and the counts are accumulated in slices, so no task holds a group.
+values are counted first, and the counts of a large group are accumulated in slices.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFra
     """
     counted = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight"))
     ranked = F.when(F.col("value").isNotNull(), F.col("weight")).otherwise(0)
-    groups = OrderedGroups.of(counted, keys, ["value"])
+    groups = OrderedGroups.of(counted, keys, ["value"], sized_like=rows)
     return groups.with_sums(running={"at_most": ranked}, totals={"known": ranked}).rows
 
 

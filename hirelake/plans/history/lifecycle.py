@@ -19,7 +19,7 @@ def salary_versions(feed: DataFrame) -> DataFrame:
     salary = F.struct(*SALARY_COLUMNS)
     changed = ~salary.eqNullSafe(F.col("previous"))
     versioned = (
-        OrderedGroups.of(sightings, ["vac_outid"], SIGHTING_ORDER)
+        OrderedGroups.of(sightings, ["vac_outid"], SIGHTING_ORDER, sized_like=identified(feed))
         .with_previous("previous", salary)
         .with_sums(running={"version": changed.cast("int")})
         .rows

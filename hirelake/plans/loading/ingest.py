@@ -33,13 +33,10 @@ def check_employers(records: DataFrame) -> DataFrame:
     return records.withColumn("reason", rules.cast_rule(otherwise=no_id))
 
 
-def with_owner(rows: DataFrame, employers: DataFrame, host: str = BOARD_HOST) -> DataFrame:
-    """Add the ``employer_id`` of the first employer on the board with the row's ``employer_outid``.
-
-    Rows without such an employer are left out.
-    """
+def listing_owners(employers: DataFrame, host: str = BOARD_HOST) -> DataFrame:
+    """Per ``employer_outid``, the first employer on the board that has it and gets its vacancies."""
     listed = employers.filter(is_on_board(host)).groupBy("employer_outid")
-    return lookup(rows, listed.agg(F.min("employer_id").alias("employer_id")), "employer_outid")
+    return listed.agg(F.min("employer_id").alias("employer_id"))
 
 
 def load_employers(
@@ -77,31 +74,35 @@ def load_vacancies(
 
     A ``strict`` load raises ``RejectedRecords`` instead of quarantining a record.
     """
-    load_parsed_vacancies(draft, ParsedPages.of(responses, VACANCY_FIELDS), host, strict=strict)
-
-
-def load_parsed_vacancies(
-    draft: Transaction, parsed: ParsedPages, host: str = BOARD_HOST, *, strict: bool = False
-) -> None:
-    """The part of ``load_vacancies`` that has to wait for the employers and the rates."""
-    employers = draft.read("employers")
+    parsed = _parse_listings(responses, listing_owners(draft.read("employers"), host))
     order = ("employer_id", *RECORD_ORDER)
-    records = with_owner(parsed.records, employers, host)
-    checked = rules.check_vacancies(records, draft.read("exchange_rate"))
+    checked = rules.check_vacancies(parsed.records, draft.read("exchange_rate"))
     start = rules.next_key(draft, "vacancies", "vac_id")
     verdicts = rules.assign_keys(rules.check_urls(checked, order, draft), order, "vac_id", start)
     if strict:
         _raise_if_any(verdicts.rejected)
-    pages = with_owner(parsed.pages, employers, host)
     draft.write(
         append={"vacancies": rules.as_stored(verdicts.accepted, draft)},
         replace={
             "quarantined_vacancies": parsed.quarantine(verdicts.rejected, VACANCY_FIELDS),
-            "vacancy_load_report": _load_report(pages, verdicts, "employer_id"),
+            "vacancy_load_report": _load_report(parsed.pages, verdicts, "employer_id"),
         },
     )
 
 
+def _parse_listings(responses: DataFrame, owners: DataFrame) -> ParsedPages:
+    """Parse the responses that have an owner, and stamp them with its ``employer_id``.
+
+    The others are dropped unparsed. Only if some request names several employers must they be
+    parsed too, since one of them could then be the response that counts for its page.
+    """
+    employer = F.col("employer_outid")
+    requests = responses.groupBy("request_id").agg((F.min(employer) < F.max(employer)).alias("mixed"))
+    how = "inner" if requests.filter("mixed").isEmpty() else "left"
+    parsed = ParsedPages.of(lookup(responses, owners, "employer_outid", how), VACANCY_FIELDS)
+    return parsed.where(F.col("employer_id").isNotNull())
+
+
 def _raise_if_any(rejected: DataFrame) -> None:
     for record in rejected.select("response_id", "item_pos", "reason").take(1):
         raise rules.RejectedRecords(

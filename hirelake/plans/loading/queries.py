@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.operators.joins import lookup
 from hirelake.operators.ordering import number_rows
 from hirelake.plans.loading import ingest, rebuild, rules, staging
 from hirelake.plans.loading.fields import EMPLOYER_FIELDS, VACANCY_FIELDS
@@ -175,7 +176,8 @@ def column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def dependent_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored employer that each vacancy response belongs to."""
     data = DataFolder(spark, data_dir)
-    owned = ingest.with_owner(data.table("vacancy_pages"), data.table("employers"))
+    owners = ingest.listing_owners(data.table("employers"))
+    owned = lookup(data.table("vacancy_pages"), owners, "employer_outid")
     return owned.select("response_id", "request_id", "page", "employer_outid", "employer_id")
 
 

@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame
 from hirelake.functions.logic import is_true
 from hirelake.functions.text import TERM_SEPARATOR
 from hirelake.operators.ordering import number_rows
-from hirelake.plans.loading.fields import VACANCY_FIELDS
-from hirelake.plans.loading.ingest import BOARD_HOST, load_employers, load_parsed_vacancies
+from hirelake.plans.loading.ingest import BOARD_HOST, load_employers, load_vacancies
 from hirelake.plans.rates.downloads import latest_rates, store_rates
 from hirelake.plans.rates.income import average_income, is_above_average
 from hirelake.plans.reports import rankings
 from hirelake.session import side_by_side
-from hirelake.sources.responses import ParsedPages
 from hirelake.sources.warehouse import Snapshot, Transaction, Warehouse
 
 DEFAULT_EMPLOYERS = ("маркет", "софт", "логистик", "строй", "фарм", "энерго")
@@ -84,13 +82,12 @@ def _rebuild(
     draft: Transaction, responses: Responses, names: Sequence[str], host: str, strict: bool
 ) -> None:
     draft.drop(*draft.tables)
-    parsed, *_ = side_by_side(
+    side_by_side(
         draft.spark,
-        lambda: ParsedPages.of(responses.vacancy_pages, VACANCY_FIELDS),
         lambda: load_employers(draft, responses.employer_pages, names, strict=strict),
         lambda: store_rates(draft, latest_rates(responses.rate_pages), responses.rate_pages),
     )
-    load_parsed_vacancies(draft, parsed, host, strict=strict)
+    load_vacancies(draft, responses.vacancy_pages, host, strict=strict)
 
 
 def _reports(tables: Snapshot, keywords: str) -> tuple[DataFrame, dict[str, DataFrame]]:

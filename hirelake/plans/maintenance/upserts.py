@@ -27,14 +27,14 @@ def append_vacancies(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     a retry also skips the rows that have no URL to collide on.
     """
     with warehouse.transaction() as draft:
-        batch = each_sighting_once(rules.with_defaults(batch))
+        batch = rules.with_defaults(batch)
         if "appended_rows" in draft:
-            batch = batch.join(draft.read("appended_rows"), "feed_id", "left_anti")
+            done = draft.read("appended_rows").select("feed_id")
+            batch = lookup(batch, done, "feed_id", "left_anti")
         checked = rules.check_vacancies(batch, draft.read("exchange_rate"), draft.read("employers"))
+        checked = each_sighting_once(rules.check_urls(checked, ["feed_id"], draft))
         start = rules.next_key(draft, "vacancies", "vac_id")
-        accepted, rejected = rules.assign_keys(
-            rules.check_urls(checked, ["feed_id"], draft), ["feed_id"], "vac_id", start
-        )
+        accepted, rejected = rules.assign_keys(checked, ["feed_id"], "vac_id", start)
         draft.write(
             append={
                 "vacancies": rules.as_stored(accepted, draft),

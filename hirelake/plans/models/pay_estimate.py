@@ -61,7 +61,7 @@ def estimate_incomes(priced: DataFrame, folder: str, features: int = FEATURES) -
 def _tokens() -> Column:
     return F.concat(
         tagged("title", words("vac_name")),
-        tagged("needs", words("vac_requirements")),
+        words("vac_requirements"),
         tagged("area", F.array("area_name")),
         tagged("employer", F.array(F.col("employer_id").cast("string"))),
     )

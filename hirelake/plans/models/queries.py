@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.plans.models import occupations, pay_estimate, roles, segments, topics
-from hirelake.plans.rates.income import priced_vacancies, with_income
+from hirelake.plans.rates.income import priced_vacancies
 from hirelake.sources.scratch import new_folder
 from hirelake.sources.tables import DataFolder
 
 
 def missing_pay_estimate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """An estimate of every vacancy's take-home income, learnt from those that state pay."""
-    data = DataFolder(spark, data_dir)
-    priced = with_income(data.spread("vacancies"), data.table("exchange_rate"))
+    priced = priced_vacancies(DataFolder(spark, data_dir), for_text_work=True)
     return pay_estimate.estimate_incomes(priced, folder or new_folder(spark, "pay-model"))
 
 

@@ -50,4 +50,4 @@ def predict_roles(details: DataFrame, folder: str, features: int = FEATURES) ->
 
 def _tokens() -> Column:
     skills = F.transform("key_skills", lambda skill: F.trim(F.lower(skill)))
-    return F.concat(tagged("text", words(blank_markup("description_html"))), tagged("skill", skills))
+    return F.concat(words(blank_markup("description_html")), tagged("skill", skills))

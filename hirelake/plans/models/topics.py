@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from hirelake.functions.logic import constant_array
 from hirelake.plans.models.titles import parsed_titles, telling_words, titled_words, word_uses
 from hirelake.sources.scratch import materialize
+from hirelake.sources.tables import literal_table
 
 _TEXTS_PER_POOL = 10
 # Online LDA learns from one random batch of about this many pools per step.
 _POOLS_PER_STEP = 300
 _STEPS = 20
 _TERMS_SHOWN = 8
+_RESULT = "vac_id bigint, topic int, topic_terms array<string>, topic_mix array<double>"
 
 
 def with_topics(vacancies: DataFrame, topics: int = 14, seed: int = 0) -> DataFrame:
@@ -36,11 +38,14 @@ def with_topics(vacancies: DataFrame, topics: int = 14, seed: int = 0) -> DataFr
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     pools = texts.groupBy("base_title", "pool").agg(F.flatten(F.collect_list("words")).alias("words"))
     pools = materialize(counter.transform(pools).select("features"), "pools")
+    pool_count = pools.count()
+    if not pool_count:
+        return literal_table(vacancies.sparkSession, [], _RESULT)
     lda = LDA(
         k=topics,
         seed=seed,
         maxIter=_STEPS,
-        subsamplingRate=min(1.0, _POOLS_PER_STEP / max(pools.count(), 1)),
+        subsamplingRate=min(1.0, _POOLS_PER_STEP / pool_count),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     )

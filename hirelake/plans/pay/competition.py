@@ -1,7 +1,9 @@
-"""How many rival offers each vacancy faces."""
+"""How many rival offers each vacancy faces.
 
-from collections.abc import Sequence
-from functools import partial
+No pairs are formed. Going down the amounts, the ranges wholly above a range are those whose
+bottom has been passed on reaching its top. Those that overlap it are the rest of the ranges whose
+top has been passed on leaving its bottom. Rivals are the market's ranges less the employer's own.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,42 +14,50 @@ from hirelake.operators.ordering import OrderedGroups
 from hirelake.session import side_by_side
 from hirelake.sources.scratch import materialize
 
-_MARKET = ("area_name", "sal_currency")
-_SCOPES = {"market": _MARKET, "own": (*_MARKET, "employer_id")}
+_MARKET = ["area_name", "sal_currency"]
 
 
 def rival_counts(vacancies: DataFrame) -> DataFrame:
-    """Count other employers' offers in the same area and currency whose range overlaps or is higher.
-
-    No pairs are formed. The ranges wholly above one are those that start above its top, and
-    those that overlap it are the rest of the ranges that end at or above its bottom. Both are
-    running totals over the distinct amounts, and rivals are the market less the employer's own.
-    """
+    """Count other employers' offers in the same area and currency that overlap or lie higher."""
     bounds = if_paid(F.col("sal_from")), if_paid(F.col("sal_to"))
     offers = vacancies.select(
-        "vac_id", *_SCOPES["own"], F.least(*bounds).alias("low"), F.greatest(*bounds).alias("high")
+        "vac_id", "employer_id", *_MARKET, F.least(*bounds).alias("bottom"), F.greatest(*bounds).alias("top")
     ).dropna()
-    tallies = side_by_side(
-        vacancies.sparkSession, *[partial(_tally, offers, keys) for keys in _SCOPES.values()]
+    counted, market = side_by_side(
+        vacancies.sparkSession, lambda: _with_own_counts(offers), lambda: _market_counts(offers)
     )
-    counted = offers
-    for (scope, keys), tally in zip(_SCOPES.items(), tallies):
-        for bound, count in (("high", "starting_above"), ("low", "reaching")):
-            table = tally.select(*keys, F.col("amount").alias(bound), F.col(count).alias(f"{scope}_{count}"))
-            counted = Lookup(offers, table, [*keys, bound]).join(counted, table)
-    higher = F.col("market_starting_above") - F.col("own_starting_above")
-    overlapping = F.col("market_reaching") - F.col("own_reaching") - higher
+    for end, count in (("top", "above"), ("bottom", "reaching")):
+        table = market.select(*_MARKET, F.col("amount").alias(end), count)
+        counted = Lookup(offers, table, [*_MARKET, end]).join(counted, table)
+    higher = F.col("above") - F.col("own_above")
+    overlapping = F.col("reaching") - F.col("own_reaching") - higher
     return counted.select("vac_id", overlapping.alias("overlapping"), higher.alias("higher"))
 
 
-def _tally(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and amount, the ranges that start above it and those that end at or above it."""
+def _ends(offers: DataFrame) -> DataFrame:
+    """Two rows per offer, each with one end as ``amount``; ``is_bottom`` is 0 or 1."""
+    return offers.select("*", F.posexplode(F.array("top", "bottom")).alias("is_bottom", "amount"))
+
+
+def _market_counts(offers: DataFrame) -> DataFrame:
+    """Per market and distinct amount, the ranges wholly ``above`` it and those ``reaching`` it."""
     amounts = (
-        offers.unpivot(list(keys), ["low", "high"], "bound", "amount")
-        .groupBy(*keys, "amount")
-        .agg(*[F.count_if(F.col("bound") == bound).alias(bound) for bound in ("low", "high")])
+        _ends(offers)
+        .groupBy(*_MARKET, "amount")
+        .agg(F.sum("is_bottom").alias("bottoms"), F.sum(1 - F.col("is_bottom")).alias("tops"))
+    )
+    downward = OrderedGroups.of(amounts, _MARKET, [F.desc("amount")], sized_like=offers)
+    summed = downward.with_sums(running={"passed": F.col("bottoms"), "reaching": F.col("tops")}).rows
+    above = (F.col("passed") - F.col("bottoms")).alias("above")
+    return materialize(summed.select(*_MARKET, "amount", above, "reaching"), "amounts")
+
+
+def _with_own_counts(offers: DataFrame) -> DataFrame:
+    """The same counts within each employer, whose amounts repeat too rarely to be worth a table."""
+    is_bottom = F.col("is_bottom")
+    order = [F.desc("amount"), "is_bottom", "vac_id"]
+    downward = OrderedGroups.of(_ends(offers), ["employer_id", *_MARKET], order)
+    summed = downward.with_sums(running={"bottoms": is_bottom, "tops": 1 - is_bottom}).rows
+    return summed.groupBy(*offers.columns).agg(
+        F.min("bottoms").alias("own_above"), F.max("tops").alias("own_reaching")
     )
-    from_the_top = OrderedGroups.of(amounts, keys, [F.desc("amount")])
-    summed = from_the_top.with_sums(running={"starting": F.col("low"), "reaching": F.col("high")}).rows
-    starting_above = (F.col("starting") - F.col("low")).alias("starting_above")
-    return materialize(summed.select(*keys, "amount", starting_above, "reaching"), "amounts")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.json_values import Field, cast_value
-from hirelake.functions.logic import is_true
+from hirelake.functions.logic import is_true, once
 from hirelake.operators.groups import last_per_key
 from hirelake.schemas import EXCHANGE_RATE
 from hirelake.sources.responses import CURRENCIES, explode_records, extract, is_usable, triage
@@ -52,8 +52,13 @@ def merge_rates(stored: DataFrame, downloads: DataFrame) -> DataFrame:
 
 def store_rates(draft: Transaction, rates: DataFrame, downloads: DataFrame) -> DataFrame:
     """Replace the rate table, and quarantine what was skipped in the downloads behind it."""
-    draft.replace("quarantined_rates", rejected_entries(downloads))
-    return draft.replace("exchange_rate", rates.select(*EXCHANGE_RATE.names))
+    draft.write(
+        replace={
+            "exchange_rate": rates.select(*EXCHANGE_RATE.names),
+            "quarantined_rates": rejected_entries(downloads),
+        }
+    )
+    return draft.read("exchange_rate")
 
 
 def _judged_entries(downloads: DataFrame) -> DataFrame:
@@ -68,4 +73,4 @@ def _judged_entries(downloads: DataFrame) -> DataFrame:
         .when((kind != "null") & ~is_true(rate > 0), "bad_rate")
     )
     not_empty = F.col("item_pos").isNotNull() | ~is_usable()
-    return entries.filter(not_empty).withColumns({"cur_rate": rate, "reason": reason})
+    return entries.filter(not_empty).withColumn("reason", once(reason)).withColumn("cur_rate", rate)

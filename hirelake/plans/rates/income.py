@@ -26,9 +26,10 @@ def with_income(vacancies: DataFrame, rates: DataFrame, tax: float = INCOME_TAX)
     return rated.withColumn("income", income_at(tax=tax)).select(*columns)
 
 
-def priced_vacancies(data: DataFolder) -> DataFrame:
+def priced_vacancies(data: DataFolder, *, for_text_work: bool = False) -> DataFrame:
     """A data folder's vacancies with their income at its stored rates."""
-    return with_income(data.table("vacancies"), data.table("exchange_rate"))
+    read = data.spread if for_text_work else data.table
+    return with_income(read("vacancies"), data.table("exchange_rate"))
 
 
 def paid_only(priced: DataFrame) -> DataFrame:

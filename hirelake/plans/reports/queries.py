@@ -39,7 +39,7 @@ def keyword_vacancies(
 ) -> DataFrame:
     """The vacancies whose title or requirements mention any of the keywords, ranked."""
     data = DataFolder(spark, data_dir)
-    priced = income.priced_vacancies(data)
+    priced = income.priced_vacancies(data, for_text_work=True)
     return rankings.rank_keyword_matches(priced, data.table("employers"), keywords)
 
 

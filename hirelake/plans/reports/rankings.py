@@ -15,6 +15,7 @@ from hirelake.functions.text import matches_keywords
 from hirelake.operators.joins import lookup
 from hirelake.operators.ordering import number_rows
 from hirelake.plans.rates.income import average_income, is_above_average, with_income
+from hirelake.sources.scratch import materialize
 from hirelake.sources.warehouse import Snapshot
 
 REPORTS = ("company_counts", "all_vacancies", "average_income", "above_average", "keyword_matches")
@@ -91,7 +92,10 @@ def rank_keyword_matches(
     priced: DataFrame, employers: DataFrame, keywords: str = DEFAULT_KEYWORDS
 ) -> DataFrame:
     """Rank the vacancies whose title or requirements hold any ``+``-separated keyword."""
-    return rank_by_income(priced.filter(has_keywords(keywords)), employers, SELECTION_COLUMNS)
+    needed = {"employer_id", *_ORDER_COLUMNS, *SELECTION_COLUMNS}
+    matches = priced.filter(has_keywords(keywords)).select(*[c for c in priced.columns if c in needed])
+    # Ranking reads its input more than once, and the text search should run only once.
+    return rank_by_income(materialize(matches, "matches"), employers, SELECTION_COLUMNS)
 
 
 def has_keywords(keywords: str) -> Column:

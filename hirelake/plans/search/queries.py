@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.markup import plain_text
 from hirelake.functions.text import holds_any_term, holds_every_term
-from hirelake.plans.rates.income import priced_vacancies, with_income
+from hirelake.plans.rates.income import priced_vacancies
 from hirelake.plans.reports.rankings import DEFAULT_KEYWORDS, has_keywords
 from hirelake.plans.search import fulltext, saved
 from hirelake.sources.tables import DataFolder
@@ -63,7 +63,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_keyword_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved keyword search's match count and ten best-paid vacancies."""
     data = DataFolder(spark, data_dir)
-    priced = with_income(data.spread("vacancies"), data.table("exchange_rate"))
+    priced = priced_vacancies(data, for_text_work=True)
     return saved.best_paid_matches(data.table("saved_searches"), priced, data.table("employers"))
 
 

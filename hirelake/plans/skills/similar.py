@@ -1,13 +1,13 @@
 """Vacancies with the most similar skills, by Jaccard similarity, without comparing all pairs.
 
-Among the vacancies that share a given subset of skills with one vacancy, those with the shortest
-lists are the most similar to it. So each subset keeps only its few shortest holders, and a
-vacancy meets just the holders of its own subsets. The work per vacancy is bounded, however
-popular its skills are or however many copies of it there are.
-
-The result is exact among vacancies with at most ``CORE_SKILLS`` skills that others have too. A
-longer list is represented by the subsets of a few samples of its skills, drawn by hash so that
-similar lists draw alike. That makes the choice approximate, but never the similarity.
+Vacancies with equal skill lists are searched for once. Among the lists that share a given subset
+of skills with one list, the shortest are the most similar to it. So each subset keeps only its
+few shortest holders, and a list meets just the holders of its own subsets. The work per list is
+bounded, however popular its skills are.
+
+The result is exact among lists of up to ``CORE_SKILLS``. A longer list is represented by the
+subsets of a few samples of its skills, drawn by hash so that similar lists draw alike. That makes
+the choice of partners approximate, but never their similarity.
 """
 
 from functools import reduce
@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.groups import top_per_key
-from hirelake.operators.joins import Lookup, lookup
-from hirelake.plans.skills.demand import skill_demand
+from hirelake.operators.joins import lookup
 from hirelake.sources.scratch import materialize
 
 CORE_SKILLS = 8
@@ -28,82 +27,102 @@ _SHORTLIST_FACTOR = 8
 
 def most_similar(listed: DataFrame, limit: int = 5) -> DataFrame:
     """For each vacancy with skills, up to ``limit`` others with a positive ``similarity``."""
-    subsets = _subsets(listed)
-    holders = top_per_key(subsets, ["subset"], ["size", "vac_outid"], limit + 1).select(
-        "subset",
-        F.col("vac_outid").alias("similar_outid"),
-        F.col("size").alias("other_size"),
-        F.col("coverage").alias("other_coverage"),
+    hashed = listed.withColumn("skill", F.xxhash64("skill"))
+    vacancies = hashed.groupBy("vac_outid").agg(F.bit_xor("skill").alias("list"), F.count("*").alias("size"))
+    vacancies = materialize(vacancies, "vacancies")
+    # No list can be needed as a partner more often than this, counting the vacancy itself.
+    copies = materialize(top_per_key(vacancies, ["list"], ["vac_outid"], limit + 1), "copies")
+    lists = lookup(hashed, copies.filter(F.col("n") == 1), "vac_outid")
+    lists = materialize(lists.select("list", "size", "skill"), "lists")
+
+    others = copies.select(F.col("list").alias("other"), "vac_outid")
+    alike = lookup(_similar_lists(lists, limit), others, "other").drop("other")
+    equal = copies.select("list", "vac_outid", F.lit(1.0).alias("similarity"))
+    partner = F.struct("n", F.col("vac_outid").alias("similar_outid"), "similarity")
+    partners = (
+        top_per_key(equal.unionByName(alike), ["list"], [F.desc("similarity"), "vac_outid"], limit + 1)
+        .groupBy("list")
+        .agg(F.sort_array(F.collect_list(partner)).alias("partners"))
     )
+    without_itself = F.filter("partners", lambda each: each.similar_outid != F.col("vac_outid"))
+    return (
+        lookup(vacancies, materialize(partners, "partners"), "list")
+        .select("vac_outid", F.posexplode(F.slice(without_itself, 1, limit)))
+        .select("vac_outid", (F.col("pos") + 1).alias("n"), "col.similar_outid", "col.similarity")
+    )
+
+
+def _similar_lists(lists: DataFrame, limit: int) -> DataFrame:
+    """For each ``list``, a few ``other`` lists with their exact ``similarity``, the best among them."""
+    subsets = _subsets(lists)
+    holder = F.struct(F.col("list").alias("other"), F.col("size").alias("other_size"))
+    holders = (
+        top_per_key(subsets, ["subset"], ["size", "list"], limit + 1)
+        .groupBy("subset")
+        .agg(F.collect_list(holder).alias("holders"))
+        .filter(F.size("holders") > 1)
+    )
+    stretch = F.greatest("size", "other_size", F.lit(CORE_SKILLS)) / CORE_SKILLS
     candidates = (
         lookup(subsets, materialize(holders, "holders"), "subset")
-        .filter(F.col("vac_outid") != F.col("similar_outid"))
-        .withColumn("coverage", F.least("coverage", "other_coverage"))
-        .groupBy("vac_outid", "similar_outid", "size", "other_size", "coverage")
+        .select("list", "size", "shared", F.inline("holders"))
+        .filter(F.col("list") != F.col("other"))
+        .groupBy("list", "other", "size", "other_size")
         .agg(F.max("shared").alias("shared"))
-        .withColumn("sampled", F.col("coverage") < 1)
-    )
-    likely = _jaccard(F.least(F.col("shared") / F.col("coverage"), "size", "other_size"))
-    shortlist = top_per_key(
-        candidates, ["vac_outid", "sampled"], [likely.desc(), "similar_outid"], limit * _SHORTLIST_FACTOR
+        .withColumn("sampled", stretch > 1)
     )
-    shortlist = materialize(shortlist.filter(F.col("sampled") | (F.col("n") <= limit)), "shortlist")
-    recounted = _count_overlap(shortlist.filter("sampled"), listed)
-    scored = recounted.unionByName(shortlist.filter(~F.col("sampled")).select(*recounted.columns))
-    scored = scored.withColumn("similarity", _jaccard(F.col("shared")))
-    best = top_per_key(scored, ["vac_outid"], [F.desc("similarity"), "similar_outid"], limit)
-    return best.select("vac_outid", "n", "similar_outid", "similarity")
+    likely = _jaccard(F.least(F.col("shared") * stretch, "size", "other_size"))
+    ranked = top_per_key(candidates, ["list", "sampled"], [likely.desc(), "other"], limit * _SHORTLIST_FACTOR)
+    shortlist = materialize(ranked.filter(F.col("sampled") | (F.col("n") <= limit)), "shortlist")
+    recounted = _count_overlap(shortlist.filter("sampled"), lists)
+    pairs = recounted.unionByName(shortlist.filter(~F.col("sampled")).select(*recounted.columns))
+    return pairs.select("list", "other", _jaccard(F.col("shared")).alias("similarity"))
 
 
 def _jaccard(shared: Column) -> Column:
     return shared / (F.col("size") + F.col("other_size") - shared)
 
 
-def _subsets(listed: DataFrame) -> DataFrame:
-    """Each vacancy's subsets as a hash ``subset`` of ``shared`` skills.
-
-    ``coverage`` is the share of the vacancy's common skills that one sample of them holds.
-    """
-    rated = lookup(listed, skill_demand(listed), "skill").withColumn("common", F.col("demand") > 1)
-    coverage = CORE_SKILLS / F.greatest(F.count_if("common"), F.lit(CORE_SKILLS))
-    lists = rated.groupBy("vac_outid").agg(F.count("*").alias("size"), coverage.alias("coverage"))
-    lists = materialize(lists, "lists")
-    common = Lookup(listed, lists, "vac_outid").join(rated.filter("common"), lists)
-
-    is_long = F.col("coverage") < 1
-    samples = F.sequence(F.lit(1), F.when(is_long, SAMPLES_OF_LONG_LIST).otherwise(1))
+def _subsets(lists: DataFrame) -> DataFrame:
+    """Each list's subsets, as a hash ``subset`` of ``shared`` skills."""
+    is_long = F.col("size") > CORE_SKILLS
+    samples = F.explode(F.sequence(F.lit(1), F.lit(SAMPLES_OF_LONG_LIST)))
+    long_lists = lists.filter(is_long)
     drawn = top_per_key(
-        common.withColumn("sample", F.explode(samples)),
-        ["vac_outid", "sample"],
-        [F.xxhash64("sample", "skill"), "skill"],
+        long_lists.withColumn("sample", samples),
+        ["list", "sample"],
+        [F.xxhash64("sample", "skill")],
         CORE_SKILLS,
     )
-    cores = drawn.groupBy(*lists.columns, "sample").agg(F.collect_list(F.xxhash64("skill")).alias("core"))
+    # Each skill of a long list is a subset too, so no list that has a partner is left without.
+    singles = long_lists.select("list", "size", "skill", F.lit(1))
+    of_long_lists = _all_subsets(drawn, "sample").union(singles).distinct()
+    return materialize(_all_subsets(lists.filter(~is_long)).union(of_long_lists), "subsets")
+
+
+def _all_subsets(skills: DataFrame, *keys: str) -> DataFrame:
+    cores = skills.groupBy("list", "size", *keys).agg(F.collect_list("skill").alias("core"))
     masks = F.explode(F.sequence(F.lit(1), (F.pow(2, F.size("core")) - 1).cast("int")))
     chosen = [
         F.when(F.getbit("mask", F.lit(index)) == 1, F.get("core", index)).otherwise(0)
         for index in range(CORE_SKILLS)
     ]
-    of_cores = cores.withColumn("mask", masks).select(
-        *lists.columns,
-        reduce(lambda left, right: left.bitwiseXOR(right), chosen).alias("subset"),
-        F.bit_count("mask").alias("shared"),
+    subset = reduce(lambda left, right: left.bitwiseXOR(right), chosen)
+    return cores.withColumn("mask", masks).select(
+        "list", "size", subset.alias("subset"), F.bit_count("mask").alias("shared")
     )
-    # Each skill of a long list is a subset too, so no vacancy with a partner is left without.
-    singles = common.filter(is_long).select(*lists.columns, F.xxhash64("skill"), F.lit(1))
-    return materialize(of_cores.union(singles).distinct(), "subsets")
 
 
-def _count_overlap(pairs: DataFrame, listed: DataFrame) -> DataFrame:
+def _count_overlap(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     """The exact ``shared`` of each pair: the shorter list's skills, looked up in the longer one."""
     own_is_shorter = F.col("size") <= F.col("other_size")
-    own, other = F.col("vac_outid"), F.col("similar_outid")
+    own, other = F.col("list"), F.col("other")
     sided = pairs.withColumns(
         {
             "shorter": F.when(own_is_shorter, own).otherwise(other),
             "longer": F.when(own_is_shorter, other).otherwise(own),
         }
     )
-    probes = lookup(sided, listed.withColumnRenamed("vac_outid", "shorter"), "shorter")
-    found = lookup(probes, listed.withColumnRenamed("vac_outid", "longer"), ["longer", "skill"])
+    probes = lookup(sided, lists.select(own.alias("shorter"), "skill"), "shorter")
+    found = lookup(probes, lists.select(own.alias("longer"), "skill"), ["longer", "skill"])
     return found.groupBy(own, other, "size", "other_size").agg(F.count("*").alias("shared"))

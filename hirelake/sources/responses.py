@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import json_values
 from hirelake.functions.json_values import Field, cast_value, key_steps, kind_of, path_steps
-from hirelake.functions.logic import once
+from hirelake.functions.logic import any_of, once
 from hirelake.sources.scratch import materialize
 
 # The board's vocabulary: the arrays that hold records, the key with a request's page count,
@@ -98,13 +98,13 @@ def extract(records: DataFrame, fields: Sequence[Field], section: str = ITEMS) -
 
     Strings come out decoded, numbers and booleans as spelt, objects and arrays as compact JSON.
     """
-    values = {
-        f"_{field.column}": F.try_variant_get("record", f"${path_steps(field.path)}", "variant")
-        for field in fields
-    }
-    kinds = {f"{field.column}_kind": kind_of(F.col(f"_{field.column}")) for field in fields}
-    texts = {field.column: _text_of(field, section) for field in fields}
-    return records.withColumns(values).withColumns(kinds).withColumns(texts).drop(*values)
+    paths = {field.column: f"${path_steps(field.path)}" for field in fields}
+    kinds = {f"{c}_kind": kind_of(F.try_variant_get("record", p, "variant")) for c, p in paths.items()}
+    number_as_text = any_of(F.col(f"{f.column}_kind") == "number" for f in fields if f.type == "string")
+    place = F.concat(F.lit(f"${key_steps(section)}["), F.col("item_pos").cast("string"), F.lit("]"))
+    source = F.when(number_as_text, json_values.as_spelt(F.col("body"), place)).otherwise(F.col("record"))
+    texts = {column: F.try_variant_get("_source", path, "string") for column, path in paths.items()}
+    return records.withColumns(kinds).withColumn("_source", source).withColumns(texts).drop("_source")
 
 
 def conform(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -123,7 +123,7 @@ def conform(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return (
         extract(records, fields)
         .withColumns(typed)
-        .withColumn("cast_failures", F.concat_ws(",", *failures))
+        .withColumn("cast_failures", once(F.concat_ws(",", *failures)))
         .drop(*[f"{field.column}_kind" for field in fields])
     )
 
@@ -174,6 +174,10 @@ class ParsedPages:
         rows = rows.withColumn("raw", raw).drop("body", "record")
         return cls(materialize(count_each_page_once(rows, first_by) if first_by else rows, "pages"))
 
+    def where(self, condition: Column) -> "ParsedPages":
+        """Keep the responses whose own columns meet the condition."""
+        return ParsedPages(self._rows.filter(condition))
+
     @property
     def records(self) -> DataFrame:
         """The records of the counted responses. Those that fail a cast keep their ``raw`` JSON."""
@@ -194,13 +198,3 @@ class ParsedPages:
         return unusable.unionByName(
             rejected.select("response_id", "item_pos", "reason", content.alias("content"))
         )
-
-
-def _text_of(field: Field, section: str) -> Column:
-    text = F.col(f"_{field.column}").cast("string")
-    if field.type != "string":
-        return text
-    before, after = F.lit(f"${key_steps(section)}["), F.lit(f"]{path_steps(field.path)}")
-    place = F.concat(before, F.col("item_pos").cast("string"), after)
-    spelt = json_values.spelling_at(F.col("body"), place)
-    return F.when(F.col(f"{field.column}_kind") == "number", spelt).otherwise(text)
