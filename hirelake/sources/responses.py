@@ -98,13 +98,18 @@ def extract(records: DataFrame, fields: Sequence[Field], section: str = ITEMS) -
 
     Strings come out decoded, numbers and booleans as spelt, objects and arrays as compact JSON.
     """
-    paths = {field.column: f"${path_steps(field.path)}" for field in fields}
-    kinds = {f"{c}_kind": kind_of(F.try_variant_get("record", p, "variant")) for c, p in paths.items()}
-    number_as_text = any_of(F.col(f"{f.column}_kind") == "number" for f in fields if f.type == "string")
+    record = F.col("record")
+    kinds, texts, needs_spelling = {}, {}, []
+    for field in fields:
+        path, kind, source = f"${path_steps(field.path)}", f"{field.column}_kind", record
+        if field.type == "string":
+            needs_spelling.append(F.col(kind) == "number")
+            source = F.when(needs_spelling[-1], F.col("_spelt")).otherwise(record)
+        kinds[kind] = kind_of(F.try_variant_get(record, path, "variant"))
+        texts[field.column] = F.try_variant_get(source, path, "string")
     place = F.concat(F.lit(f"${key_steps(section)}["), F.col("item_pos").cast("string"), F.lit("]"))
-    source = F.when(number_as_text, json_values.as_spelt(F.col("body"), place)).otherwise(F.col("record"))
-    texts = {column: F.try_variant_get("_source", path, "string") for column, path in paths.items()}
-    return records.withColumns(kinds).withColumn("_source", source).withColumns(texts).drop("_source")
+    spelt = F.when(any_of(needs_spelling), json_values.as_spelt(F.col("body"), place))
+    return records.withColumns(kinds).withColumn("_spelt", spelt).withColumns(texts).drop("_spelt")
 
 
 def conform(records: DataFrame, fields: Sequence[Field]) -> DataFrame:

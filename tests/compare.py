@@ -1,12 +1,16 @@
-"""Comparing a Spark result with DuckDB's, whatever the order of the rows."""
+"""Looking at Spark results, and comparing them with DuckDB's whatever the order of the rows."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from hirelake.schemas import INPUT_TABLES
+from hirelake.sources.tables import literal_table
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -27,6 +31,22 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+def rows_of(frame: DataFrame) -> list[tuple]:
+    """The rows as tuples, sorted with nulls last."""
+    return sorted(map(tuple, frame.collect()), key=lambda row: [(v is None, v) for v in row])
+
+
+def values_of(spark: SparkSession, schema: str, rows: list[tuple], expression: Column) -> list:
+    """An expression's value for each of the rows."""
+    return [row[0] for row in literal_table(spark, rows, schema).select(expression).collect()]
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
