@@ -111,7 +111,7 @@ def with_defaults(rows: DataFrame) -> DataFrame:
 
 def as_stored(vacancies: DataFrame, warehouse: Snapshot) -> DataFrame:
     """Give keyed rows the columns of the stored table, pricing them if it holds incomes."""
-    table = warehouse.read("vacancies").schema if "vacancies" in warehouse else PRICED_VACANCIES
+    table = warehouse.schema("vacancies") if "vacancies" in warehouse else PRICED_VACANCIES
     if "income" in table.names:
         vacancies = with_income(vacancies, warehouse.read("exchange_rate"))
     return vacancies.select(*table.names)

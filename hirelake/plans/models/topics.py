@@ -12,9 +12,9 @@ from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import literal_table
 
 _TEXTS_PER_POOL = 10
-# Online LDA learns from one random batch of about this many pools per step.
-_POOLS_PER_STEP = 300
+# Online LDA learns in steps whose batches add up to at least one pass over all pools.
 _STEPS = 20
+_LEAST_POOLS_PER_STEP = 300
 _TERMS_SHOWN = 8
 _RESULT = "vac_id bigint, topic int, topic_terms array<string>, topic_mix array<double>"
 
@@ -45,7 +45,7 @@ def with_topics(vacancies: DataFrame, topics: int = 14, seed: int = 0) -> DataFr
         k=topics,
         seed=seed,
         maxIter=_STEPS,
-        subsamplingRate=min(1.0, _POOLS_PER_STEP / pool_count),
+        subsamplingRate=min(1.0, max(_LEAST_POOLS_PER_STEP / pool_count, 1 / _STEPS)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     )

@@ -45,8 +45,10 @@ def fetch_pages(
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_page, F.lit(_PAGES_PER_RUN))))
     )
     run = F.sequence("start", F.least(F.col("start") + _PAGES_PER_RUN - 1, last_page))
-    further_pages = requests.join(runs, "request_id").select(
-        *requests.columns, F.explode(run.cast("array<int>")).alias("page")
+    further_pages = (
+        requests.join(runs, "request_id")
+        .repartition("request_id", "start")
+        .select(*requests.columns, F.explode(run.cast("array<int>")).alias("page"))
     )
     return _fetch_wave(landing, table, further_pages, source, section).drop("pages_announced")
 

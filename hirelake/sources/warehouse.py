@@ -12,7 +12,7 @@ reader keeps its version for as long as it needs. There must be one writer at a
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -42,9 +42,12 @@ class Snapshot:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
+        return self._scan(self.schema(name), self.parts(name))
+
+    def schema(self, name: str) -> StructType:
         if name not in self:
             raise LookupError(f"the warehouse at {self.folder} has no table {name!r}")
-        return self._scan(StructType.fromJson(self.tables[name]["schema"]), self.parts(name))
+        return StructType.fromJson(self.tables[name]["schema"])
 
     def parts(self, name: str) -> list[str]:
         """The folders that hold the table: relative to the warehouse, or URIs if attached."""
@@ -68,7 +71,7 @@ class Transaction(Snapshot):
         Columns are matched by name and must agree in type. A missing table is created.
         """
         if name in self:
-            stored = StructType.fromJson(self.tables[name]["schema"])
+            stored = self.schema(name)
             expected = {field.name: field.dataType.simpleString() for field in stored}
             if dict(rows.dtypes) != expected:
                 raise ValueError(f"{name} has the columns {expected}, not {dict(rows.dtypes)}")
@@ -87,6 +90,11 @@ class Transaction(Snapshot):
             *[partial(self.append, name, rows) for name, rows in (append or {}).items()],
         )
 
+    def compact(self, name: str, parts: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the table's newest ``parts`` as one, passing their rows through ``merge``."""
+        earlier, newest = self.parts(name)[:-parts], self.parts(name)[-parts:]
+        self._write(name, merge(self._scan(self.schema(name), newest)), earlier)
+
     def drop(self, *names: str) -> None:
         """Leave tables out of this version, if they exist. Earlier versions keep them."""
         for name in names:

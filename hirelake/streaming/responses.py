@@ -20,7 +20,6 @@ from hirelake.sources.responses import (
     ParsedPages,
     triage,
 )
-from hirelake.sources.scratch import materialize
 from hirelake.sources.warehouse import Snapshot, Transaction
 from hirelake.streaming.job import StreamJob, over_all_cores
 from hirelake.streaming.state import MergedTable
@@ -39,13 +38,14 @@ def vacancy_ingest(responses: DataFrame, rates: DataFrame) -> StreamJob:
         return first_per_key(keyed, ["vac_url", "own"], position).drop("own")
 
     table = MergedTable("streamed_vacancies", first_per_url)
+    quarantine = MergedTable("quarantined_streamed_vacancies")
 
     def apply(draft: Transaction, batch: DataFrame) -> None:
         parsed = ParsedPages.of(over_all_cores(batch), VACANCY_FIELDS, first_by=None)
         checked = rules.check_vacancies(parsed.records, rates)
-        table.upsert(draft, with_income(checked.filter(rules.is_accepted()).select(*columns), rates))
+        table.add(draft, with_income(checked.filter(rules.is_accepted()).select(*columns), rates))
         rejected = checked.filter(~rules.is_accepted())
-        draft.append("quarantined_vacancies", parsed.quarantine(rejected, VACANCY_FIELDS))
+        quarantine.add(draft, parsed.quarantine(rejected, VACANCY_FIELDS))
 
     return StreamJob("vacancy_ingest", responses, apply, table.read)
 
@@ -76,9 +76,8 @@ def request_progress(responses: DataFrame) -> StreamJob:
     progress = _running_totals("request_progress", "request_id")
 
     def apply(draft: Transaction, changed: DataFrame) -> None:
-        changed = materialize(changed, "batch")
-        pages.upsert(draft, changed)
-        progress.upsert(draft, request_totals(pages.read_touched(draft, changed, ["request_id"])))
+        changed = pages.add(draft, changed)
+        progress.add(draft, request_totals(pages.read_touched(draft, changed, ["request_id"])))
 
     def result(tables: Snapshot) -> DataFrame:
         announced = F.col("pages_announced")
@@ -107,7 +106,7 @@ def page_health(responses: DataFrame, length: str = "60 minutes", step: str = "1
         )
     )
     table = _running_totals("page_health", "window_start")
-    return StreamJob("page_health", windows, table.upsert, table.read)
+    return StreamJob("page_health", windows, table.add, table.read)
 
 
 def _running_totals(name: str, *keys: str) -> MergedTable:

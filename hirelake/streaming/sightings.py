@@ -37,7 +37,7 @@ def vacancy_upsert(feed: DataFrame, rates: DataFrame) -> StreamJob:
     def apply(draft: Transaction, batch: DataFrame) -> None:
         seen = F.col("fetched_at")
         priced = with_income(batch.dropna(subset="vac_outid"), rates)
-        table.upsert(draft, priced.withColumns({"archived": is_archived(), "first_seen": seen, "last_seen": seen}))
+        table.add(draft, priced.withColumns({"archived": is_archived(), "first_seen": seen, "last_seen": seen}))
 
     return StreamJob("vacancy_upsert", feed, apply, table.read)
 
@@ -62,7 +62,7 @@ def company_counts(feed: DataFrame, employers: DataFrame) -> StreamJob:
             tally = draft.read("open_counts").union(counting(before, -1)).union(counting(after, 1))
         else:
             tally = counting(seen, 1)
-        holders.upsert(draft, seen)
+        holders.add(draft, seen)
         totals = tally.groupBy("employer_id").agg(F.sum("vacancy_count").alias("vacancy_count"))
         counts = draft.replace("open_counts", totals.filter(F.col("vacancy_count") > 0))
         draft.replace("live_company_counts", rank_companies(counts, employers))
@@ -72,7 +72,7 @@ def company_counts(feed: DataFrame, employers: DataFrame) -> StreamJob:
 
 def keyword_alerts(feed: DataFrame, searches: DataFrame) -> StreamJob:
     """Append to ``keyword_alerts`` one row per saved search and open vacancy that matches it."""
-    keys = ["search_id", "vac_outid"]
+    keys, table = ["search_id", "vac_outid"], MergedTable("keyword_alerts")
 
     def apply(draft: Transaction, batch: DataFrame) -> None:
         # A vacancy is seen many times with the same text, which needs matching only once.
@@ -83,14 +83,12 @@ def keyword_alerts(feed: DataFrame, searches: DataFrame) -> StreamJob:
             .groupBy(*keys)
             .agg(F.min("feed_id").alias("feed_id"))
         )
-        if "keyword_alerts" in draft:
-            vacancies = batch.select("vac_outid").distinct()
-            sent = lookup(draft.read("keyword_alerts"), vacancies, "vac_outid", "left_semi")
-            alerts = alerts.join(sent, keys, "left_anti")
-        draft.append("keyword_alerts", alerts)
+        if table.name in draft:
+            alerts = alerts.join(table.read_touched(draft, batch, ["vac_outid"]), keys, "left_anti")
+        table.add(draft, alerts)
 
     listed = identified(feed.filter(~is_archived()), "vac_name", "vac_requirements")
-    return StreamJob("keyword_alerts", listed, apply, lambda tables: tables.read("keyword_alerts"))
+    return StreamJob("keyword_alerts", listed, apply, table.read)
 
 
 def daily_income(feed: DataFrame, rates: DataFrame, late_after_hours: int = 24) -> StreamJob:
@@ -99,7 +97,9 @@ def daily_income(feed: DataFrame, rates: DataFrame, late_after_hours: int = 24)
     A row is late by its own ``landed_at``, not by when the stream happens to read it.
     """
     keys, amounts = ["fetch_day", "area_name"], ["sightings", "late_rows", "paid", "income"]
-    totals = MergedTable("daily_income", lambda rows: rows.groupBy(*keys).agg(*[F.sum(a).alias(a) for a in amounts]))
+    sums = [F.sum(amount).alias(amount) for amount in amounts]
+    totals = MergedTable("daily_income", lambda rows: rows.groupBy(*keys).agg(*sums))
+    set_aside = MergedTable("late_sightings")
     is_late = micros_between("fetched_at", "landed_at") > late_after_hours * HOUR
     arrivals = feed.select(
         "feed_id",
@@ -119,8 +119,8 @@ def daily_income(feed: DataFrame, rates: DataFrame, late_after_hours: int = 24)
             "paid": income.isNotNull().cast("bigint"),
             "income": income,
         }
-        totals.upsert(draft, with_income(batch, rates).withColumns(contributions))
-        draft.append("late_sightings", batch.filter(~on_time).select("late.*"))
+        totals.add(draft, with_income(batch, rates).withColumns(contributions))
+        set_aside.add(draft, batch.filter(~on_time).select("late.*"))
 
     def result(tables: Snapshot) -> DataFrame:
         mean = F.try_divide("income", "paid").alias("avg_income")
@@ -150,7 +150,7 @@ def listing_spells(feed: DataFrame, max_gap_days: int = 7) -> StreamJob:
     def apply(draft: Transaction, batch: DataFrame) -> None:
         seen = F.col("fetched_at")
         single = {"period": period_number(seen, gap), "spell_start": seen, "spell_end": seen}
-        periods.upsert(draft, batch.withColumns({**single, "sightings": F.lit(1)}))
+        periods.add(draft, batch.withColumns({**single, "sightings": F.lit(1)}))
 
     def result(tables: Snapshot) -> DataFrame:
         in_order = Window.partitionBy("vac_outid").orderBy("period")
@@ -171,6 +171,7 @@ def detail_join(feed: DataFrame, details: DataFrame, within_hours: int = 2) -> S
     has no pair so far is shown with nulls.
     """
     reach, instant = within_hours * HOUR, F.col("instant")
+    arrived, paired = MergedTable("detail_arrivals"), MergedTable("detail_pairs")
     both = feed.select("vac_outid", "fetched_at", "feed_id").unionByName(
         details.select("vac_outid", "fetched_at", "detail_id"), allowMissingColumns=True
     )
@@ -189,18 +190,18 @@ def detail_join(feed: DataFrame, details: DataFrame, within_hours: int = 2) -> S
         return near.select("feed_id", "vac_outid", "detail_id", floor_div(wait, SECOND).alias("wait_seconds"))
 
     def apply(draft: Transaction, batch: DataFrame) -> None:
-        stored = draft.read("detail_arrivals") if "detail_arrivals" in draft else None
-        new = draft.append("detail_arrivals", batch)
+        stored = arrived.read(draft) if arrived.name in draft else None
+        new = arrived.add(draft, batch)
         found = pairs(new, new)
-        first, last = (None, None) if stored is None else new.agg(F.min(instant), F.max(instant)).first()
-        if first is not None:
+        if stored is not None and not new.isEmpty():
+            first, last = new.agg(F.min(instant), F.max(instant)).first()
             nearby = stored.filter(instant.between(first - reach, last + reach))
             found = found.union(pairs(new, nearby)).union(pairs(nearby, new))
-        draft.append("detail_pairs", found)
+        paired.add(draft, found)
 
     def result(tables: Snapshot) -> DataFrame:
-        found = tables.read("detail_pairs")
-        sightings = tables.read("detail_arrivals").select("feed_id", "vac_outid").dropna()
+        found = paired.read(tables)
+        sightings = arrived.read(tables).select("feed_id", "vac_outid").dropna()
         waiting = sightings.join(found.select("feed_id").distinct(), "feed_id", "left_anti")
         return found.unionByName(waiting, allowMissingColumns=True)
 

@@ -1,7 +1,7 @@
 """What streaming jobs remember between batches."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,21 +24,28 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A warehouse table that takes upserts at the cost of the batch, not of the table.
+    """A warehouse table that takes each batch at the cost of the batch, not of the table.
 
     ``merge`` reduces rows to one per key, and must give the same result if run on parts first.
-    Each batch is merged by itself and appended, readers merge what has been appended, and the
-    table is rewritten as one part when it has ``max_parts``.
+    Without one, rows just pile up. A batch is merged by itself and appended, and readers merge
+    the parts. Whenever ``fan_in`` parts of one generation have gathered they are rewritten as
+    one, so both the parts to read and the rewrites of a row grow only with the logarithm of the
+    number of batches.
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame]
-    max_parts: int = 32
-
-    def upsert(self, draft: Transaction, rows: DataFrame) -> None:
-        draft.append(self.name, self.merge(rows))
-        if len(draft.parts(self.name)) >= self.max_parts:
-            draft.replace(self.name, self.read(draft))
+    merge: Callable[[DataFrame], DataFrame] = field(default=lambda rows: rows)
+    fan_in: int = 16
+
+    def add(self, draft: Transaction, rows: DataFrame) -> DataFrame:
+        """Take in a batch, and return it as it was stored."""
+        added = draft.append(self.name, self.merge(rows))
+        note = f"batches_in_{self.name}"
+        batches = draft.notes[note] = draft.notes.get(note, 0) + 1
+        while batches % self.fan_in == 0:
+            draft.compact(self.name, self.fan_in, self.merge)
+            batches //= self.fan_in
+        return added
 
     def read(self, warehouse: Snapshot) -> DataFrame:
         return self._merged(warehouse, warehouse.read(self.name))

@@ -91,9 +91,9 @@ def test_a_stream_to_which_nothing_has_come_has_an_empty_result(spark, tmp_path)
 
 
 def test_a_merged_table_is_compacted_without_changing(spark, warehouse):
-    table = MergedTable("latest", partial(last_per_key, keys=["id"], order=["batch"]), max_parts=3)
+    table = MergedTable("latest", partial(last_per_key, keys=["id"], order=["batch"]), fan_in=2)
     draft = warehouse.draft()
-    for batch in range(4):
-        table.upsert(draft, spark.range(batch, batch + 2).withColumn("batch", F.lit(batch)))
+    for batch in range(5):
+        table.add(draft, spark.range(batch, batch + 2).withColumn("batch", F.lit(batch)))
     assert len(draft.parts("latest")) == 2
-    assert rows_of(table.read(draft)) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
+    assert rows_of(table.read(draft)) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
