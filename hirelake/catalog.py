@@ -2,21 +2,23 @@
 
 import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+import hirelake
+
 Query = Callable[..., DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every ``queries`` module in the package."""
-    found = {}
-    root = Path(__file__).parent
-    for path in sorted(root.glob("**/queries.py")):
-        module = importlib.import_module(".".join(path.relative_to(root.parent).with_suffix("").parts))
-        for name, member in vars(module).items():
-            if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_":
-                found[name] = member
-    return found
+    modules = [found.name for found in pkgutil.walk_packages(hirelake.__path__, "hirelake.")]
+    return {
+        name: member
+        for module in modules
+        if module.endswith(".queries")
+        for name, member in vars(importlib.import_module(module)).items()
+        if inspect.isfunction(member) and member.__module__ == module and not name.startswith("_")
+    }

@@ -34,7 +34,8 @@ def estimate_incomes(priced: DataFrame, folder: str, features: int = FEATURES) -
     examples = with_features(labelled, _tokens(), features)
     examples = materialize(examples.select("vac_id", "split", "log_income", "features"), "examples")
     training = examples.filter(in_split(TRAIN))
-    quantiles = training.approxQuantile("log_income", [*_TRUSTED_RANGE, 0.5], 0.0005)
+    # Rounding to 1% leaves so few distinct values that the quantiles can be exact and repeatable.
+    quantiles = training.agg(F.percentile(F.round("log_income", 2), [*_TRUSTED_RANGE, 0.5])).first()[0]
     if not quantiles:
         return examples.select("vac_id", "split", F.lit(1.0).alias("estimated_income"))
     low, high, median = quantiles

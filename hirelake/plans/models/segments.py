@@ -45,10 +45,11 @@ def _standardized(profiles: DataFrame) -> tuple[Column, float]:
 
 
 def _best_clustering(points: DataFrame, segments: int, variance: float) -> KMeansModel:
-    """k-means finds a local optimum, so start again if it is loose or leaves a segment empty."""
+    """k-means finds a local optimum, so try harder if it is loose or leaves a segment empty."""
     tried = []
     for seed in range(_ATTEMPTS):
-        model = KMeans(k=segments, seed=seed, tol=0.02, weightCol="count", predictionCol="segment").fit(points)
+        means = KMeans(k=segments, seed=seed, initSteps=2 + 2 * seed, tol=0.02, weightCol="count")
+        model = means.setPredictionCol("segment").fit(points)
         unused, spread = model.summary.clusterSizes.count(0), model.summary.trainingCost / variance
         tried.append((unused, spread, seed, model))
         if spread == 0 or (not unused and spread <= _ACCEPTED_SPREAD):

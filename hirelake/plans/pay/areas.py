@@ -7,6 +7,7 @@ from hirelake.functions.pay import if_paid, mean_income
 from hirelake.functions.text import normalize_name
 from hirelake.operators.joins import Lookup, lookup
 from hirelake.operators.ordering import number_within
+from hirelake.operators.skew import HotKeys
 from hirelake.plans.rates.income import paid_only
 from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import literal_table
@@ -62,6 +63,9 @@ def pay_index(priced: DataFrame, iterations: int = 10) -> DataFrame:
         .agg(F.count("*").alias("vacancies"), F.sum(F.log("income")).alias("log_income"))
     )
     cells = materialize(cells, "cells")
+    if not HotKeys(cells, ["title"]):
+        # With each title's cells in one place, no iteration has to shuffle them.
+        cells = cells.repartition("title").persist()
     residual = F.sum(F.col("log_income") - F.col("vacancies") * F.col("effect")) / F.sum("vacancies")
 
     def fit(key: str, with_other_effect: DataFrame) -> DataFrame:
@@ -76,4 +80,5 @@ def pay_index(priced: DataFrame, iterations: int = 10) -> DataFrame:
         with_title_effect = by_title.join(cells, fit("title", with_area_effect))
         areas = materialize(fit("area_name", with_title_effect), "area-effects")
         with_area_effect = by_area.join(cells, areas)
+    cells.unpersist()
     return areas.select("area_name", "paid_count", F.exp("effect").alias("pay_index"))

@@ -32,13 +32,14 @@ class DataFolder:
     def spread(self, name: str) -> DataFrame:
         """Scan a table for work that costs much per row, such as parsing.
 
-        A table with too few splits to busy the cores is dealt out over as many of them as its
-        size warrants. Large tables are read as they lie, without a shuffle.
+        A table with too few splits to busy the cores is dealt out, by its key, over as many of them
+        as its size warrants. Large tables are read as they lie, without a shuffle.
         """
         files, size = Location(self.spark, self._path(name)).files_and_bytes()
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
         splits = max(files, size // _ROW_GROUP_BYTES, 1)
-        return self.table(name).repartition(tasks) if 2 * splits <= tasks else self.table(name)
+        rows = self.table(name)
+        return rows.repartition(tasks, rows.columns[0]) if 2 * splits <= tasks else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as a stream: the files it has now, then those that land later."""

@@ -9,7 +9,7 @@ from hirelake.functions.dates import DAY, HOUR, SECOND, floor_div, micros_betwee
 from hirelake.functions.pay import if_paid
 from hirelake.operators.groups import last_per_key
 from hirelake.operators.joins import lookup
-from hirelake.plans.feed import SIGHTING_ORDER, identified, is_archived, latest_sightings
+from hirelake.plans.feed import SIGHTING_ORDER, identified, is_archived
 from hirelake.plans.rates.income import with_income
 from hirelake.plans.reports.rankings import rank_companies
 from hirelake.plans.search.saved import with_keyword_searches
@@ -36,10 +36,10 @@ def vacancy_upsert(feed: DataFrame, rates: DataFrame) -> StreamJob:
 
     def apply(draft: Transaction, batch: DataFrame) -> None:
         seen = F.col("fetched_at")
-        priced = with_income(batch.dropna(subset="vac_outid"), rates)
-        table.add(draft, priced.withColumns({"archived": is_archived(), "first_seen": seen, "last_seen": seen}))
+        table.add(draft, with_income(batch, rates).withColumns({"first_seen": seen, "last_seen": seen}))
 
-    return StreamJob("vacancy_upsert", feed, apply, table.read)
+    named = identified(feed, "vac_name", "employer_id", is_archived().alias("archived"), *SALARY_COLUMNS)
+    return StreamJob("vacancy_upsert", named, apply, table.read)
 
 
 def company_counts(feed: DataFrame, employers: DataFrame) -> StreamJob:
@@ -54,8 +54,7 @@ def company_counts(feed: DataFrame, employers: DataFrame) -> StreamJob:
         return vacancies.select("employer_id", F.lit(each).alias("vacancy_count")).dropna()
 
     def apply(draft: Transaction, batch: DataFrame) -> None:
-        holder = F.when(~is_archived(), F.col("employer_id")).alias("employer_id")
-        seen = materialize(latest_sightings(batch, holder), "batch")
+        seen = materialize(holders.merge(batch), "batch")
         if holders.name in draft:
             before = materialize(holders.read_touched(draft, seen, ["vac_outid"]), "before")
             after = holders.merge(before.unionByName(seen))
@@ -67,7 +66,8 @@ def company_counts(feed: DataFrame, employers: DataFrame) -> StreamJob:
         counts = draft.replace("open_counts", totals.filter(F.col("vacancy_count") > 0))
         draft.replace("live_company_counts", rank_companies(counts, employers))
 
-    return StreamJob("company_counts", feed, apply, lambda tables: tables.read("live_company_counts"))
+    held = identified(feed, F.when(~is_archived(), F.col("employer_id")).alias("employer_id"))
+    return StreamJob("company_counts", held, apply, lambda tables: tables.read("live_company_counts"))
 
 
 def keyword_alerts(feed: DataFrame, searches: DataFrame) -> StreamJob:
