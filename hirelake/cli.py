@@ -15,13 +15,17 @@ from hirelake.plans.loading.ingest import BOARD_HOST
 from hirelake.plans.rates.refresh import refresh_incomes
 from hirelake.plans.reports import rankings
 from hirelake.session import build_session
-from hirelake.sources.http import REQUESTS_PER_SECOND, http_source
+from hirelake.sources.http import REQUESTS_PER_SECOND, http_source, url_reader
+from hirelake.sources.paging import Fetcher
 from hirelake.sources.scratch import scratch_scope
 from hirelake.sources.tables import DataFolder, literal_table
 from hirelake.sources.warehouse import Warehouse
 
 Options = argparse.Namespace
 
+# About a quarter of an hour of crawling at the board's rate limit.
+CRAWL_PAGES_PER_VERSION = 25_000
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print the first rows of its result or write all of them."""
@@ -55,12 +59,15 @@ def _run_query(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _crawl(spark: SparkSession, options: Options) -> DataFrame:
-    landing = Warehouse(spark, options.landing)
-    source = http_source(requests_per_second=options.rate)
+    source = http_source(url_reader(dict(options.header)), requests_per_second=options.rate)
+    fetcher = Fetcher(Warehouse(spark, options.landing), source, CRAWL_PAGES_PER_VERSION)
+    if options.retry:
+        for table in rebuild.Responses._fields:
+            fetcher.reopen_exhausted(table)
     if options.employers is None:
-        return rankings.row_counts({"rate_pages": crawl.crawl_rates(landing, options.api, source)})
+        return rankings.row_counts({"rate_pages": crawl.crawl_rates(fetcher, options.api)})
     names = options.employers.split(TERM_SEPARATOR)
-    return rankings.row_counts(crawl.crawl(landing, options.api, names, source, options.host)._asdict())
+    return rankings.row_counts(crawl.crawl(fetcher, options.api, names, options.host)._asdict())
 
 
 def _start_up(spark: SparkSession, options: Options) -> DataFrame:
@@ -111,7 +118,9 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hirelake", description="Job-market warehouse on PySpark.")
+    parser = argparse.ArgumentParser(
+        prog="hirelake", description="Job-market warehouse on PySpark."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made queries")
     repeated = {"action": "append", "type": _pair, "default": [], "metavar": "NAME=VALUE"}
@@ -128,13 +137,19 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run_query, "run a ready-made query on a data folder")
     run.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     run.add_argument("--data", required=True, help="folder with the input tables")
-    run.add_argument("--set", help="a parameter of the query; as JSON unless it is text", **repeated)
+    run.add_argument(
+        "--set", help="a parameter of the query; as JSON unless it is text", **repeated
+    )
 
     fetch = command("crawl", _crawl, "fetch rates, employers and their vacancies from the board")
     fetch.add_argument("--api", required=True, help="base URL of the board's API")
-    fetch.add_argument("--landing", required=True, help="folder for the responses; reuse it to resume")
+    fetch.add_argument(
+        "--landing", required=True, help="folder for the responses; reuse it to resume"
+    )
     fetch.add_argument("--employers", help="names joined by +; without it, only rates are fetched")
     fetch.add_argument("--rate", type=float, default=REQUESTS_PER_SECOND, help="requests a second")
+    fetch.add_argument("--header", help="an HTTP header to send", **repeated)
+    fetch.add_argument("--retry", action="store_true", help="ask again for pages that failed")
 
     start_up = command("startup", _start_up, "rebuild the warehouse and write the five reports")
     reload = command("reload", _reload, "rebuild the warehouse for other employers")

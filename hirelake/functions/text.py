@@ -27,7 +27,9 @@ def normalize_name(name: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The maximal runs of letters and decimal digits in the lower-cased text; none for null."""
-    return F.regexp_extract_all(F.coalesce(F.lower(text), F.lit("")), F.lit(f"{WORD_CHARACTER}+"), 0)
+    return F.regexp_extract_all(
+        F.coalesce(F.lower(text), F.lit("")), F.lit(f"{WORD_CHARACTER}+"), 0
+    )
 
 
 def split_terms(query: Column | str, separator: str = TERM_SEPARATOR) -> Column:

@@ -47,8 +47,12 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def lot(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lot"))
-    return materialize(offers.groupBy("node").agg(F.min_by("lot.node", "lot.hash").alias("leader")), "leaders")
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lot")
+    )
+    return materialize(
+        offers.groupBy("node").agg(F.min_by("lot.node", "lot.hash").alias("leader")), "leaders"
+    )
 
 
 def _finish(edges: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def cut_padding(column: str, limit: int) -> Column:
 
 
 def flag_orphans(rows: DataFrame, key: str, parent_keys: DataFrame, flag: str) -> DataFrame:
-    """Foreign key: flag rows whose non-null key is not in the one, unique ``parent_keys`` column."""
+    """Foreign key: flag rows whose non-null key is not among the unique ``parent_keys``."""
     known = parent_keys.toDF(key).withColumn("_known", F.lit(True))
     orphan = F.col(key).isNotNull() & F.col("_known").isNull()
     return lookup(rows, known, key, "left").select(*rows.columns, orphan.alias(flag))

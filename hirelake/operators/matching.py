@@ -75,7 +75,9 @@ def _scan(texts: Column, width: int, terms: list[Row], wildcards: bool) -> Colum
 
         for batch in batches:
             rows = batch.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).tolist()
-            found = [{x for text in row if text is not None for x in labels_in(text)} for row in rows]
+            found = [
+                {x for text in row if text is not None for x in labels_in(text)} for row in rows
+            ]
             yield pa.array(found, pa.list_(pa.int64()))
 
     # The mark keeps the optimizer from running the scan a second time for a filter on its result.

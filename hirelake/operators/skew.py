@@ -29,7 +29,8 @@ class HotKeys:
         tasks = int(settings.get("spark.sql.shuffle.partitions"))
         least_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
-        self._hash = F.xxhash64(*keys)
+        # Equal numbers of different types hash differently, so other frames' keys are cast first.
+        self._hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
 
         counted = rows.sample(fraction, seed=0).rollup(self._hash).count()
         counts = dict(counted.orderBy(F.desc("count")).take(2 * tasks + 1))
@@ -45,9 +46,11 @@ class HotKeys:
 
     def with_pieces(self, frame: DataFrame, name: str) -> DataFrame:
         """Add the number of pieces to cut each row's key into: 1 unless it is hot."""
-        table = literal_table(frame.sparkSession, list(self._pieces.items()), f"_key bigint, {name} int")
+        pieces = list(self._pieces.items())
+        table = literal_table(frame.sparkSession, pieces, f"_key bigint, {name} int")
         keyed = frame.withColumn("_key", self._hash).join(F.broadcast(table), "_key", "left")
         return keyed.select(*frame.columns, F.coalesce(name, F.lit(1)).alias(name))
 
     def is_hot(self) -> Column:
+        """Whether a row's key is hot. Never null, so the two sides of it cover all rows."""
         return self._hash.isin(list(self._pieces))

@@ -7,7 +7,7 @@ from hirelake.sources.scratch import materialize
 
 
 def one_edit_pairs(rows: DataFrame) -> DataFrame:
-    """Pair the rows whose distinct ``text`` differs by one inserted, deleted or replaced code point.
+    """Pair the rows whose distinct ``text`` differs by one code point added, cut or replaced.
 
     The rows come as structs ``a`` and ``b``, with the lesser text in ``a``.
 

@@ -29,7 +29,8 @@ def companies(employers: DataFrame, vacancies: DataFrame) -> DataFrame:
     one name are each linked to the lowest of them instead of to one another.
     """
     outid = F.col("employer_outid")
-    named = employers.select(outid, normalize_name("empl_name").alias("name")).filter(F.col("name") != "")
+    name = normalize_name("empl_name")
+    named = employers.filter(name != "").select(outid, name.alias("name"))
     shared_names = (
         named.groupBy("name")
         .agg(F.min(outid).alias("anchor"), (F.min(outid) < F.max(outid)).alias("shared"))

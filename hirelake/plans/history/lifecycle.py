@@ -26,7 +26,8 @@ def salary_versions(feed: DataFrame) -> DataFrame:
     )
     # The sighting that starts a version also reports to the one before, whose end it is.
     version = F.col("version").cast("int")
-    reports_to = F.when(changed & (version > 1), F.array(version, version - 1)).otherwise(F.array(version))
+    ends_another = changed & (version > 1)
+    reports_to = F.when(ends_another, F.array(version, version - 1)).otherwise(F.array(version))
     is_own = F.col("role") == 0
     return (
         versioned.select(*sightings.columns, F.posexplode(reports_to).alias("role", "version"))
@@ -49,7 +50,9 @@ def open_per_day(feed: DataFrame) -> DataFrame:
     """
     day = utc_date("fetched_at").alias("day")
     days = materialize(feed.select(day.alias("snapshot_day")).distinct(), "days")
-    states = last_per_key(identified(feed, day, "area_name", "archived"), ["vac_outid", "day"], SIGHTING_ORDER)
+    states = last_per_key(
+        identified(feed, day, "area_name", "archived"), ["vac_outid", "day"], SIGHTING_ORDER
+    )
     seen_again = F.lead("day").over(Window.partitionBy("vac_outid").orderBy("day"))
     changes = (
         states.select("area_name", "archived", F.col("day").alias("start"), seen_again.alias("end"))

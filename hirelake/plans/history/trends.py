@@ -20,7 +20,9 @@ def keyword_demand(feed: DataFrame, keywords: Sequence[str] = TRACKED_KEYWORDS)
     """Per week and keyword, how many of the vacancies first seen that week mention it."""
     keywords = list(dict.fromkeys(keyword.lower() for keyword in keywords))
     lowered = feed.withColumns({c: F.lower(c) for c in ("vac_name", "vac_requirements")})
-    hits = F.array(*[F.col("vac_name").contains(k) | F.col("vac_requirements").contains(k) for k in keywords])
+    hits = F.array(
+        *[F.col("vac_name").contains(k) | F.col("vac_requirements").contains(k) for k in keywords]
+    )
     weeks = (
         first_sightings(lowered, hits.alias("hits"))
         .groupBy(utc_week("fetched_at").alias("week_start"))
@@ -30,7 +32,8 @@ def keyword_demand(feed: DataFrame, keywords: Sequence[str] = TRACKED_KEYWORDS)
         )
     )
     by_keyword = F.map_from_arrays(constant_array(keywords, "string"), "counts")
-    week_before = Window.partitionBy("keyword").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_day = Window.partitionBy("keyword").orderBy(F.unix_date("week_start"))
+    week_before = by_day.rangeBetween(-7, -7)
     return weeks.select("*", F.explode(by_keyword).alias("keyword", "mentions")).select(
         "week_start",
         "keyword",
@@ -43,7 +46,9 @@ def keyword_demand(feed: DataFrame, keywords: Sequence[str] = TRACKED_KEYWORDS)
 
 def daily_summaries(feed: DataFrame) -> DataFrame:
     """Per day, the row count and a mergeable sketch each of the vacancies and employers seen."""
-    sketches = [F.hll_sketch_agg(c, _SKETCH_BITS).alias(f"{n}_sketch") for n, c in _SKETCHED.items()]
+    sketches = [
+        F.hll_sketch_agg(c, _SKETCH_BITS).alias(f"{n}_sketch") for n, c in _SKETCHED.items()
+    ]
     return feed.groupBy(utc_date("fetched_at").alias("fetch_day")).agg(
         F.count("*").alias("row_count"), *sketches
     )

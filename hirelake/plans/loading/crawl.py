@@ -10,55 +10,47 @@ from hirelake.plans.loading.fields import EMPLOYER_FIELDS
 from hirelake.plans.loading.ingest import BOARD_HOST, check_employers, is_on_board
 from hirelake.plans.loading.rebuild import Responses
 from hirelake.plans.loading.rules import is_accepted
-from hirelake.sources.paging import ResponseSource, fetch_pages
-from hirelake.sources.responses import CURRENCIES, ParsedPages
+from hirelake.sources.paging import Fetcher
+from hirelake.sources.responses import CURRENCIES, ITEMS, ParsedPages
 from hirelake.sources.tables import literal_table
-from hirelake.sources.warehouse import Warehouse
 
 # The fixed query parameters of the board's two paged resources.
-EMPLOYER_PARAMETERS = {"only_with_vacancies": "true", "per_page": 100}
-VACANCY_PARAMETERS = {"count": 1000, "is_archive": "false", "order_field": "payment", "per_page": 100}
+EMPLOYER_PARAMETERS = "only_with_vacancies=true&per_page=100&page={page}"
+VACANCY_PARAMETERS = "count=1000&is_archive=false&order_field=payment&per_page=100&page={page}"
 
 
 def crawl(
-    landing: Warehouse,
-    api_url: str,
-    names: Sequence[str],
-    source: ResponseSource,
-    host: str = BOARD_HOST,
+    fetcher: Fetcher, api_url: str, names: Sequence[str], host: str = BOARD_HOST
 ) -> Responses:
     """Land everything that a reload for these employer names needs.
 
-    A rerun on the same ``landing`` resumes the crawl; use a new one to fetch fresh data.
+    A rerun on the same landing warehouse resumes the crawl; use a new one to fetch fresh data.
     """
     api_url = api_url.rstrip("/")
-    crawl_rates(landing, api_url, source)
+    crawl_rates(fetcher, api_url)
 
-    search = urlencode({"text": " or ".join(names), **EMPLOYER_PARAMETERS})
-    search_url = f"{api_url}/employers?{search}&page={{page}}"
-    fetch_pages(landing, "employer_pages", _request(landing, search_url), source)
+    search = f"{api_url}/employers?{EMPLOYER_PARAMETERS}&{urlencode({'text': ' or '.join(names)})}"
+    found = ParsedPages.of(_fetch_one(fetcher, "employer_pages", search), EMPLOYER_FIELDS).records
 
-    found = check_employers(ParsedPages.of(landing.read("employer_pages"), EMPLOYER_FIELDS).records)
-    listing_url = f"{api_url}/vacancies?{urlencode(VACANCY_PARAMETERS)}&page={{page}}&employer_id="
+    listing = F.lit(f"{api_url}/vacancies?{VACANCY_PARAMETERS}&employer_id=")
     employer = F.col("employer_outid")
     listings = (
-        found.filter(is_accepted() & is_on_board(host))
+        check_employers(found)
+        .filter(is_accepted() & is_on_board(host))
         .select(employer)
         .distinct()
-        .withColumn("request_id", employer)
-        .withColumn("url", F.concat(F.lit(listing_url), employer.cast("string")))
+        .withColumns({"request_id": employer, "url": F.concat(listing, employer.cast("string"))})
     )
-    fetch_pages(landing, "vacancy_pages", listings, source)
-    return Responses.read(landing.snapshot().read)
+    fetcher.fetch("vacancy_pages", listings)
+    return Responses.read(fetcher.landing.snapshot().read)
 
 
-def crawl_rates(landing: Warehouse, api_url: str, source: ResponseSource) -> DataFrame:
+def crawl_rates(fetcher: Fetcher, api_url: str) -> DataFrame:
     """Land the currency dictionary, which is all that an income refresh needs."""
-    request = _request(landing, f"{api_url.rstrip('/')}/dictionaries")
-    fetch_pages(landing, "rate_pages", request, source, CURRENCIES)
-    return landing.read("rate_pages")
+    return _fetch_one(fetcher, "rate_pages", f"{api_url.rstrip('/')}/dictionaries", CURRENCIES)
 
 
-def _request(landing: Warehouse, url: str) -> DataFrame:
-    request = literal_table(landing.spark, [(url,)], "url string")
-    return request.withColumn("request_id", F.xxhash64("url"))
+def _fetch_one(fetcher: Fetcher, table: str, url: str, section: str = ITEMS) -> DataFrame:
+    request = literal_table(fetcher.landing.spark, [(url,)], "url string")
+    fetcher.fetch(table, request.withColumn("request_id", F.xxhash64("url")), section)
+    return fetcher.landing.read(table)

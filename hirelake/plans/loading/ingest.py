@@ -34,7 +34,7 @@ def check_employers(records: DataFrame) -> DataFrame:
 
 
 def listing_owners(employers: DataFrame, host: str = BOARD_HOST) -> DataFrame:
-    """Per ``employer_outid``, the first employer on the board that has it and gets its vacancies."""
+    """Per ``employer_outid``, who gets its vacancies: the first employer on the board with it."""
     listed = employers.filter(is_on_board(host)).groupBy("employer_outid")
     return listed.agg(F.min("employer_id").alias("employer_id"))
 
@@ -90,6 +90,14 @@ def load_vacancies(
     )
 
 
+def rejections_by_reason(quarantine: DataFrame) -> DataFrame:
+    """Per reason, the quarantined rows that have it and the first response to look at."""
+    reasons = quarantine.withColumn("reason", F.explode(F.split("reason", ",")))
+    return reasons.groupBy(F.substring_index("reason", ":", 1).alias("reason")).agg(
+        F.count("*").alias("rejected"), F.min("response_id").alias("first_response_id")
+    )
+
+
 def _parse_listings(responses: DataFrame, owners: DataFrame) -> ParsedPages:
     """Parse the responses that have an owner, and stamp them with its ``employer_id``.
 
@@ -97,7 +105,9 @@ def _parse_listings(responses: DataFrame, owners: DataFrame) -> ParsedPages:
     parsed too, since one of them could then be the response that counts for its page.
     """
     employer = F.col("employer_outid")
-    requests = responses.groupBy("request_id").agg((F.min(employer) < F.max(employer)).alias("mixed"))
+    requests = responses.groupBy("request_id").agg(
+        (F.min(employer) < F.max(employer)).alias("mixed")
+    )
     how = "inner" if requests.filter("mixed").isEmpty() else "left"
     parsed = ParsedPages.of(lookup(responses, owners, "employer_outid", how), VACANCY_FIELDS)
     return parsed.where(F.col("employer_id").isNotNull())

@@ -69,6 +69,13 @@ def vacancy_ingest(
     return draft.read("vacancies")
 
 
+def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial load of the vacancies: how many responses and records it turns away, and why."""
+    trial = Warehouse(spark)
+    vacancy_ingest(spark, data_dir, trial.folder)
+    return ingest.rejections_by_reason(trial.read("quarantined_vacancies"))
+
+
 def table_append(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Append the employer responses to the stored employers, continuing their keys."""
     data = DataFolder(spark, data_dir)
@@ -192,7 +199,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fetch_recorded(data: DataFolder, table: str, folder: str | None) -> DataFrame:
     requests = data.table(table).select("request_id").distinct()
     source = paging.replay(data.spread(table))
-    return paging.fetch_pages(Warehouse(data.spark, folder), table, requests, source)
+    return paging.Fetcher(Warehouse(data.spark, folder), source).fetch(table, requests)
 
 
 def _vacancy_records(data: DataFolder, *, keep_empty: bool = False) -> DataFrame:

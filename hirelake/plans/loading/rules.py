@@ -28,19 +28,24 @@ class RejectedRecords(ValueError):
 
 
 class Verdicts(NamedTuple):
+    """A checked batch, split into the rows to store and those to quarantine."""
+
     accepted: DataFrame
     rejected: DataFrame
 
 
 def is_accepted() -> Column:
+    """Whether a checked row breaks no rule."""
     return F.col("reason") == ""
 
 
 def null_rules() -> dict[str, Column]:
+    """By name, the conditions under which a row lacks a required value."""
     return {f"null_{column}": F.col(column).isNull() for column in REQUIRED_COLUMNS}
 
 
 def length_rules() -> dict[str, Column]:
+    """By name, the conditions under which a row's text is too long."""
     return {f"long_{column}": too_long(column, limit) for column, limit in MAX_LENGTHS.items()}
 
 

@@ -24,7 +24,9 @@ def delete_employers(warehouse: Warehouse, condition: Column) -> DataFrame:
         )
 
     def listed(rows: DataFrame, table: str, key: str) -> DataFrame:
-        return rows.select(F.lit(table).alias("table_name"), F.col(key).alias("row_id"), "employer_id")
+        return rows.select(
+            F.lit(table).alias("table_name"), F.col(key).alias("row_id"), "employer_id"
+        )
 
     orphaned = by_employer.join(vacancies, doomed, "left_semi")
     return listed(doomed, "employers", "employer_id").union(listed(orphaned, "vacancies", "vac_id"))
@@ -58,7 +60,12 @@ def compare_sizes(before: Snapshot, after: Snapshot) -> DataFrame:
     return literal_table(
         after.spark,
         [
-            (name, rows.get(f"before {name}", 0), rows[f"after {name}"], len(after.read(name).columns))
+            (
+                name,
+                rows.get(f"before {name}", 0),
+                rows[f"after {name}"],
+                len(after.read(name).columns),
+            )
             for name in WAREHOUSE_TABLES
         ],
         "table_name string, rows_before bigint, rows_after bigint, column_count int",

@@ -12,7 +12,9 @@ from hirelake.sources.responses import BY_FETCH_TIME, ParsedPages
 COMPARED_COLUMNS = ("vac_name", *SALARY_COLUMNS)
 
 
-def diff_against_crawl(vacancies: DataFrame, employers: DataFrame, responses: DataFrame) -> DataFrame:
+def diff_against_crawl(
+    vacancies: DataFrame, employers: DataFrame, responses: DataFrame
+) -> DataFrame:
     """The vacancies that are added, removed or changed at the employers that the crawl reached."""
     keys = ["employer_outid", "vac_outid"]
     values = F.struct(*COMPARED_COLUMNS)

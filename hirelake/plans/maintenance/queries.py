@@ -31,7 +31,7 @@ def vacancy_append(spark: SparkSession, data_dir: str, folder: str | None = None
 
 
 def vacancy_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Merge the feed into the vacancies by URL, and show the table with what happened to each row."""
+    """Merge the feed into the vacancies by URL, and show what happened to each row."""
     data = DataFolder(spark, data_dir)
     merged = upserts.merge_vacancies(data.as_warehouse(folder), data.table("vacancy_feed"))
     return upserts.with_action(merged.read("vacancies"), merged.read("vacancy_changes"), "vac_id")

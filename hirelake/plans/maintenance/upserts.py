@@ -32,15 +32,15 @@ def append_vacancies(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
             done = draft.read("appended_rows").select("feed_id")
             batch = lookup(batch, done, "feed_id", "left_anti")
         checked = rules.check_vacancies(batch, draft.read("exchange_rate"), draft.read("employers"))
-        checked = each_sighting_once(rules.check_urls(checked, ["feed_id"], draft))
+        checked = materialize(each_sighting_once(rules.check_urls(checked, ["feed_id"], draft)))
         start = rules.next_key(draft, "vacancies", "vac_id")
-        accepted, rejected = rules.assign_keys(checked, ["feed_id"], "vac_id", start)
+        accepted = number_rows(checked.filter(rules.is_accepted()), ["feed_id"], "vac_id", start)
         draft.write(
             append={
                 "vacancies": rules.as_stored(accepted, draft),
                 "appended_rows": accepted.select("feed_id", "vac_id"),
             },
-            replace={"quarantined_feed": rejected},
+            replace={"quarantined_feed": checked.filter(~rules.is_accepted())},
         )
     return accepted.drop("reason")
 
@@ -101,9 +101,15 @@ def merge_employers(warehouse: Warehouse, responses: DataFrame) -> Snapshot:
             .withColumn("current", F.coalesce("fetched", details))
             .select("employer_id", "employer_outid", "current.*", "action")
         )
-        new = deciding.join(stored.select("employer_outid").distinct(), "employer_outid", "left_anti")
-        new = number_rows(new, order, "employer_id", rules.next_key(draft, "employers", "employer_id"))
-        merged = existing.unionByName(new.select(*EMPLOYERS.names, F.lit("inserted").alias("action")))
+        new = deciding.join(
+            stored.select("employer_outid").distinct(), "employer_outid", "left_anti"
+        )
+        new = number_rows(
+            new, order, "employer_id", rules.next_key(draft, "employers", "employer_id")
+        )
+        merged = existing.unionByName(
+            new.select(*EMPLOYERS.names, F.lit("inserted").alias("action"))
+        )
         draft.write(
             replace={
                 "employers": merged.drop("action"),

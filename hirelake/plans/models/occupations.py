@@ -5,10 +5,13 @@ requirements can. So each base title gets a profile of telling words, and titles
 profiles form an occupation, named after the most used of them.
 """
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.logic import constant_array
 from hirelake.operators.joins import lookup
 from hirelake.plans.models.titles import parsed_titles, telling_words, titled_words, word_uses
 from hirelake.sources.scratch import materialize
@@ -18,66 +21,86 @@ from hirelake.sources.tables import literal_table
 # this many words. Both fix the model's size; every title is then compared with the model.
 MODEL_TITLES = 400
 MODEL_WORDS = 100
+# With fewer uses of telling words, a title's profile is too thin to shape the model.
+_LEAST_USES = 20
+
+
+class Occupations(NamedTuple):
+    """The model: each occupation's word weights, and the occupations of the titles behind it."""
+
+    weights: list[tuple[str, str, float]]
+    of_title: dict[str, str]
 
 
 def with_occupation(vacancies: DataFrame, min_similarity: float = 0.6) -> DataFrame:
     """Each vacancy's ``grade``, ``base_title`` and ``occupation``.
 
-    A title whose profile has a cosine below ``min_similarity`` to every occupation is its own.
+    A title takes the occupation closest to its profile, if the cosine reaches ``min_similarity``.
+    Failing that it follows the longest well-known title that it contains, or else stands alone.
     """
+    spark = vacancies.sparkSession
     titles = parsed_titles(vacancies)
     uses = word_uses(titled_words(vacancies, titles))
-    vocabulary = literal_table(vacancies.sparkSession, [(w,) for w in telling_words(uses)], "word string")
+    vocabulary = literal_table(spark, [(word,) for word in telling_words(uses)], "word string")
     profiles = _profiles(uses.join(F.broadcast(vocabulary), "word"))
     model = _learn_occupations(profiles, min_similarity)
+    weights = literal_table(spark, model.weights, "occupation string, word string, typical double")
     nearest = (
-        profiles.select("base_title", F.inline("profile"))
-        .join(F.broadcast(model), "word")
+        profiles.select("base_title", F.explode("profile").alias("word", "weight"))
+        .join(F.broadcast(weights), "word")
         .groupBy("base_title", "occupation")
-        .agg(F.sum(F.col("weight") * F.col("model_weight")).alias("similarity"))
+        .agg(F.sum(F.col("weight") * F.col("typical")).alias("similarity"))
         .filter(F.col("similarity") >= min_similarity)
         .groupBy("base_title")
         .agg(F.max(F.struct("similarity", "occupation")).occupation.alias("occupation"))
     )
-    assigned = lookup(titles, materialize(nearest, "nearest"), "base_title", "left").withColumn(
-        "occupation", F.coalesce("occupation", "base_title")
-    )
-    named = lookup(vacancies, assigned, "vac_name")
+    occupation = F.coalesce("occupation", _by_contained_title(model), "base_title")
+    assigned = lookup(titles, nearest, "base_title", "left").withColumn("occupation", occupation)
+    named = lookup(vacancies, materialize(assigned, "occupations"), "vac_name")
     return named.select("vac_id", "vac_name", "grade", "base_title", "occupation")
 
 
 def _profiles(uses: DataFrame) -> DataFrame:
-    """Per title, its most used words with weights of unit length. The vocabulary bounds the list."""
+    """Per title, weights of unit length for its most used words. The vocabulary bounds the list."""
     ranked = F.sort_array(F.collect_list(F.struct("uses", "word")), asc=False)
-    length = F.sqrt(F.aggregate("top", F.lit(0.0), lambda total, word: total + F.pow(word.uses, 2)))
-    profile = F.transform(
-        "top", lambda word: F.struct(word.word.alias("word"), (word.uses / F.col("length")).alias("weight"))
+    squares = F.aggregate("top.uses", F.lit(0.0), lambda total, count: total + F.pow(count, 2))
+    weights = F.transform("top.uses", lambda count: count / F.col("length"))
+    profiles = (
+        uses.groupBy("base_title")
+        .agg(F.sum("uses").alias("uses"), F.slice(ranked, 1, MODEL_WORDS).alias("top"))
+        .withColumn("length", F.sqrt(squares))
+        .select("base_title", "uses", F.map_from_arrays("top.word", weights).alias("profile"))
     )
-    titles = uses.groupBy("base_title").agg(
-        F.sum("uses").alias("uses"), F.slice(ranked, 1, MODEL_WORDS).alias("top")
-    )
-    profiled = titles.withColumn("length", length).select("base_title", "uses", profile.alias("profile"))
-    return materialize(profiled, "profiles")
+    return materialize(profiles, "profiles")
 
 
-def _learn_occupations(profiles: DataFrame, min_similarity: float) -> DataFrame:
+def _learn_occupations(profiles: DataFrame, min_similarity: float) -> Occupations:
     """Take the most used titles in turn; each joins the closest occupation or founds a new one."""
-    titles = profiles.orderBy(F.desc("uses"), "base_title").take(MODEL_TITLES)
-    vocabulary = sorted({word for title in titles for word, _ in title.profile})
-    names, sums = [], np.zeros((0, len(vocabulary)))
+    well_known = profiles.filter(F.col("uses") >= _LEAST_USES)
+    titles = well_known.orderBy(F.desc("uses"), "base_title").take(MODEL_TITLES)
+    vocabulary = sorted({word for title in titles for word in title.profile})
+    names, sums, of_title = [], np.zeros((0, len(vocabulary))), {}
     for title in titles:
-        weights = dict(title.profile)
-        vector = np.array([weights.get(word, 0.0) for word in vocabulary])
+        vector = np.array([title.profile.get(word, 0.0) for word in vocabulary])
         similarities = sums @ vector / np.linalg.norm(sums, axis=1)
         if similarities.max(initial=-1.0) >= min_similarity:
             sums[similarities.argmax()] += title.uses * vector
+            of_title[title.base_title] = names[similarities.argmax()]
         else:
-            names.append(title.base_title)
             sums = np.vstack([sums, title.uses * vector])
-    rows = [
+            names.append(title.base_title)
+            of_title[title.base_title] = title.base_title
+    weights = [
         (name, vocabulary[index], float(total[index] / np.linalg.norm(total)))
         for name, total in zip(names, sums)
         for index in np.argsort(-total)[:MODEL_WORDS]
         if total[index]
     ]
-    return literal_table(profiles.sparkSession, rows, "occupation string, word string, model_weight double")
+    return Occupations(weights, of_title)
+
+
+def _by_contained_title(model: Occupations) -> Column:
+    longest_first = sorted(model.of_title, key=len, reverse=True)
+    known = constant_array([[f" {t} ", model.of_title[t]] for t in longest_first], "array<string>")
+    padded = F.concat(F.lit(" "), "base_title", F.lit(" "))
+    return F.get(F.filter(known, lambda pair: padded.contains(pair[0])), 0)[1]

@@ -35,7 +35,8 @@ def estimate_incomes(priced: DataFrame, folder: str, features: int = FEATURES) -
     examples = materialize(examples.select("vac_id", "split", "log_income", "features"), "examples")
     training = examples.filter(in_split(TRAIN))
     # Rounding to 1% leaves so few distinct values that the quantiles can be exact and repeatable.
-    quantiles = training.agg(F.percentile(F.round("log_income", 2), [*_TRUSTED_RANGE, 0.5])).first()[0]
+    rounded = F.round("log_income", 2)
+    (quantiles,) = training.agg(F.percentile(rounded, [*_TRUSTED_RANGE, 0.5])).first()
     if not quantiles:
         return examples.select("vac_id", "split", F.lit(1.0).alias("estimated_income"))
     low, high, median = quantiles
@@ -56,7 +57,9 @@ def estimate_incomes(priced: DataFrame, folder: str, features: int = FEATURES) -
         error_of(F.lit(median)).alias("baseline_error"),
     )
     report(evaluation, folder)
-    return predicted.select("vac_id", "split", F.exp(trusted("prediction")).alias("estimated_income"))
+    return predicted.select(
+        "vac_id", "split", F.exp(trusted("prediction")).alias("estimated_income")
+    )
 
 
 def _tokens() -> Column:

@@ -8,13 +8,17 @@ from hirelake.sources.scratch import new_folder
 from hirelake.sources.tables import DataFolder
 
 
-def missing_pay_estimate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def missing_pay_estimate(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """An estimate of every vacancy's take-home income, learnt from those that state pay."""
     priced = priced_vacancies(DataFolder(spark, data_dir), for_text_work=True)
     return pay_estimate.estimate_incomes(priced, folder or new_folder(spark, "pay-model"))
 
 
-def vacancy_role_classifier(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def vacancy_role_classifier(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """An occupation for every description, learnt from the labelled ones."""
     details = DataFolder(spark, data_dir).spread("vacancy_details")
     return roles.predict_roles(details, folder or new_folder(spark, "role-model"))

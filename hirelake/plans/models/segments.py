@@ -27,15 +27,20 @@ def segment_employers(priced: DataFrame, segments: int = 6) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     # Equal points enter once, with a weight, so that they cannot use up several starting centres.
     points = profiles.groupBy(position.alias("position")).count()
-    points = materialize(points.select(array_to_vector(F.col("position")).alias("features"), "count"), "points")
+    points = materialize(
+        points.select(array_to_vector(F.col("position")).alias("features"), "count"), "points"
+    )
     model = _best_clustering(points, segments, variance)
-    return model.transform(profiles.withColumn("features", array_to_vector(position))).drop("features")
+    placed = profiles.withColumn("features", array_to_vector(position))
+    return model.transform(placed).drop("features")
 
 
 def _standardized(profiles: DataFrame) -> tuple[Column, float]:
     """An employer's coordinates at mean 0 and variance 1, and their summed squares over all."""
     axes = [F.log("vacancy_count"), F.col("paid_share"), F.log("avg_income")]
-    moments = [F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes]
+    moments = [
+        F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes
+    ]
     count, *measured = profiles.agg(F.count("*"), *moments).first()
     scaled = [
         (axis - mean) / deviation if varies else F.lit(0.0)

@@ -28,7 +28,9 @@ VOCABULARY_SIZE = 5000
 def grade(title: Column | str) -> Column:
     """The seniority that a title states, or null."""
     folded = _folded(title)
-    return F.coalesce(*[F.when(folded.rlike(_whole(forms)), name) for name, forms in GRADES.items()])
+    return F.coalesce(
+        *[F.when(folded.rlike(_whole(forms)), name) for name, forms in GRADES.items()]
+    )
 
 
 def base_title(title: Column | str) -> Column:
@@ -55,7 +57,9 @@ def titled_words(vacancies: DataFrame, titles: DataFrame) -> DataFrame:
 def word_uses(titled: DataFrame) -> DataFrame:
     """``uses``: in how many requirements under each ``base_title`` each ``word`` occurs."""
     used = titled.select("base_title", F.explode("words").alias("word"))
-    return materialize(used.groupBy("base_title", "word").agg(F.count("*").alias("uses")), "word-uses")
+    return materialize(
+        used.groupBy("base_title", "word").agg(F.count("*").alias("uses")), "word-uses"
+    )
 
 
 def telling_words(uses: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
@@ -75,7 +79,10 @@ def telling_words(uses: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
     scored = (
         cells.withColumn("standing_out", F.when(stands_out, F.col("uses")).otherwise(0))
         .groupBy("word")
-        .agg((F.sum("standing_out") >= F.sum("uses") / 4).alias("telling"), F.sum("uses").alias("uses"))
+        .agg(
+            (F.sum("standing_out") >= F.sum("uses") / 4).alias("telling"),
+            F.sum("uses").alias("uses"),
+        )
     )
     best = scored.orderBy(F.desc("telling"), F.desc("uses"), "word").take(size)
     return [row.word for row in best if row.telling == best[0].telling]

@@ -36,7 +36,9 @@ def with_topics(vacancies: DataFrame, topics: int = 14, seed: int = 0) -> DataFr
     texts = materialize(texts, "words")
     vocabulary = telling_words(word_uses(texts)) or [""]
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    pools = texts.groupBy("base_title", "pool").agg(F.flatten(F.collect_list("words")).alias("words"))
+    pools = texts.groupBy("base_title", "pool").agg(
+        F.flatten(F.collect_list("words")).alias("words")
+    )
     pools = materialize(counter.transform(pools).select("features"), "pools")
     pool_count = pools.count()
     if not pool_count:

@@ -1,4 +1,4 @@
-"""Comparing pay between and within areas. Every function takes vacancies that have an ``income``."""
+"""Pay between and within areas. Every function takes vacancies that have an ``income``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,9 @@ def currency_rollup(priced: DataFrame) -> DataFrame:
             F.try_divide(F.sum("income"), F.sum("paid")).alias("avg_income"),
         )
         .filter((F.col("vacancy_count") > 0) | (F.col("level") == "total"))
-        .select("level", "area_name", "sal_currency", "vacancy_count", "employer_count", "avg_income")
+        .select(
+            "level", "area_name", "sal_currency", "vacancy_count", "employer_count", "avg_income"
+        )
     )
 
 
@@ -65,8 +67,9 @@ def pay_index(priced: DataFrame, iterations: int = 10) -> DataFrame:
     cells = materialize(cells, "cells")
     if not HotKeys(cells, ["title"]):
         # With each title's cells in one place, no iteration has to shuffle them.
-        cells = cells.repartition("title").persist()
-    residual = F.sum(F.col("log_income") - F.col("vacancies") * F.col("effect")) / F.sum("vacancies")
+        cells = cells.repartition(len(cells.inputFiles()), "title").persist()
+    unexplained = F.col("log_income") - F.col("vacancies") * F.col("effect")
+    residual = F.sum(unexplained) / F.sum("vacancies")
 
     def fit(key: str, with_other_effect: DataFrame) -> DataFrame:
         return with_other_effect.groupBy(key).agg(

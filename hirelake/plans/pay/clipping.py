@@ -53,7 +53,7 @@ def _clip_in_tasks(values: DataFrame) -> DataFrame:
             incomes, weights, passes = incomes[~outlying], weights[~outlying], passes + 1
         return pa.table(
             {
-                "area_name": area["area_name"][:1],
+                "area_name": area["area_name"][:1].cast(pa.string()),
                 "paid_count": [paid_count],
                 "kept_count": [count],
                 "rounds": pa.array([passes], pa.int32()),
@@ -80,7 +80,8 @@ def _clip_across_tasks(values: DataFrame) -> DataFrame:
     # Summing distances from a central income keeps the variance from cancelling out.
     offset, count = income - F.col("centre"), F.sum(weight)
     shift = F.sum(weight * offset) / count
-    variance = (F.sum(weight * offset * offset) - count * shift * shift) / F.greatest(count - 1, F.lit(1))
+    squares = F.sum(weight * offset * offset) - count * shift * shift
+    variance = squares / F.greatest(count - 1, F.lit(1))
     reach = DEVIATIONS * F.sqrt(F.greatest(variance, F.lit(0.0))) + SLACK
     mean = F.col("centre") + shift
     low, high = F.greatest(F.min(income), mean - reach), F.least(F.max(income), mean + reach)

@@ -21,7 +21,11 @@ def rival_counts(vacancies: DataFrame) -> DataFrame:
     """Count other employers' offers in the same area and currency that overlap or lie higher."""
     bounds = if_paid(F.col("sal_from")), if_paid(F.col("sal_to"))
     offers = vacancies.select(
-        "vac_id", "employer_id", *_MARKET, F.least(*bounds).alias("bottom"), F.greatest(*bounds).alias("top")
+        "vac_id",
+        "employer_id",
+        *_MARKET,
+        F.least(*bounds).alias("bottom"),
+        F.greatest(*bounds).alias("top"),
     ).dropna()
     counted, market = side_by_side(
         vacancies.sparkSession, lambda: _with_own_counts(offers), lambda: _market_counts(offers)
@@ -47,7 +51,7 @@ def _market_counts(offers: DataFrame) -> DataFrame:
         .agg(F.sum("is_bottom").alias("bottoms"), F.sum(1 - F.col("is_bottom")).alias("tops"))
     )
     downward = OrderedGroups.of(amounts, _MARKET, [F.desc("amount")], sized_like=offers)
-    summed = downward.with_sums(running={"passed": F.col("bottoms"), "reaching": F.col("tops")}).rows
+    summed = downward.with_sums({"passed": F.col("bottoms"), "reaching": F.col("tops")}).rows
     above = (F.col("passed") - F.col("bottoms")).alias("above")
     return materialize(summed.select(*_MARKET, "amount", above, "reaching"), "amounts")
 

@@ -40,7 +40,9 @@ def employer_profiles(priced: DataFrame, employers: DataFrame) -> DataFrame:
     )
 
 
-def title_percentiles(priced: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+def title_percentiles(
+    priced: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)
+) -> DataFrame:
     """A salary guide: exact income percentiles for every normalised title."""
     titled = paid_only(priced).withColumn("title", normalize_name("vac_name"))
     return (
@@ -53,7 +55,9 @@ def title_percentiles(priced: DataFrame, percents: Sequence[int] = (10, 25, 50,
     )
 
 
-def area_quantiles(priced: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
+def area_quantiles(
+    priced: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
+) -> DataFrame:
     """Income quantiles per area from mergeable sketches: one pass, and no sort of the rows."""
     quantiles = F.percentile_approx("income", [p / 100 for p in percents], _SKETCH_ACCURACY)
     by_percent = F.map_from_arrays(constant_array(percents, "int"), "quantiles")
@@ -74,7 +78,8 @@ def with_standing(priced: DataFrame, steps: int = 500) -> DataFrame:
     """
     paid = paid_only(priced)
     fractions = constant_array([(step + 1) / steps for step in range(steps)], "double")
-    quantiles = paid.agg(F.percentile_approx("income", fractions, _SKETCH_ACCURACY)).first()[0] or []
+    sketched = paid.agg(F.percentile_approx("income", fractions, _SKETCH_ACCURACY))
+    quantiles = sketched.first()[0] or []
     edges = sorted({-math.inf, 0.0, *quantiles, math.inf})
     standings = constant_array([bisect_right(quantiles, edge) / steps for edge in edges], "double")
     placed = Bucketizer(splits=edges, inputCol="income", outputCol="standing").transform(paid)

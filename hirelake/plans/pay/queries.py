@@ -39,7 +39,7 @@ def top_paid_per_employer(spark: SparkSession, data_dir: str, limit: int = 1000)
 
 
 def employer_pay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Companies by how often they state pay, how much they offer and how often it beats the average."""
+    """Companies by how often they state pay, how much, and how often it beats the average."""
     data = DataFolder(spark, data_dir)
     return distributions.employer_profiles(priced_vacancies(data), data.table("employers"))
 

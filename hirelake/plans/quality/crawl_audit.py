@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import MINUTE, SECOND, floor_div
 from hirelake.operators.joins import lookup
+from hirelake.operators.ordering import OrderedGroups
 from hirelake.sources.http import REQUESTS_PER_SECOND
 from hirelake.sources.responses import BY_LANDING, is_usable
 
@@ -53,6 +54,27 @@ def request_totals(ledger: DataFrame, request: Sequence[str] = ("request_id",))
     return totals.withColumns({"pages_missing": missing, "completed_at": completed}).drop("_due")
 
 
+def missing_pages(ledger: DataFrame, request: Sequence[str] = ("request_id",)) -> DataFrame:
+    """The runs of pages, ``first_page`` to ``last_page``, that a stored ``page_ledger`` lacks.
+
+    Where page 0 is missing or gives no count, only the gaps below the last loaded page are known.
+    """
+    page, counted = F.col("page"), F.col("counted")
+    is_loaded = counted.isNotNull() & (page >= 0)
+    # The first page after a request's last stands in as loaded, to close a gap at the end.
+    announced = F.when(page == 0, counted.pages_announced)
+    beyond = F.greatest(announced, F.when(is_loaded, page.cast("bigint") + 1), F.lit(1))
+    ends = ledger.groupBy(*request).agg(F.max(beyond).alias("page"))
+    marks = ledger.filter(is_loaded).select(*request, page).union(ends)
+    in_order = OrderedGroups.of(marks, request, ["page"], sized_like=ledger)
+    gaps = in_order.with_previous("before", page).rows.select(
+        *request,
+        F.coalesce(F.col("before") + 1, F.lit(0)).alias("first_page"),
+        (page - 1).alias("last_page"),
+    )
+    return gaps.filter(F.col("first_page") <= F.col("last_page"))
+
+
 def request_rate(requests: DataFrame, limit: int = REQUESTS_PER_SECOND) -> DataFrame:
     """Per UTC minute, the requests, their peak load and how many were over the limit.
 

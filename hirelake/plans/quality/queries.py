@@ -20,6 +20,7 @@ RESOURCES = {
     "vacancies": ("vacancy_pages", ITEMS),
     "dictionaries": ("rate_pages", CURRENCIES),
 }
+_REQUEST = ("resource", "request_id")
 
 
 def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,9 @@ def page_triage(spark: SparkSession, data_dir: str, folder: str | None = None) -
     """Every response's status. The unusable ones are written, with their body, to ``folder``."""
     triaged = _triaged(DataFolder(spark, data_dir), *RESOURCES)
     kept_body = F.when(~is_usable(), F.col("body")).alias("body")
-    judged = materialize(triaged.select("resource", "response_id", "status", "record_count", kept_body))
+    judged = materialize(
+        triaged.select("resource", "response_id", "status", "record_count", kept_body)
+    )
     unusable = judged.filter(~is_usable()).drop("record_count")
     unusable.write.parquet(folder or new_folder(spark, "quarantine"))
     return judged.drop("body")
@@ -42,14 +45,16 @@ def page_triage(spark: SparkSession, data_dir: str, folder: str | None = None) -
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every paged request, the pages and records loaded and the pages still missing."""
-    request = ("resource", "request_id")
-    triaged = _triaged(DataFolder(spark, data_dir), "employers", "vacancies")
-    ledger = materialize(crawl_audit.page_ledger(triaged, request), "ledger")
-    return crawl_audit.request_totals(ledger, request).select(
-        *request, "responses", "pages_loaded", "record_count", "pages_announced", "pages_missing"
+    return crawl_audit.request_totals(_page_ledger(DataFolder(spark, data_dir)), _REQUEST).select(
+        *_REQUEST, "responses", "pages_loaded", "record_count", "pages_announced", "pages_missing"
     )
 
 
+def recrawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of pages to ask for again, because they never landed or only ever failed."""
+    return crawl_audit.missing_pages(_page_ledger(DataFolder(spark, data_dir)), _REQUEST)
+
+
 def request_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl's load per minute against its limit of requests a second."""
     return crawl_audit.request_rate(union_pages(spark, data_dir))
@@ -112,6 +117,11 @@ def repeated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.repeated_postings(DataFolder(spark, data_dir).table("vacancies"))
 
 
+def _page_ledger(data: DataFolder) -> DataFrame:
+    triaged = _triaged(data, "employers", "vacancies")
+    return materialize(crawl_audit.page_ledger(triaged, _REQUEST), "ledger")
+
+
 def _triaged(data: DataFolder, *resources: str) -> DataFrame:
     chosen = {resource: RESOURCES[resource] for resource in resources}
     return crawl_audit.union_resources(

@@ -47,7 +47,7 @@ def violations(offending: DataFrame) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: rows, nulls and exact distinct values; for text also blanks and longest length."""
+    """Per column: rows, nulls and exact distinct values; for text also blanks and length."""
     types = dict(rows.dtypes)
 
     def as_text(column: str) -> Column:

@@ -12,7 +12,9 @@ def exchange_rate_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.latest_rates(pages).select("cur_code", "cur_rate")
 
 
-def exchange_rate_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def exchange_rate_refresh(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Upsert the downloads into the stored rates, and show where each rate came from."""
     data = DataFolder(spark, data_dir)
     refreshed = refresh.refresh_rates(data.as_warehouse(folder), data.table("rate_pages"))
@@ -71,7 +73,9 @@ def income_at_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = over_time.with_rate_as_of(
         data.table("vacancy_feed"), data.table("exchange_rate"), data.table("rate_pages")
     )
-    priced = rated.select("feed_id", "cur_rate", "rate_fetched_at", income.income_at().alias("income"))
+    priced = rated.select(
+        "feed_id", "cur_rate", "rate_fetched_at", income.income_at().alias("income")
+    )
     return priced.dropDuplicates(["feed_id"])
 
 

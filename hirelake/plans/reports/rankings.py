@@ -79,7 +79,9 @@ def rank_by_income(
     priced: DataFrame, employers: DataFrame, columns: Sequence[str] = LISTING_COLUMNS
 ) -> DataFrame:
     """Number the vacancies of known employers, best paid first, and keep the given columns."""
-    named = with_employer_name(priced, employers).select(*dict.fromkeys([*_ORDER_COLUMNS, *columns]))
+    named = with_employer_name(priced, employers).select(
+        *dict.fromkeys([*_ORDER_COLUMNS, *columns])
+    )
     return number_rows(named, best_paid_first()).select("n", *columns)
 
 
@@ -93,7 +95,9 @@ def rank_keyword_matches(
 ) -> DataFrame:
     """Rank the vacancies whose title or requirements hold any ``+``-separated keyword."""
     needed = {"employer_id", *_ORDER_COLUMNS, *SELECTION_COLUMNS}
-    matches = priced.filter(has_keywords(keywords)).select(*[c for c in priced.columns if c in needed])
+    matches = priced.filter(has_keywords(keywords)).select(
+        *[c for c in priced.columns if c in needed]
+    )
     # Ranking reads its input more than once, and the text search should run only once.
     return rank_by_income(materialize(matches, "matches"), employers, SELECTION_COLUMNS)
 

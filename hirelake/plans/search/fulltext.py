@@ -15,7 +15,7 @@ from hirelake.sources.scratch import materialize
 
 DEVELOPER_KEYWORDS = ("программист", "разработчик", "python")
 
-# BM25's usual constants: how soon repeats stop counting, and how much length is held against a text.
+# BM25's usual constants: how soon repeats stop counting, and how much length counts against a text.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
@@ -38,7 +38,7 @@ def rank_description_matches(
 
 
 def relevance_scores(vacancies: DataFrame, query: Sequence[str] = DEVELOPER_KEYWORDS) -> DataFrame:
-    """The BM25 score of each vacancy whose title or requirements have a query word, as a whole word.
+    """The BM25 score of each vacancy that has a query word, whole, in title or requirements.
 
     Texts are split once. What is kept of them, a few counts each, gives both the collection's
     statistics and the scores, so there is no inverted index and no shuffle of words.

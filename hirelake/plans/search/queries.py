@@ -13,7 +13,9 @@ from hirelake.plans.search import fulltext, saved
 from hirelake.sources.tables import DataFolder
 
 
-def keyword_filter(spark: SparkSession, data_dir: str, keywords: str = DEFAULT_KEYWORDS) -> DataFrame:
+def keyword_filter(
+    spark: SparkSession, data_dir: str, keywords: str = DEFAULT_KEYWORDS
+) -> DataFrame:
     """The vacancies that mention any keyword, unranked and whoever their employer is."""
     vacancies = DataFolder(spark, data_dir).table("vacancies")
     return vacancies.filter(has_keywords(keywords)).select("vac_id", "vac_name", "vac_requirements")

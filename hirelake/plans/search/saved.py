@@ -15,8 +15,10 @@ from hirelake.plans.reports.rankings import best_paid_first, with_employer_name
 from hirelake.sources.scratch import materialize
 
 
-def with_keyword_searches(vacancies: DataFrame, searches: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The vacancies that match any saved keyword search, with those searches' ids as ``matches``."""
+def with_keyword_searches(
+    vacancies: DataFrame, searches: DataFrame, keep: Sequence[str]
+) -> DataFrame:
+    """The vacancies that match any saved keyword search, with the searches' ids as ``matches``."""
     matched = _with_keywords(vacancies, _lowered_terms(searches, "keywords"), keep)
     return matched.filter(F.size("matches") > 0)
 
@@ -40,10 +42,14 @@ def best_paid_matches(
     hits = with_employer_name(matched, employers).withColumn("search_id", F.explode("matches"))
     counts = hits.groupBy("search_id").agg(F.count("*").alias("match_count"))
     best = top_per_key(hits.drop("matches"), ["search_id"], best_paid_first(), limit)
-    return best.join(counts, "search_id").select("search_id", "n", "vac_id", "income", "match_count")
+    return best.join(counts, "search_id").select(
+        "search_id", "n", "vac_id", "income", "match_count"
+    )
 
 
-def employer_list_previews(searches: DataFrame, priced: DataFrame, employers: DataFrame) -> DataFrame:
+def employer_list_previews(
+    searches: DataFrame, priced: DataFrame, employers: DataFrame
+) -> DataFrame:
     """For each saved employer list, the employers, vacancies and average income it selects."""
     terms = _lowered_terms(searches, "employers")
     matched = with_matches(employers, [F.lower("empl_name")], terms, keep=["employer_id"])
@@ -74,8 +80,16 @@ def term_group_counts(searches: DataFrame, details: DataFrame) -> DataFrame:
     terms = F.array_distinct(split_terms("query_text"))
     pieces = F.array_distinct(split_terms("term", PIECE_SEPARATOR))
     needs = (
-        groups.select("search_id", F.size(terms).alias("terms"), F.posexplode(terms).alias("pos", "term"))
-        .select("search_id", "terms", "pos", F.size(pieces).alias("pieces"), F.explode(pieces).alias("term"))
+        groups.select(
+            "search_id", F.size(terms).alias("terms"), F.posexplode(terms).alias("pos", "term")
+        )
+        .select(
+            "search_id",
+            "terms",
+            "pos",
+            F.size(pieces).alias("pieces"),
+            F.explode(pieces).alias("term"),
+        )
         .withColumn("label", F.xxhash64("term"))
     )
     texts = details.withColumn("absent", F.col("description_html").isNull())

@@ -34,7 +34,7 @@ def list_sizes(listed: DataFrame) -> DataFrame:
 
 
 def pay_premiums(listed: DataFrame, priced: DataFrame) -> DataFrame:
-    """Per skill, the stored vacancies and employers that want it and their pay against the average."""
+    """Per skill, the stored vacancies and employers that want it, and how their pay compares."""
     paid = if_paid(F.col("income"))
     postings = priced.groupBy("vac_outid", "employer_id").agg(
         F.count("*").alias("vacancies"), F.count(paid).alias("paid"), F.sum(paid).alias("income")
@@ -51,7 +51,9 @@ def pay_premiums(listed: DataFrame, priced: DataFrame) -> DataFrame:
     )
 
 
-def frequent_sets(listed: DataFrame, min_support: float = 0.005, min_vacancies: int = 3) -> DataFrame:
+def frequent_sets(
+    listed: DataFrame, min_support: float = 0.005, min_vacancies: int = 3
+) -> DataFrame:
     """Every set of two or more skills that enough vacancies list in full, by parallel FP-growth.
 
     Rare skills are removed before a vacancy's skills are gathered, so no list is longer than the
@@ -61,7 +63,9 @@ def frequent_sets(listed: DataFrame, min_support: float = 0.005, min_vacancies:
     total = list_sizes(listed).count()
     needed = max(min_vacancies, math.ceil(Fraction(str(min_support)) * total))
     frequent = skill_demand(listed).filter(F.col("demand") >= needed).select("skill")
-    baskets = lookup(listed, frequent, "skill").groupBy("vac_outid").agg(F.collect_list("skill").alias("items"))
+    baskets = lookup(listed, frequent, "skill").groupBy("vac_outid").agg(
+        F.collect_list("skill").alias("items")
+    )
     baskets = materialize(baskets.filter(F.size("items") > 1).select("items"), "baskets")
     count = baskets.count()
     if count < needed:

@@ -27,7 +27,9 @@ def related_skills(listed: DataFrame, limit: int = 5, short_list: int = SHORT_LI
         long_ones = materialize(sizes.filter(F.col("size") > short_list).drop("size"), "long-lists")
         by_vacancy = Lookup(listed, long_ones, "vac_outid")
         pairs = _add_long_lists(
-            materialize(_count_short_lists(by_vacancy.join(listed, long_ones, "left_anti")), "pairs"),
+            materialize(
+                _count_short_lists(by_vacancy.join(listed, long_ones, "left_anti")), "pairs"
+            ),
             materialize(by_vacancy.join(listed, long_ones, "left_semi"), "long-lists"),
             limit,
         )

@@ -28,7 +28,9 @@ _SHORTLIST_FACTOR = 8
 def most_similar(listed: DataFrame, limit: int = 5) -> DataFrame:
     """For each vacancy with skills, up to ``limit`` others with a positive ``similarity``."""
     hashed = listed.withColumn("skill", F.xxhash64("skill"))
-    vacancies = hashed.groupBy("vac_outid").agg(F.bit_xor("skill").alias("list"), F.count("*").alias("size"))
+    vacancies = hashed.groupBy("vac_outid").agg(
+        F.bit_xor("skill").alias("list"), F.count("*").alias("size")
+    )
     vacancies = materialize(vacancies, "vacancies")
     # No list can be needed as a partner more often than this, counting the vacancy itself.
     copies = materialize(top_per_key(vacancies, ["list"], ["vac_outid"], limit + 1), "copies")
@@ -40,7 +42,9 @@ def most_similar(listed: DataFrame, limit: int = 5) -> DataFrame:
     equal = copies.select("list", "vac_outid", F.lit(1.0).alias("similarity"))
     partner = F.struct("n", F.col("vac_outid").alias("similar_outid"), "similarity")
     partners = (
-        top_per_key(equal.unionByName(alike), ["list"], [F.desc("similarity"), "vac_outid"], limit + 1)
+        top_per_key(
+            equal.unionByName(alike), ["list"], [F.desc("similarity"), "vac_outid"], limit + 1
+        )
         .groupBy("list")
         .agg(F.sort_array(F.collect_list(partner)).alias("partners"))
     )
@@ -53,7 +57,7 @@ def most_similar(listed: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def _similar_lists(lists: DataFrame, limit: int) -> DataFrame:
-    """For each ``list``, a few ``other`` lists with their exact ``similarity``, the best among them."""
+    """For each ``list``, the most promising ``other`` lists with their exact ``similarity``."""
     subsets = _subsets(lists)
     holder = F.struct(F.col("list").alias("other"), F.col("size").alias("other_size"))
     holders = (
@@ -72,7 +76,9 @@ def _similar_lists(lists: DataFrame, limit: int) -> DataFrame:
         .withColumn("sampled", stretch > 1)
     )
     likely = _jaccard(F.least(F.col("shared") * stretch, "size", "other_size"))
-    ranked = top_per_key(candidates, ["list", "sampled"], [likely.desc(), "other"], limit * _SHORTLIST_FACTOR)
+    ranked = top_per_key(
+        candidates, ["list", "sampled"], [likely.desc(), "other"], limit * _SHORTLIST_FACTOR
+    )
     shortlist = materialize(ranked.filter(F.col("sampled") | (F.col("n") <= limit)), "shortlist")
     recounted = _count_overlap(shortlist.filter("sampled"), lists)
     pairs = recounted.unionByName(shortlist.filter(~F.col("sampled")).select(*recounted.columns))

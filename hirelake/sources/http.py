@@ -1,11 +1,12 @@
 """A response source that asks a live API from the executors."""
 
-import http.client
 import json
 import time
-import urllib.error
-import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from http import HTTPStatus
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -18,6 +19,7 @@ from hirelake.sources.responses import CHALLENGE_KEY, PAGE_KEY
 
 # The board allows 30 requests a second; the crawl stays one below.
 REQUESTS_PER_SECOND = 29
+# A response id is the microsecond of the request, with the connection's number in its low bits.
 MAX_CONNECTIONS = 1024
 
 Download = Callable[[str], str | None]
@@ -30,14 +32,14 @@ def url_reader(headers: Mapping[str, str] | None = None, timeout: float = 30.0)
     def download(url: str) -> str | None:
         try:
             try:
-                reply = urllib.request.urlopen(urllib.request.Request(url, None, sent), None, timeout)
-            except urllib.error.HTTPError as refusal:
-                if refusal.code == 429 or refusal.code >= 500:
+                reply = urlopen(Request(url, headers=sent), timeout=timeout)
+            except HTTPError as refusal:
+                if refusal.code == HTTPStatus.TOO_MANY_REQUESTS or refusal.code >= 500:
                     return None
                 reply = refusal
             with reply:
                 return reply.read().decode(errors="replace")
-        except (OSError, http.client.HTTPException):
+        except (OSError, HTTPException):
             return None
 
     return download
@@ -76,10 +78,10 @@ def http_source(
                     time.sleep(max(next_turn - time.monotonic(), 0.0))
                     next_turn = time.monotonic() + pause
                     sent_at = max(time.time_ns() // 1000, sent_at + 1)
-                    body = download(url)
+                    body, response_id = download(url), sent_at * MAX_CONNECTIONS + connection
                     yield (
                         batch.slice(index, 1)
-                        .append_column("response_id", pa.array([sent_at * MAX_CONNECTIONS + connection]))
+                        .append_column("response_id", pa.array([response_id]))
                         .append_column("fetched_at", pa.array([sent_at], pa.timestamp("us", "UTC")))
                         .append_column("body", pa.array([body], batch["url"].type))
                     )

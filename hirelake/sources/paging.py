@@ -5,7 +5,9 @@ of the responses received. A source asks for a page again after a malformed body
 and returns every attempt, with ``response_id`` rising in the order of a page's attempts.
 """
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,35 +24,69 @@ EXHAUSTED = "exhausted"
 _PAGES_PER_RUN = 10_000
 
 
-def fetch_pages(
-    landing: Warehouse,
-    table: str,
-    requests: DataFrame,
-    source: ResponseSource,
-    section: str = ITEMS,
-) -> DataFrame:
-    """Fetch every page of the ``requests`` into ``table``, and return each page's outcome.
+@dataclass(frozen=True)
+class Fetcher:
+    """Lands a source's responses in a warehouse, each table with its ``<table>_outcomes``.
 
-    ``requests`` has one row per ``request_id``, with whatever else the source needs. Responses
-    are written before anything reads them, so no plan can repeat a request. Each of the two
-    waves is published on its own, and a rerun asks only for pages without an outcome.
+    Responses are written before anything reads them, so no plan can repeat a request, and a
+    rerun asks only for pages without an outcome. ``pages_per_version`` publishes a long fetch in
+    portions of about that size, which bounds what a stop can lose.
     """
-    first_pages = requests.withColumn("page", F.lit(0))
-    outcomes = _fetch_wave(landing, table, first_pages, source, section)
 
-    last_page = F.col("pages_announced") - 1
-    runs = (
-        outcomes.filter((F.col("page") == 0) & (F.col("pages_announced") > 1))
-        .select("request_id", "pages_announced")
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_page, F.lit(_PAGES_PER_RUN))))
-    )
-    run = F.sequence("start", F.least(F.col("start") + _PAGES_PER_RUN - 1, last_page))
-    further_pages = (
-        requests.join(runs, "request_id")
-        .repartition("request_id", "start")
-        .select(*requests.columns, F.explode(run.cast("array<int>")).alias("page"))
-    )
-    return _fetch_wave(landing, table, further_pages, source, section).drop("pages_announced")
+    landing: Warehouse
+    source: ResponseSource
+    pages_per_version: int | None = None
+
+    def fetch(self, table: str, requests: DataFrame, section: str = ITEMS) -> DataFrame:
+        """Fetch every page of the ``requests``, and return each page's outcome.
+
+        ``requests`` has one row per ``request_id``, with whatever else the source needs.
+        """
+        first_pages = requests.withColumn("page", F.lit(0))
+        outcomes = self._fetch_pending(table, first_pages, section)
+        outcomes = self._fetch_pending(table, _further_pages(requests, outcomes), section)
+        return outcomes.drop("pages_announced")
+
+    def reopen_exhausted(self, table: str) -> None:
+        """Let the next ``fetch`` ask again for the pages whose attempts ran out."""
+        ledger = _ledger(table)
+        with self.landing.transaction() as draft:
+            if ledger in draft:
+                draft.replace(ledger, draft.read(ledger).filter(F.col("status") != EXHAUSTED))
+
+    def _fetch_pending(self, table: str, pages: DataFrame, section: str) -> DataFrame:
+        """Ask for those of the pages that have no outcome yet. Returns all outcomes so far."""
+        ledger, landed = _ledger(table), self.landing.snapshot()
+        if ledger in landed:
+            pages = pages.join(landed.read(ledger), list(PAGE_KEY), "left_anti")
+        portions = 1
+        if self.pages_per_version:
+            pages = materialize(pages, "pending")
+            portions = max(math.ceil(pages.count() / self.pages_per_version), 1)
+        portion_of = F.pmod(F.xxhash64(*PAGE_KEY), F.lit(portions))
+        for portion in range(portions):
+            self._land(
+                table, pages.filter(portion_of == portion) if portions > 1 else pages, section
+            )
+        return self.landing.read(ledger)
+
+    def _land(self, table: str, pages: DataFrame, section: str) -> None:
+        answer = F.struct("status", "response_id", "record_count", "pages_announced")
+        with self.landing.transaction() as draft:
+            landed = triage(draft.append(table, self.source(pages)), section)
+            answered = landed.groupBy(*PAGE_KEY).agg(
+                F.count("*").alias("attempts"),
+                F.min_by(answer, F.when(_ends_attempts(), F.col("response_id"))).alias("answer"),
+            )
+            outcomes = pages.join(answered, list(PAGE_KEY), "left").select(
+                *PAGE_KEY,
+                F.coalesce("answer.status", F.lit(EXHAUSTED)).alias("status"),
+                F.coalesce("attempts", F.lit(0)).alias("attempts"),
+                "answer.response_id",
+                "answer.record_count",
+                "answer.pages_announced",
+            )
+            draft.append(_ledger(table), outcomes)
 
 
 def replay(recorded: DataFrame, section: str = ITEMS) -> ResponseSource:
@@ -66,31 +102,24 @@ def replay(recorded: DataFrame, section: str = ITEMS) -> ResponseSource:
     return answer
 
 
+def _ledger(table: str) -> str:
+    return f"{table}_outcomes"
+
+
 def _ends_attempts() -> Column:
     return F.col("status").isin(OK, MISSING_SECTION)
 
 
-def _fetch_wave(
-    landing: Warehouse, table: str, pages: DataFrame, source: ResponseSource, section: str
-) -> DataFrame:
-    """Ask for those of the pages that have no outcome yet. Returns all outcomes so far."""
-    ledger = f"{table}_outcomes"
-    with landing.transaction() as draft:
-        if ledger in draft:
-            pages = pages.join(draft.read(ledger), list(PAGE_KEY), "left_anti")
-        landed = triage(draft.append(table, source(pages)), section)
-        answer = F.struct("status", "response_id", "record_count", "pages_announced")
-        answered = landed.groupBy(*PAGE_KEY).agg(
-            F.count("*").alias("attempts"),
-            F.min_by(answer, F.when(_ends_attempts(), F.col("response_id"))).alias("answer"),
-        )
-        outcomes = pages.join(answered, list(PAGE_KEY), "left").select(
-            *PAGE_KEY,
-            F.coalesce("answer.status", F.lit(EXHAUSTED)).alias("status"),
-            F.coalesce("attempts", F.lit(0)).alias("attempts"),
-            "answer.response_id",
-            "answer.record_count",
-            "answer.pages_announced",
-        )
-        draft.append(ledger, outcomes)
-    return draft.read(ledger)
+def _further_pages(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    last_page = F.col("pages_announced") - 1
+    runs = (
+        outcomes.filter((F.col("page") == 0) & (F.col("pages_announced") > 1))
+        .select("request_id", "pages_announced")
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_page, F.lit(_PAGES_PER_RUN))))
+    )
+    run = F.sequence("start", F.least(F.col("start") + _PAGES_PER_RUN - 1, last_page))
+    return (
+        requests.join(runs, "request_id")
+        .repartition("request_id", "start")
+        .select(*requests.columns, F.explode(run.cast("array<int>")).alias("page"))
+    )

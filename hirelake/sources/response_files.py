@@ -78,7 +78,9 @@ def _empty_files(spark: SparkSession, folder: str, subfolders: int) -> DataFrame
         system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for number in batch["id"].to_pylist():
-                files = system.get_file_info(fs.FileSelector(f"{root}/{number}", allow_not_found=True))
+                files = system.get_file_info(
+                    fs.FileSelector(f"{root}/{number}", allow_not_found=True)
+                )
                 names = [file.base_name for file in files if file.size == 0]
                 ids = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
                 yield pa.record_batch({"response_id": pa.array(ids, pa.int64())})

@@ -198,7 +198,10 @@ class ParsedPages:
         """The unusable responses and the ``rejected`` records, each with reason and content."""
         content = F.coalesce("raw", F.to_json(F.struct(*[field.column for field in fields])))
         unusable = self._rows.filter(~is_usable()).select(
-            "response_id", "item_pos", F.col("status").alias("reason"), F.col("raw").alias("content")
+            "response_id",
+            "item_pos",
+            F.col("status").alias("reason"),
+            F.col("raw").alias("content"),
         )
         return unusable.unionByName(
             rejected.select("response_id", "item_pos", "reason", content.alias("content"))

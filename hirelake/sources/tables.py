@@ -72,7 +72,9 @@ class DataFolder:
         return f"{self.folder}/{name}.parquet"
 
 
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Sequence[tuple], schema: StructType | str
+) -> DataFrame:
     """A table of a few given rows, held in the plan itself so that reading it starts no Python."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -42,6 +42,7 @@ class Snapshot:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
+        """Scan a table. Raises LookupError if this version has none of that name."""
         return self._scan(self.schema(name), self.parts(name))
 
     def schema(self, name: str) -> StructType:
@@ -105,7 +106,9 @@ class Transaction(Snapshot):
 
         They are only ever read. Later changes to the table go to the warehouse's own folders.
         """
-        self.tables[name] = {"schema": schema.jsonValue(), "parts": [Location(self.spark, path).uri]}
+        self.tables[name] = {
+            "schema": schema.jsonValue(), "parts": [Location(self.spark, path).uri]
+        }
 
     def _write(self, name: str, rows: DataFrame, earlier: list[str]) -> DataFrame:
         part = f"tables/{name}/{self.version:08d}-{uuid.uuid4().hex}"

@@ -2,4 +2,7 @@
 
 Crawl data can arrive days late and must still count, so no job sets a watermark. Their results
 are the same however the input is split into batches, ordered or interrupted.
+
+To bound the state that Spark keeps for time windows and for spotting redeliveries, hand a job a
+stream that has a watermark on ``fetched_at``. Rows that come later than that are then lost.
 """

@@ -17,6 +17,7 @@ class StreamJob:
 
     A batch's writes are published together with its number. If Spark delivers it again after a
     stop, it is skipped. The stream's checkpoint lies in the warehouse, so the two stay together.
+    Give each job a warehouse of its own, since a warehouse takes one writer at a time.
     """
 
     name: str

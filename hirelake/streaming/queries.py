@@ -11,16 +11,20 @@ from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming import responses, sightings
 
 
-def stream_vacancy_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_vacancy_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Vacancy responses loaded as they land, validated and without repeated URLs."""
     data = DataFolder(spark, data_dir)
     job = responses.vacancy_ingest(data.stream("vacancy_pages"), data.table("exchange_rate"))
-    return job.catch_up(Warehouse(spark, folder)).select(
-        "response_id", "item_pos", "employer_outid", "vac_outid", "vac_name", "vac_url", "sal_currency", "income"
-    )
+    loaded = job.catch_up(Warehouse(spark, folder))
+    origin = ("response_id", "item_pos", "employer_outid")
+    return loaded.select(*origin, "vac_outid", "vac_name", "vac_url", "sal_currency", "income")
 
 
-def stream_income_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_income_refresh(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Incomes refreshed whenever a new currency download lands."""
     data = DataFolder(spark, data_dir)
     job = responses.income_refresh(
@@ -29,7 +33,9 @@ def stream_income_refresh(spark: SparkSession, data_dir: str, folder: str | None
     return job.catch_up(Warehouse(spark, folder))
 
 
-def stream_request_progress(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_request_progress(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Which paged requests are complete, and since when."""
     job = responses.request_progress(DataFolder(spark, data_dir).stream("vacancy_pages"))
     return job.catch_up(Warehouse(spark, folder))
@@ -41,21 +47,27 @@ def stream_page_health(spark: SparkSession, data_dir: str, folder: str | None =
     return job.catch_up(Warehouse(spark, folder))
 
 
-def stream_vacancy_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_vacancy_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each vacancy's current state, kept up to date from the feed."""
     data = DataFolder(spark, data_dir)
     job = sightings.vacancy_upsert(data.stream("vacancy_feed"), data.table("exchange_rate"))
     return job.catch_up(Warehouse(spark, folder))
 
 
-def stream_company_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_company_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The company ranking by open vacancies, kept live."""
     data = DataFolder(spark, data_dir)
     job = sightings.company_counts(data.stream("vacancy_feed"), data.table("employers"))
     return job.catch_up(Warehouse(spark, folder))
 
 
-def stream_keyword_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_keyword_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """One alert per saved keyword search and open vacancy that matches it."""
     data = DataFolder(spark, data_dir)
     job = sightings.keyword_alerts(data.stream("vacancy_feed"), data.table("saved_searches"))
@@ -69,7 +81,9 @@ def stream_daily_income(spark: SparkSession, data_dir: str, folder: str | None =
     return job.catch_up(Warehouse(spark, folder))
 
 
-def stream_listing_spells(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_listing_spells(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The spells during which each vacancy was continuously listed."""
     job = sightings.listing_spells(DataFolder(spark, data_dir).stream("vacancy_feed"))
     return job.catch_up(Warehouse(spark, folder))

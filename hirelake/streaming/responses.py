@@ -50,7 +50,9 @@ def vacancy_ingest(responses: DataFrame, rates: DataFrame) -> StreamJob:
     return StreamJob("vacancy_ingest", responses, apply, table.read)
 
 
-def income_refresh(downloads: DataFrame, vacancies: DataFrame, stored_rates: DataFrame) -> StreamJob:
+def income_refresh(
+    downloads: DataFrame, vacancies: DataFrame, stored_rates: DataFrame
+) -> StreamJob:
     """Reprice the vacancies whenever a download brings a newer rate, and publish both together.
 
     Each rate keeps its place in the order of downloads, so an old download that lands late
@@ -63,7 +65,9 @@ def income_refresh(downloads: DataFrame, vacancies: DataFrame, stored_rates: Dat
         entries = usable_entries(batch).unionByName(known, allowMissingColumns=True)
         rates = draft.replace("live_rates", last_per_key(entries, ["cur_code"], ENTRY_ORDER))
         if before is None or not rates.subtract(before).isEmpty():
-            dated = rates.select("cur_code", "cur_rate", F.col("fetched_at").alias("rate_fetched_at"))
+            dated = rates.select(
+                "cur_code", "cur_rate", F.col("fetched_at").alias("rate_fetched_at")
+            )
             rated = with_rate(vacancies, dated).withColumn("income", income_at())
             draft.replace("live_incomes", rated.select("vac_id", "income", "rate_fetched_at"))
 
@@ -92,18 +96,22 @@ def request_progress(responses: DataFrame) -> StreamJob:
     return StreamJob("request_progress", ledger, apply, result)
 
 
-def page_health(responses: DataFrame, length: str = "60 minutes", step: str = "15 minutes") -> StreamJob:
+def page_health(
+    responses: DataFrame, length: str = "60 minutes", step: str = "15 minutes"
+) -> StreamJob:
     """Count the blocked and broken responses in sliding windows over the time of fetching."""
     failures = (MALFORMED, CHALLENGE, MISSING_SECTION)
     status = F.col("status")
     windows = (
         triage(responses)
-        .groupBy(F.window("fetched_at", length, step).start.alias("window_start"))
+        .groupBy(F.window("fetched_at", length, step))
         .agg(
             F.count("*").alias("responses"),
             *[F.count_if(status == failure).alias(failure) for failure in failures],
             (F.count_if(status.isin(*failures)) / F.count("*")).alias("failure_share"),
         )
+        .withColumn("window_start", F.col("window.start"))
+        .select("window_start", "responses", *failures, "failure_share")
     )
     table = _running_totals("page_health", "window_start")
     return StreamJob("page_health", windows, table.add, table.read)

@@ -5,7 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.dates import DAY, HOUR, SECOND, floor_div, micros_between, period_number, utc_date
+from hirelake.functions.dates import (
+    DAY,
+    HOUR,
+    SECOND,
+    floor_div,
+    micros_between,
+    period_number,
+    utc_date,
+)
 from hirelake.functions.pay import if_paid
 from hirelake.operators.groups import last_per_key
 from hirelake.operators.joins import lookup
@@ -35,10 +43,10 @@ def vacancy_upsert(feed: DataFrame, rates: DataFrame) -> StreamJob:
     table = MergedTable("current_vacancies", merge)
 
     def apply(draft: Transaction, batch: DataFrame) -> None:
-        seen = F.col("fetched_at")
-        table.add(draft, with_income(batch, rates).withColumns({"first_seen": seen, "last_seen": seen}))
+        seen = dict.fromkeys(("first_seen", "last_seen"), F.col("fetched_at"))
+        table.add(draft, with_income(batch, rates).withColumns({**seen, "archived": is_archived()}))
 
-    named = identified(feed, "vac_name", "employer_id", is_archived().alias("archived"), *SALARY_COLUMNS)
+    named = identified(feed, "vac_name", "employer_id", "archived", *SALARY_COLUMNS)
     return StreamJob("vacancy_upsert", named, apply, table.read)
 
 
@@ -48,7 +56,9 @@ def company_counts(feed: DataFrame, employers: DataFrame) -> StreamJob:
     A batch takes its vacancies off the employers that held them and adds them to those that hold
     them now. The other vacancies are not counted again.
     """
-    holders = MergedTable("vacancy_holders", partial(last_per_key, keys=["vac_outid"], order=SIGHTING_ORDER))
+    holders = MergedTable(
+        "vacancy_holders", partial(last_per_key, keys=["vac_outid"], order=SIGHTING_ORDER)
+    )
 
     def counting(vacancies: DataFrame, each: int) -> DataFrame:
         return vacancies.select("employer_id", F.lit(each).alias("vacancy_count")).dropna()
@@ -67,7 +77,9 @@ def company_counts(feed: DataFrame, employers: DataFrame) -> StreamJob:
         draft.replace("live_company_counts", rank_companies(counts, employers))
 
     held = identified(feed, F.when(~is_archived(), F.col("employer_id")).alias("employer_id"))
-    return StreamJob("company_counts", held, apply, lambda tables: tables.read("live_company_counts"))
+    return StreamJob(
+        "company_counts", held, apply, lambda tables: tables.read("live_company_counts")
+    )
 
 
 def keyword_alerts(feed: DataFrame, searches: DataFrame) -> StreamJob:
@@ -76,7 +88,8 @@ def keyword_alerts(feed: DataFrame, searches: DataFrame) -> StreamJob:
 
     def apply(draft: Transaction, batch: DataFrame) -> None:
         # A vacancy is seen many times with the same text, which needs matching only once.
-        texts = batch.groupBy("vac_outid", "vac_name", "vac_requirements").agg(F.min("feed_id").alias("feed_id"))
+        same_text = batch.groupBy("vac_outid", "vac_name", "vac_requirements")
+        texts = same_text.agg(F.min("feed_id").alias("feed_id"))
         alerts = (
             with_keyword_searches(texts, searches, ["vac_outid", "feed_id"])
             .withColumn("search_id", F.explode("matches"))
@@ -103,7 +116,7 @@ def daily_income(feed: DataFrame, rates: DataFrame, late_after_hours: int = 24)
     is_late = micros_between("fetched_at", "landed_at") > late_after_hours * HOUR
     arrivals = feed.select(
         "feed_id",
-        utc_date("fetched_at").alias("fetch_day"),
+        "fetched_at",
         "area_name",
         *SALARY_COLUMNS,
         F.when(is_late, F.struct(*feed.columns)).alias("late"),
@@ -114,6 +127,7 @@ def daily_income(feed: DataFrame, rates: DataFrame, late_after_hours: int = 24)
         on_time = F.col("late").isNull()
         income = F.when(on_time, if_paid(F.col("income")))
         contributions = {
+            "fetch_day": utc_date("fetched_at"),
             "sightings": on_time.cast("bigint"),
             "late_rows": (~on_time).cast("bigint"),
             "paid": income.isNotNull().cast("bigint"),
@@ -175,7 +189,6 @@ def detail_join(feed: DataFrame, details: DataFrame, within_hours: int = 2) -> S
     both = feed.select("vac_outid", "fetched_at", "feed_id").unionByName(
         details.select("vac_outid", "fetched_at", "detail_id"), allowMissingColumns=True
     )
-    arrivals = both.dropna(subset="vac_outid").withColumn("instant", F.unix_micros("fetched_at"))
 
     def pairs(with_sightings: DataFrame, with_details: DataFrame) -> DataFrame:
         period = floor_div(instant, reach)
@@ -187,11 +200,14 @@ def detail_join(feed: DataFrame, details: DataFrame, within_hours: int = 2) -> S
         )
         wait = F.col("described_at") - instant
         near = lookup(sightings, described, ["vac_outid", "period"]).filter(wait.between(0, reach))
-        return near.select("feed_id", "vac_outid", "detail_id", floor_div(wait, SECOND).alias("wait_seconds"))
+        return near.select(
+            "feed_id", "vac_outid", "detail_id", floor_div(wait, SECOND).alias("wait_seconds")
+        )
 
     def apply(draft: Transaction, batch: DataFrame) -> None:
         stored = arrived.read(draft) if arrived.name in draft else None
-        new = arrived.add(draft, batch)
+        timed = batch.withColumn("instant", F.unix_micros("fetched_at")).drop("fetched_at")
+        new = arrived.add(draft, timed)
         found = pairs(new, new)
         if stored is not None and not new.isEmpty():
             first, last = new.agg(F.min(instant), F.max(instant)).first()
@@ -205,4 +221,4 @@ def detail_join(feed: DataFrame, details: DataFrame, within_hours: int = 2) -> S
         waiting = sightings.join(found.select("feed_id").distinct(), "feed_id", "left_anti")
         return found.unionByName(waiting, allowMissingColumns=True)
 
-    return StreamJob("detail_join", first_arrivals(arrivals.drop("fetched_at")), apply, result)
+    return StreamJob("detail_join", first_arrivals(both.dropna(subset="vac_outid")), apply, result)

@@ -48,12 +48,15 @@ class MergedTable:
         return added
 
     def read(self, warehouse: Snapshot) -> DataFrame:
+        """The whole table, merged."""
         return self._merged(warehouse, warehouse.read(self.name))
 
     def read_touched(self, warehouse: Snapshot, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Only the rows whose ``keys`` occur in the batch. For a small batch, only they are shuffled."""
+        """The rows whose ``keys`` occur in the batch. For a small batch, no others are shuffled."""
         touched = batch.select(*keys).distinct()
-        return self._merged(warehouse, lookup(warehouse.read(self.name), touched, keys, "left_semi"))
+        return self._merged(
+            warehouse, lookup(warehouse.read(self.name), touched, keys, "left_semi")
+        )
 
     def _merged(self, warehouse: Snapshot, rows: DataFrame) -> DataFrame:
         return rows if len(warehouse.parts(self.name)) == 1 else self.merge(rows)

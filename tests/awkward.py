@@ -18,10 +18,16 @@ from hirelake.schemas import INPUT_TABLES
 
 RATES = {"RUR": 1.0, "USD": 0.0125, "KZT": 5.0, "AZN": None, "ZERO": 0.0, "NEG": -2.0}
 CURRENCIES = [*RATES, "RUR", "RUR", "RUR", None, "usd", "TJS"]
-AMOUNTS = [None, None, 0.0, -0.0, -1.0, 150.0, 10_000.0, 50_000.0, 50_000.0, 64_000.5, 500_000.0, 3e9]
-NAMES = ["Софт", "софт", " СОФТ  Плюс", "софт плюс", "софт плюх", "софт плюсс", "Маркет 🌿", "Маркет 🚀"]
+AMOUNTS = [
+    None, None, 0.0, -0.0, -1.0, 150.0, 10_000.0, 50_000.0, 50_000.0, 64_000.5, 500_000.0, 3e9
+]
+NAMES = [
+    "Софт", "софт", " СОФТ  Плюс", "софт плюс", "софт плюх", "софт плюсс", "Маркет 🌿", "Маркет 🚀"
+]
 NAMES += ["Фарм Строй", "100% Энерго", "Ｎorth", "", "  ", None]
-TITLES = ["Программист", " программист ", "Python  разработчик", "python разработчик", "Курьер", "C++", ""]
+TITLES = [
+    "Программист", " программист ", "Python  разработчик", "python разработчик", "Курьер", "C++", ""
+]
 TEXTS = [None, "", "SQL, Python. Стаж от 2 лет", "Стаж\n50% ставки", "<b>PYTHON</b> python3 python"]
 TEXTS += ["lan\\wan, d'hôtel", "повар в смену", "Excel, VBA"]
 AREAS = ["Ломск", "Ломск", "ломск", "Тиша", "", None]
@@ -46,16 +52,33 @@ BROKEN_BODIES = [
     '[{"items":[]}]',
     '{"items":null,"pages":1}',
     '{"errors":[{"value":"капча"}],"echo":{"items":[],"капч":1}}',
-    '{"\\u043a\\u0430\\u043f\\u0447":null,"items":[{"id":"1"}],"currency":[{"code":"GEL","rate":2}]}',
+    json.dumps({"капч": None, "items": [{"id": "1"}], "currency": [{"code": "GEL", "rate": 2}]}),
 ]
 SEARCHES = {
-    "keywords": [None, "", "C++", "PYTHON+sql", "sql+SQL", "ку_ьер", "стаж%50", "50%", "lan\\wan", "d'h", "(", "thon"],
+    "keywords": [
+        None,
+        "",
+        "C++",
+        "PYTHON+sql",
+        "sql+SQL",
+        "ку_ьер",
+        "стаж%50",
+        "50%",
+        "lan\\wan",
+        "d'h",
+        "(",
+        "thon",
+    ],
     "employers": [None, "", "СОФТ+маркет", "%", "с_фт", " плю", "нет+"],
-    "groups": [None, "", "*", "Python*SQL+Git", "Python+Стаж", "python", "SQL*SQL+SQL", "Git+", "нет"],
+    "groups": [
+        None, "", "*", "Python*SQL+Git", "Python+Стаж", "python", "SQL*SQL+SQL", "Git+", "нет"
+    ],
 }
 START = datetime(2024, 3, 27, 23, 59, 59, tzinfo=UTC)
 OFFSETS = [timedelta(0), timedelta(microseconds=1), timedelta(seconds=1), timedelta(hours=2)]
-OFFSETS += [timedelta(hours=2, microseconds=1), timedelta(days=1), timedelta(days=1, microseconds=1)]
+OFFSETS += [
+    timedelta(hours=2, microseconds=1), timedelta(days=1), timedelta(days=1, microseconds=1)
+]
 DAYS = [timedelta(days=days) for days in (0, 0, 0, -7, -14, -15, -40)]
 
 
@@ -105,7 +128,9 @@ class _Draws(random.Random):
             "employer_id": employer_id,
             "employer_outid": self.key(30),
             "empl_name": self.choice(NAMES),
-            "empl_url": self.mostly("https://jobs.example/e", [None, "HTTPS://JOBS.EXAMPLE", "jobs-example"], 0.7),
+            "empl_url": self.mostly(
+                "https://jobs.example/e", [None, "HTTPS://JOBS.EXAMPLE", "jobs-example"], 0.7
+            ),
         }
 
     def vacancy(self) -> dict:
@@ -141,13 +166,17 @@ class _Draws(random.Random):
             "vac_outid": self.key(90),
             "fetched_at": self.instant(),
             "description_html": self.choice(MARKUP),
-            "key_skills": self.mostly(self.choices(SKILLS, k=self.randrange(6)), [None, [f"s{detail_id}"]], 0.8),
+            "key_skills": self.mostly(
+                self.choices(SKILLS, k=self.randrange(6)), [None, [f"s{detail_id}"]], 0.8
+            ),
             "role_label": self.choice([None, "sales", "Sales", "it"]),
         }
 
     def employer_record(self) -> dict:
         employer = self.employer(0)
-        return {"id": self.key(30), "name": employer["empl_name"], "alternate_url": employer["empl_url"]}
+        return {
+            "id": self.key(30), "name": employer["empl_name"], "alternate_url": employer["empl_url"]
+        }
 
     def vacancy_record(self) -> dict:
         row = self.unchecked_vacancy()
@@ -164,7 +193,9 @@ class _Draws(random.Random):
             "alternate_url": row["vac_url"],
             "salary": self.mostly(salary, [None, {}, "договорная", [salary]], 0.8),
             "area": self.mostly({"name": row["area_name"]}, [None, [{"name": "Тиша"}]]),
-            "address": {"raw": row["address"], "metro": self.choice([None, {"station_name": "Южная"}])},
+            "address": {
+                "raw": row["address"], "metro": self.choice([None, {"station_name": "Южная"}])
+            },
             "employer": {"name": self.choice(NAMES)},
             "snippet": {"requirement": row["vac_requirements"]},
         }
@@ -173,7 +204,9 @@ class _Draws(random.Random):
         ids = [None, "", "007", "-7", -7, "7\n", "٧", 1.5, True, str(2**63 - 1), str(2**63), 2**63]
         names = [{"ru": "Курьер"}, [1], 12, 1.5, False]
         flaws = [{"id": self.choice(ids)}, {"name": self.choice(names)}, {"id": str(record["id"])}]
-        return self.mostly(record, [None, 5, {"Name": "x"}, *[record | flaw for flaw in flaws * 3]], 0.7)
+        return self.mostly(
+            record, [None, 5, {"Name": "x"}, *[record | flaw for flaw in flaws * 3]], 0.7
+        )
 
     def page(self, response_id: int, record) -> dict:
         content = {
@@ -194,7 +227,10 @@ class _Draws(random.Random):
     def download(self, response_id: int) -> dict:
         rates = [None, 0, -1, "2", "n/a", True, 3]
         entries = [
-            {"code": self.choice([*CURRENCIES[:3], "TJS", "usd ", None, 5]), "rate": self.mostly(self.random(), rates, 0.6)}
+            {
+                "code": self.choice([*CURRENCIES[:3], "TJS", "usd ", None, 5]),
+                "rate": self.mostly(self.random(), rates, 0.6),
+            }
             for _ in range(self.randrange(5))
         ]
         body = json.dumps({"currency": entries + self.mostly([], [[None], [{"code": "KZT"}]], 0.7)})

@@ -58,7 +58,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Doubles go last in the sort key, since the two engines may differ in their last digits."""
-    order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type))
+    order = sorted(
+        range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type)
+    )
     rows = zip(*[column.to_pylist() for column in table.columns])
     return sorted(rows, key=lambda row: [(row[i] is None, row[i]) for i in order])
 

@@ -11,7 +11,9 @@ def test_list_names_every_query_with_its_purpose(capsys):
 
 
 def test_run_passes_parameters_and_writes_the_result(spark, sample_dir, tmp_path):
-    arguments = ["run", "top_paid_per_employer", "--data", sample_dir, "--output", str(tmp_path / "out")]
+    arguments = [
+        "run", "top_paid_per_employer", "--data", sample_dir, "--output", str(tmp_path / "out")
+    ]
     main([*arguments, "--set", "limit=2"])
     expected = run_sql(f"FROM ({load_sql('top_paid_per_employer')}) WHERE n <= 2", sample_dir)
     assert_same_table(spark.read.parquet(str(tmp_path / "out")).toArrow(), expected)
@@ -25,6 +27,7 @@ def test_start_up_refresh_and_report(spark, sample_dir, tmp_path, capsys):
     assert "report_keyword_matches" in capsys.readouterr().out
     main(["refresh", "--data", sample_dir, *warehouse])
     assert "avg_income" in capsys.readouterr().out
-    title = run_sql(f"SELECT mode(vac_name) FROM ({load_sql('startup_run')})", sample_dir)[0][0].as_py()
+    commonest = run_sql(f"SELECT mode(vac_name) FROM ({load_sql('startup_run')})", sample_dir)
+    title = commonest[0][0].as_py()
     main(["report", "keyword_matches", "--keywords", title.upper(), "--rows", "3", *warehouse])
     assert capsys.readouterr().out.lower().count(title.lower()) == 3

@@ -2,15 +2,18 @@
 
 import json
 from collections import Counter
+from io import BytesIO
+from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hirelake.plans.loading.crawl import crawl
 from hirelake.plans.loading.rebuild import reload
 from hirelake.sources.http import http_source, url_reader
-from hirelake.sources.paging import fetch_pages, replay
+from hirelake.sources.paging import Fetcher, replay
 from hirelake.sources.tables import literal_table
 from hirelake.sources.warehouse import Warehouse
 from tests.compare import rows_of
@@ -43,19 +46,27 @@ def board(log):
 def test_a_crawl_retries_lands_resumes_and_loads(spark, tmp_path, warehouse):
     log, landing = tmp_path / "requests.txt", Warehouse(spark, str(tmp_path / "landing"))
     source = http_source(board(log), connections=2, max_attempts=3, backoff_seconds=0.01)
-    landed = crawl(landing, "https://api.jobs.example/", ["софт", "a&b"], source)
+    fetcher = Fetcher(landing, source, pages_per_version=1)
+    landed = crawl(fetcher, "https://api.jobs.example/", ["софт", "a&b"])
 
-    outcomes = landing.read("vacancy_pages_outcomes").select("request_id", "page", "status", "attempts")
+    outcomes = landing.read("vacancy_pages_outcomes").select(
+        "request_id", "page", "status", "attempts"
+    )
     assert rows_of(outcomes) == [(1, 0, "ok", 1), (1, 1, "ok", 2), (1, 2, "exhausted", 3)]
     requests = log.read_text()
     assert sorted(Counter(requests.split()).values()) == [1, 1, 1, 1, 2, 3]
 
-    crawl(landing, "https://api.jobs.example/", ["софт", "a&b"], source)
+    crawl(fetcher, "https://api.jobs.example/", ["софт", "a&b"])
     loaded = reload(warehouse, landed, "софт")
     assert log.read_text() == requests
     assert rows_of(loaded.read("employers").select("empl_name")) == [("софт or a&b",)] * 2
     assert rows_of(loaded.read("vacancies").select("vac_outid", "vac_name")) == [(0, "1"), (1, "1")]
 
+    fetcher.reopen_exhausted("vacancy_pages")
+    crawl(fetcher, "https://api.jobs.example/", ["софт", "a&b"])
+    asked_again = log.read_text().removeprefix(requests).split()
+    assert ["&page=2" in url for url in asked_again] == [True] * 3
+
 
 def test_connections_share_the_rate_limit(spark):
     asked = spark.range(24).selectExpr("id AS request_id", "0 AS page", "'made-up' AS url")
@@ -71,11 +82,20 @@ def test_the_url_reader_returns_none_for_what_it_cannot_reach(tmp_path):
     assert url_reader()((tmp_path / "missing").as_uri()) is None
 
 
+@pytest.mark.parametrize(("status", "expected"), [(404, "{}"), (429, None), (503, None)])
+def test_the_url_reader_keeps_only_refusals_that_are_final(monkeypatch, status, expected):
+    def refuse(request, timeout):
+        raise HTTPError(request.full_url, status, "made up", {}, BytesIO(b"{}"))
+
+    monkeypatch.setattr("hirelake.sources.http.urlopen", refuse)
+    assert url_reader()("https://api.jobs.example/vacancies") == expected
+
+
 def test_every_announced_page_is_asked_for_however_many(spark, warehouse):
     recorded = literal_table(
         spark,
         [(1, 5, 0, '{"items":[],"pages":25001}')],
         "response_id bigint, request_id bigint, page int, body string",
     )
-    outcomes = fetch_pages(warehouse, "pages", recorded.select("request_id"), replay(recorded))
+    outcomes = Fetcher(warehouse, replay(recorded)).fetch("pages", recorded.select("request_id"))
     assert sorted(outcomes.toArrow()["page"].to_pylist()) == list(range(25_001))

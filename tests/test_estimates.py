@@ -49,7 +49,8 @@ def test_standing_is_close_and_rises_with_income(spark, data_dir):
     result = result.sort_by([("income", "ascending"), ("standing", "descending")])
     standing = result["standing"].to_numpy()
     assert np.array_equal(result["income"].to_numpy(), everyone)
-    assert np.abs(standing - np.searchsorted(everyone, everyone, "right") / len(everyone)).max() <= 0.005
+    exact = np.searchsorted(everyone, everyone, "right") / len(everyone)
+    assert np.abs(standing - exact).max() <= 0.005
     assert (np.diff(standing) >= 0).all() and standing[-1] == 1
 
 
@@ -76,7 +77,8 @@ def share_of_best_similarity(listed):
         partners[row.vac_outid].append(row)
     found = best = 0.0
     for vacancy, own in skills.items():
-        exact = {v: len(own & its) / len(own | its) for v, its in skills.items() if v != vacancy and own & its}
+        others = {other: its for other, its in skills.items() if other != vacancy and own & its}
+        exact = {other: len(own & its) / len(own | its) for other, its in others.items()}
         similarities = [exact[row.similar_outid] for row in partners[vacancy]]
         assert [row.similarity for row in partners[vacancy]] == sorted(similarities, reverse=True)
         assert [row.n for row in partners[vacancy]] == list(range(1, min(5, len(exact)) + 1))
@@ -86,7 +88,8 @@ def share_of_best_similarity(listed):
 
 
 def test_similar_vacancies_are_all_but_exact_on_usual_lists(spark, data_dir):
-    assert share_of_best_similarity(listed_skills(DataFolder(spark, data_dir).table("vacancy_details"))) > 0.99
+    listed = listed_skills(DataFolder(spark, data_dir).table("vacancy_details"))
+    assert share_of_best_similarity(listed) > 0.99
 
 
 def test_similar_vacancies_stay_good_when_all_lists_are_long(at_scale):

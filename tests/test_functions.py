@@ -51,7 +51,9 @@ def test_mean_of_equal_incomes_is_that_income(spark):
 
 
 def test_names_are_normalized_on_plain_spaces_only(spark):
-    cases = {"  Data   ENGINEER ": "data engineer", "A\xa0\xa0B\t": "a\xa0\xa0b\t", " ": "", None: None}
+    cases = {
+        "  Data   ENGINEER ": "data engineer", "A\xa0\xa0B\t": "a\xa0\xa0b\t", " ": "", None: None
+    }
     check(spark, "name string", text.normalize_name("name"), cases)
 
 
@@ -126,7 +128,9 @@ def test_plain_text_handles_whole_long_texts(spark):
 
 
 def test_dates_are_utc_in_any_session_time_zone(at_scale):
-    instants = [(datetime(2024, 3, 31, 23, 59, tzinfo=UTC),), (datetime(1969, 12, 31, 23, tzinfo=UTC),)]
+    instants = [
+        (datetime(2024, 3, 31, 23, 59, tzinfo=UTC),), (datetime(1969, 12, 31, 23, tzinfo=UTC),)
+    ]
     both = F.array(dates.utc_date("t"), dates.utc_week("t"))
     assert values_of(at_scale, "t timestamp", instants, both) == [
         [date(2024, 3, 31), date(2024, 3, 25)],

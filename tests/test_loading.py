@@ -21,7 +21,12 @@ EMPLOYERS = [
 ]
 VACANCIES = [
     {"id": 1, "name": None, "alternate_url": "a"},
-    {"id": 2, "name": "Python" + " " * 300, "alternate_url": "a", "salary": {"to": 100, "currency": "USD"}},
+    {
+        "id": 2,
+        "name": "Python" + " " * 300,
+        "alternate_url": "a",
+        "salary": {"to": 100, "currency": "USD"},
+    },
     {"id": 3, "name": "Курьер", "alternate_url": "a"},
     {"id": 4, "name": "я" * 256, "salary": {"currency": "XXX"}},
     {"id": 5, "name": "Повар", "salary": {"from": "много"}},
@@ -54,7 +59,8 @@ def test_start_up_then_failed_reload_then_reload(warehouse, landed):
 
     for name, schema in schemas.WAREHOUSE_TABLES.items():
         assert first.read(name).schema == schema
-    assert rows_of(first.read("vacancies").select("vac_id", "vac_name", "sal_currency", "income")) == [
+    vacancies = first.read("vacancies")
+    assert rows_of(vacancies.select("vac_id", "vac_name", "sal_currency", "income")) == [
         (1, "Python".ljust(255), "USD", 8700.0),
         (2, "Кассир", None, 100.0),
     ]
@@ -67,13 +73,16 @@ def test_start_up_then_failed_reload_then_reload(warehouse, landed):
         (2, 4, "wrong_type_sal_from:string"),
     ]
     assert json.loads(quarantined[-1][3]) == VACANCIES[4]
-    assert rows_of(first.read("quarantined_rates").select("reason")) == [("bad_rate",), ("malformed",)]
+    skipped_rates = first.read("quarantined_rates").select("reason")
+    assert rows_of(skipped_rates) == [("bad_rate",), ("malformed",)]
     assert rows_of(first.read("employer_load_report")) == [(1, 1, 1)]
     assert rows_of(first.read("vacancy_load_report")) == [(1, 1, 2, 4)]
 
     assert [outcome.report_rows[f"report_{name}"] for name in REPORTS] == [1, 2, 1, 1, 0]
     for name in REPORTS:
-        assert rows_of(first.read(f"report_{name}")) == rows_of(standard_report(first, name, "cobol"))
+        assert rows_of(first.read(f"report_{name}")) == rows_of(
+            standard_report(first, name, "cobol")
+        )
 
     with pytest.raises(RejectedRecords, match="wrong_type_employer_outid"):
         rebuild.reload(warehouse, landed, "фуд", strict=True)
@@ -89,7 +98,8 @@ def test_a_second_load_continues_the_keys_and_refuses_stored_urls(warehouse, lan
     rebuild.reload(warehouse, landed, "софт")
     with warehouse.transaction() as draft:
         ingest.load_vacancies(draft, landed.vacancy_pages)
-    assert rows_of(draft.read("vacancies").select("vac_id", "vac_outid")) == [(1, 2), (2, 6), (3, 6)]
+    keys = draft.read("vacancies").select("vac_id", "vac_outid")
+    assert rows_of(keys) == [(1, 2), (2, 6), (3, 6)]
 
 
 def test_a_strict_load_writes_nothing(spark, awkward_dir, tmp_path):
@@ -108,7 +118,9 @@ def test_a_resumed_staging_load_equals_an_unbroken_one(spark, awkward, warehouse
         staging.stage_pending_pages(third_run, pages)
 
     resumed = staging.staged_records(third_run)
-    assert rows_of(resumed.drop("load_run")) == rows_of(staging.staged_records(unbroken).drop("load_run"))
+    assert rows_of(resumed.drop("load_run")) == rows_of(
+        staging.staged_records(unbroken).drop("load_run")
+    )
     assert rows_of(resumed.select("load_run").distinct()) == [(1,), (2,)]
     assert third_run.parts("staged_rows")[:1] == warehouse.snapshot(1).parts("staged_rows")
 

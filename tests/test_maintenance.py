@@ -55,7 +55,8 @@ def test_only_an_omitted_currency_gets_the_default(spark, awkward):
 
 def test_a_refresh_lists_the_vacancies_without_a_rate_row(awkward):
     refreshed = refresh.refresh_incomes(awkward.as_warehouse(), awkward.table("rate_pages"))
-    assert rows_of(refreshed.read("unrated_vacancies").select("sal_currency").distinct()) == [("usd",)]
+    unrated = refreshed.read("unrated_vacancies")
+    assert rows_of(unrated.select("sal_currency").distinct()) == [("usd",)]
 
 
 def test_resetting_a_missing_warehouse_equals_resetting_a_filled_one(awkward, warehouse):

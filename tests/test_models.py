@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hirelake.plans.models import pay_estimate, queries, roles, segments, titles
 from hirelake.plans.rates.income import priced_vacancies
-from hirelake.sources.tables import DataFolder, literal_table
+from hirelake.sources.tables import literal_table
 from hirelake.sqltext import load_sql
 from tests.compare import assert_same_table, run_sql, values_of
 
@@ -27,7 +27,8 @@ def test_pay_estimates_beat_the_median_on_held_out_vacancies(spark, larger_dir,
     baseline = np.log(train.income.median() / test.income).abs().mean()
     assert error < 0.6 * baseline
     reported = json.loads((tmp_path / "evaluation.json").read_text())
-    assert [reported["test_error"], reported["baseline_error"]] == pytest.approx([error, baseline], 1e-3)
+    assert reported["test_error"] == pytest.approx(error, 1e-3)
+    assert reported["baseline_error"] == pytest.approx(baseline, 1e-3)
 
 
 def test_roles_are_right_for_most_held_out_descriptions(spark, larger_dir, tmp_path):
@@ -37,7 +38,8 @@ def test_roles_are_right_for_most_held_out_descriptions(spark, larger_dir, tmp_p
     accuracy = (test.predicted_role == test.role_label).mean()
     assert accuracy > 0.8
     assert set(rows.predicted_role) <= set(rows[rows.split == "train"].role_label)
-    assert json.loads((tmp_path / "evaluation.json").read_text())["accuracy"] == pytest.approx(accuracy)
+    reported = json.loads((tmp_path / "evaluation.json").read_text())
+    assert reported["accuracy"] == pytest.approx(accuracy)
 
 
 @pytest.mark.parametrize(
@@ -49,7 +51,9 @@ def test_roles_are_right_for_most_held_out_descriptions(spark, larger_dir, tmp_p
 )
 def test_held_out_answers_never_reach_a_model(awkward, tmp_path, learn, rows_of, answer, wrong):
     honest = rows_of(awkward)
-    altered = honest.withColumn(answer, F.when(F.col("vac_outid") % 5 == 0, wrong).otherwise(F.col(answer)))
+    altered = honest.withColumn(
+        answer, F.when(F.col("vac_outid") % 5 == 0, wrong).otherwise(F.col(answer))
+    )
     first = learn(honest, str(tmp_path / "first"), features=1024).drop("split")
     second = learn(altered, str(tmp_path / "second"), features=1024).drop("split")
     assert_same_table(first.toArrow(), second.toArrow())
@@ -58,7 +62,9 @@ def test_held_out_answers_never_reach_a_model(awkward, tmp_path, learn, rows_of,
 @pytest.mark.parametrize("folder", ["sample_dir", "larger_dir", "awkward_dir"])
 def test_six_compact_segments(request, spark, folder):
     rows = queries.employer_segments(spark, request.getfixturevalue(folder)).toPandas()
-    points = rows[["paid_share"]].assign(size=np.log(rows.vacancy_count), pay=np.log(rows.avg_income))
+    points = rows[["paid_share"]].assign(
+        size=np.log(rows.vacancy_count), pay=np.log(rows.avg_income)
+    )
     points = (points - points.mean()) / points.std(ddof=0)
     within = points - points.groupby(rows.segment).transform("mean")
     assert sorted(set(rows.segment)) == list(range(6))
@@ -78,7 +84,9 @@ def test_titles_lose_grade_terms_and_decoration(spark):
     cases = {
         "Ведущий\xa0ПРОДАВЕЦ-КАССИР 🚀 (проект Икс)": ("lead", "продавец кассир"),
         " Стажёр: C++ developer без опыта": ("trainee", "c++ developer"),
-        "Младшии\N{COMBINING BREVE} электромонтёр 2/2, частичная занятость": ("junior", "электромонтер"),
+        "Младшии\N{COMBINING BREVE} электромонтёр 2/2, частичная занятость": (
+            "junior", "электромонтер"
+        ),
         "Повар в ночную смену / помощник": (None, "повар"),
         "Старшина": (None, "старшина"),
         "Ведущий": ("lead", "ведущий"),
@@ -94,7 +102,9 @@ def test_occupations_join_languages_and_keep_trades_apart(spark, larger_dir):
     assert rows.vac_id.is_unique and len(rows) == run_sql("FROM vacancies", larger_dir).num_rows
     assert occupation["sales manager"] == occupation["менеджер по продажам"]
     assert occupation["backend developer"] == occupation["программист"]
-    assert len({occupation[t] for t in ("программист", "повар", "бухгалтер", "курьер", "рекрутер")}) == 5
+    assert occupation["логист и смежные направления"] == occupation["логист"]
+    trades = ("программист", "повар", "бухгалтер", "курьер", "рекрутер")
+    assert len({occupation[title] for title in trades}) == 5
     assert rows.occupation.nunique() < 30
 
 
@@ -102,6 +112,9 @@ def test_topics_follow_the_occupations_that_employers_state(spark, larger_dir):
     rows = queries.requirement_topics(spark, larger_dir).toPandas()
     assert rows.vac_id.is_unique and len(rows) == run_sql("FROM vacancies", larger_dir).num_rows
     assert np.allclose(np.stack(rows.topic_mix).sum(axis=1), 1)
-    stated = run_sql("SELECT vac_id, role_label FROM vacancies JOIN vacancy_details USING (vac_outid)", larger_dir)
+    stated = run_sql(
+        "SELECT vac_id, role_label FROM vacancies JOIN vacancy_details USING (vac_outid)",
+        larger_dir,
+    )
     counts = rows.merge(stated.to_pandas()).groupby(["topic", "role_label"]).size()
     assert counts.groupby("topic").max().sum() / counts.sum() > 0.6

@@ -39,11 +39,19 @@ def largest_task_share(frame):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(at_scale, how, null_safe):
     rows = skewed(at_scale, 300)
-    table = literal_table(at_scale, [(7, "a"), (7, "b"), (6, "c"), (None, "d")], "key long, tag string")
+    table = literal_table(
+        at_scale, [(7, "a"), (7, "b"), (6, "c"), (None, "d")], "key long, tag string"
+    )
     expected = join_on(rows, table, ["key"], how, null_safe=null_safe)
     assert rows_of(lookup(rows, table, "key", how, null_safe=null_safe)) == rows_of(expected)
 
 
+def test_lookup_matches_hot_keys_of_a_wider_type(at_scale):
+    rows = skewed(at_scale, 300).withColumn("key", F.col("key").cast("int"))
+    table = at_scale.range(100).toDF("key")
+    assert rows_of(lookup(rows, table, "key")) == rows_of(rows.join(table, "key"))
+
+
 def test_lookup_splits_a_hot_key_over_tasks(at_scale):
     table = at_scale.range(100).toDF("key")
     assert largest_task_share(skewed(at_scale).join(table, "key", "left")) >= 0.6
@@ -103,7 +111,8 @@ def test_ordered_groups_split_a_hot_group_over_tasks(spark):
 
 def test_percentiles_equal_numpy(either_session):
     rows, fractions = skewed(either_session), [0.0, 0.1, 0.5, 0.99, 1.0]
-    computed = distribution(rows, ["key"], F.col("value")).groupBy("key").agg(*map(percentile, fractions))
+    groups = distribution(rows, ["key"], F.col("value")).groupBy("key")
+    computed = groups.agg(*map(percentile, fractions))
     everything = rows.collect()
     for key, *found in computed.collect():
         values = [row.value for row in everything if row.key == key and row.value is not None]
@@ -114,13 +123,16 @@ def test_percentiles_equal_numpy(either_session):
 def test_top_per_key_equals_a_plain_window(spark, limit):
     rows, order = skewed(spark), [F.desc("value"), "id"]
     expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
-    assert rows_of(top_per_key(rows, ["key"], order, limit)) == rows_of(expected.filter(f"n <= {limit}"))
+    computed = top_per_key(rows, ["key"], order, limit)
+    assert rows_of(computed) == rows_of(expected.filter(f"n <= {limit}"))
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(either_session):
     chain = random.Random(0).sample(range(-60, 60), 120)
     hub, ring = list(range(1000, 1200)), [2000, 2001, 2002]
-    links = [*zip(chain, chain[1:]), *[(1199, node) for node in hub], *combinations(ring, 2), (9, 9)]
+    links = [
+        *zip(chain, chain[1:]), *[(1199, node) for node in hub], *combinations(ring, 2), (9, 9)
+    ]
     labelled = connected_components(literal_table(either_session, links, "x bigint, y bigint"))
     groups = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in groups) == [sorted(chain), hub, ring]
@@ -132,7 +144,9 @@ def test_one_edit_pairs_equal_all_pairs_edit_distance(spark):
     texts = {"".join(draw.choices("aя🚀", k=draw.randrange(6))) for _ in range(300)}
     every_pair = literal_table(spark, list(combinations(sorted(texts), 2)), "a string, b string")
     found = one_edit_pairs(literal_table(spark, [(text,) for text in texts], "text string"))
-    assert rows_of(found.select("a.text", "b.text")) == rows_of(every_pair.filter("levenshtein(a, b) = 1"))
+    assert rows_of(found.select("a.text", "b.text")) == rows_of(
+        every_pair.filter("levenshtein(a, b) = 1")
+    )
 
 
 @pytest.mark.parametrize("pass_bytes", [40, 10_000])

@@ -20,7 +20,9 @@ def results(request):
         return QUERIES[name](session, data_dir).toArrow()
 
     fixture = request.getfixturevalue
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["data"], case["name"]): pool.submit(

@@ -51,24 +51,45 @@ def test_a_filter_on_the_status_does_not_parse_twice(awkward):
         (
             "bigint",
             {"-7": -7, '"007"': 7, '"9223372036854775807"': 2**63 - 1, "null": None},
-            {'"-7"': "string", '"7\\n"': "string", '""': "string", "1.0": "number", str(2**63): "number"},
+            {
+                '"-7"': "string",
+                '"7\\n"': "string",
+                '""': "string",
+                "1.0": "number",
+                str(2**63): "number",
+            },
         ),
         (
             "double",
             {"5": 5.0, "0.1": 0.1, "1e3": 1000.0, '"-12.50"': -12.5},
-            {'"1 000"': "string", '"NaN"': "string", '"1d"': "string", "1e999": "number", "true": "boolean"},
+            {
+                '"1 000"': "string",
+                '"NaN"': "string",
+                '"1d"': "string",
+                "1e999": "number",
+                "true": "boolean",
+            },
         ),
         ("boolean", {"true": True, "false": False}, {'"true"': "string", "1": "number"}),
         (
             "string",
-            {'"a\\"1\\u044f"': 'a"1я', '"[1]"': "[1]", "12": "12", "1.50": "1.50", "-1E3": "-1E3", "true": "true"},
+            {
+                '"a\\"1\\u044f"': 'a"1я',
+                '"[1]"': "[1]",
+                "12": "12",
+                "1.50": "1.50",
+                "-1E3": "-1E3",
+                "true": "true",
+            },
             {"{}": "object", "[1]": "array"},
         ),
     ],
 )
 def test_casts(spark, target, casting, failing):
     items = ",".join(f'{{"v":{value}}}' for value in [*casting, *failing])
-    records = responses.explode_records(responses.triage(landed(spark, [f'{{"items":[{items},{{}}]}}'])))
+    records = responses.explode_records(
+        responses.triage(landed(spark, [f'{{"items":[{items},{{}}]}}']))
+    )
     typed = responses.conform(records, [Field("value", "v", target)])
     assert [tuple(row) for row in typed.select("value", "cast_failures").collect()] == [
         *[(value, "") for value in casting.values()],
@@ -102,7 +123,9 @@ def test_response_files_round_trip(spark, tmp_path):
     folder = str(tmp_path / "landed files")
     assert response_files.write_response_files(landed(spark, bodies), folder) == 3
     assert (tmp_path / "landed files/0/0.json").read_bytes() == bodies[0].encode()
-    assert rows_of(response_files.read_response_files(spark, folder)) == [(0, bodies[0]), (2, "<html>")]
-    assert rows_of(response_files.skipped_files(spark, folder)) == [(1, "malformed"), (2, "malformed")]
+    read_back = response_files.read_response_files(spark, folder)
+    assert rows_of(read_back) == [(0, bodies[0]), (2, "<html>")]
+    skipped = response_files.skipped_files(spark, folder)
+    assert rows_of(skipped) == [(1, "malformed"), (2, "malformed")]
     with pytest.raises(FileExistsError):
         response_files.write_response_files(landed(spark, bodies), folder)

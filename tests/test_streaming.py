@@ -15,7 +15,7 @@ from hirelake.operators.groups import last_per_key
 from hirelake.sources.tables import DataFolder
 from hirelake.sources.warehouse import Warehouse
 from hirelake.sqltext import load_sql
-from hirelake.streaming import queries, sightings
+from hirelake.streaming import queries, responses, sightings
 from hirelake.streaming.state import MergedTable
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_table, rows_of, run_sql
@@ -49,7 +49,10 @@ def restarted(spark, awkward_dir, tmp_path_factory):
         return result.toArrow()
 
     with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(run, query, tmp_path_factory.mktemp(name)) for name, query in STREAMS.items()}
+        return {
+            name: pool.submit(run, query, tmp_path_factory.mktemp(name))
+            for name, query in STREAMS.items()
+        }
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -79,10 +82,34 @@ def test_a_crash_around_publishing_counts_no_row_twice(spark, awkward_dir, tmp_p
 
     result = job.catch_up(Warehouse(spark, folder))
     assert_same_table(result.toArrow(), run_sql(load_sql("stream_daily_income"), awkward_dir))
-    late = data.table("vacancy_feed").filter("landed_at > fetched_at + INTERVAL 24 HOURS").distinct()
+    feed = data.table("vacancy_feed").distinct()
+    late = feed.filter("landed_at > fetched_at + INTERVAL 24 HOURS")
     assert rows_of(Warehouse(spark, folder).read("late_sightings")) == rows_of(late)
 
 
+@pytest.mark.parametrize(
+    "job_on",
+    [
+        lambda stream, data: sightings.listing_spells(stream("vacancy_feed")),
+        lambda stream, data: sightings.daily_income(
+            stream("vacancy_feed"), data.table("exchange_rate")
+        ),
+        lambda stream, data: sightings.detail_join(
+            stream("vacancy_feed"), stream("vacancy_details")
+        ),
+        lambda stream, data: responses.page_health(stream("vacancy_pages")),
+    ],
+    ids=["listing_spells", "daily_income", "detail_join", "page_health"],
+)
+def test_a_watermark_on_the_input_frees_old_state(awkward, warehouse, job_on):
+    job = job_on(lambda name: awkward.stream(name).withWatermark("fetched_at", "3 days"), awkward)
+    query = job.start(warehouse)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
+    expected = run_sql(load_sql(f"stream_{job.name}"), awkward.folder)
+    assert_same_table(job.result(warehouse.snapshot()).toArrow(), expected)
+
+
 def test_a_stream_to_which_nothing_has_come_has_an_empty_result(spark, tmp_path):
     (tmp_path / "vacancy_feed.parquet").mkdir()
     spells = queries.stream_listing_spells(spark, str(tmp_path))
