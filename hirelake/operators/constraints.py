@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.logic import is_true
-from hirelake.operators.joins import lookup
+from hirelake.operators.joins import is_small, lookup
 from hirelake.sources.scratch import materialize
 
 
@@ -21,10 +21,20 @@ def cut_padding(column: str, limit: int) -> Column:
 
 
 def flag_orphans(rows: DataFrame, key: str, parent_keys: DataFrame, flag: str) -> DataFrame:
-    """Foreign key: flag rows whose non-null key is not among the unique ``parent_keys``."""
-    known = parent_keys.toDF(key).withColumn("_known", F.lit(True))
-    orphan = F.col(key).isNotNull() & F.col("_known").isNull()
-    return lookup(rows, known, key, "left").select(*rows.columns, orphan.alias(flag))
+    """Foreign key: flag rows whose non-null key is not among the unique ``parent_keys``.
+
+    A large parent is joined with the distinct keys only. The orphans among them are few in
+    healthy data, so the rows themselves need no shuffle either way.
+    """
+    parents, marked = parent_keys.toDF(key), F.lit(True)
+    if is_small(parents):
+        flagged = rows.join(F.broadcast(parents.withColumn("_known", marked)), key, "left")
+        orphan = F.col(key).isNotNull() & F.col("_known").isNull()
+    else:
+        unknown = rows.select(key).distinct().join(parents.hint("merge"), key, "left_anti")
+        orphans = materialize(unknown.withColumn("_orphan", marked), "orphans")
+        flagged, orphan = lookup(rows, orphans, key, "left"), is_true("_orphan")
+    return flagged.select(*rows.columns, orphan.alias(flag))
 
 
 def flag_collisions(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.ordering import OrderedGroups
+from hirelake.sources.scratch import materialize
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -20,7 +21,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFra
     """
     counted = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight"))
     ranked = F.when(F.col("value").isNotNull(), F.col("weight")).otherwise(0)
-    groups = OrderedGroups.of(counted, keys, ["value"], sized_like=rows)
+    groups = OrderedGroups.of(materialize(counted, "values"), keys, ["value"])
     return groups.with_sums(running={"at_most": ranked}, totals={"known": ranked}).rows
 
 
@@ -33,7 +34,7 @@ def percentile(fraction: float) -> Column:
 
     below, above = value_at(F.floor(position)), value_at(F.ceil(position))
     between = below + (above - below) * F.max(position - F.floor(position))
-    return F.when(below == above, below).otherwise(between)
+    return F.least(between, above)
 
 
 def weighted_mean() -> Column:

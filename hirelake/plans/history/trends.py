@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import date_range, utc_date, utc_week
@@ -57,10 +57,7 @@ def daily_summaries(feed: DataFrame) -> DataFrame:
 def trailing_estimates(summaries: DataFrame, days: int = 7) -> DataFrame:
     """For each summarised day, the rows, vacancies and employers of the span that ends with it."""
     day = F.col("fetch_day")
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_estimate")
-        for name in _SKETCHED
-    ]
+    estimates = [_distinct_in(f"{name}_sketch").alias(f"{name}_estimate") for name in _SKETCHED]
     return (
         summaries.withColumn("span_end", F.explode(date_range(day, F.date_add(day, days - 1))))
         .groupBy("span_end")
@@ -68,3 +65,9 @@ def trailing_estimates(summaries: DataFrame, days: int = 7) -> DataFrame:
         .filter(day == F.col("span_end"))
         .drop("span_end")
     )
+
+
+def _distinct_in(sketches: str) -> Column:
+    """A union of a sketch with itself forgets in what order values came, so reruns agree."""
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))

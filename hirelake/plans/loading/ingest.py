@@ -15,7 +15,13 @@ from hirelake.operators.joins import lookup
 from hirelake.plans.loading import rules
 from hirelake.plans.loading.fields import EMPLOYER_FIELDS, VACANCY_FIELDS
 from hirelake.schemas import EMPLOYERS
-from hirelake.sources.responses import ParsedPages
+from hirelake.sources.responses import (
+    ParsedPages,
+    count_each_page_once,
+    explode_records,
+    extract,
+    triage,
+)
 from hirelake.sources.warehouse import Transaction
 
 BOARD_HOST = "jobs.example"
@@ -90,6 +96,22 @@ def load_vacancies(
     )
 
 
+def currencies_with_default(responses: DataFrame) -> DataFrame:
+    """Each counted record's currency, with the column default where its key is absent.
+
+    A currency that is there but null, or not a string, gives null and is not ``defaulted``.
+    """
+    currency = [field for field in VACANCY_FIELDS if field.column == "sal_currency"]
+    records = extract(explode_records(triage(responses), keep_empty=True), currency)
+    counted = count_each_page_once(records).filter(F.col("item_pos").isNotNull())
+    kind = F.col("sal_currency_kind")
+    stated = F.when(kind == "string", F.col("sal_currency"))
+    filled = F.when(kind.isNull(), rules.COLUMN_DEFAULTS["sal_currency"]).otherwise(stated)
+    return counted.select(
+        *RECORD_ORDER, filled.alias("sal_currency"), kind.isNull().alias("defaulted")
+    )
+
+
 def rejections_by_reason(quarantine: DataFrame) -> DataFrame:
     """Per reason, the quarantined rows that have it and the first response to look at."""
     reasons = quarantine.withColumn("reason", F.explode(F.split("reason", ",")))

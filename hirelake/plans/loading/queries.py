@@ -159,16 +159,7 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_currency_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the default currency to records that omit theirs, but not to those that state null."""
-    currency = [field for field in VACANCY_FIELDS if field.column == "sal_currency"]
-    records = _vacancy_records(DataFolder(spark, data_dir), keep_empty=True)
-    counted = responses.count_each_page_once(responses.extract(records, currency))
-    kind = F.col("sal_currency_kind")
-    filled = F.when(kind.isNull(), rules.COLUMN_DEFAULTS["sal_currency"]).when(
-        kind == "string", F.col("sal_currency")
-    )
-    return counted.filter(F.col("item_pos").isNotNull()).select(
-        *ingest.RECORD_ORDER, filled.alias("sal_currency"), kind.isNull().alias("defaulted")
-    )
+    return ingest.currencies_with_default(DataFolder(spark, data_dir).spread("vacancy_pages"))
 
 
 def column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +193,5 @@ def _fetch_recorded(data: DataFolder, table: str, folder: str | None) -> DataFra
     return paging.Fetcher(Warehouse(data.spark, folder), source).fetch(table, requests)
 
 
-def _vacancy_records(data: DataFolder, *, keep_empty: bool = False) -> DataFrame:
-    pages = responses.triage(data.spread("vacancy_pages"))
-    return responses.explode_records(pages, keep_empty=keep_empty)
+def _vacancy_records(data: DataFolder) -> DataFrame:
+    return responses.explode_records(responses.triage(data.spread("vacancy_pages")))

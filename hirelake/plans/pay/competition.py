@@ -50,7 +50,7 @@ def _market_counts(offers: DataFrame) -> DataFrame:
         .groupBy(*_MARKET, "amount")
         .agg(F.sum("is_bottom").alias("bottoms"), F.sum(1 - F.col("is_bottom")).alias("tops"))
     )
-    downward = OrderedGroups.of(amounts, _MARKET, [F.desc("amount")], sized_like=offers)
+    downward = OrderedGroups.of(materialize(amounts, "amounts"), _MARKET, [F.desc("amount")])
     summed = downward.with_sums({"passed": F.col("bottoms"), "reaching": F.col("tops")}).rows
     above = (F.col("passed") - F.col("bottoms")).alias("above")
     return materialize(summed.select(*_MARKET, "amount", above, "reaching"), "amounts")

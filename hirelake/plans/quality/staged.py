@@ -29,8 +29,8 @@ def offending_rows(
 
     Unlike in a load, each rule is judged alone: an invalid row still takes its URL.
     """
-    flagged = flag_collisions(batch, F.col("vac_url"), ["feed_id"], vacancies.select("vac_url"))
-    flagged, key_rules = rules.with_key_rules(flagged, rates, employers)
+    flagged, key_rules = rules.with_key_rules(batch, rates, employers)
+    flagged = flag_collisions(flagged, F.col("vac_url"), ["feed_id"], vacancies.select("vac_url"))
     broken = {**rules.null_rules(), **rules.length_rules(), **key_rules, **rules.url_rules()}
     return breaking(flagged, broken).select(*batch.columns, "reason")
 

@@ -48,25 +48,8 @@ def result_totals(
 ) -> DataFrame:
     """How many rows each ranked report has, found without ranking anything."""
     data = DataFolder(spark, data_dir)
-    priced = income.priced_vacancies(data)
-    sizes = {
-        "all_vacancies": F.count("*"),
-        "above_average": F.count_if("above"),
-        "keyword_matches": F.count_if(rankings.has_keywords(keywords)),
-    }
-    per_name = (
-        priced.withColumn("above", income.is_above_average(priced))
-        .groupBy("employer_id")
-        .agg(*[size.alias(name) for name, size in sizes.items()])
-        .join(data.table("employers"), "employer_id")
-        .groupBy("empl_name")
-        .agg(*[F.sum(name).alias(name) for name in sizes])
-    )
-    totals = per_name.agg(
-        F.count("*").alias("company_counts"),
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sizes],
-    )
-    return totals.unpivot([], None, "report", "row_count")
+    priced = income.priced_vacancies(data, for_text_work=True)
+    return rankings.report_sizes(priced, data.table("employers"), keywords)
 
 
 def employer_vacancy_join(spark: SparkSession, data_dir: str) -> DataFrame:

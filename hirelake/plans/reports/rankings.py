@@ -107,6 +107,30 @@ def has_keywords(keywords: str) -> Column:
     return matches_keywords(["vac_name", "vac_requirements"], keywords)
 
 
+def report_sizes(
+    priced: DataFrame, employers: DataFrame, keywords: str = DEFAULT_KEYWORDS
+) -> DataFrame:
+    """The ``row_count`` that each ranked ``report`` would have, without ranking anything."""
+    sizes = {
+        "all_vacancies": F.count("*"),
+        "above_average": F.count_if("above"),
+        "keyword_matches": F.count_if(has_keywords(keywords)),
+    }
+    per_name = (
+        priced.withColumn("above", is_above_average(priced))
+        .groupBy("employer_id")
+        .agg(*[size.alias(name) for name, size in sizes.items()])
+        .join(employers, "employer_id")
+        .groupBy("empl_name")
+        .agg(*[F.sum(name).alias(name) for name in sizes])
+    )
+    totals = per_name.agg(
+        F.count("*").alias("company_counts"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sizes],
+    )
+    return totals.unpivot([], None, "report", "row_count")
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``name`` and ``row_count`` of each table, also of the empty ones."""
     counts = [

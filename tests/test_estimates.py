@@ -6,9 +6,10 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.plans.history import queries as history
-from hirelake.plans.history.trends import trailing_estimates
+from hirelake.plans.history.trends import daily_summaries, trailing_estimates
 from hirelake.plans.pay import queries as pay
 from hirelake.plans.pay.clipping import clipped_averages
 from hirelake.plans.rates.income import priced_vacancies
@@ -17,7 +18,7 @@ from hirelake.plans.skills.related import related_skills
 from hirelake.plans.skills.similar import most_similar
 from hirelake.sources.tables import DataFolder, literal_table
 from hirelake.sqltext import load_sql
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, rows_of, run_sql
 
 
 @pytest.fixture(params=["larger_dir", "awkward_dir"])
@@ -68,6 +69,20 @@ def test_stored_summaries_estimate_spans_of_any_length(spark, data_dir, warehous
                 assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
+def test_distinct_estimates_ignore_order_and_repeats(spark):
+    feed = spark.range(60_000).selectExpr(
+        "id AS vac_outid",
+        "nullif(id % 9000, 5) AS employer_id",
+        "timestamp_seconds(id * 20) AS fetched_at",
+    )
+    first, second = [
+        rows_of(trailing_estimates(daily_summaries(rows)).drop("row_count"))
+        for rows in (feed.coalesce(1), feed.union(feed).orderBy(F.hash("vac_outid")))
+    ]
+    assert first == second
+    assert first[6][1:] == pytest.approx((7 * 4320, 8999), rel=0.05)
+
+
 def share_of_best_similarity(listed):
     """Check each returned row against brute force, and compare the total with the best possible."""
     skills, partners = defaultdict(set), defaultdict(list)

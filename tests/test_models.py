@@ -1,15 +1,86 @@
 import json
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.plans.models import pay_estimate, queries, roles, segments, titles
+from hirelake.plans.models import (
+    occupations,
+    pay_estimate,
+    queries,
+    roles,
+    segments,
+    titles,
+    topics,
+)
 from hirelake.plans.rates.income import priced_vacancies
 from hirelake.sources.tables import literal_table
 from hirelake.sqltext import load_sql
 from tests.compare import assert_same_table, run_sql, values_of
 
+# A made-up market: each trade's titles, skills and usual pay.
+TRADES = {
+    "kitchen": (
+        ["Повар", "Старший ПОВАР (вахта)", "Cook"], ["соусы", "гриль", "меню", "ножи"], 40e3
+    ),
+    "software": (["Программист", "Senior developer"], ["python", "git", "sql", "linux"], 160e3),
+    "delivery": (["Курьер", "Courier 🚀"], ["маршруты", "скутер", "карта", "посылки"], 25e3),
+}
+
+
+@pytest.fixture(scope="module")
+def market(spark):
+    """Vacancies of the three trades, with some absurd pay and wrong labels, and two blank rows."""
+    draw, rows = random.Random(0), []
+    for number in range(900):
+        trade = draw.choice(list(TRADES))
+        names, skills, pay = TRADES[trade]
+        wanted = draw.sample(skills, 2)
+        text = f"Нужны <b>{', '.join(wanted)}</b>. {draw.choice(['Опыт работы', 'Стаж от года'])}"
+        income = pay * draw.choices([draw.uniform(0.9, 1.1), 0, 0.005, 100], [80, 18, 1, 1])[0]
+        label = draw.choices([trade, None, "kitchen"], [75, 20, 5])[0]
+        rows.append(
+            (number, trade, draw.choice(names), text, wanted, label, income, "Ломск", number % 7)
+        )
+    rows.append((-1, None, "", None, None, None, -1.0, None, None))
+    rows.append((-2, None, "🚀", "", [None, ""], None, 0.0, "", 99))
+    schema = (
+        "vac_id bigint, trade string, vac_name string, vac_requirements string, "
+        "key_skills array<string>, role_label string, income double, area_name string, "
+        "employer_id bigint"
+    )
+    return literal_table(spark, rows, schema).selectExpr(
+        "*", "vac_id AS vac_outid", "vac_id AS detail_id", "vac_requirements AS description_html"
+    )
+
+
+def test_unstated_pay_is_estimated_near_its_trades_pay(market, tmp_path):
+    rows = pay_estimate.estimate_incomes(market, str(tmp_path)).join(market, "vac_id").toPandas()
+    unpaid = rows[rows.split == "unpaid"].dropna(subset="trade")
+    usual = unpaid.trade.map(lambda trade: TRADES[trade][2])
+    assert len(rows) == 902 and (rows.estimated_income > 0).all()
+    assert np.log(unpaid.estimated_income / usual).abs().mean() < 0.1
+
+
+def test_unlabelled_descriptions_get_their_trade(market, tmp_path):
+    rows = roles.predict_roles(market, str(tmp_path)).join(market, "detail_id").toPandas()
+    assert len(rows) == 902 and rows.predicted_role.isin(TRADES).all()
+    assert (rows.predicted_role == rows.trade).sum() == 900
+
+
+def test_each_trade_is_one_occupation(market):
+    rows = occupations.with_occupation(market).join(market.select("vac_id", "trade"), "vac_id")
+    pairs = rows.groupBy("trade", "occupation").count().toPandas()
+    assert pairs["count"].sum() == 902
+    assert len(pairs.dropna()) == pairs.dropna().occupation.nunique() == 3
+
+
+def test_topics_hold_one_trades_skills_and_no_stock_phrases(market):
+    rows = topics.with_topics(market, topics=5).join(market, "vac_id").toPandas()
+    assert sorted(rows[rows.topic.isna()].vac_id) == [-2, -1]
+    assert all(row.topic_terms[0] in TRADES[row.trade][1] for row in rows.dropna().itertuples())
+
 
 def joined(result, statement, data_dir):
     return result.toPandas().merge(run_sql(statement, data_dir).to_pandas(), validate="one_to_one")
