@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from hirelake.catalog import all_queries
 from hirelake.functions.text import TERM_SEPARATOR
 from hirelake.plans.loading import crawl, rebuild
 from hirelake.plans.loading.ingest import BOARD_HOST
+from hirelake.plans.loading.rules import RejectedRecords
 from hirelake.plans.rates.refresh import refresh_incomes
 from hirelake.plans.reports import rankings
 from hirelake.session import build_session
@@ -19,13 +21,21 @@ from hirelake.sources.http import REQUESTS_PER_SECOND, http_source, url_reader
 from hirelake.sources.paging import Fetcher
 from hirelake.sources.scratch import scratch_scope
 from hirelake.sources.tables import DataFolder, literal_table
-from hirelake.sources.warehouse import Warehouse
+from hirelake.sources.warehouse import MissingTable, Warehouse
 
 Options = argparse.Namespace
 
 # About a quarter of an hour of crawling at the board's rate limit.
 CRAWL_PAGES_PER_VERSION = 25_000
 
+# How a query parameter of each type is typed on the command line. Any other is JSON.
+_PARSERS = {
+    str: str,
+    str | None: str,
+    Sequence[str]: lambda text: text.split(TERM_SEPARATOR),
+    datetime: datetime.fromisoformat,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print the first rows of its result or write all of them."""
@@ -38,12 +48,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("hirelake").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
     with scratch_scope(spark):
-        result = options.run(spark, options)
+        try:
+            result = options.run(spark, options)
+        except (MissingTable, RejectedRecords) as error:
+            raise SystemExit(str(error)) from error
         if options.output:
             result.write.parquet(options.output)
         else:
-            ranked = result.orderBy("n") if result.columns[0] == "n" else result
-            ranked.show(options.rows, truncate=60)
+            _show(result, options.rows)
+
+
+def _show(result: DataFrame, rows: int) -> None:
+    ranked = result.orderBy("n") if result.columns[0] == "n" else result
+    ranked.show(rows, truncate=60 if len(result.columns) > 1 else False)
 
 
 def _run_query(spark: SparkSession, options: Options) -> DataFrame:
@@ -53,8 +70,10 @@ def _run_query(spark: SparkSession, options: Options) -> DataFrame:
     for name, text in options.set:
         if name not in accepted:
             raise SystemExit(f"{options.name} takes {list(accepted)[2:]}, not {name!r}")
-        is_text = accepted[name].annotation in (str, str | None)
-        values[name] = text if is_text else json.loads(text)
+        try:
+            values[name] = _PARSERS.get(accepted[name].annotation, json.loads)(text)
+        except ValueError as error:
+            raise SystemExit(f"{text!r} is not a value for {accepted[name]}") from error
     return query(spark, options.data, **values)
 
 
@@ -104,6 +123,11 @@ def _report(spark: SparkSession, options: Options) -> DataFrame:
     return rankings.standard_report(tables, options.name, options.keywords)
 
 
+def _unused(spark: SparkSession, options: Options) -> DataFrame:
+    folders = Warehouse(spark, options.warehouse).unused_folders(options.keep)
+    return literal_table(spark, [(folder,) for folder in folders], "folder string")
+
+
 def _landed(spark: SparkSession, options: Options) -> Callable[[str], DataFrame]:
     if options.data:
         return DataFolder(spark, options.data).spread
@@ -137,9 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run_query, "run a ready-made query on a data folder")
     run.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     run.add_argument("--data", required=True, help="folder with the input tables")
-    run.add_argument(
-        "--set", help="a parameter of the query; as JSON unless it is text", **repeated
-    )
+    run.add_argument("--set", help="a parameter of the query; join lists by +", **repeated)
 
     fetch = command("crawl", _crawl, "fetch rates, employers and their vacancies from the board")
     fetch.add_argument("--api", required=True, help="base URL of the board's API")
@@ -157,8 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, "produce one of the five reports from the warehouse")
     report.add_argument("name", choices=rankings.REPORTS)
     report.add_argument("--version", type=int, help="read an earlier version of the warehouse")
+    unused = command("unused", _unused, "list the warehouse's folders that are safe to remove")
+    unused.add_argument("--keep", type=int, default=2, help="newest versions to keep readable")
 
-    for each in (start_up, reload, refresh, report):
+    for each in (start_up, reload, refresh, report, unused):
         each.add_argument("--warehouse", required=True, help="the warehouse's folder")
     for each in (start_up, reload, refresh):
         source = each.add_mutually_exclusive_group(required=True)

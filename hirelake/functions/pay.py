@@ -45,3 +45,18 @@ def mean_income(income: Column) -> Column:
     """
     paid = if_paid(income)
     return F.least(F.greatest(F.avg(paid), F.min(paid)), F.max(paid))
+
+
+def income_subtotals() -> list[Column]:
+    """Aggregates that shrink priced vacancies ahead of a join and can be added up after it."""
+    paid = if_paid(F.col("income"))
+    return [
+        F.count("*").alias("vacancies"),
+        F.count(paid).alias("paid"),
+        F.sum(paid).alias("income"),
+    ]
+
+
+def mean_of_subtotals() -> Column:
+    """Aggregate over ``income_subtotals``: the mean of the positive incomes, or null."""
+    return F.try_divide(F.sum("income"), F.sum("paid"))

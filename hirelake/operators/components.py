@@ -47,15 +47,15 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def lot(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lot")
-    )
-    return materialize(
-        offers.groupBy("node").agg(F.min_by("lot.node", "lot.hash").alias("leader")), "leaders"
-    )
+    best_end = F.least(lot("a"), lot("b")).alias("lot")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), best_end)
+    leaders = offers.groupBy("node").agg(F.min_by("lot.node", "lot.hash").alias("leader"))
+    return materialize(leaders, "leaders")
 
 
 def _finish(edges: DataFrame) -> DataFrame:
+    """Union-find in one task, only for edges that ``is_small`` has measured."""
+
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.stack([batch["a"], batch["b"]]) for batch in batches]
         if not pairs:

@@ -24,18 +24,18 @@ def employer_name_search(
 
 
 def employers_with_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employers that have at least one vacancy."""
+    """The employers that are hiring, each once."""
     data = DataFolder(spark, data_dir)
     hiring = data.table("vacancies").select("employer_id").distinct()
     return data.table("employers").join(hiring, "employer_id")
 
 
 def similar_employer_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employer names that are one typo apart."""
+    """Likely misspellings: pairs of employer names that differ in a single character."""
     return identity.names_one_typo_apart(DataFolder(spark, data_dir).table("employers"))
 
 
 def employer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employers resolved into companies, with each company's size and vacancies."""
+    """Which stored employers are one company, by chains of shared ids and names, and its totals."""
     data = DataFolder(spark, data_dir)
     return identity.companies(data.table("employers"), data.table("vacancies"))

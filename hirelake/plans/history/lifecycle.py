@@ -50,9 +50,8 @@ def open_per_day(feed: DataFrame) -> DataFrame:
     """
     day = utc_date("fetched_at").alias("day")
     days = materialize(feed.select(day.alias("snapshot_day")).distinct(), "days")
-    states = last_per_key(
-        identified(feed, day, "area_name", "archived"), ["vac_outid", "day"], SIGHTING_ORDER
-    )
+    sightings = identified(feed, day, "area_name", "archived")
+    states = last_per_key(sightings, ["vac_outid", "day"], SIGHTING_ORDER)
     seen_again = F.lead("day").over(Window.partitionBy("vac_outid").orderBy("day"))
     changes = (
         states.select("area_name", "archived", F.col("day").alias("start"), seen_again.alias("end"))

@@ -17,38 +17,44 @@ def active_vacancy_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vacancies that are not archived according to their latest sighting."""
+    """What can be applied for now: each vacancy's latest sighting, unless it was archived then."""
     feed = DataFolder(spark, data_dir).table("vacancy_feed")
     latest = latest_sightings(feed, "employer_id", "vac_name", "vac_url", "archived")
     return latest.filter(~is_archived()).select(*_LISTED)
 
 
 def salary_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the versioned history of each vacancy's stated salary, and read it back."""
+    """When each vacancy's salary changed: a stored table with one dated row per version."""
     feed = DataFolder(spark, data_dir).table("vacancy_feed")
     with Warehouse(spark, folder).transaction() as draft:
         return draft.replace("salary_history", lifecycle.salary_versions(feed))
 
 
 def daily_open_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of open vacancies per area at the end of each day."""
+    """How many vacancies each area had open at the close of each crawl day.
+
+    A vacancy stays in the state of its last sighting, however long ago that was.
+    """
     return lifecycle.open_per_day(DataFolder(spark, data_dir).table("vacancy_feed"))
 
 
 def time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per employer, how long vacancies stay listed before they are archived."""
+    """How fast each employer fills its jobs: mean and median days until a vacancy is archived."""
     return lifecycle.closing_times(DataFolder(spark, data_dir).table("vacancy_feed"))
 
 
 def weekly_keyword_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Week by week, how many new vacancies mention each tracked keyword."""
+    """Whether demand is rising: each tracked keyword's share of each week's new vacancies."""
     return trends.keyword_demand(DataFolder(spark, data_dir).table("vacancy_feed"))
 
 
 def approx_distinct_vacancies(
     spark: SparkSession, data_dir: str, folder: str | None = None, days: int = 7
 ) -> DataFrame:
-    """Store daily summaries of the feed, and estimate each trailing week's reach from them."""
+    """About how many different vacancies and employers were seen in the ``days`` up to each day.
+
+    The daily sketches are stored in ``folder``, so other spans need no second pass over the feed.
+    """
     feed = DataFolder(spark, data_dir).table("vacancy_feed")
     with Warehouse(spark, folder).transaction() as draft:
         summaries = draft.replace("daily_summaries", trends.daily_summaries(feed))

@@ -32,7 +32,11 @@ def startup_run(
     names: Sequence[str] = rebuild.DEFAULT_EMPLOYERS,
     keywords: str = rankings.DEFAULT_KEYWORDS,
 ) -> DataFrame:
-    """Rebuild the warehouse, write the five reports and show each vacancy's place in them."""
+    """Everything from nothing: load a new warehouse from the responses and write its reports.
+
+    The result has one row per loaded vacancy, with its place by pay and whether the above-average
+    and keyword reports list it.
+    """
     landed = rebuild.Responses.read(DataFolder(spark, data_dir).spread)
     return rebuild.start_up(Warehouse(spark, folder), landed, names, keywords).overview
 
@@ -43,14 +47,20 @@ def full_reload(
     folder: str | None = None,
     names: str = rebuild.DEFAULT_RELOAD_EMPLOYERS,
 ) -> DataFrame:
-    """Replace the warehouse for a new list of employers, and rank them by their vacancies."""
+    """Switch the warehouse to other employers, and show how many vacancies each brought.
+
+    Nothing of the earlier load is carried over, but it stays readable until the new one is whole.
+    """
     landed = rebuild.Responses.read(DataFolder(spark, data_dir).spread)
     loaded = rebuild.reload(Warehouse(spark, folder), landed, names)
     return rankings.standard_report(loaded, "company_counts")
 
 
 def employer_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Load the employer responses into an empty table."""
+    """Turn the responses to employer searches into an employers table with keys from 1.
+
+    An employer that was found twice is stored twice; ``employer_merge`` is the job that upserts.
+    """
     with Warehouse(spark, folder).transaction() as draft:
         draft.drop("employers", "vacancies")
         ingest.load_employers(draft, DataFolder(spark, data_dir).spread("employer_pages"))
@@ -60,7 +70,10 @@ def employer_ingest(spark: SparkSession, data_dir: str, folder: str | None = Non
 def vacancy_ingest(
     spark: SparkSession, data_dir: str, folder: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load the stored employers' vacancy responses into an empty table."""
+    """Turn the stored employers' listings into a priced vacancies table with keys from 1.
+
+    Invalid records and repeated URLs are quarantined, or fail the load if it is ``strict``.
+    """
     data = DataFolder(spark, data_dir)
     with Warehouse(spark, folder).transaction() as draft:
         data.attach_to(draft, "employers", "exchange_rate")
@@ -85,7 +98,10 @@ def table_append(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 
 def paginated_fetch(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Fetch every vacancy listing from the recorded responses, and show each page's outcome."""
+    """Replay the crawl of the vacancy listings from its recording, and show how each page ended.
+
+    A page is ``ok``, ``missing_section``, or ``exhausted`` if every attempt was blocked or broken.
+    """
     return _fetch_recorded(DataFolder(spark, data_dir), "vacancy_pages", folder)
 
 
@@ -100,7 +116,10 @@ def vacancy_load_restart(
     folder: str | None = None,
     stop_at: datetime = datetime(2024, 3, 28, tzinfo=UTC),
 ) -> DataFrame:
-    """Recovery drill: stop a staging load while it writes the later pages, then resume it."""
+    """Recovery drill: stop a staging load while it writes the later pages, then resume it.
+
+    Every record ends up staged exactly once, and ``load_run`` tells which of the two runs did it.
+    """
     pages = DataFolder(spark, data_dir).spread("vacancy_pages")
     warehouse = Warehouse(spark, folder)
     with warehouse.transaction() as draft:
@@ -129,7 +148,10 @@ def json_page_scan(spark: SparkSession, data_dir: str, folder: str | None = None
 def json_path_extract(
     spark: SparkSession, data_dir: str, mapping: Mapping[str, str] = LISTING_PATHS
 ) -> DataFrame:
-    """Flatten the vacancy records by a mapping from bar-separated paths to columns."""
+    """Pull any fields out of the vacancy records, such as ones that the warehouse does not store.
+
+    ``mapping`` leads from paths of up to three keys, joined by bars, to column names.
+    """
     pages = DataFolder(spark, data_dir).spread("vacancy_pages")
     return responses.flatten_records(pages, mapping, carry=["employer_outid"])
 
@@ -158,7 +180,7 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_currency_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the default currency to records that omit theirs, but not to those that state null."""
+    """Each record's currency if an absent key meant roubles, which a load does not assume."""
     return ingest.currencies_with_default(DataFolder(spark, data_dir).spread("vacancy_pages"))
 
 

@@ -18,7 +18,8 @@ def diff_against_crawl(
     """The vacancies that are added, removed or changed at the employers that the crawl reached."""
     keys = ["employer_outid", "vac_outid"]
     values = F.struct(*COMPARED_COLUMNS)
-    parsed = ParsedPages.of(responses, VACANCY_FIELDS)
+    unused = [f.column for f in VACANCY_FIELDS if f.column not in (*keys, *COMPARED_COLUMNS)]
+    parsed = ParsedPages.of(responses, VACANCY_FIELDS, omit=unused)
     new = (
         parsed.records.filter((F.col("cast_failures") == "") & F.col("vac_outid").isNotNull())
         .groupBy(*keys)

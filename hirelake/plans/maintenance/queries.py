@@ -23,7 +23,7 @@ def table_scan(
 
 
 def vacancy_append(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Append the feed's valid rows to the vacancies, and show them with their new keys."""
+    """Add the feed's valid rows with unseen URLs to the vacancies, and show their new keys."""
     data = DataFolder(spark, data_dir)
     return upserts.append_vacancies(data.as_warehouse(folder), data.table("vacancy_feed")).select(
         "vac_id", "feed_id", "vac_outid", "vac_name", "employer_id", "vac_url", "sal_currency"
@@ -31,14 +31,20 @@ def vacancy_append(spark: SparkSession, data_dir: str, folder: str | None = None
 
 
 def vacancy_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Merge the feed into the vacancies by URL, and show what happened to each row."""
+    """Keep the vacancies current without a reload: each URL's latest sighting decides its row.
+
+    The result is the merged table, with ``action`` telling what happened to each row.
+    """
     data = DataFolder(spark, data_dir)
     merged = upserts.merge_vacancies(data.as_warehouse(folder), data.table("vacancy_feed"))
     return upserts.with_action(merged.read("vacancies"), merged.read("vacancy_changes"), "vac_id")
 
 
 def employer_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Upsert the fetched employers, and show the table with what happened to each row."""
+    """Take over employers' new names and URLs, and add new employers, without changing any key.
+
+    The result is the merged table, with ``action`` telling what happened to each row.
+    """
     data = DataFolder(spark, data_dir)
     merged = upserts.merge_employers(data.as_warehouse(folder), data.spread("employer_pages"))
     changes = merged.read("employer_changes")
@@ -48,7 +54,7 @@ def employer_merge(spark: SparkSession, data_dir: str, folder: str | None = None
 def employer_cascade_delete(
     spark: SparkSession, data_dir: str, folder: str | None = None, host: str = BOARD_HOST
 ) -> DataFrame:
-    """Delete the employers that are not on the board's site, and list the rows that went."""
+    """Drop the employers that are not on the board, with their vacancies, and list what went."""
     warehouse = DataFolder(spark, data_dir).as_warehouse(folder)
     return deletes.delete_employers(warehouse, ~is_on_board(host))
 
@@ -76,7 +82,10 @@ def warehouse_reset(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vacancies that a reload would add, remove or alter at the crawled employers."""
+    """A dry run of a reload: how the latest crawl differs from the stored vacancies.
+
+    Only employers that the crawl reached are compared, and only on title and salary.
+    """
     data = DataFolder(spark, data_dir)
     return preview.diff_against_crawl(
         data.table("vacancies"), data.table("employers"), data.spread("vacancy_pages")

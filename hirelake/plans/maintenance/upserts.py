@@ -101,22 +101,17 @@ def merge_employers(warehouse: Warehouse, responses: DataFrame) -> Snapshot:
             .withColumn("current", F.coalesce("fetched", details))
             .select("employer_id", "employer_outid", "current.*", "action")
         )
-        new = deciding.join(
-            stored.select("employer_outid").distinct(), "employer_outid", "left_anti"
-        )
-        new = number_rows(
-            new, order, "employer_id", rules.next_key(draft, "employers", "employer_id")
-        )
-        merged = existing.unionByName(
-            new.select(*EMPLOYERS.names, F.lit("inserted").alias("action"))
-        )
+        known = stored.select("employer_outid").distinct()
+        unknown = deciding.join(known, "employer_outid", "left_anti")
+        start = rules.next_key(draft, "employers", "employer_id")
+        new = number_rows(unknown, order, "employer_id", start).select(*EMPLOYERS.names)
+        merged = existing.unionByName(new.withColumn("action", F.lit("inserted")))
+        rejected = checked.filter(~rules.is_accepted())
         draft.write(
             replace={
                 "employers": merged.drop("action"),
                 "employer_changes": merged.select("employer_id", "action").dropna(),
-                "quarantined_employers": parsed.quarantine(
-                    checked.filter(~rules.is_accepted()), EMPLOYER_FIELDS
-                ),
+                "quarantined_employers": parsed.quarantine(rejected, EMPLOYER_FIELDS),
             }
         )
     return draft

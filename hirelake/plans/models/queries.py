@@ -11,7 +11,7 @@ from hirelake.sources.tables import DataFolder
 def missing_pay_estimate(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """An estimate of every vacancy's take-home income, learnt from those that state pay."""
+    """A likely income for every vacancy, above all for those that keep their pay to themselves."""
     priced = priced_vacancies(DataFolder(spark, data_dir), for_text_work=True)
     return pay_estimate.estimate_incomes(priced, folder or new_folder(spark, "pay-model"))
 
@@ -19,21 +19,21 @@ def missing_pay_estimate(
 def vacancy_role_classifier(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """An occupation for every description, learnt from the labelled ones."""
+    """Fill in the occupation that many employers leave blank, from the text and the skills."""
     details = DataFolder(spark, data_dir).spread("vacancy_details")
     return roles.predict_roles(details, folder or new_folder(spark, "role-model"))
 
 
 def employer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employers in six segments by size, pay level and openness about pay."""
+    """Six kinds of employer, by how much they hire, what they pay and how often they say so."""
     return segments.segment_employers(priced_vacancies(DataFolder(spark, data_dir)))
 
 
 def requirement_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes in the requirements, and each vacancy's mix of them."""
+    """What employers ask for, as themes found in the texts, with each vacancy's share of each."""
     return topics.with_topics(DataFolder(spark, data_dir).spread("vacancies"))
 
 
 def canonical_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vacancy's title as a grade, a base title and a standard occupation."""
+    """Make titles fit for grouping: each one's grade, bare job name and occupation."""
     return occupations.with_occupation(DataFolder(spark, data_dir).spread("vacancies"))

@@ -30,16 +30,13 @@ def predict_roles(details: DataFrame, folder: str, features: int = FEATURES) ->
     ``predicted_role``, which is null if there is nothing to learn from.
     """
     labelled = details.withColumn("split", split_of(F.col("role_label").isNotNull(), "unlabelled"))
-    examples = with_features(labelled, _tokens(), features)
-    examples = materialize(
-        examples.select("detail_id", "split", "role_label", "features"), "examples"
-    )
+    hashed = with_features(labelled, _tokens(), features)
+    examples = materialize(hashed.select("detail_id", "split", "role_label", "features"))
     training = examples.filter(in_split(TRAIN))
     indexer = StringIndexer(inputCol="role_label", outputCol="label").fit(training)
     if not indexer.labels:
-        return examples.select(
-            "detail_id", "split", F.lit(None).cast("string").alias("predicted_role")
-        )
+        no_role = F.lit(None).cast("string").alias("predicted_role")
+        return examples.select("detail_id", "split", no_role)
 
     naming = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=indexer.labels)
     pipeline = Pipeline(stages=[NaiveBayes(smoothing=0.02), naming])

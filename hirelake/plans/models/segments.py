@@ -27,10 +27,8 @@ def segment_employers(priced: DataFrame, segments: int = 6) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     # Equal points enter once, with a weight, so that they cannot use up several starting centres.
     points = profiles.groupBy(position.alias("position")).count()
-    points = materialize(
-        points.select(array_to_vector(F.col("position")).alias("features"), "count"), "points"
-    )
-    model = _best_clustering(points, segments, variance)
+    points = points.select(array_to_vector(F.col("position")).alias("features"), "count")
+    model = _best_clustering(materialize(points, "points"), segments, variance)
     placed = profiles.withColumn("features", array_to_vector(position))
     return model.transform(placed).drop("features")
 

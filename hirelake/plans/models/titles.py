@@ -42,8 +42,8 @@ def base_title(title: Column | str) -> Column:
 
 
 def parsed_titles(vacancies: DataFrame) -> DataFrame:
-    """Each distinct ``vac_name``, stored with its ``grade``, ``base_title`` and ``vacancies``."""
-    names = vacancies.groupBy("vac_name").agg(F.count("*").alias("vacancies"))
+    """Each distinct ``vac_name``, stored with its ``grade`` and ``base_title``."""
+    names = vacancies.select("vac_name").distinct()
     parts = {"grade": grade("vac_name"), "base_title": base_title("vac_name")}
     return materialize(names.withColumns(parts), "titles")
 
@@ -57,9 +57,8 @@ def titled_words(vacancies: DataFrame, titles: DataFrame) -> DataFrame:
 def word_uses(titled: DataFrame) -> DataFrame:
     """``uses``: in how many requirements under each ``base_title`` each ``word`` occurs."""
     used = titled.select("base_title", F.explode("words").alias("word"))
-    return materialize(
-        used.groupBy("base_title", "word").agg(F.count("*").alias("uses")), "word-uses"
-    )
+    counts = used.groupBy("base_title", "word").agg(F.count("*").alias("uses"))
+    return materialize(counts, "word-uses")
 
 
 def telling_words(uses: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.pay import if_paid, mean_income
+from hirelake.functions.pay import income_subtotals, mean_income, mean_of_subtotals
 from hirelake.functions.text import normalize_name
 from hirelake.operators.joins import Lookup, lookup
 from hirelake.operators.ordering import number_within
@@ -15,10 +15,7 @@ from hirelake.sources.tables import literal_table
 
 def currency_rollup(priced: DataFrame) -> DataFrame:
     """Vacancies, employers and average income by area and currency, by area, and in total."""
-    paid = if_paid(F.col("income"))
-    cells = priced.groupBy("area_name", "sal_currency", "employer_id").agg(
-        F.count("*").alias("vacancies"), F.count(paid).alias("paid"), F.sum(paid).alias("income")
-    )
+    cells = priced.groupBy("area_name", "sal_currency", "employer_id").agg(*income_subtotals())
     # A rollup of no rows has no grand total, so one cell that counts nothing is added.
     blank = literal_table(priced.sparkSession, [(None, None, None, 0, 0, None)], cells.schema)
     level = (
@@ -33,7 +30,7 @@ def currency_rollup(priced: DataFrame) -> DataFrame:
             level.alias("level"),
             F.sum("vacancies").alias("vacancy_count"),
             F.count_distinct("employer_id").alias("employer_count"),
-            F.try_divide(F.sum("income"), F.sum("paid")).alias("avg_income"),
+            mean_of_subtotals().alias("avg_income"),
         )
         .filter((F.col("vacancy_count") > 0) | (F.col("level") == "total"))
         .select(

@@ -12,7 +12,7 @@ from hirelake.sources.tables import DataFolder
 
 
 def take_home_pay(spark: SparkSession, data_dir: str, tax: float = INCOME_TAX) -> DataFrame:
-    """Whole-number take-home pay in each vacancy's own currency, at a chosen tax rate."""
+    """A what-if on tax: each stated salary less ``tax``, in whole units of its own currency."""
     vacancies = DataFolder(spark, data_dir).table("vacancies")
     return vacancies.select("vac_id", "sal_currency", whole_take_home(tax).alias("take_home"))
 
@@ -34,59 +34,59 @@ def limit_per_key(
 
 
 def top_paid_per_employer(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
-    """Each employer's best-paid vacancies, up to the limit."""
+    """Each employer's best-paid vacancies, up to ``limit``, so that none swamps a list."""
     return limit_per_key(spark, data_dir, "employer_id", limit)
 
 
 def employer_pay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Companies by how often they state pay, how much, and how often it beats the average."""
+    """A pay card per employer name: range, mean, median, and how many offers beat the market."""
     data = DataFolder(spark, data_dir)
     return distributions.employer_profiles(priced_vacancies(data), data.table("employers"))
 
 
 def title_pay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A salary guide: exact income percentiles for every job title."""
+    """What to expect in a job: the 10th to 90th percentile of income for each title, exactly."""
     return distributions.title_percentiles(priced_vacancies(DataFolder(spark, data_dir)))
 
 
 def income_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of take-home income in bands of 10,000 roubles."""
+    """Paid vacancies per 10,000 roubles of income, with a running share and no band left out."""
     return distributions.histogram(priced_vacancies(DataFolder(spark, data_dir)))
 
 
 def approx_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quick income quantiles per area, with a bounded error in rank."""
+    """Six income quantiles per area from sketches, for when an exact sort is not worth its cost."""
     return distributions.area_quantiles(priced_vacancies(DataFolder(spark, data_dir)))
 
 
 def approx_income_standing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every paid vacancy, roughly the share of the market that pays no more."""
+    """Where each paid vacancy stands in the market, from 0 to 1 and to within half a percent."""
     priced = priced_vacancies(DataFolder(spark, data_dir))
     return distributions.with_standing(priced.select("vac_id", "income"))
 
 
 def area_currency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and average income by area and currency, with subtotals and a grand total."""
+    """Where jobs are and what they are paid in, at three levels that ``level`` tells apart."""
     return areas.currency_rollup(priced_vacancies(DataFolder(spark, data_dir)))
 
 
 def above_area_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vacancies that pay more than the average of their own area, ranked within it."""
+    """Offers that are good for their town, even if they would not stand out nationwide."""
     return areas.rank_above_area_average(priced_vacancies(DataFolder(spark, data_dir)))
 
 
 def area_pay_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pay between areas, after allowing for their different mix of job titles."""
+    """How well each area pays for the same job, so that a town of programmers is not flattered."""
     return areas.pay_index(priced_vacancies(DataFolder(spark, data_dir)))
 
 
 def clipped_average_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An average income per area from which outliers are dropped until none is left."""
+    """Each area's mean income once absurd amounts are clipped away, three deviations at a time."""
     return clipping.clipped_averages(priced_vacancies(DataFolder(spark, data_dir)))
 
 
 def competing_offer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each vacancy, other employers' offers nearby with an overlapping or higher pay range."""
+    """How crowded each offer's pay range is: local rivals that overlap it, and those above it."""
     return competition.rival_counts(DataFolder(spark, data_dir).table("vacancies"))
 
 

@@ -32,7 +32,10 @@ def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_triage(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Every response's status. The unusable ones are written, with their body, to ``folder``."""
+    """Tell for every response whether it can be used, and if not, why.
+
+    The unusable ones are written to ``folder`` with their body, for someone to look at.
+    """
     triaged = _triaged(DataFolder(spark, data_dir), *RESOURCES)
     kept_body = F.when(~is_usable(), F.col("body")).alias("body")
     judged = materialize(
@@ -44,7 +47,7 @@ def page_triage(spark: SparkSession, data_dir: str, folder: str | None = None) -
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every paged request, the pages and records loaded and the pages still missing."""
+    """How complete the crawl is: per request, what landed against what its first page announced."""
     return crawl_audit.request_totals(_page_ledger(DataFolder(spark, data_dir)), _REQUEST).select(
         *_REQUEST, "responses", "pages_loaded", "record_count", "pages_announced", "pages_missing"
     )
@@ -56,17 +59,20 @@ def recrawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crawl's load per minute against its limit of requests a second."""
+    """Minute by minute, whether the crawl kept to the rate beyond which the board blocks it."""
     return crawl_audit.request_rate(union_pages(spark, data_dir))
 
 
 def record_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON values that cannot be cast to their warehouse column."""
+    """Where the board sent a value of the wrong type, a first sign of a change of format."""
     return staged.cast_failures(DataFolder(spark, data_dir).spread("vacancy_pages"), VACANCY_FIELDS)
 
 
 def constraint_check(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Every constraint that each feed row would break. The rows are written to ``folder``."""
+    """A dry run of an insert: each rule of the warehouse that each feed row would break.
+
+    The offending rows are written to ``folder``, whole and with their reasons.
+    """
     data = DataFolder(spark, data_dir)
     stored = map(data.table, ("vacancies", "employers", "exchange_rate"))
     offending = each_sighting_once(staged.offending_rows(data.table("vacancy_feed"), *stored))
@@ -102,18 +108,18 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vacancy_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values and lengths of the feed's vacancy columns."""
+    """A first look at a batch: how many nulls, blanks and distinct values each feed column has."""
     feed = each_sighting_once(DataFolder(spark, data_dir).table("vacancy_feed"))
     return staged.profile_columns(feed, [name for name in VACANCIES.names if name != "vac_id"])
 
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salaries that are implausible beside others with the same title."""
+    """Likely typing errors: incomes over five times above or below the median of their title."""
     return anomalies.implausible_salaries(priced_vacancies(DataFolder(spark, data_dir)))
 
 
 def repeated_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advertisements that an employer posted several times."""
+    """Groups of one employer's vacancies with the same title and text, which pad its count."""
     return anomalies.repeated_postings(DataFolder(spark, data_dir).table("vacancies"))
 
 

@@ -14,6 +14,7 @@ from hirelake.sources.scratch import materialize
 
 # Amounts are summarised in bands about 1% wide.
 _BANDS_PER_DOUBLING = 64
+_BAND = ["sal_currency", "band"]
 
 
 def refresh_impact(vacancies: DataFrame, stored: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -52,6 +53,7 @@ def with_rate_as_of(sightings: DataFrame, stored: DataFrame, downloads: DataFram
     hour = period_number("fetched_at", HOUR)
     sightings = sightings.withColumn("_hour", hour)
 
+    # A stored rate has no time, and null sorts first: it opens each currency's history.
     quotes = (
         last_per_key(usable_entries(downloads), ["cur_code", "fetched_at"], ENTRY_ORDER)
         .unionByName(stored, allowMissingColumns=True)
@@ -91,48 +93,22 @@ def average_income_by_day(
     currency, which is enough for the means. For the counts, only the band that a day's mean
     falls into is opened and compared amount by amount.
     """
-    keys = ["sal_currency", "band"]
-    amount = F.col("amount")
-    band = F.struct(F.signum(amount), F.floor(F.log2(F.abs(amount)) * _BANDS_PER_DOUBLING))
-    amounts = materialize(
-        vacancies.groupBy("sal_currency", net_pay().alias("amount"))
-        .agg(F.count("*").alias("weight"))
-        .filter(amount != 0)
-        .withColumn("band", band),
-        "amounts",
-    )
-    bands = amounts.groupBy(*keys).agg(
-        F.sum("weight").alias("weight"),
-        F.sum(amount * F.col("weight")).alias("total"),
-        F.min(amount).alias("least"),
-        F.max(amount).alias("greatest"),
-    )
-
-    def roubles(column: str) -> Column:
-        return to_roubles(F.col(column), F.col("cur_rate"))
-
+    amounts = _banded_amounts(vacancies)
     days = downloads.select(utc_date("fetched_at").alias("rate_day")).distinct()
     rates = _daily_rates(amounts.select("sal_currency").distinct(), days, stored, downloads)
-    ends = roubles("least"), roubles("greatest")
-    low, high = F.least(*ends), F.greatest(*ends)
-    day = Window.partitionBy("rate_day")
-    mean = F.sum(roubles("total")).over(day) / F.sum("weight").over(day)
-    mean = F.least(F.greatest(mean, F.min(low).over(day)), F.max(high).over(day))
-    priced = lookup(bands, rates, "sal_currency", null_safe=True).filter(high > 0)
-    priced = materialize(priced.withColumn("avg_income", mean), "priced-bands")
+    bands = _priced_bands(amounts, rates)
 
     threshold = F.col("avg_income")
-    split_bands = priced.filter((low <= threshold) & (high > threshold))
-    opened = lookup(
-        amounts, split_bands.select(*keys, "rate_day", "cur_rate", threshold), keys, null_safe=True
-    )
+    divided = bands.filter((F.col("low") <= threshold) & (F.col("high") > threshold))
+    divided = divided.select(*_BAND, "rate_day", "cur_rate", threshold)
+    opened = lookup(amounts, divided, _BAND, null_safe=True)
 
     def weight_if(rows: DataFrame, above: Column) -> DataFrame:
         return rows.select("rate_day", threshold, F.when(above, F.col("weight")).alias("above"))
 
     return (
-        weight_if(priced, low > threshold)
-        .unionByName(weight_if(opened, roubles("amount") > threshold))
+        weight_if(bands, F.col("low") > threshold)
+        .unionByName(weight_if(opened, _roubles("amount") > threshold))
         .unionByName(days, allowMissingColumns=True)
         .groupBy("rate_day")
         .agg(
@@ -142,6 +118,44 @@ def average_income_by_day(
     )
 
 
+def _roubles(column: str) -> Column:
+    return to_roubles(F.col(column), F.col("cur_rate"))
+
+
+def _banded_amounts(vacancies: DataFrame) -> DataFrame:
+    """Each currency's distinct net amounts, with their ``band`` and their count as ``weight``."""
+    amount = F.col("amount")
+    band = F.struct(F.signum(amount), F.floor(F.log2(F.abs(amount)) * _BANDS_PER_DOUBLING))
+    amounts = (
+        vacancies.groupBy("sal_currency", net_pay().alias("amount"))
+        .agg(F.count("*").alias("weight"))
+        .filter(amount != 0)
+        .withColumn("band", band)
+    )
+    return materialize(amounts, "amounts")
+
+
+def _priced_bands(amounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per day, each paid band's ``low`` and ``high`` income, and the day's ``avg_income``."""
+    bands = amounts.groupBy(*_BAND).agg(
+        F.sum("weight").alias("weight"),
+        F.sum(F.col("amount") * F.col("weight")).alias("total"),
+        F.min("amount").alias("least"),
+        F.max("amount").alias("greatest"),
+    )
+    ends = _roubles("least"), _roubles("greatest")
+    day = Window.partitionBy("rate_day")
+    mean = F.sum(_roubles("total")).over(day) / F.sum("weight").over(day)
+    within_range = F.least(F.greatest(mean, F.min("low").over(day)), F.max("high").over(day))
+    priced = (
+        lookup(bands, rates, "sal_currency", null_safe=True)
+        .withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
+        .filter(F.col("high") > 0)
+        .withColumn("avg_income", within_range)
+    )
+    return materialize(priced, "priced-bands")
+
+
 def _daily_rates(
     currencies: DataFrame, days: DataFrame, stored: DataFrame, downloads: DataFrame
 ) -> DataFrame:

@@ -15,14 +15,20 @@ def exchange_rate_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_rate_refresh(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Upsert the downloads into the stored rates, and show where each rate came from."""
+    """Bring the stored rates up to date, and tell for each whether it was kept, updated or added.
+
+    A currency that the board no longer lists keeps its rate, since vacancies may still use it.
+    """
     data = DataFolder(spark, data_dir)
     refreshed = refresh.refresh_rates(data.as_warehouse(folder), data.table("rate_pages"))
     return refreshed.read("rate_changes")
 
 
 def income_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Refresh the rates, rewrite every income and show it beside the new average."""
+    """Reprice every vacancy at the newest rates, so that reports compare today's values.
+
+    The result is read back from the rewritten table, with the new average on every row.
+    """
     data = DataFolder(spark, data_dir)
     refreshed = refresh.refresh_incomes(data.as_warehouse(folder), data.table("rate_pages"))
     vacancies = refreshed.read("vacancies")
@@ -60,7 +66,7 @@ def above_average_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per currency, how a rate refresh moves incomes and the above-average list."""
+    """A dry run of a refresh: per currency, the old and new mean, and who crosses the average."""
     data = DataFolder(spark, data_dir)
     return over_time.refresh_impact(
         data.table("vacancies"), data.table("exchange_rate"), data.table("rate_pages")
@@ -68,7 +74,7 @@ def rate_refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_at_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sighting of a vacancy, valued at the rate that was known at that moment."""
+    """What each sighting was worth when it was seen, which later downloads never change."""
     data = DataFolder(spark, data_dir)
     rated = over_time.with_rate_as_of(
         data.table("vacancy_feed"), data.table("exchange_rate"), data.table("rate_pages")
@@ -80,7 +86,7 @@ def income_at_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_income_by_rate_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The average-income report as each day's exchange rates would have made it."""
+    """Today's vacancies at each past day's rates, to tell currency swings from changes in pay."""
     data = DataFolder(spark, data_dir)
     return over_time.average_income_by_day(
         data.table("vacancies"), data.table("exchange_rate"), data.table("rate_pages")

@@ -11,25 +11,34 @@ from hirelake.sources.tables import DataFolder
 
 
 def company_vacancy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employer names ranked by their number of vacancies."""
+    """Who is hiring most: employer names, numbered by how many vacancies they have.
+
+    Employers with exactly the same name count as one, and those without a vacancy are not listed.
+    """
     data = DataFolder(spark, data_dir)
     per_employer = rankings.vacancies_per_employer(data.table("vacancies"))
     return rankings.rank_companies(per_employer, data.table("employers"))
 
 
 def ranked_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All vacancies numbered by take-home income, with company and link."""
+    """The whole market by pay: every vacancy of a known employer, best paid first.
+
+    Vacancies that state no pay are listed too, with an income of 0.
+    """
     data = DataFolder(spark, data_dir)
     return rankings.rank_by_income(income.priced_vacancies(data), data.table("employers"))
 
 
 def average_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean take-home income of the vacancies that state pay."""
+    """What the market pays on average, in take-home roubles, as a single row.
+
+    Only positive incomes count, so vacancies without stated pay do not drag it down.
+    """
     return income.average_income(income.priced_vacancies(DataFolder(spark, data_dir)))
 
 
 def above_average_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vacancies that pay more than the average, ranked."""
+    """The well-paid end of the market: vacancies strictly above the average, best paid first."""
     data = DataFolder(spark, data_dir)
     return rankings.rank_above_average(income.priced_vacancies(data), data.table("employers"))
 
@@ -37,7 +46,10 @@ def above_average_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_vacancies(
     spark: SparkSession, data_dir: str, keywords: str = rankings.DEFAULT_KEYWORDS
 ) -> DataFrame:
-    """The vacancies whose title or requirements mention any of the keywords, ranked."""
+    """Search titles and requirements for any of the ``+``-separated keywords, best paid first.
+
+    Case is ignored, a keyword may lie inside a word, and ``%`` and ``_`` are wildcards.
+    """
     data = DataFolder(spark, data_dir)
     priced = income.priced_vacancies(data, for_text_work=True)
     return rankings.rank_keyword_matches(priced, data.table("employers"), keywords)
@@ -46,7 +58,7 @@ def keyword_vacancies(
 def result_totals(
     spark: SparkSession, data_dir: str, keywords: str = rankings.DEFAULT_KEYWORDS
 ) -> DataFrame:
-    """How many rows each ranked report has, found without ranking anything."""
+    """The length of each ranked report, for a headline or an alert that needs no rows."""
     data = DataFolder(spark, data_dir)
     priced = income.priced_vacancies(data, for_text_work=True)
     return rankings.report_sizes(priced, data.table("employers"), keywords)

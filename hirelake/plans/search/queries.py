@@ -24,7 +24,10 @@ def keyword_filter(
 def term_group_filter(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = ("SQL*Python", "Стаж")
 ) -> DataFrame:
-    """The vacancies whose requirements hold every term or any term; ``*`` joins a term's pieces."""
+    """A strict search of the requirements, in which ``a*b`` needs both pieces and case matters.
+
+    ``match_all`` is true if every term holds or there is no text, ``match_any`` if some term holds.
+    """
     text = F.col("vac_requirements")
     judged = DataFolder(spark, data_dir).table("vacancies").select(
         "vac_id",
@@ -41,36 +44,39 @@ def term_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strip_html(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full descriptions as plain text."""
+    """The full descriptions without markup, scripts or entities, ready to read or search."""
     details = DataFolder(spark, data_dir).spread("vacancy_details")
     return details.select("detail_id", plain_text("description_html").alias("plain_text"))
 
 
 def description_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyword report over the full descriptions, showing what the excerpts miss."""
+    """Search the latest full descriptions for developer keywords, best paid first.
+
+    ``in_excerpt`` is false for the vacancies that the ordinary keyword report overlooks.
+    """
     data = DataFolder(spark, data_dir)
     return fulltext.rank_description_matches(priced_vacancies(data), data.spread("vacancy_details"))
 
 
 def keyword_relevance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyword hits scored by relevance instead of pay."""
+    """How much each vacancy is about the developer keywords, as a BM25 score."""
     return fulltext.relevance_scores(DataFolder(spark, data_dir).spread("vacancies"))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that requirements use most, as candidates for keyword searches."""
+    """Ideas for what to search: the words found in at least one in a hundred requirements."""
     return fulltext.frequent_words(DataFolder(spark, data_dir).spread("vacancies"))
 
 
 def saved_keyword_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved keyword search's match count and ten best-paid vacancies."""
+    """A digest for every saved keyword search: its ten best-paid hits and how many there are."""
     data = DataFolder(spark, data_dir)
     priced = priced_vacancies(data, for_text_work=True)
     return saved.best_paid_matches(data.table("saved_searches"), priced, data.table("employers"))
 
 
 def saved_employer_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each saved employer list would select."""
+    """How many employers and vacancies each saved list of names covers, and what they pay."""
     data = DataFolder(spark, data_dir)
     return saved.employer_list_previews(
         data.table("saved_searches"), priced_vacancies(data), data.table("employers")
@@ -78,6 +84,6 @@ def saved_employer_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_term_group_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many full descriptions satisfy each saved term-group search."""
+    """For every saved term-group search, the descriptions that hold all its terms, or any."""
     data = DataFolder(spark, data_dir)
     return saved.term_group_counts(data.table("saved_searches"), data.spread("vacancy_details"))

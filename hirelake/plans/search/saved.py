@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.markup import plain_text
-from hirelake.functions.pay import if_paid
+from hirelake.functions.pay import income_subtotals, mean_of_subtotals
 from hirelake.functions.text import PIECE_SEPARATOR, split_terms
 from hirelake.operators.groups import top_per_key
 from hirelake.operators.joins import lookup
@@ -41,10 +41,8 @@ def best_paid_matches(
     matched = materialize(with_keyword_searches(priced, searches, keep), "matches")
     hits = with_employer_name(matched, employers).withColumn("search_id", F.explode("matches"))
     counts = hits.groupBy("search_id").agg(F.count("*").alias("match_count"))
-    best = top_per_key(hits.drop("matches"), ["search_id"], best_paid_first(), limit)
-    return best.join(counts, "search_id").select(
-        "search_id", "n", "vac_id", "income", "match_count"
-    )
+    best = top_per_key(hits, ["search_id"], best_paid_first(), limit)
+    return best.select("search_id", "n", "vac_id", "income").join(counts, "search_id")
 
 
 def employer_list_previews(
@@ -53,10 +51,7 @@ def employer_list_previews(
     """For each saved employer list, the employers, vacancies and average income it selects."""
     terms = _lowered_terms(searches, "employers")
     matched = with_matches(employers, [F.lower("empl_name")], terms, keep=["employer_id"])
-    paid = if_paid(F.col("income"))
-    totals = priced.groupBy("employer_id").agg(
-        F.count("*").alias("vacancies"), F.count(paid).alias("paid"), F.sum(paid).alias("income")
-    )
+    totals = priced.groupBy("employer_id").agg(*income_subtotals())
     hits = matched.join(totals, "employer_id", "left").withColumn("search_id", F.explode("matches"))
     every_search = searches.filter(F.col("kind") == "employers").select("search_id")
     return (
@@ -65,7 +60,7 @@ def employer_list_previews(
         .agg(
             F.count("employer_id").alias("employer_count"),
             F.coalesce(F.sum("vacancies"), F.lit(0)).alias("vacancy_count"),
-            F.try_divide(F.sum("income"), F.sum("paid")).alias("avg_income"),
+            mean_of_subtotals().alias("avg_income"),
         )
     )
 
@@ -77,21 +72,7 @@ def term_group_counts(searches: DataFrame, details: DataFrame) -> DataFrame:
     are counted together before they meet the searches.
     """
     groups = searches.filter((F.col("kind") == "groups") & F.col("query_text").isNotNull())
-    terms = F.array_distinct(split_terms("query_text"))
-    pieces = F.array_distinct(split_terms("term", PIECE_SEPARATOR))
-    needs = (
-        groups.select(
-            "search_id", F.size(terms).alias("terms"), F.posexplode(terms).alias("pos", "term")
-        )
-        .select(
-            "search_id",
-            "terms",
-            "pos",
-            F.size(pieces).alias("pieces"),
-            F.explode(pieces).alias("term"),
-        )
-        .withColumn("label", F.xxhash64("term"))
-    )
+    needs = _needed_pieces(groups)
     texts = details.withColumn("absent", F.col("description_html").isNull())
     found = with_matches(texts, [plain_text("description_html")], needs, keep=["absent"])
     kinds = found.groupBy("absent", F.sort_array("matches").alias("matches")).count()
@@ -120,6 +101,23 @@ def term_group_counts(searches: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def _needed_pieces(groups: DataFrame) -> DataFrame:
+    """Each piece as a ``term`` to find, with its group's ``pos`` and the counts to reach.
+
+    A group holds once all its ``pieces`` are found, and a search has ``terms`` such groups.
+    """
+    terms = F.array_distinct(split_terms("query_text"))
+    pieces = F.array_distinct(split_terms("group", PIECE_SEPARATOR))
+    return (
+        groups.withColumn("terms", F.size(terms))
+        .select("search_id", "terms", F.posexplode(terms).alias("pos", "group"))
+        .withColumn("pieces", F.size(pieces))
+        .withColumn("term", F.explode(pieces))
+        .withColumn("label", F.xxhash64("term"))
+        .drop("group")
+    )
+
+
 def _with_keywords(vacancies: DataFrame, terms: DataFrame, keep: Sequence[str]) -> DataFrame:
     texts = [F.lower("vac_name"), F.lower("vac_requirements")]
     return with_matches(vacancies, texts, terms, keep=keep, wildcards=True)

@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.pay import if_paid
+from hirelake.functions.pay import income_subtotals, mean_of_subtotals
 from hirelake.operators.joins import lookup
 from hirelake.plans.rates.income import average_income
 from hirelake.sources.scratch import materialize
@@ -35,17 +35,14 @@ def list_sizes(listed: DataFrame) -> DataFrame:
 
 def pay_premiums(listed: DataFrame, priced: DataFrame) -> DataFrame:
     """Per skill, the stored vacancies and employers that want it, and how their pay compares."""
-    paid = if_paid(F.col("income"))
-    postings = priced.groupBy("vac_outid", "employer_id").agg(
-        F.count("*").alias("vacancies"), F.count(paid).alias("paid"), F.sum(paid).alias("income")
-    )
+    postings = priced.groupBy("vac_outid", "employer_id").agg(*income_subtotals())
     return (
         lookup(postings, listed, "vac_outid")
         .groupBy("skill")
         .agg(
             F.sum("vacancies").alias("vacancy_count"),
             F.count_distinct("employer_id").alias("employer_count"),
-            F.try_divide(F.sum("income"), F.sum("paid")).alias("avg_income"),
+            mean_of_subtotals().alias("avg_income"),
         )
         .withColumn("premium", F.col("avg_income") / average_income(priced).scalar())
     )
@@ -63,9 +60,8 @@ def frequent_sets(
     total = list_sizes(listed).count()
     needed = max(min_vacancies, math.ceil(Fraction(str(min_support)) * total))
     frequent = skill_demand(listed).filter(F.col("demand") >= needed).select("skill")
-    baskets = lookup(listed, frequent, "skill").groupBy("vac_outid").agg(
-        F.collect_list("skill").alias("items")
-    )
+    common = lookup(listed, frequent, "skill")
+    baskets = common.groupBy("vac_outid").agg(F.collect_list("skill").alias("items"))
     baskets = materialize(baskets.filter(F.size("items") > 1).select("items"), "baskets")
     count = baskets.count()
     if count < needed:

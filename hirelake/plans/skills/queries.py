@@ -8,23 +8,26 @@ from hirelake.sources.tables import DataFolder
 
 
 def skill_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand for each skill, and how its pay compares with the overall average."""
+    """Which skills are worth learning: who asks for each, and its pay against the average."""
     data = DataFolder(spark, data_dir)
     return demand.pay_premiums(_listed(data), priced_vacancies(data))
 
 
 def related_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Further search terms: the five skills most often demanded along with each skill."""
+    """For each skill, the five that come with it most often, to widen a search.
+
+    ``lift`` above 1 means that two skills meet more often than their popularity explains.
+    """
     return related.related_skills(_listed(DataFolder(spark, data_dir)))
 
 
 def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of skills that employers often demand together."""
+    """Typical skill stacks: every set of skills that at least one vacancy in 200 lists in full."""
     return demand.frequent_sets(_listed(DataFolder(spark, data_dir)))
 
 
 def similar_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each vacancy, up to five others that ask for the most similar skills."""
+    """More like this: up to five vacancies whose skills overlap most with each one's."""
     return similar.most_similar(_listed(DataFolder(spark, data_dir)))
 
 

@@ -28,10 +28,9 @@ _SHORTLIST_FACTOR = 8
 def most_similar(listed: DataFrame, limit: int = 5) -> DataFrame:
     """For each vacancy with skills, up to ``limit`` others with a positive ``similarity``."""
     hashed = listed.withColumn("skill", F.xxhash64("skill"))
-    vacancies = hashed.groupBy("vac_outid").agg(
-        F.bit_xor("skill").alias("list"), F.count("*").alias("size")
-    )
-    vacancies = materialize(vacancies, "vacancies")
+    # The XOR of its skills' hashes names a set of skills without gathering it in one place.
+    fingerprint = F.bit_xor("skill").alias("list"), F.count("*").alias("size")
+    vacancies = materialize(hashed.groupBy("vac_outid").agg(*fingerprint), "vacancies")
     # No list can be needed as a partner more often than this, counting the vacancy itself.
     copies = materialize(top_per_key(vacancies, ["list"], ["vac_outid"], limit + 1), "copies")
     lists = lookup(hashed, copies.filter(F.col("n") == 1), "vac_outid")
@@ -41,10 +40,9 @@ def most_similar(listed: DataFrame, limit: int = 5) -> DataFrame:
     alike = lookup(_similar_lists(lists, limit), others, "other").drop("other")
     equal = copies.select("list", "vac_outid", F.lit(1.0).alias("similarity"))
     partner = F.struct("n", F.col("vac_outid").alias("similar_outid"), "similarity")
+    closest_first = [F.desc("similarity"), "vac_outid"]
     partners = (
-        top_per_key(
-            equal.unionByName(alike), ["list"], [F.desc("similarity"), "vac_outid"], limit + 1
-        )
+        top_per_key(equal.unionByName(alike), ["list"], closest_first, limit + 1)
         .groupBy("list")
         .agg(F.sort_array(F.collect_list(partner)).alias("partners"))
     )
@@ -107,6 +105,7 @@ def _subsets(lists: DataFrame) -> DataFrame:
 
 
 def _all_subsets(skills: DataFrame, *keys: str) -> DataFrame:
+    """Expand groups of at most ``CORE_SKILLS`` skills into their non-empty subsets."""
     cores = skills.groupBy("list", "size", *keys).agg(F.collect_list("skill").alias("core"))
     masks = F.explode(F.sequence(F.lit(1), (F.pow(2, F.size("core")) - 1).cast("int")))
     chosen = [

@@ -30,6 +30,10 @@ class Location:
         summary = self._fs.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
+    def matches(self) -> list[str]:
+        """Taking the location as a pattern, the URIs that match it."""
+        return [found.getPath().toString() for found in self._fs.globStatus(self._path) or ()]
+
     def last_match(self) -> str | None:
         """Taking the location as a pattern, the matching name that sorts last, if any."""
         matches = self._fs.globStatus(self._path)

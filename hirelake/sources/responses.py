@@ -170,13 +170,17 @@ class ParsedPages:
         responses: DataFrame,
         fields: Sequence[Field],
         first_by: Sequence[str] | None = BY_LANDING,
+        omit: Sequence[str] = (),
     ) -> "ParsedPages":
-        """Count each page's first usable response by ``first_by``, or all of them if None."""
+        """Count each page's first usable response by ``first_by``, or all of them if None.
+
+        The columns in ``omit`` have their type checked, but are neither shuffled nor stored.
+        """
         rows = conform(explode_records(triage(responses), keep_empty=True), fields)
         raw = F.when(~is_usable(), F.col("body")).when(
             F.col("cast_failures") != "", F.col("record").cast("string")
         )
-        rows = rows.withColumn("raw", raw).drop("body", "record")
+        rows = rows.withColumn("raw", raw).drop("body", "record", *omit)
         return cls(materialize(count_each_page_once(rows, first_by) if first_by else rows, "pages"))
 
     def where(self, condition: Column) -> "ParsedPages":

@@ -24,6 +24,10 @@ from hirelake.sources.filesystem import Location
 from hirelake.sources.scratch import new_folder
 
 
+class MissingTable(LookupError):
+    """A version of a warehouse was asked for a table that it does not have."""
+
+
 class Snapshot:
     """One version of a warehouse. Tables read from the same snapshot belong together.
 
@@ -42,12 +46,12 @@ class Snapshot:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
-        """Scan a table. Raises LookupError if this version has none of that name."""
+        """Scan a table. Raises ``MissingTable`` if this version has none of that name."""
         return self._scan(self.schema(name), self.parts(name))
 
     def schema(self, name: str) -> StructType:
         if name not in self:
-            raise LookupError(f"the warehouse at {self.folder} has no table {name!r}")
+            raise MissingTable(f"the warehouse at {self.folder} has no table {name!r}")
         return StructType.fromJson(self.tables[name]["schema"])
 
     def parts(self, name: str) -> list[str]:
@@ -153,6 +157,23 @@ class Warehouse:
         yield draft
         self.publish(draft)
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders that the newest versions do not need, for an operator to archive or remove.
+
+        What a job may be writing at this moment is never among them.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        current = self._current_version()
+        kept = map(self.snapshot, range(max(current - keep_versions, 0) + 1, current + 1))
+        needed = {part for each in kept for name in each.tables for part in each.parts(name)}
+        unused = []
+        for uri in Location(self.spark, f"{self.folder}/tables/*/[0-9]*-*").matches():
+            *_, table, part = uri.split("/")
+            if int(part.partition("-")[0]) <= current and f"tables/{table}/{part}" not in needed:
+                unused.append(uri)
+        return unused
+
     def _current_version(self) -> int:
         last = Location(self.spark, f"{self.folder}/versions/*.json").last_match()
         return int(last.removesuffix(".json")) if last else 0

@@ -14,7 +14,7 @@ from hirelake.streaming import responses, sightings
 def stream_vacancy_ingest(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Vacancy responses loaded as they land, validated and without repeated URLs."""
+    """Keep a checked and priced vacancy table filled while the crawl is still running."""
     data = DataFolder(spark, data_dir)
     job = responses.vacancy_ingest(data.stream("vacancy_pages"), data.table("exchange_rate"))
     loaded = job.catch_up(Warehouse(spark, folder))
@@ -25,7 +25,7 @@ def stream_vacancy_ingest(
 def stream_income_refresh(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Incomes refreshed whenever a new currency download lands."""
+    """Keep every income at the newest rate, with the time of the download that it rests on."""
     data = DataFolder(spark, data_dir)
     job = responses.income_refresh(
         data.stream("rate_pages"), data.table("vacancies"), data.table("exchange_rate")
@@ -36,13 +36,13 @@ def stream_income_refresh(
 def stream_request_progress(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Which paged requests are complete, and since when."""
+    """Follow each request's pages as they come in, to know when its listing can be relied on."""
     job = responses.request_progress(DataFolder(spark, data_dir).stream("vacancy_pages"))
     return job.catch_up(Warehouse(spark, folder))
 
 
 def stream_page_health(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The share of blocked and broken responses in hour-long windows, one every quarter hour."""
+    """An early warning of being blocked: the last hour's failed responses, every quarter hour."""
     job = responses.page_health(DataFolder(spark, data_dir).stream("vacancy_pages"))
     return job.catch_up(Warehouse(spark, folder))
 
@@ -50,7 +50,7 @@ def stream_page_health(spark: SparkSession, data_dir: str, folder: str | None =
 def stream_vacancy_upsert(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Each vacancy's current state, kept up to date from the feed."""
+    """Keep one row per vacancy, with what was last seen of it and since when it has been seen."""
     data = DataFolder(spark, data_dir)
     job = sightings.vacancy_upsert(data.stream("vacancy_feed"), data.table("exchange_rate"))
     return job.catch_up(Warehouse(spark, folder))
@@ -59,7 +59,7 @@ def stream_vacancy_upsert(
 def stream_company_counts(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """The company ranking by open vacancies, kept live."""
+    """Keep a stored ranking of employer names by the vacancies that they have open right now."""
     data = DataFolder(spark, data_dir)
     job = sightings.company_counts(data.stream("vacancy_feed"), data.table("employers"))
     return job.catch_up(Warehouse(spark, folder))
@@ -68,14 +68,14 @@ def stream_company_counts(
 def stream_keyword_alerts(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """One alert per saved keyword search and open vacancy that matches it."""
+    """Tell each saved keyword search about an open vacancy the first time that it matches."""
     data = DataFolder(spark, data_dir)
     job = sightings.keyword_alerts(data.stream("vacancy_feed"), data.table("saved_searches"))
     return job.catch_up(Warehouse(spark, folder))
 
 
 def stream_daily_income(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Daily sightings and average income per area, with rows over a day late set aside."""
+    """Keep each area's daily sightings and mean income; rows over a day late are counted apart."""
     data = DataFolder(spark, data_dir)
     job = sightings.daily_income(data.stream("vacancy_feed"), data.table("exchange_rate"))
     return job.catch_up(Warehouse(spark, folder))
@@ -84,13 +84,13 @@ def stream_daily_income(spark: SparkSession, data_dir: str, folder: str | None =
 def stream_listing_spells(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """The spells during which each vacancy was continuously listed."""
+    """Tell long listings from relistings: each vacancy's runs of sightings at most a week apart."""
     job = sightings.listing_spells(DataFolder(spark, data_dir).stream("vacancy_feed"))
     return job.catch_up(Warehouse(spark, folder))
 
 
 def stream_detail_join(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Each sighting with the full descriptions fetched in the next two hours, or with none."""
+    """Check that full texts follow sightings: how long each took, if it came within two hours."""
     data = DataFolder(spark, data_dir)
     job = sightings.detail_join(data.stream("vacancy_feed"), data.stream("vacancy_details"))
     return job.catch_up(Warehouse(spark, folder))

@@ -65,9 +65,7 @@ def income_refresh(
         entries = usable_entries(batch).unionByName(known, allowMissingColumns=True)
         rates = draft.replace("live_rates", last_per_key(entries, ["cur_code"], ENTRY_ORDER))
         if before is None or not rates.subtract(before).isEmpty():
-            dated = rates.select(
-                "cur_code", "cur_rate", F.col("fetched_at").alias("rate_fetched_at")
-            )
+            dated = rates.withColumnRenamed("fetched_at", "rate_fetched_at")
             rated = with_rate(vacancies, dated).withColumn("income", income_at())
             draft.replace("live_incomes", rated.select("vac_id", "income", "rate_fetched_at"))
 

@@ -1,5 +1,6 @@
 import pytest
 
+from hirelake.catalog import all_queries
 from hirelake.cli import main
 from hirelake.sqltext import load_sql
 from tests.compare import assert_same_table, run_sql
@@ -7,7 +8,8 @@ from tests.compare import assert_same_table, run_sql
 
 def test_list_names_every_query_with_its_purpose(capsys):
     main(["list"])
-    assert "Employer names ranked by their number of vacancies." in capsys.readouterr().out
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed == {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
 
 
 def test_run_passes_parameters_and_writes_the_result(spark, sample_dir, tmp_path):
@@ -19,6 +21,20 @@ def test_run_passes_parameters_and_writes_the_result(spark, sample_dir, tmp_path
     assert_same_table(spark.read.parquet(str(tmp_path / "out")).toArrow(), expected)
     with pytest.raises(SystemExit, match="limit"):
         main([*arguments, "--set", "size=2"])
+    with pytest.raises(SystemExit, match="not a value"):
+        main([*arguments, "--set", "limit=two"])
+
+
+def test_lists_are_joined_by_plus_signs(spark, sample_dir, capsys):
+    main(
+        ["run", "table_scan", "--data", sample_dir, "--set", "columns=sal_to+vac_id", "--rows", "0"]
+    )
+    assert "|sal_to|vac_id|" in capsys.readouterr().out
+
+
+def test_a_missing_warehouse_gives_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="has no table"):
+        main(["report", "average_income", "--warehouse", str(tmp_path)])
 
 
 def test_start_up_refresh_and_report(spark, sample_dir, tmp_path, capsys):
@@ -27,6 +43,8 @@ def test_start_up_refresh_and_report(spark, sample_dir, tmp_path, capsys):
     assert "report_keyword_matches" in capsys.readouterr().out
     main(["refresh", "--data", sample_dir, *warehouse])
     assert "avg_income" in capsys.readouterr().out
+    main(["unused", "--keep", "1", *warehouse])
+    assert "tables/vacancies/00000001-" in capsys.readouterr().out
     commonest = run_sql(f"SELECT mode(vac_name) FROM ({load_sql('startup_run')})", sample_dir)
     title = commonest[0][0].as_py()
     main(["report", "keyword_matches", "--keywords", title.upper(), "--rows", "3", *warehouse])

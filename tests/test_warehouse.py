@@ -53,6 +53,20 @@ def test_the_highest_version_is_current(warehouse):
     assert (warehouse.snapshot().version, warehouse.snapshot().notes) == (12, {"number": 11})
 
 
+def test_unused_folders_are_those_of_old_versions_and_of_failed_jobs(spark, warehouse):
+    assert warehouse.unused_folders() == []
+    failed, parts = warehouse.draft(), []
+    failed.replace("a", spark.range(1))
+    for _ in range(3):
+        with warehouse.transaction() as draft:
+            draft.write(replace={"a": spark.range(1)}, append={"b": spark.range(1)})
+        parts += draft.parts("a")
+    still_running = warehouse.draft()
+    still_running.replace("a", spark.range(1))
+    expected = [f"file:{warehouse.folder}/{part}" for part in (*failed.parts("a"), parts[0])]
+    assert warehouse.unused_folders(keep_versions=2) == sorted(expected)
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outside = materialize(spark.range(3), "outside")
