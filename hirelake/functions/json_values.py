@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Path syntax: up to three object keys, joined by bars.
 PATH_SEPARATOR = "|"
 MAX_PATH_KEYS = 3
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The flat personal income tax that gross salaries are subject to.
 INCOME_TAX = 0.13
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.session import shuffle_tasks
 from hirelake.sources.tables import literal_table
 
 HOT_ROWS_SETTING = "spark.hirelake.hotKeyRows"
@@ -25,9 +26,8 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        settings = rows.sparkSession.conf
-        tasks = int(settings.get("spark.sql.shuffle.partitions"))
-        least_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        tasks = shuffle_tasks(rows.sparkSession)
+        least_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
         # Equal numbers of different types hash differently, so other frames' keys are cast first.
         self._hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])

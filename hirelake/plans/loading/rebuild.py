@@ -16,6 +16,7 @@ from hirelake.plans.reports import rankings
 from hirelake.session import side_by_side
 from hirelake.sources.warehouse import Snapshot, Transaction, Warehouse
 
+# Parts of employer names that a start-up and a reload select unless told otherwise.
 DEFAULT_EMPLOYERS = ("маркет", "софт", "логистик", "строй", "фарм", "энерго")
 DEFAULT_RELOAD_EMPLOYERS = "Маркет+софт+логистик"
 

@@ -2,7 +2,7 @@
 
 A report's order is in its column ``n``, which counts from 1 without gaps or ties. The rows
 themselves come in no set order, which spares a second sort of the whole table; sort by ``n``
-to display them.
+to display them. Names sort by code point, or by its collation if ``empl_name`` has one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import matches_keywords
+from hirelake.functions.text import matches_keywords, mentions_any
 from hirelake.operators.joins import lookup
 from hirelake.operators.ordering import number_rows
 from hirelake.plans.rates.income import average_income, is_above_average, with_income
@@ -19,6 +19,7 @@ from hirelake.sources.scratch import materialize
 from hirelake.sources.warehouse import Snapshot
 
 REPORTS = ("company_counts", "all_vacancies", "average_income", "above_average", "keyword_matches")
+# What the keyword report looks for unless told otherwise: programmer, developer or Python.
 DEFAULT_KEYWORDS = "программист+разработчик+Python"
 
 LISTING_COLUMNS = ("empl_name", "vac_name", "income", "vac_url", "sal_currency")
@@ -91,9 +92,9 @@ def rank_above_average(priced: DataFrame, employers: DataFrame) -> DataFrame:
 
 
 def rank_keyword_matches(
-    priced: DataFrame, employers: DataFrame, keywords: str = DEFAULT_KEYWORDS
+    priced: DataFrame, employers: DataFrame, keywords: str | Sequence[str] = DEFAULT_KEYWORDS
 ) -> DataFrame:
-    """Rank the vacancies whose title or requirements hold any ``+``-separated keyword."""
+    """Rank the vacancies whose title or requirements hold any of the keywords."""
     needed = {"employer_id", *_ORDER_COLUMNS, *SELECTION_COLUMNS}
     matches = priced.filter(has_keywords(keywords)).select(
         *[c for c in priced.columns if c in needed]
@@ -102,9 +103,10 @@ def rank_keyword_matches(
     return rank_by_income(materialize(matches, "matches"), employers, SELECTION_COLUMNS)
 
 
-def has_keywords(keywords: str) -> Column:
-    """Whether a vacancy's title or requirements match the search string. Never null."""
-    return matches_keywords(["vac_name", "vac_requirements"], keywords)
+def has_keywords(keywords: str | Sequence[str]) -> Column:
+    """Whether title or requirements match a search string, or any of a list of literal terms."""
+    search = matches_keywords if isinstance(keywords, str) else mentions_any
+    return search(["vac_name", "vac_requirements"], keywords)
 
 
 def report_sizes(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.pay import income_subtotals, mean_of_subtotals
 from hirelake.operators.joins import lookup
 from hirelake.plans.rates.income import average_income
+from hirelake.session import shuffle_tasks
 from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import literal_table
 
@@ -67,8 +68,8 @@ def frequent_sets(
     if count < needed:
         return literal_table(spark, [], _SKILL_SETS)
     # FP-growth takes a share and rounds the count up, so aim half a vacancy below the target.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=tasks).fit(baskets)
+    growth = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=shuffle_tasks(spark))
+    model = growth.fit(baskets)
     return model.freqItemsets.filter(F.size("items") > 1).select(
         F.sort_array("items").alias("skills"),
         F.size("items").alias("set_size"),

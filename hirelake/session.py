@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load runs dozens of jobs, whose generated classes overflow the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every row they have seen, which is too much for the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,6 +38,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many parts a shuffle has before adaptive execution merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that a small job does not leave the cluster idle.
 

@@ -7,10 +7,11 @@ import pytest
 
 from hirelake import schemas
 from hirelake.plans.loading import ingest, queries, rebuild, staging
+from hirelake.plans.loading.fields import VACANCY_FIELDS
 from hirelake.plans.loading.rules import RejectedRecords
 from hirelake.plans.reports.rankings import REPORTS, standard_report
 from hirelake.sources import responses
-from hirelake.sources.tables import literal_table
+from hirelake.sources.tables import DataFolder, literal_table
 from tests.compare import plan_of, rows_of
 
 NOON = datetime(2024, 3, 25, 12, tzinfo=UTC)
@@ -102,6 +103,35 @@ def test_a_second_load_continues_the_keys_and_refuses_stored_urls(warehouse, lan
     assert rows_of(keys) == [(1, 2), (2, 6), (3, 6)]
 
 
+def as_record(vacancy):
+    record = {}
+    for field in VACANCY_FIELDS:
+        *parents, key = field.path.split("|")
+        holder = record.setdefault(parents[0], {}) if parents else record
+        holder[key] = vacancy[field.column]
+    return record
+
+
+@pytest.mark.parametrize("page_size", [3, 100])
+def test_a_table_written_out_as_pages_loads_back_unchanged(spark, sample_dir, warehouse, page_size):
+    data, columns = DataFolder(spark, sample_dir), [field.column for field in VACANCY_FIELDS]
+    vacancies = data.table("vacancies").select(*columns).collect()
+    bodies = [
+        json.dumps({"items": [as_record(row) for row in vacancies[start : start + page_size]]})
+        for start in range(0, len(vacancies), page_size)
+    ]
+    pages = [(-page, 1, 11, page, NOON, body) for page, body in enumerate(bodies)]
+    with warehouse.transaction() as draft:
+        data.attach_to(draft, "exchange_rate")
+        draft.replace(
+            "employers", literal_table(spark, [(1, 11, "", "jobs.example")], schemas.EMPLOYERS)
+        )
+        ingest.load_vacancies(
+            draft, literal_table(spark, pages, schemas.VACANCY_PAGES), strict=True
+        )
+    assert draft.read("vacancies").orderBy("vac_id").select(*columns).collect() == vacancies
+
+
 def test_a_strict_load_writes_nothing(spark, awkward_dir, tmp_path):
     with pytest.raises(RejectedRecords):
         queries.vacancy_ingest(spark, awkward_dir, str(tmp_path), strict=True)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.plans.rates.income import average_income, with_income
 from hirelake.plans.reports import queries, rankings
@@ -54,6 +55,16 @@ def test_equal_incomes_go_by_name_with_null_last(priced, employers):
     assert listed(rankings.rank_by_income(priced, employers)) == [3, 1, 8, 7, 5, 2, 4, 6]
 
 
+def test_names_sort_by_code_point_unless_they_have_a_collation(spark):
+    names = literal_table(
+        spark, list(enumerate(["Яр", "ель", "Ёрш"])), "employer_id int, empl_name string"
+    )
+    counts = names.selectExpr("employer_id", "1 AS vacancy_count")
+    russian = names.withColumn("empl_name", F.collate("empl_name", "ru"))
+    for employers, expected in ((names, ["Ёрш", "Яр", "ель"]), (russian, ["ель", "Ёрш", "Яр"])):
+        assert [row[1] for row in rows_of(rankings.rank_companies(counts, employers))] == expected
+
+
 def test_the_average_skips_unstated_pay(priced):
     assert average_income(priced).first()[0] == pytest.approx(929_000 / 6)
 
@@ -74,6 +85,7 @@ def test_the_threshold_includes_vacancies_of_unknown_employers(priced, employers
         ("SQL+VBA", [1, 8, 2]),
         ("SQL + VBA", [2]),
         ("C++", [3, 1, 8, 7, 5, 2, 4, 6]),
+        (["C++", "50%"], [7, 6]),
         ("p_thon", [3, 1]),
         ("D'HÔTEL+') OR 1=1 --+\\", [7]),
         ("cobol", []),
