@@ -1,7 +1,9 @@
 """Streams give the batch answer however their input is split, ordered or interrupted."""
 
+import json
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 
 from hirelake.catalog import all_queries
 from hirelake.operators.groups import last_per_key
-from hirelake.sources.tables import DataFolder
+from hirelake.schemas import RATE_PAGES
+from hirelake.sources.tables import DataFolder, literal_table
 from hirelake.sources.warehouse import Warehouse
 from hirelake.sqltext import load_sql
 from hirelake.streaming import queries, responses, sightings
@@ -110,6 +113,21 @@ def test_a_watermark_on_the_input_frees_old_state(awkward, warehouse, job_on):
     assert_same_table(job.result(warehouse.snapshot()).toArrow(), expected)
 
 
+def test_an_older_download_that_lands_late_rewrites_no_income(spark, awkward, tmp_path, warehouse):
+    def land_and_refresh(day, rate):
+        download = (day, datetime(2024, 3, day, tzinfo=UTC), json.dumps({"currency": [rate]}))
+        landing = literal_table(spark, [download], RATE_PAGES).write.mode("append")
+        landing.parquet(str(tmp_path / "rate_pages.parquet"))
+        downloads = DataFolder(spark, str(tmp_path)).stream("rate_pages")
+        stored = awkward.table("vacancies"), awkward.table("exchange_rate")
+        responses.income_refresh(downloads, *stored).catch_up(warehouse)
+        return warehouse.snapshot().parts("live_incomes")
+
+    first = land_and_refresh(20, {"code": "USD", "rate": 0.02})
+    assert land_and_refresh(10, {"code": "USD", "rate": 0.01}) == first
+    assert land_and_refresh(30, {"code": "USD", "rate": 0.03}) != first
+
+
 def test_a_stream_to_which_nothing_has_come_has_an_empty_result(spark, tmp_path):
     (tmp_path / "vacancy_feed.parquet").mkdir()
     spells = queries.stream_listing_spells(spark, str(tmp_path))
