@@ -17,7 +17,7 @@ from hirelake.plans.loading.rules import RejectedRecords
 from hirelake.plans.rates.refresh import refresh_incomes
 from hirelake.plans.reports import rankings
 from hirelake.session import build_session
-from hirelake.sources.http import REQUESTS_PER_SECOND, http_source, url_reader
+from hirelake.sources.http import MAX_ATTEMPTS, REQUESTS_PER_SECOND, http_source, url_reader
 from hirelake.sources.paging import Fetcher
 from hirelake.sources.scratch import scratch_scope
 from hirelake.sources.tables import DataFolder, literal_table
@@ -78,15 +78,17 @@ def _run_query(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _crawl(spark: SparkSession, options: Options) -> DataFrame:
-    source = http_source(url_reader(dict(options.header)), requests_per_second=options.rate)
+    download = url_reader(dict(options.header))
+    source = http_source(download, requests_per_second=options.rate, max_attempts=options.attempts)
     fetcher = Fetcher(Warehouse(spark, options.landing), source, CRAWL_PAGES_PER_VERSION)
     if options.retry:
         for table in rebuild.Responses._fields:
             fetcher.reopen_exhausted(table)
     if options.employers is None:
-        return rankings.row_counts({"rate_pages": crawl.crawl_rates(fetcher, options.api)})
-    names = options.employers.split(TERM_SEPARATOR)
-    return rankings.row_counts(crawl.crawl(fetcher, options.api, names, options.host)._asdict())
+        crawl.crawl_rates(fetcher, options.api)
+    else:
+        crawl.crawl(fetcher, options.api, options.employers.split(TERM_SEPARATOR), options.host)
+    return fetcher.summary()
 
 
 def _start_up(spark: SparkSession, options: Options) -> DataFrame:
@@ -170,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     fetch.add_argument("--employers", help="names joined by +; without it, only rates are fetched")
     fetch.add_argument("--rate", type=float, default=REQUESTS_PER_SECOND, help="requests a second")
+    fetch.add_argument("--attempts", type=int, default=MAX_ATTEMPTS, help="tries for each page")
     fetch.add_argument("--header", help="an HTTP header to send", **repeated)
     fetch.add_argument("--retry", action="store_true", help="ask again for pages that failed")
 

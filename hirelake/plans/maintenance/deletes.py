@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from hirelake.functions.logic import is_true
 from hirelake.operators.joins import Lookup
 from hirelake.plans.rates.downloads import latest_rates, store_rates
-from hirelake.plans.reports.rankings import row_counts
 from hirelake.schemas import WAREHOUSE_TABLES
 from hirelake.sources.tables import literal_table
 from hirelake.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -50,26 +49,13 @@ def reset(warehouse: Warehouse, downloads: DataFrame) -> Snapshot:
 
 def compare_sizes(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per warehouse table, its rows in the two versions and its columns in the later one."""
-    tables = {
-        f"{when} {name}": version.read(name)
-        for when, version in (("before", before), ("after", after))
-        for name in WAREHOUSE_TABLES
-        if name in version
-    }
-    rows = dict(row_counts(tables).collect())
-    return literal_table(
-        after.spark,
-        [
-            (
-                name,
-                rows.get(f"before {name}", 0),
-                rows[f"after {name}"],
-                len(after.read(name).columns),
-            )
-            for name in WAREHOUSE_TABLES
-        ],
-        "table_name string, rows_before bigint, rows_after bigint, column_count int",
-    )
+    sizes = []
+    for name in WAREHOUSE_TABLES:
+        table = after.read(name)
+        rows_before = before.read(name).count() if name in before else 0
+        sizes.append((name, rows_before, table.count(), len(table.columns)))
+    schema = "table_name string, rows_before bigint, rows_after bigint, column_count int"
+    return literal_table(after.spark, sizes, schema)
 
 
 def _empty_employers_and_vacancies(draft: Transaction) -> None:

@@ -19,6 +19,7 @@ from hirelake.sources.responses import CHALLENGE_KEY, PAGE_KEY
 
 # The board allows 30 requests a second; the crawl stays one below.
 REQUESTS_PER_SECOND = 29
+MAX_ATTEMPTS = 5
 # A response id is the microsecond of the request, with the connection's number in its low bits.
 MAX_CONNECTIONS = 1024
 
@@ -50,7 +51,7 @@ def http_source(
     *,
     requests_per_second: float = REQUESTS_PER_SECOND,
     connections: int = 8,
-    max_attempts: int = 5,
+    max_attempts: int = MAX_ATTEMPTS,
     backoff_seconds: float = 1.0,
 ) -> ResponseSource:
     """A source for requests that have a ``url``, in which ``{page}`` stands for the page number.

@@ -8,6 +8,7 @@ and returns every attempt, with ``response_id`` rising in the order of a page's
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,20 @@ class Fetcher:
             if ledger in draft:
                 draft.replace(ledger, draft.read(ledger).filter(F.col("status") != EXHAUSTED))
 
+    def summary(self) -> DataFrame:
+        """Per landed table and outcome, the pages and the attempts that they took."""
+        landed = self.landing.snapshot()
+        outcomes = [
+            landed.read(_ledger(table)).withColumn("table", F.lit(table))
+            for table in landed.tables
+            if _ledger(table) in landed
+        ]
+        return (
+            reduce(DataFrame.unionByName, outcomes)
+            .groupBy("table", "status")
+            .agg(F.count("*").alias("pages"), F.sum("attempts").alias("attempts"))
+        )
+
     def _fetch_pending(self, table: str, pages: DataFrame, section: str) -> DataFrame:
         """Ask for those of the pages that have no outcome yet. Returns all outcomes so far."""
         ledger, landed = _ledger(table), self.landing.snapshot()

@@ -49,3 +49,12 @@ def test_start_up_refresh_and_report(spark, sample_dir, tmp_path, capsys):
     title = commonest[0][0].as_py()
     main(["report", "keyword_matches", "--keywords", title.upper(), "--rows", "3", *warehouse])
     assert capsys.readouterr().out.lower().count(title.lower()) == 3
+
+
+def test_a_crawl_shows_failed_pages_and_can_retry_them(spark, tmp_path, capsys):
+    crawl = ["crawl", "--api", tmp_path.as_uri(), "--landing", str(tmp_path / "landing")]
+    main([*crawl, "--attempts", "1"])
+    assert "|rate_pages|exhausted|" in capsys.readouterr().out
+    (tmp_path / "dictionaries").write_text('{"currency": []}')
+    main([*crawl, "--retry"])
+    assert "|rate_pages|    ok|" in capsys.readouterr().out
