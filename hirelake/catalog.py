@@ -7,14 +7,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import hirelake
+from hirelake import plans
 
 Query = Callable[..., DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of every ``queries`` module in the package."""
-    modules = [found.name for found in pkgutil.walk_packages(hirelake.__path__, "hirelake.")]
+    """The public functions of the ``queries`` modules of the batch plans and of the streams."""
+    found = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    modules = [*(module.name for module in found), "hirelake.streaming.queries"]
     return {
         name: member
         for module in modules

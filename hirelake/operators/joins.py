@@ -12,12 +12,30 @@ from hirelake.operators.skew import HotKeys
 BROADCAST_SETTING = "spark.hirelake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+# The sizes of the stored tables that were measured last.
+_measured: dict[tuple, int] = {}
+_MOST_MEASUREMENTS = 1024
+
 
 def is_small(table: DataFrame) -> bool:
-    """Measure the table's uncompressed size and tell whether it may be broadcast."""
+    """Tell whether the table may be broadcast, by its uncompressed size.
+
+    Columns of a stored table are called large without a job if their files are. Otherwise they
+    are measured, and only once while the files stay the same. Any other frame is computed for it.
+    """
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = sum((_bytes_of(field) for field in table.schema), F.lit(8).cast("bigint"))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    on_disk = _bytes_on_disk(table)
+    if on_disk is None:
+        return _measure(table) <= limit
+    if on_disk > limit:
+        return False
+    identity = (table.semanticHash(), on_disk, *table.inputFiles())
+    size = _measured.get(identity)
+    if size is None:
+        if len(_measured) >= _MOST_MEASUREMENTS:
+            _measured.clear()
+        size = _measured[identity] = _measure(table)
+    return size <= limit
 
 
 def lookup(
@@ -39,11 +57,16 @@ def lookup(
 
 
 class Lookup:
-    """The measurements behind ``lookup``, to use again or to take on cheaper, similar frames."""
+    """The measurements behind ``lookup``, to use again or to take on cheaper, similar frames.
+
+    Turn ``broadcast`` off for a table that grows with the rows; it is then not measured at all.
+    """
 
-    def __init__(self, rows: DataFrame, table: DataFrame, on: str | Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, table: DataFrame, on: str | Sequence[str], *, broadcast: bool = True
+    ):
         self._keys = [on] if isinstance(on, str) else list(on)
-        self._small = is_small(table)
+        self._small = broadcast and is_small(table)
         self._hot_keys = None if self._small else HotKeys(rows, self._keys)
 
     def join(
@@ -74,6 +97,18 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def _bytes_on_disk(table: DataFrame) -> int | None:
+    """The planner's figure for the columns' share of their files; None unless it is a bare scan."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    return int(str(plan.stats().sizeInBytes())) if source.nodeName() == "LogicalRelation" else None
+
+
+def _measure(table: DataFrame) -> int:
+    row_bytes = sum((_bytes_of(field) for field in table.schema), F.lit(8).cast("bigint"))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def _bytes_of(field: StructField) -> Column:
     """About the bytes that one value takes in a Spark row."""
     value = F.col(field.name)
