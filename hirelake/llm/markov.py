@@ -20,7 +20,8 @@ _ALPHABET = 128
 _SMOOTHING = 0.5
 # No one pair of characters counts for more than this, however rare it was in the samples.
 _STRONGEST_EVIDENCE = 4.0
-_WORDS_PER_SAMPLE, _SAMPLES_PER_TEXT = 4, 20
+_WORDS_PER_SAMPLE, _SAMPLES_PER_TEXT = 4, 4
+_SAMPLE_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -60,16 +61,19 @@ class RandomnessModel:
         return F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + F.get(table, pair))
 
 
-def labelled_samples(documents: DataFrame, max_documents: int = 2_000) -> DataFrame:
+def labelled_samples(documents: DataFrame, max_documents: int = 1_000) -> DataFrame:
     """Samples for ``RandomnessModel.fit``, for a corpus that comes without labelled secrets.
 
     Ordinary ones are runs of its words, joined as programmers and URLs join them. Random ones are
     digests of those runs, spelt in the usual alphabets of keys. They come from at most
-    ``max_documents`` texts, those of lowest hash, at evenly spaced places.
+    ``max_documents`` texts, those of lowest hash, at evenly spaced places. Spark's descriptions of
+    its own settings add the vocabulary of programming, which the corpus may lack.
     """
+    spark = documents.sparkSession
     texts = documents.select(F.xxhash64(text_or_empty()).alias("lot"), "text")
     lots = materialize(texts.select("lot").distinct().orderBy("lot").limit(max_documents), "lots")
-    chosen = texts.join(F.broadcast(lots), "lot").distinct()
+    chosen = texts.join(F.broadcast(lots), "lot").select("text").distinct()
+    chosen = chosen.union(spark.sql("SET -v").select(F.explode(F.split("meaning", r"\. "))))
 
     def spaced_runs(words: Column) -> Column:
         step = F.greatest(F.ceil(F.size(words) / _SAMPLES_PER_TEXT), F.lit(_WORDS_PER_SAMPLE))
@@ -78,8 +82,9 @@ def labelled_samples(documents: DataFrame, max_documents: int = 2_000) -> DataFr
 
     all_words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"\b[a-z]{1,30}\b"), 0)
     runs = chosen.select(F.explode(let(all_words, spaced_runs)).alias("words"))
-    phrase = F.array_join("words", " ")
-    runs = runs.select(phrase.alias("phrase"), F.sha2(phrase, 256).alias("hex"))
+    runs = runs.select(F.array_join("words", " ").alias("phrase")).filter("phrase != ''").distinct()
+    # Each run becomes hundreds of character pairs, so these few bytes are worth spreading.
+    runs = runs.repartition(_SAMPLE_TASKS).withColumn("hex", F.sha2("phrase", 256))
 
     def joined(words: Column | str, separator: str) -> Column:
         return F.replace(words, F.lit(" "), F.lit(separator))
@@ -103,7 +108,7 @@ def labelled_samples(documents: DataFrame, max_documents: int = 2_000) -> DataFr
         for kind in (ordinary, random)
         for sample in kind
     ]
-    return runs.filter(F.col("phrase") != "").select(F.inline(F.array(*labelled)))
+    return runs.select(F.inline(F.array(*labelled)))
 
 
 def _character_pairs(token: Column) -> Column:
