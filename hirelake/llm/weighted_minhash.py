@@ -67,7 +67,7 @@ def weighted_samples(terms: np.ndarray, count: int) -> np.ndarray:
 def _uniforms(shingles: np.ndarray, count: int) -> np.ndarray:
     """Five numbers in (0, 1) per sample and shingle, the same whichever vector has the shingle."""
     mixed = scramble(shingles)
-    bits = mixed.astype(np.uint32) * _multipliers(count)
+    bits = (mixed.astype(np.uint32) | 1) * _multipliers(count)
     bits ^= bits >> 15
     bits += (mixed >> 32).astype(np.uint32)
     bits *= np.uint32(0x846CA68B)
