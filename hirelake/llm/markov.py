@@ -56,9 +56,11 @@ class RandomnessModel:
 
     def score(self, token: Column) -> Column:
         """The log-likelihood ratio of a whole string: positive if it is likelier to be random."""
-        table = constant_array(self.log_ratios, "double")
         pairs = _character_pairs(token)
-        return F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + F.get(table, pair))
+        return let(
+            constant_array(self.log_ratios, "double"),
+            lambda table: F.aggregate(pairs, F.lit(0.0), lambda total, at: total + F.get(table, at)),
+        )
 
 
 def labelled_samples(documents: DataFrame, max_documents: int = 1_000) -> DataFrame:
