@@ -1,106 +1,122 @@
 """Grouping job titles into occupations by what their vacancies ask for.
 
 Spelling cannot tell that "sales manager" and "менеджер по продажам" are one job, but their
-requirements can. So each base title gets a profile of telling words, and titles with similar
-profiles form an occupation, named after the most used of them.
-"""
+requirements can. So each base title gets a profile of all its telling words, and follows the most
+similar title that is used more than itself. Titles that lead to the same one are an occupation,
+named after it. Since a title follows only one other, a vague one cannot join two occupations.
 
-from typing import NamedTuple
+Similar titles are found by locality-sensitive hashing. A title meets only the most used title of
+each of its buckets, so a word that a third of all titles use costs no more than any other.
+"""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.logic import constant_array
+from hirelake.operators.components import connected_components
 from hirelake.operators.joins import lookup
 from hirelake.plans.models.titles import parsed_titles, telling_words, titled_words, word_uses
 from hirelake.sources.scratch import materialize
-from hirelake.sources.tables import literal_table
-
-# The occupations are learnt from this many of the most used titles, and each is described by
-# this many words. Both fix the model's size; every title is then compared with the model.
-MODEL_TITLES = 400
-MODEL_WORDS = 100
-# With fewer uses of telling words, a title's profile is too thin to shape the model.
-_LEAST_USES = 20
 
-
-class Occupations(NamedTuple):
-    """The model: each occupation's word weights, and the occupations of the titles behind it."""
-
-    weights: list[tuple[str, str, float]]
-    of_title: dict[str, str]
+# A title draws this many rows of words from its profile. Each start of a row is a bucket.
+_ROWS, _WORDS_PER_ROW = 8, 4
+# With fewer uses of telling words, a profile may match no other just by chance.
+_THIN_PROFILE = 20
 
 
 def with_occupation(vacancies: DataFrame, min_similarity: float = 0.6) -> DataFrame:
     """Each vacancy's ``grade``, ``base_title`` and ``occupation``.
 
-    A title takes the occupation closest to its profile, if the cosine reaches ``min_similarity``.
-    Failing that it follows the longest well-known title that it contains, or else stands alone.
+    A title follows another if the cosine of their profiles reaches ``min_similarity``. Failing
+    that, a rare one follows the longest well-known title that it contains, or else stands alone.
     """
-    spark = vacancies.sparkSession
     titles = parsed_titles(vacancies)
     uses = word_uses(titled_words(vacancies, titles))
-    vocabulary = literal_table(spark, [(word,) for word in telling_words(uses)], "word string")
-    profiles = _profiles(uses.join(F.broadcast(vocabulary), "word"))
-    model = _learn_occupations(profiles, min_similarity)
-    weights = literal_table(spark, model.weights, "occupation string, word string, typical double")
-    nearest = (
-        profiles.select("base_title", F.explode("profile").alias("word", "weight"))
-        .join(F.broadcast(weights), "word")
-        .groupBy("base_title", "occupation")
-        .agg(F.sum(F.col("weight") * F.col("typical")).alias("similarity"))
-        .filter(F.col("similarity") >= min_similarity)
-        .groupBy("base_title")
-        .agg(F.max(F.struct("similarity", "occupation")).occupation.alias("occupation"))
-    )
-    occupation = F.coalesce("occupation", _by_contained_title(model), "base_title")
-    assigned = lookup(titles, nearest, "base_title", "left").withColumn("occupation", occupation)
+    profiles = materialize(lookup(uses, telling_words(uses), "word", "left_semi"), "profiles")
+    summaries = materialize(_summaries(profiles), "summaries")
+    names = titles.select("base_title").distinct()
+    names = materialize(names.join(summaries.drop("draws"), "base_title", "left").fillna(0), "names")
+
+    by_profile = materialize(_by_profile(profiles, summaries, min_similarity), "followed")
+    unmatched = names.join(by_profile, "base_title", "left_anti")
+    links = by_profile.union(_by_contained_title(unmatched, names))
+    groups = connected_components(links.select(F.xxhash64("base_title"), F.xxhash64("followed")))
+
+    node = F.xxhash64("base_title")
+    grouped = names.join(groups, node == groups.node, "left")
+    grouped = materialize(grouped.withColumn("component", F.coalesce("component", node)), "groups")
+    leaders = grouped.groupBy("component").agg(F.min(_standing()).base_title.alias("occupation"))
+    occupations = materialize(lookup(grouped, leaders, "component"), "occupations")
+    assigned = lookup(titles, occupations.select("base_title", "occupation"), "base_title")
     named = lookup(vacancies, materialize(assigned, "occupations"), "vac_name")
     return named.select("vac_id", "vac_name", "grade", "base_title", "occupation")
 
 
-def _profiles(uses: DataFrame) -> DataFrame:
-    """Per title, weights of unit length for its most used words. The vocabulary bounds the list."""
-    ranked = F.sort_array(F.collect_list(F.struct("uses", "word")), asc=False)
-    squares = F.aggregate("top.uses", F.lit(0.0), lambda total, count: total + F.pow(count, 2))
-    weights = F.transform("top.uses", lambda count: count / F.col("length"))
-    profiles = (
-        uses.groupBy("base_title")
-        .agg(F.sum("uses").alias("uses"), F.slice(ranked, 1, MODEL_WORDS).alias("top"))
-        .withColumn("length", F.sqrt(squares))
-        .select("base_title", "uses", F.map_from_arrays("top.word", weights).alias("profile"))
+def _standing() -> Column:
+    """Sorts the most used title first."""
+    return F.struct((-F.col("uses")).alias("rarity"), "base_title", "length")
+
+
+def _summaries(profiles: DataFrame) -> DataFrame:
+    """Per title, its ``uses``, the ``length`` of its profile, and ``draws`` of its words.
+
+    A word wins a draw with a chance that follows its squared count. The lots depend on the word
+    alone, so titles with similar profiles tend to draw the same words.
+    """
+    square = F.pow("uses", 2)
+
+    def drawn(number: int) -> Column:
+        lot = (F.shiftrightunsigned(F.xxhash64(F.lit(number), "word"), 11) + 1) / 2.0**53
+        return F.min_by(F.xxhash64("word"), -F.log(lot) / square)
+
+    return profiles.groupBy("base_title").agg(
+        F.sum("uses").alias("uses"),
+        F.sqrt(F.sum(square)).alias("length"),
+        F.array(*map(drawn, range(_ROWS * _WORDS_PER_ROW))).alias("draws"),
     )
-    return materialize(profiles, "profiles")
-
-
-def _learn_occupations(profiles: DataFrame, min_similarity: float) -> Occupations:
-    """Take the most used titles in turn; each joins the closest occupation or founds a new one."""
-    well_known = profiles.filter(F.col("uses") >= _LEAST_USES)
-    titles = well_known.orderBy(F.desc("uses"), "base_title").take(MODEL_TITLES)
-    vocabulary = sorted({word for title in titles for word in title.profile})
-    names, sums, of_title = [], np.zeros((0, len(vocabulary))), {}
-    for title in titles:
-        vector = np.array([title.profile.get(word, 0.0) for word in vocabulary])
-        similarities = sums @ vector / np.linalg.norm(sums, axis=1)
-        if similarities.max(initial=-1.0) >= min_similarity:
-            sums[similarities.argmax()] += title.uses * vector
-            of_title[title.base_title] = names[similarities.argmax()]
-        else:
-            sums = np.vstack([sums, title.uses * vector])
-            names.append(title.base_title)
-            of_title[title.base_title] = title.base_title
-    weights = [
-        (name, vocabulary[index], float(total[index] / np.linalg.norm(total)))
-        for name, total in zip(names, sums)
-        for index in np.argsort(-total)[:MODEL_WORDS]
-        if total[index]
+
+
+def _by_profile(profiles: DataFrame, summaries: DataFrame, min_similarity: float) -> DataFrame:
+    """The title that each one has ``followed``, by the exact cosine of their whole profiles."""
+    buckets = [
+        F.xxhash64(F.lit(row), F.slice("draws", row * _WORDS_PER_ROW + 1, words))
+        for row in range(_ROWS)
+        for words in range(1, _WORDS_PER_ROW + 1)
     ]
-    return Occupations(weights, of_title)
+    entries = summaries.select(_standing().alias("own"), F.explode(F.array(*buckets)).alias("bucket"))
+    heads = entries.groupBy("bucket").agg(F.min("own").alias("head"), F.count("*").alias("size"))
+    met = lookup(entries, materialize(heads.filter("size > 1"), "heads"), "bucket")
+    pairs = met.filter(F.col("own") != F.col("head")).select(
+        "own.base_title",
+        F.col("head.base_title").alias("followed"),
+        (F.col("own.length") * F.col("head.length")).alias("lengths"),
+    )
+    pairs = materialize(pairs.distinct(), "pairs")
+
+    theirs = profiles.select("base_title", "word", "uses").toDF("followed", "word", "their_uses")
+    shared = lookup(lookup(profiles, pairs, "base_title"), theirs, ["followed", "word"])
+    product = F.sum(F.col("uses").cast("double") * F.col("their_uses"))
+    return (
+        shared.groupBy("base_title", "followed")
+        .agg((product / F.max("lengths")).alias("similarity"))
+        .filter(F.col("similarity") >= min_similarity)
+        .groupBy("base_title")
+        .agg(F.max(F.struct("similarity", "followed")).followed.alias("followed"))
+    )
 
 
-def _by_contained_title(model: Occupations) -> Column:
-    longest_first = sorted(model.of_title, key=len, reverse=True)
-    known = constant_array([[f" {t} ", model.of_title[t]] for t in longest_first], "array<string>")
-    padded = F.concat(F.lit(" "), "base_title", F.lit(" "))
-    return F.get(F.filter(known, lambda pair: padded.contains(pair[0])), 0)[1]
+def _by_contained_title(unmatched: DataFrame, names: DataFrame) -> DataFrame:
+    """For each thin title, the longest well-known one among the runs of its words."""
+    is_thin, words = F.col("uses") < _THIN_PROFILE, F.col("words")
+    known = names.filter(~is_thin).select(F.col("base_title").alias("followed"))
+    longest = known.agg(F.max(F.size(F.split("followed", " ")))).first()[0] or 1
+    sizes = F.sequence(F.lit(1), F.least(F.size(words) - F.col("start") + 1, F.lit(longest)))
+    runs = (
+        unmatched.filter(is_thin)
+        .withColumn("words", F.split("base_title", " "))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(words))))
+        .withColumn("size", F.explode(sizes))
+        .select("base_title", F.array_join(F.slice(words, "start", "size"), " ").alias("followed"))
+    )
+    best = F.max(F.struct(F.length("followed").alias("length"), "followed")).followed
+    contained = lookup(runs, known, "followed")
+    return contained.groupBy("base_title").agg(best.alias("followed"))

@@ -22,8 +22,6 @@ CONDITIONS = (
     r"|вахта|вахтой|удаленно|срочно|remote|(?:part|full) time"
 )
 
-VOCABULARY_SIZE = 5000
-
 
 def grade(title: Column | str) -> Column:
     """The seniority that a title states, or null."""
@@ -61,8 +59,8 @@ def word_uses(titled: DataFrame) -> DataFrame:
     return materialize(counts, "word-uses")
 
 
-def telling_words(uses: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
-    """Up to ``size`` frequent words that go with particular jobs; if none does, any frequent words.
+def telling_words(uses: DataFrame) -> DataFrame:
+    """Every ``word`` that goes with particular jobs, with its ``uses``; if none does, all words.
 
     Stock phrases are spread over the titles as chance would have it. A word counts as telling
     if a good part of its uses is under titles that use it far more than that. This does the work
@@ -83,8 +81,9 @@ def telling_words(uses: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
             F.sum("uses").alias("uses"),
         )
     )
-    best = scored.orderBy(F.desc("telling"), F.desc("uses"), "word").take(size)
-    return [row.word for row in best if row.telling == best[0].telling]
+    scored = materialize(scored, "vocabulary")
+    telling = scored.filter("telling")
+    return (scored if telling.isEmpty() else telling).drop("telling")
 
 
 def _folded(title: Column | str) -> Column:

@@ -1,71 +1,90 @@
 """The themes in vacancy requirements, by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+import math
+
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.logic import constant_array
+from hirelake.operators.joins import lookup
 from hirelake.plans.models.titles import parsed_titles, telling_words, titled_words, word_uses
 from hirelake.sources.scratch import materialize
-from hirelake.sources.tables import literal_table
 
 _TEXTS_PER_POOL = 10
-# Online LDA learns in steps whose batches add up to at least one pass over all pools.
-_STEPS = 20
-_LEAST_POOLS_PER_STEP = 300
+_PASSES = 15
+# Words are hashed into this many slots each, up to a width at which the model is still small.
+_SLOTS_PER_WORD, _WIDEST_MODEL = 16, 2**17
 _TERMS_SHOWN = 8
-_RESULT = "vac_id bigint, topic int, topic_terms array<string>, topic_mix array<double>"
 
 
 def with_topics(vacancies: DataFrame, topics: int = 14, seed: int = 0) -> DataFrame:
     """Each vacancy's ``topic_mix``, which sums to 1, its main ``topic`` and that topic's terms.
 
-    Only words that tell jobs apart are modelled, or stock phrases would make up the themes. One
-    excerpt has too few of them to learn from, so the model is trained on pools of excerpts with
-    the same title (Mehrotra et al., SIGIR 2013) and then applied to each by itself. A text
-    without any such word gets an even mix and no main topic.
+    All words that tell jobs apart are modelled, and only those, or stock phrases would make up the
+    themes. One excerpt has too few of them to learn from, so the model is trained on all pools of
+    excerpts with the same title (Mehrotra et al., SIGIR 2013) and then applied to each by itself.
+    A text without any such word gets an even mix and no main topic.
     """
-    texts = (
-        titled_words(vacancies, parsed_titles(vacancies))
-        .select("vac_id", "base_title", "words")
-        .sortWithinPartitions("base_title", "vac_id")
-        .withColumn("pool", F.floor(F.monotonically_increasing_id() / _TEXTS_PER_POOL))
-    )
-    texts = materialize(texts, "words")
-    vocabulary = telling_words(word_uses(texts)) or [""]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    pools = texts.groupBy("base_title", "pool").agg(
-        F.flatten(F.collect_list("words")).alias("words")
+    texts = titled_words(vacancies, parsed_titles(vacancies))
+    texts = materialize(texts.select("vac_id", "base_title", "words"), "words")
+    vocabulary = telling_words(word_uses(texts))
+    used = texts.select("vac_id", "base_title", F.explode("words").alias("word"))
+    told = lookup(used, vocabulary.select("word"), "word").groupBy("vac_id", "base_title")
+    told = materialize(told.agg(F.collect_list("word").alias("words")), "words")
+
+    even = texts.join(told, "vac_id", "left_anti").select(
+        "vac_id",
+        F.lit(None).cast("int").alias("topic"),
+        F.lit(None).cast("array<string>").alias("topic_terms"),
+        F.array_repeat(F.lit(1 / topics), topics).alias("topic_mix"),
     )
-    pools = materialize(counter.transform(pools).select("features"), "pools")
-    pool_count = pools.count()
-    if not pool_count:
-        return literal_table(vacancies.sparkSession, [], _RESULT)
+    width = min(_SLOTS_PER_WORD * vocabulary.count(), _WIDEST_MODEL)
+    if not width:
+        return even
+    hashing = HashingTF(numFeatures=width, inputCol="words", outputCol="features")
     lda = LDA(
         k=topics,
         seed=seed,
-        maxIter=_STEPS,
-        subsamplingRate=min(1.0, max(_LEAST_POOLS_PER_STEP / pool_count, 1 / _STEPS)),
+        maxIter=_PASSES,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         optimizeDocConcentration=False,
     )
-    model = lda.fit(pools)
-    terms = [
-        [vocabulary[index] for index in topic.termIndices]
-        for topic in sorted(model.describeTopics(_TERMS_SHOWN).collect())
-    ]
-    mix = F.col("mix")
-    main = F.when(F.array_max(mix) > 0, F.array_position(mix, F.array_max(mix)) - 1).cast("int")
-    even = F.array_repeat(F.lit(1 / topics), topics)
+    model = lda.fit(hashing.transform(pooled(told)))
+
+    mixes = model.transform(hashing.transform(told))
+    mix = F.col("topic_mix")
+    main = (F.array_position(mix, F.array_max(mix)) - 1).cast("int")
+    terms = constant_array(_terms(model, hashing, vocabulary), "array<string>")
     return (
-        model.transform(counter.transform(texts))
-        .select("vac_id", vector_to_array("topicDistribution").alias("mix"))
-        .select(
-            "vac_id",
-            main.alias("topic"),
-            F.get(constant_array(terms, "array<string>"), main).alias("topic_terms"),
-            F.when(main.isNull(), even).otherwise(mix).alias("topic_mix"),
-        )
+        mixes.select("vac_id", vector_to_array("topicDistribution").alias("topic_mix"))
+        .select("vac_id", main.alias("topic"), F.get(terms, main).alias("topic_terms"), mix)
+        .union(even)
     )
+
+
+def pooled(texts: DataFrame) -> DataFrame:
+    """The ``words`` of pools of texts with one title, dealt by a hash of ``vac_id``.
+
+    The pools are laid out by their number alone, since training draws its random numbers by task.
+    """
+    needed = F.ceil(F.count("*") / _TEXTS_PER_POOL).alias("pools")
+    per_title = materialize(texts.groupBy("base_title").agg(needed), "pools")
+    pool = F.xxhash64("base_title", F.pmod(F.xxhash64("vac_id"), "pools")).alias("pool")
+    tasks = math.isqrt(per_title.agg(F.sum("pools")).first()[0] or 0) // 8 + 1
+    dealt = lookup(texts, per_title, "base_title").select(pool, "words").repartition(tasks, "pool")
+    words = F.sort_array(F.flatten(F.collect_list("words"))).alias("words")
+    return dealt.groupBy("pool").agg(words).sortWithinPartitions("pool")
+
+
+def _terms(model: LDAModel, hashing: HashingTF, vocabulary: DataFrame) -> list[list[str]]:
+    """Each topic's heaviest slots, each named by the most used word in it."""
+    heaviest = [topic.termIndices for topic in sorted(model.describeTopics(_TERMS_SHOWN).collect())]
+    hashed = hashing.transform(vocabulary.withColumn("words", F.array("word")))
+    slotted = hashed.withColumn("slot", F.unwrap_udt("features").indices[0])
+    shown = slotted.filter(F.col("slot").isin([slot for slots in heaviest for slot in slots]))
+    names = dict(shown.groupBy("slot").agg(F.max(F.struct("uses", "word")).word).collect())
+    return [[names[slot] for slot in slots if slot in names] for slots in heaviest]

@@ -82,6 +82,41 @@ def test_topics_hold_one_trades_skills_and_no_stock_phrases(market):
     assert all(row.topic_terms[0] in TRADES[row.trade][1] for row in rows.dropna().itertuples())
 
 
+@pytest.fixture(scope="module")
+def many_trades(spark):
+    """A thousand made-up trades, each with two titles and eight words of its own."""
+    own_words = "transform(sequence(0, 5), i -> concat('w', id % 1000, 'x', (id div 2000 + i) % 8))"
+    return spark.range(24_000, numPartitions=3).selectExpr(
+        "id AS vac_id",
+        "id % 1000 AS trade",
+        "concat(if(id div 1000 % 2 = 0, 'title', 'synonym'), id % 1000) AS vac_name",
+        f"concat('Stock phrase ', array_join({own_words}, ' ')) AS vac_requirements",
+    )
+
+
+def test_a_thousand_trades_are_each_one_occupation(many_trades):
+    rows = occupations.with_occupation(many_trades).join(many_trades, "vac_id")
+    pairs = rows.select("trade", "occupation").distinct().toPandas()
+    assert len(pairs) == pairs.occupation.nunique() == 1000
+
+
+def test_with_thousands_of_telling_words_every_vacancy_gets_a_topic(many_trades, monkeypatch):
+    monkeypatch.setattr(topics, "_PASSES", 2)
+    assert topics.with_topics(many_trades, topics=3).dropna().count() == 24_000
+
+
+def test_pools_hold_every_text_and_do_not_depend_on_the_partitioning(spark, at_scale):
+    def pools(session, partitions):
+        texts = session.range(500, numPartitions=partitions).selectExpr(
+            "id AS vac_id", "string(id % 3) AS base_title", "array(string(id)) AS words"
+        )
+        return topics.pooled(texts).collect()
+
+    first = pools(spark, 1)
+    assert first == pools(at_scale, 7)
+    assert sum(len(pool.words) for pool in first) == 500
+
+
 def joined(result, statement, data_dir):
     return result.toPandas().merge(run_sql(statement, data_dir).to_pandas(), validate="one_to_one")
 
