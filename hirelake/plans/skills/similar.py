@@ -1,17 +1,18 @@
 """Vacancies with the most similar skills, by Jaccard similarity, without comparing all pairs.
 
-Vacancies with equal skill lists are searched for once. Among the lists that share a given subset
-of skills with one list, the shortest are the most similar to it. So each subset keeps only its
-few shortest holders, and a list meets just the holders of its own subsets. The work per list is
-bounded, however popular its skills are.
-
-The result is exact among lists of up to ``CORE_SKILLS``. A longer list is represented by the
-subsets of a few samples of its skills, drawn by hash so that similar lists draw alike. That makes
-the choice of partners approximate, but never their similarity.
+Vacancies with equal skill lists are searched for once. The lists are sorted by their min-hashes,
+under several hash functions, which brings similar ones of any length together. Each list is then
+compared, whole and exactly, with a block of its neighbours in every such order.
+
+How many orders it takes depends on the data, so the search checks itself. A few lists drawn by
+hash get their true best partners, and the orders are doubled until it comes close to those.
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,25 +20,29 @@ from hirelake.operators.groups import top_per_key
 from hirelake.operators.joins import lookup
 from hirelake.sources.scratch import materialize
 
-CORE_SKILLS = 8
-SAMPLES_OF_LONG_LIST = 4
-# Where a long list is involved, this many candidates per result row get their overlap counted.
-_SHORTLIST_FACTOR = 8
+BLOCK_LISTS = 128
+_FIRST_ORDERS = 16
+_SORTED_BY_HASHES = 8
+_AUDITED_LISTS = 64
+_SKILLS_AT_ONCE = 4096
+
 
+def most_similar(listed: DataFrame, limit: int = 5, quality: float = 0.96) -> DataFrame:
+    """For each vacancy with skills, up to ``limit`` others with a positive ``similarity``.
 
-def most_similar(listed: DataFrame, limit: int = 5) -> DataFrame:
-    """For each vacancy with skills, up to ``limit`` others with a positive ``similarity``."""
+    The search goes on until the audited lists have ``quality`` times their best possible sum.
+    """
     hashed = listed.withColumn("skill", F.xxhash64("skill"))
     # The XOR of its skills' hashes names a set of skills without gathering it in one place.
-    fingerprint = F.bit_xor("skill").alias("list"), F.count("*").alias("size")
-    vacancies = materialize(hashed.groupBy("vac_outid").agg(*fingerprint), "vacancies")
+    fingerprint = F.bit_xor("skill").alias("list")
+    vacancies = materialize(hashed.groupBy("vac_outid").agg(fingerprint), "vacancies")
     # No list can be needed as a partner more often than this, counting the vacancy itself.
     copies = materialize(top_per_key(vacancies, ["list"], ["vac_outid"], limit + 1), "copies")
-    lists = lookup(hashed, copies.filter(F.col("n") == 1), "vac_outid")
-    lists = materialize(lists.select("list", "size", "skill"), "lists")
+    lists = lookup(hashed, copies.filter(F.col("n") == 1), "vac_outid").groupBy("list")
+    lists = materialize(lists.agg(F.collect_list("skill").alias("skills")), "lists")
 
     others = copies.select(F.col("list").alias("other"), "vac_outid")
-    alike = lookup(_similar_lists(lists, limit), others, "other").drop("other")
+    alike = lookup(_similar_lists(lists, limit, quality), others, "other").drop("other")
     equal = copies.select("list", "vac_outid", F.lit(1.0).alias("similarity"))
     partner = F.struct("n", F.col("vac_outid").alias("similar_outid"), "similarity")
     closest_first = [F.desc("similarity"), "vac_outid"]
@@ -54,80 +59,80 @@ def most_similar(listed: DataFrame, limit: int = 5) -> DataFrame:
     )
 
 
-def _similar_lists(lists: DataFrame, limit: int) -> DataFrame:
-    """For each ``list``, the most promising ``other`` lists with their exact ``similarity``."""
-    subsets = _subsets(lists)
-    holder = F.struct(F.col("list").alias("other"), F.col("size").alias("other_size"))
-    holders = (
-        top_per_key(subsets, ["subset"], ["size", "list"], limit + 1)
-        .groupBy("subset")
-        .agg(F.collect_list(holder).alias("holders"))
-        .filter(F.size("holders") > 1)
-    )
-    stretch = F.greatest("size", "other_size", F.lit(CORE_SKILLS)) / CORE_SKILLS
-    candidates = (
-        lookup(subsets, materialize(holders, "holders"), "subset")
-        .select("list", "size", "shared", F.inline("holders"))
-        .filter(F.col("list") != F.col("other"))
-        .groupBy("list", "other", "size", "other_size")
-        .agg(F.max("shared").alias("shared"))
-        .withColumn("sampled", stretch > 1)
-    )
-    likely = _jaccard(F.least(F.col("shared") * stretch, "size", "other_size"))
-    ranked = top_per_key(
-        candidates, ["list", "sampled"], [likely.desc(), "other"], limit * _SHORTLIST_FACTOR
-    )
-    shortlist = materialize(ranked.filter(F.col("sampled") | (F.col("n") <= limit)), "shortlist")
-    recounted = _count_overlap(shortlist.filter("sampled"), lists)
-    pairs = recounted.unionByName(shortlist.filter(~F.col("sampled")).select(*recounted.columns))
-    return pairs.select("list", "other", _jaccard(F.col("shared")).alias("similarity"))
-
-
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("other_size") - shared)
-
-
-def _subsets(lists: DataFrame) -> DataFrame:
-    """Each list's subsets, as a hash ``subset`` of ``shared`` skills."""
-    is_long = F.col("size") > CORE_SKILLS
-    samples = F.explode(F.sequence(F.lit(1), F.lit(SAMPLES_OF_LONG_LIST)))
-    long_lists = lists.filter(is_long)
-    drawn = top_per_key(
-        long_lists.withColumn("sample", samples),
-        ["list", "sample"],
-        [F.xxhash64("sample", "skill")],
-        CORE_SKILLS,
-    )
-    # Each skill of a long list is a subset too, so no list that has a partner is left without.
-    singles = long_lists.select("list", "size", "skill", F.lit(1))
-    of_long_lists = _all_subsets(drawn, "sample").union(singles).distinct()
-    return materialize(_all_subsets(lists.filter(~is_long)).union(of_long_lists), "subsets")
-
-
-def _all_subsets(skills: DataFrame, *keys: str) -> DataFrame:
-    """Expand groups of at most ``CORE_SKILLS`` skills into their non-empty subsets."""
-    cores = skills.groupBy("list", "size", *keys).agg(F.collect_list("skill").alias("core"))
-    masks = F.explode(F.sequence(F.lit(1), (F.pow(2, F.size("core")) - 1).cast("int")))
-    chosen = [
-        F.when(F.getbit("mask", F.lit(index)) == 1, F.get("core", index)).otherwise(0)
-        for index in range(CORE_SKILLS)
-    ]
-    subset = reduce(lambda left, right: left.bitwiseXOR(right), chosen)
-    return cores.withColumn("mask", masks).select(
-        "list", "size", subset.alias("subset"), F.bit_count("mask").alias("shared")
-    )
+def _similar_lists(lists: DataFrame, limit: int, quality: float) -> DataFrame:
+    """For each ``list``, the best ``other`` lists that were found, with the exact ``similarity``."""
+    audited = materialize(lists.orderBy(F.xxhash64("list")).limit(_AUDITED_LISTS), "audited")
+
+    def audited_sum(pairs: DataFrame) -> float:
+        return pairs.join(audited, "list", "left_semi").agg(F.sum("similarity")).first()[0] or 0.0
+
+    goal = quality * audited_sum(_best(_every_partner(audited, lists), limit))
+    orders = _FIRST_ORDERS
+    found = materialize(_best(_neighbours(lists, 0, orders, limit), limit), "found")
+    while audited_sum(found) < goal - 1e-9:
+        further = _neighbours(lists, orders, 2 * orders, limit)
+        found, orders = materialize(_best(found.union(further), limit), "found"), 2 * orders
+
+    # A list that is still short of partners has only rare skills, so all of them are few.
+    served = found.groupBy("list").count().filter(F.col("count") == limit)
+    lonely = materialize(lists.join(served, "list", "left_anti"), "lonely")
+    return found.join(lonely, "list", "left_anti").union(_best(_every_partner(lonely, lists), limit))
 
 
-def _count_overlap(pairs: DataFrame, lists: DataFrame) -> DataFrame:
-    """The exact ``shared`` of each pair: the shorter list's skills, looked up in the longer one."""
-    own_is_shorter = F.col("size") <= F.col("other_size")
-    own, other = F.col("list"), F.col("other")
-    sided = pairs.withColumns(
-        {
-            "shorter": F.when(own_is_shorter, own).otherwise(other),
-            "longer": F.when(own_is_shorter, other).otherwise(own),
-        }
+def _best(pairs: DataFrame, limit: int) -> DataFrame:
+    return top_per_key(pairs.distinct(), ["list"], [F.desc("similarity"), "other"], limit).drop("n")
+
+
+def _every_partner(some: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each of ``some`` lists with every list that shares a skill with it."""
+
+    def by_skill(rows: DataFrame, *names: str) -> DataFrame:
+        return rows.select("list", F.size("skills"), F.explode("skills")).toDF(*names, "skill")
+
+    met = lookup(by_skill(lists, "other", "other_size"), by_skill(some, "list", "size"), "skill")
+    either = F.max(F.col("size") + F.col("other_size")) - F.count("*")
+    pairs = met.filter(F.col("list") != F.col("other")).groupBy("list", "other")
+    return pairs.agg((F.count("*") / either).alias("similarity"))
+
+
+def _neighbours(lists: DataFrame, first: int, stop: int, limit: int) -> DataFrame:
+    """Each list's best partners within its block, in each of the orders from ``first``."""
+
+    def hashed(value: Column) -> Column:
+        return F.xxhash64(F.col("order"), value)
+
+    lowest = F.slice(F.sort_array(F.transform("skills", hashed)), 1, _SORTED_BY_HASHES)
+    keyed = lists.withColumn("order", F.explode(F.sequence(F.lit(first), F.lit(stop - 1))))
+    keyed = keyed.withColumn("key", F.array_append(lowest, hashed(F.col("list"))))
+    in_order = keyed.repartitionByRange("order", "key").sortWithinPartitions("order", "key")
+    return in_order.select("list", "skills").mapInArrow(
+        partial(_compare_blocks, limit=limit), "list bigint, other bigint, similarity double"
     )
-    probes = lookup(sided, lists.select(own.alias("shorter"), "skill"), "shorter")
-    found = lookup(probes, lists.select(own.alias("longer"), "skill"), ["longer", "skill"])
-    return found.groupBy(own, other, "size", "other_size").agg(F.count("*").alias("shared"))
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_LISTS):
+            block = batch.slice(start, BLOCK_LISTS)
+            names, firsts = np.unique(block["list"], return_index=True)
+            similarity = _similarities(block["skills"].take(firsts))
+            np.fill_diagonal(similarity, 0)
+            best = np.argsort(-similarity, kind="stable")[:, :limit]
+            row, place = np.nonzero(np.take_along_axis(similarity, best, axis=1))
+            other = best[row, place]
+            yield pa.record_batch(
+                {"list": names[row], "other": names[other], "similarity": similarity[row, other]}
+            )
+
+
+def _similarities(lists: pa.ListArray) -> np.ndarray:
+    """The Jaccard similarities among a block's lists."""
+    holder = lists.value_parent_indices().to_numpy()
+    skills, skill = np.unique(lists.flatten(), return_inverse=True)
+    shared = np.zeros((len(lists), len(lists)))
+    for start in range(0, len(skills), _SKILLS_AT_ONCE):
+        held = np.zeros((len(lists), min(len(skills) - start, _SKILLS_AT_ONCE)), np.float32)
+        within = (start <= skill) & (skill < start + _SKILLS_AT_ONCE)
+        held[holder[within], skill[within] - start] = 1
+        shared += held @ held.T
+    return shared / (np.add.outer(shared.diagonal(), shared.diagonal()) - shared)

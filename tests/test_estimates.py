@@ -16,6 +16,7 @@ from hirelake.plans.rates.income import priced_vacancies
 from hirelake.plans.skills.demand import listed_skills
 from hirelake.plans.skills.related import related_skills
 from hirelake.plans.skills.similar import most_similar
+from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import DataFolder, literal_table
 from hirelake.sqltext import load_sql
 from tests.compare import assert_same_table, rows_of, run_sql
@@ -85,15 +86,15 @@ def test_distinct_estimates_ignore_order_and_repeats(spark):
 
 def share_of_best_similarity(listed):
     """Check each returned row against brute force, and compare the total with the best possible."""
-    skills, partners = defaultdict(set), defaultdict(list)
+    skills, bits, partners = defaultdict(int), {}, defaultdict(list)
     for vacancy, skill in listed.collect():
-        skills[vacancy].add(skill)
+        skills[vacancy] |= 1 << bits.setdefault(skill, len(bits))
     for row in most_similar(listed).orderBy("n").collect():
         partners[row.vac_outid].append(row)
     found = best = 0.0
     for vacancy, own in skills.items():
         others = {other: its for other, its in skills.items() if other != vacancy and own & its}
-        exact = {other: len(own & its) / len(own | its) for other, its in others.items()}
+        exact = {n: (own & its).bit_count() / (own | its).bit_count() for n, its in others.items()}
         similarities = [exact[row.similar_outid] for row in partners[vacancy]]
         assert [row.similarity for row in partners[vacancy]] == sorted(similarities, reverse=True)
         assert [row.n for row in partners[vacancy]] == list(range(1, min(5, len(exact)) + 1))
@@ -119,6 +120,23 @@ def test_similar_vacancies_stay_good_when_all_lists_are_long(at_scale):
     assert share_of_best_similarity(table) > 0.9
 
 
+@pytest.mark.parametrize(("vacancies", "shortest", "longest"), [(1500, 40, 60), (800, 100, 300)])
+def test_similar_vacancies_stay_good_on_long_random_lists(spark, vacancies, shortest, longest):
+    draw = random.Random(0)
+    lists = [draw.sample(range(1000), draw.randint(shortest, longest)) for _ in range(vacancies)]
+    listed = [(vacancy, str(skill)) for vacancy, skills in enumerate(lists) for skill in skills]
+    table = materialize(literal_table(spark, listed, "vac_outid bigint, skill string"))
+    assert share_of_best_similarity(table) > 0.9
+
+
+def test_similar_vacancies_search_on_where_the_first_orders_fall_short(spark, monkeypatch):
+    monkeypatch.setattr("hirelake.plans.skills.similar._FIRST_ORDERS", 1)
+    draw = random.Random(0)
+    listed = [(n, str(skill)) for n in range(900) for skill in draw.sample(range(500), 20)]
+    table = materialize(literal_table(spark, listed, "vac_outid bigint, skill string"))
+    assert share_of_best_similarity(table) > 0.93
+
+
 @pytest.mark.parametrize("short_list", [0, 4])
 def test_related_skills_are_exact_also_when_lists_count_as_long(spark, data_dir, short_list):
     listed = listed_skills(DataFolder(spark, data_dir).table("vacancy_details"))
