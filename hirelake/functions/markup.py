@@ -1,25 +1,28 @@
 """HTML to plain text."""
 
-import html
+import html.entities
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The rest of a tag: it ends at the first ">" that is not inside a quoted attribute value.
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+# The inside of a tag: it runs up to the first ">" that is not inside a quoted attribute value.
+_IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_DECLARATION = r"<(?:![A-Za-z\[]|\?xml)[^>]*+"
 _MARKUP = "(?s)(?=<)(?:{})".format(
     "|".join(
         [
-            r"<!--.*?(?:-->|\z)",
-            rf"(?i:<(script|style)(?=[\s/>]){_TAG_REST}.*?(?:</\1(?=[\s/>])[^>]*+>|\z))",
-            rf"</?[A-Za-z]{_TAG_REST}",
-            r"<(?:![A-Za-z\[]|\?xml)[^>]*+>",
+            r"<!--(?:-?>|.*?(?:-->|\z))",
+            rf"(?i:<(script|style)(?=[\s/>]){_IN_TAG}>.*?(?:</\1(?=[\s/>])[^>]*+>?|\z))",
+            rf"</?[A-Za-z]{_IN_TAG}>",
+            rf"{_DECLARATION}>",
             # A tag that never closes is text. Taking it in one match keeps the scan linear.
-            r"(</?[A-Za-z][^>]*+\z)",
+            rf"((?:</?[A-Za-z]{_IN_TAG}|{_DECLARATION})\z)",
         ]
     )
 )
+_ENTITY = re.compile(r"&(?:([A-Za-z][A-Za-z0-9]*+;)|(#)([0-9]++);|(#[xX])([0-9A-Fa-f]++);)")
 
 
 def strip_tags(markup: Column | str, separator: str = "") -> Column:
@@ -28,25 +31,31 @@ def strip_tags(markup: Column | str, separator: str = "") -> Column:
     return F.regexp_replace(markup, _MARKUP, f"{literal}$2")
 
 
-def decode_entities(text: Column) -> Column:
-    """Decode named and numeric HTML entities, exactly once.
+def plain_text(markup: Column | str) -> Column:
+    """The text of an HTML fragment. White space stays as it is, and none is added.
 
-    Spark has no table of the 2,000-odd HTML5 names, so this step runs on Arrow batches.
+    Entities are decoded exactly once, and only with their semicolon, so that ``&copy=3`` in a URL
+    stays. Spark has no table of the 2,000-odd HTML5 names, so texts with an ampersand, and only
+    those, pass through Arrow batches.
     """
 
     @F.arrow_udf("string")
-    def unescape(batch: pa.Array) -> pa.Array:
+    def decode_entities(batch: pa.Array) -> pa.Array:
         texts = batch.to_numpy(zero_copy_only=False)
-        return pa.array([text and html.unescape(text) for text in texts], batch.type)
-
-    return unescape(text)
-
+        return pa.array([text and _ENTITY.sub(_decoded, text) for text in texts], batch.type)
 
-def plain_text(markup: Column | str) -> Column:
-    """The text of an HTML fragment. White space stays as it is, and none is added."""
-    return decode_entities(strip_tags(markup))
+    text, has_ampersand = strip_tags(markup), F.contains(markup, F.lit("&"))
+    return F.coalesce(decode_entities(F.when(has_ampersand, text)), text)
 
 
 def blank_markup(markup: Column | str) -> Column:
     """Put a space for every tag and entity: enough to split words, and all in the JVM."""
     return F.regexp_replace(strip_tags(markup, " "), r"&#?\w+;", " ")
+
+
+def _decoded(entity: re.Match) -> str:
+    if entity[1]:
+        return html.entities.html5.get(entity[1], entity[0])
+    base, digits = filter(None, entity.groups())
+    # Eight digits lie beyond Unicode already, and thousands would be too many to convert.
+    return html.unescape(f"&{base}0{digits.lstrip('0')[:8]};")

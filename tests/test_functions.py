@@ -1,4 +1,5 @@
 import re
+import time
 from datetime import UTC, date, datetime
 
 import pytest
@@ -116,6 +117,9 @@ def test_plain_text(spark):
         "a<script>never closed": "a",
         " a\n<br/>\tb <unclosed": " a\n\tb <unclosed",
         "<p></p>": "",
+        "a<!-->b<!--->c<!---->d": "abcd",
+        "?id=1&region=2&copy=3&notit; &copy;": "?id=1&region=2&copy=3&notit; ©",
+        f"&#{'9' * 5000};&#x{'f' * 5000};&#{'0' * 5000}65;&#0;&#xD800;": "\ufffd\ufffdA\ufffd\ufffd",
         None: None,
     }
     check(spark, "html string", markup.plain_text("html"), cases)
@@ -127,6 +131,17 @@ def test_plain_text_handles_whole_long_texts(spark):
     assert lengths == [50_003, 200_000, 1]
 
 
+@pytest.mark.parametrize("piece", ['<a b=">"', "<a b='", "<!a", "</script ", "&#1", "&a"])
+def test_plain_text_takes_linear_time_on_markup_that_never_closes(spark, piece):
+    def seconds(repeats):
+        text, started = "<script>" * ("script" in piece) + piece * repeats, time.perf_counter()
+        values_of(spark, "html string", [(text,)], F.length(markup.plain_text("html")))
+        return time.perf_counter() - started
+
+    # A quadratic scan of this many pieces would take minutes.
+    assert seconds(1) + 10 > seconds(100_000)
+
+
 def test_dates_are_utc_in_any_session_time_zone(at_scale):
     instants = [
         (datetime(2024, 3, 31, 23, 59, tzinfo=UTC),), (datetime(1969, 12, 31, 23, tzinfo=UTC),)
