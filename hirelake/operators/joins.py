@@ -34,7 +34,8 @@ def is_small(table: DataFrame) -> bool:
     if size is None:
         if len(_measured) >= _MOST_MEASUREMENTS:
             _measured.clear()
-        size = _measured[identity] = _measure(table)
+        # Files this small are read faster by one task than by many with a shuffle after them.
+        size = _measured[identity] = _measure(table.coalesce(1))
     return size <= limit
 
 

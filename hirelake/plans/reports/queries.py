@@ -51,7 +51,7 @@ def keyword_vacancies(
     Case is ignored, a keyword may lie inside a word, and ``%`` and ``_`` are wildcards.
     """
     data = DataFolder(spark, data_dir)
-    priced = income.priced_vacancies(data, for_text_work=True)
+    priced = income.priced_vacancies(data)
     return rankings.rank_keyword_matches(priced, data.table("employers"), keywords)
 
 
@@ -101,5 +101,8 @@ def global_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_key_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking of all vacancies with its rows in order, ready to display or export."""
-    return ranked_vacancies(spark, data_dir).orderBy("n")
+    """All vacancies with their rows in the ranking's order, ready to display or export."""
+    data = DataFolder(spark, data_dir)
+    named = rankings.with_employer_name(income.priced_vacancies(data), data.table("employers"))
+    in_order = named.orderBy(*rankings.best_paid_first())
+    return in_order.select(*rankings.LISTING_COLUMNS, "vac_outid", "vac_id")

@@ -1,26 +1,27 @@
 """Looking at Spark results, and comparing them with DuckDB's whatever the order of the rows."""
 
 import math
-from contextlib import redirect_stdout
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from threading import Lock
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
-from hirelake.schemas import INPUT_TABLES
 from hirelake.sources.tables import literal_table
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(statement))
 
 
@@ -47,6 +48,25 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of everything that is written as Parquet inside the block."""
+    plans, write, printing = [], DataFrameWriter.parquet, Lock()
+
+    def recording(writer: DataFrameWriter, *arguments):
+        with printing:
+            plans.append(f"Writes {writer._df.columns}\n{plan_of(writer._df)}")
+        return write(writer, *arguments)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
+def shuffled_columns(plan: str) -> list[str]:
+    """For each shuffle in a plan, the columns that it moves."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelake.plans.rates.income import average_income, with_income
 from hirelake.plans.reports import queries, rankings
 from hirelake.sources.tables import literal_table
-from tests.compare import plan_of, rows_of
+from tests.compare import plan_of, rows_of, shuffled_columns, written_plans
 
 RATES = [("RUR", 1.0), ("USD", 0.0125), ("KZT", 5.0)]
 EMPLOYERS = [(1, "Alfa"), (2, "Beta"), (3, "Alfa"), (4, "Gamma"), (5, None)]
@@ -95,9 +95,22 @@ def test_keywords(priced, employers, keywords, expected):
     assert listed(rankings.rank_keyword_matches(priced, employers, keywords)) == expected
 
 
-def test_sorted_listing_comes_in_order(at_scale, awkward_dir):
-    numbers = [row.n for row in queries.multi_key_sort(at_scale, awkward_dir).collect()]
-    assert numbers == list(range(1, len(numbers) + 1))
+def test_sorted_listing_comes_in_the_rankings_order(at_scale, awkward_dir):
+    ranking = queries.ranked_vacancies(at_scale, awkward_dir).orderBy("n").collect()
+    listing = queries.multi_key_sort(at_scale, awkward_dir).collect()
+    assert [row[:5] for row in listing] == [row[1:] for row in ranking]
+
+
+def test_the_sorted_listing_is_one_sort_of_the_source(spark, sample_dir):
+    with written_plans() as written:
+        plan = plan_of(queries.multi_key_sort(spark, sample_dir))
+    assert not written and len(shuffled_columns(plan)) == 1
+
+
+def test_the_keyword_search_shuffles_nothing_before_it_ranks(spark, larger_dir):
+    with written_plans() as written:
+        queries.keyword_vacancies(spark, larger_dir)
+    assert [len(shuffled_columns(plan)) for plan in written] == [0, 1]
 
 
 def test_the_average_reads_only_the_salary_columns(spark, sample_dir):
