@@ -19,6 +19,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def as_texts(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The reverse of ``utf8``, without copying."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
+
+
 def portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut the rows into runs of at most ``max_bytes`` plus one text. No text is ever split."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from hirelake.llm.arrays import by_portion, run_sums
 from hirelake.llm.documents import text_or_empty
-from hirelake.llm.vocabulary import WordMemo, cut_before_spaces
+from hirelake.llm.vocabulary import WordMemo, cut_after_words
 
 _PORTION_BYTES = 8 * 2**20
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -89,7 +89,7 @@ class _PieceVocabulary:
         spaced = pa.array([text.replace(_SPACE_MARK, " ") for text in normal], pa.large_string())
         if self._spans_words:
             return self._count_words(spaced).to_numpy()
-        words, sizes = cut_before_spaces(spaced)
+        words, sizes = cut_after_words(spaced)
         return run_sums(self._memo(words).to_numpy(), sizes)
 
     def _count_words(self, words: pa.Array) -> pa.Array:
@@ -138,7 +138,7 @@ class _PieceVocabulary:
 
     @cached_property
     def _spans_words(self) -> bool:
-        return any(" " in piece.lstrip(" ") for piece in self._scores)
+        return any(re.search(r"\S[ \n]|[A-Za-z][,.]", piece) for piece in self._scores)
 
 
 class _ByteVocabulary:

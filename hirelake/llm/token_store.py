@@ -22,15 +22,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hirelake.functions.logic import any_of, constant_array
-from hirelake.llm.arrays import as_lists, bounds_of, flat, portions, run_sums
+from hirelake.llm.arrays import as_lists, as_texts, bounds_of, flat, portions, run_sums, utf8
 from hirelake.llm.documents import text_or_empty
-from hirelake.llm.vocabulary import WordMemo, cut_before_spaces
+from hirelake.llm.vocabulary import WordMemo, cut_after_words, word_ends
 from hirelake.sources.tables import literal_table
 
 _TOKENS = "doc_id bigint, shard int, shard_offset bigint, n_tokens bigint, token_ids array<int>"
 _SHARDS = "shard int, start bigint, n_tokens bigint"
 _PORTION_BYTES = 6 * 2**20
 _LIBRARY_CALL_BYTES = 2**16
+_WORDS_PER_RUN = 64
 
 
 class TokenStore:
@@ -173,16 +174,25 @@ class _Encoder:
 
     def __init__(self, definition: bytes):
         self._definition = definition
-        self._by_word = _splits_before_spaces(json.loads(definition))
+        self._by_word = _splits_after_words(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         if not self._by_word:
             return flat(self._encode_each(texts))
-        words, word_counts = cut_before_spaces(texts)
+        words, word_counts = cut_after_words(texts)
         ids, sizes = flat(self._memo(words))
         return ids, run_sums(sizes, word_counts)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word, so runs of words are encoded and their ids dealt back."""
+        data, bounds = utf8(words)
+        parts_runs = ~word_ends(data)[bounds]
+        parts_runs[::_WORDS_PER_RUN] = True
+        ids = self._encode_each(as_texts(data, bounds[parts_runs])).flatten()
+        token_bounds = bounds_of(self._token_bytes[ids.to_numpy()])
+        return as_lists(ids, np.diff(np.searchsorted(token_bounds, bounds)))
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         lists = [pa.array([], pa.list_(pa.int32()))]
         for rows in portions(texts, _LIBRARY_CALL_BYTES):
@@ -193,7 +203,15 @@ class _Encoder:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_each)
+        return WordMemo(self._encode_words)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level vocabulary spells each byte as one character, except in added tokens."""
+        sizes = {index: len(token) for token, index in self._tokenizer.get_vocab().items()}
+        added = self._tokenizer.get_added_tokens_decoder()
+        sizes |= {index: len(token.content.encode()) for index, token in added.items()}
+        return np.array([sizes.get(index, 0) for index in range(max(sizes) + 1)])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -205,8 +223,8 @@ class _Encoder:
         return tokenizer
 
 
-def _splits_before_spaces(settings: dict) -> bool:
-    """Whether no token can reach from a word into the space after it, as in plain byte-level BPE."""
+def _splits_after_words(settings: dict) -> bool:
+    """Whether no token can reach across the end of a word, as in plain byte-level BPE."""
     splitter = settings["pre_tokenizer"] or {}
     return (
         settings["normalizer"] is None
@@ -214,7 +232,7 @@ def _splits_before_spaces(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or set(" \n,.") & set(token["content"])
             for token in settings["added_tokens"]
         )
     )

@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hirelake.llm.arrays import utf8
+from hirelake.llm.arrays import as_texts, utf8
 
-_MEMO_BYTES = 40 * 2**20
+_MEMO_BYTES = 32 * 2**20
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -18,21 +18,28 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts into words that keep their leading spaces; also returns how many each text has.
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 bytes, and for their end, whether a word certainly ends there.
 
-    A cut lies only between a space and a character before it that is certainly not blank, so no
-    run of white space is parted. In UTF-8, every blank beyond ASCII starts with C2 or E1 to E3.
+    That is so where a space or a line feed follows a character that is not blank, and where a comma
+    or a full stop follows an ASCII letter. Every blank beyond ASCII starts with C2 or E1 to E3.
     """
+    before, after = data[2:-1], data[3:]
+    maybe_blank = (before <= 0x20) | (data[1:-2] == 0xC2) | (data[:-3] - np.uint8(0xE1) < 3)
+    is_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    ends = np.zeros(len(data) + 1, bool)
+    ends[3:-1] = ((after == ord(" ")) | (after == ord("\n"))) & ~maybe_blank
+    ends[3:-1] |= ((after == ord(",")) | (after == ord("."))) & is_letter
+    return ends
+
+
+def cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts at their ``word_ends``. Also returns how many pieces each text has."""
     data, bounds = utf8(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    maybe_blank = (data[2:-1] <= 0x20) | (data[1:-2] == 0xC2) | (data[:-3] - np.uint8(0xE1) < 3)
-    cuts[3:-1] = (data[3:] == 0x20) & ~maybe_blank
+    cuts = word_ends(data)
     cuts[bounds] = True
     offsets = np.flatnonzero(cuts)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
-    return words, np.diff(np.searchsorted(offsets, bounds))
+    return as_texts(data, offsets), np.diff(np.searchsorted(offsets, bounds))
 
 
 class WordMemo:
