@@ -41,7 +41,8 @@ def with_matches(
         share = terms.filter(F.pmod(F.xxhash64("label", "term"), F.lit(passes)) == index)
         found = _scan(F.col("_texts"), len(texts), share.collect(), wildcards)
         if index:
-            rows, found = materialize(rows, "matches"), F.array_union("matches", found)
+            rows = rows if rows.isStreaming else materialize(rows, "matches")
+            found = F.array_union("matches", found)
         rows = rows.withColumn("matches", found)
     return rows.drop("_texts")
 

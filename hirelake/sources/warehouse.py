@@ -12,11 +12,11 @@ reader keeps its version for as long as it needs. There must be one writer at a
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hirelake.session import side_by_side
@@ -45,9 +45,9 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
-        """Scan a table. Raises ``MissingTable`` if this version has none of that name."""
-        return self._scan(self.schema(name), self.parts(name))
+    def read(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """Scan a table, or some ``parts``. Raises ``MissingTable`` if this version lacks it."""
+        return self._scan(self.schema(name), self.parts(name) if parts is None else parts)
 
     def schema(self, name: str) -> StructType:
         if name not in self:
@@ -55,10 +55,10 @@ class Snapshot:
         return StructType.fromJson(self.tables[name]["schema"])
 
     def parts(self, name: str) -> list[str]:
-        """The folders that hold the table: relative to the warehouse, or URIs if attached."""
+        """The table's folders or files: relative to the warehouse, or URIs if attached."""
         return self.tables[name]["parts"] if name in self else []
 
-    def _scan(self, schema: StructType, parts: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
         paths = [f"{self.folder}/{part}" if part.startswith("tables/") else part for part in parts]
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -95,10 +95,32 @@ class Transaction(Snapshot):
             *[partial(self.append, name, rows) for name, rows in (append or {}).items()],
         )
 
-    def compact(self, name: str, parts: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the table's newest ``parts`` as one, passing their rows through ``merge``."""
-        earlier, newest = self.parts(name)[:-parts], self.parts(name)[-parts:]
-        self._write(name, merge(self._scan(self.schema(name), newest)), earlier)
+    def append_each(
+        self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
+    ) -> None:
+        """Append each row to the ``table`` that it names, with that table's ``columns``.
+
+        This is one write, so costly rows are computed once. Missing tables are created.
+        """
+        part = self._new_part(next(iter(columns)))
+        rows.withColumn("table", table).write.partitionBy("table").parquet(f"{self.folder}/{part}")
+        for name, own in columns.items():
+            Location(self.spark, f"{self.folder}/{part}/table={name}").make_folder()
+            parts = [*self.parts(name), f"{part}/table={name}"]
+            self.tables[name] = {"schema": rows.select(*own).schema.jsonValue(), "parts": parts}
+
+    def compact(self, name: str, parts: int) -> None:
+        """Rewrite the table's newest ``parts`` as one."""
+        self._write(name, self.read(name, self.parts(name)[-parts:]), self.parts(name)[:-parts])
+
+    def rewrite(self, name: str, parts: Sequence[str], rows: DataFrame) -> list[str]:
+        """Put ``rows`` in the place of some parts. Returns the new parts, one per file."""
+        replaced = set(parts)
+        kept = [part for part in self.parts(name) if part not in replaced]
+        files = sorted(self._write(name, rows, kept).inputFiles())
+        added = [f"{self.parts(name)[-1]}/{uri.rpartition('/')[2]}" for uri in files]
+        self.tables[name]["parts"] = [*kept, *added]
+        return added
 
     def drop(self, *names: str) -> None:
         """Leave tables out of this version, if they exist. Earlier versions keep them."""
@@ -114,8 +136,11 @@ class Transaction(Snapshot):
             "schema": schema.jsonValue(), "parts": [Location(self.spark, path).uri]
         }
 
+    def _new_part(self, name: str) -> str:
+        return f"tables/{name}/{self.version:08d}-{uuid.uuid4().hex}"
+
     def _write(self, name: str, rows: DataFrame, earlier: list[str]) -> DataFrame:
-        part = f"tables/{name}/{self.version:08d}-{uuid.uuid4().hex}"
+        part = self._new_part(name)
         rows.write.parquet(f"{self.folder}/{part}")
         self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*earlier, part]}
         return self._scan(rows.schema, [part])
@@ -166,7 +191,8 @@ class Warehouse:
             raise ValueError("the current version must be kept")
         current = self._current_version()
         kept = map(self.snapshot, range(max(current - keep_versions, 0) + 1, current + 1))
-        needed = {part for each in kept for name in each.tables for part in each.parts(name)}
+        parts = (part for each in kept for name in each.tables for part in each.parts(name))
+        needed = {"/".join(part.split("/")[:3]) for part in parts}
         unused = []
         for uri in Location(self.spark, f"{self.folder}/tables/*/[0-9]*-*").matches():
             *_, table, part = uri.split("/")

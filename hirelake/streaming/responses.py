@@ -1,11 +1,13 @@
 """Jobs that follow API responses as they land."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.groups import first_per_key, last_per_key
+from hirelake.operators.joins import lookup
 from hirelake.plans.loading import rules
 from hirelake.plans.loading.fields import VACANCY_FIELDS
 from hirelake.plans.quality.crawl_audit import page_ledger, request_totals
@@ -20,9 +22,10 @@ from hirelake.sources.responses import (
     ParsedPages,
     triage,
 )
+from hirelake.sources.scratch import materialize
 from hirelake.sources.warehouse import Snapshot, Transaction
 from hirelake.streaming.job import StreamJob, over_all_cores
-from hirelake.streaming.state import MergedTable
+from hirelake.streaming.state import KeyedTable, append_batch
 
 
 def vacancy_ingest(responses: DataFrame, rates: DataFrame) -> StreamJob:
@@ -37,15 +40,17 @@ def vacancy_ingest(responses: DataFrame, rates: DataFrame) -> StreamJob:
         keyed = rows.withColumn("own", F.when(F.col("vac_url").isNull(), F.struct(*position)))
         return first_per_key(keyed, ["vac_url", "own"], position).drop("own")
 
-    table = MergedTable("streamed_vacancies", first_per_url)
-    quarantine = MergedTable("quarantined_streamed_vacancies")
+    # The last number in a URL is mostly the vacancy's id, which keeps new vacancies together.
+    in_url = F.regexp_extract("vac_url", r"(\d{1,18})\D*$", 1).try_cast("bigint")
+    by_url = F.when(F.col("vac_url").isNotNull(), F.coalesce(in_url, F.hash("vac_url")))
+    table = KeyedTable("streamed_vacancies", first_per_url, by_url.otherwise(F.col("vac_outid")))
 
     def apply(draft: Transaction, batch: DataFrame) -> None:
         parsed = ParsedPages.of(over_all_cores(batch), VACANCY_FIELDS, first_by=None)
         checked = rules.check_vacancies(parsed.records, rates)
-        table.add(draft, with_income(checked.filter(rules.is_accepted()).select(*columns), rates))
-        rejected = checked.filter(~rules.is_accepted())
-        quarantine.add(draft, parsed.quarantine(rejected, VACANCY_FIELDS))
+        table.upsert(draft, with_income(checked.filter(rules.is_accepted()).select(*columns), rates))
+        rejected = parsed.quarantine(checked.filter(~rules.is_accepted()), VACANCY_FIELDS)
+        append_batch(draft, "quarantined_streamed_vacancies", rejected)
 
     return StreamJob("vacancy_ingest", responses, apply, table.read)
 
@@ -74,12 +79,15 @@ def income_refresh(
 
 def request_progress(responses: DataFrame) -> StreamJob:
     """Track for each paged request how many pages are in, and since when it is complete."""
-    pages = _running_totals("request_pages", *PAGE_KEY)
-    progress = _running_totals("request_progress", "request_id")
+    request = F.col("request_id")
+    pages = _running_totals("request_pages", PAGE_KEY, request)
+    progress = _running_totals("request_progress", ["request_id"], request)
 
     def apply(draft: Transaction, changed: DataFrame) -> None:
-        changed = pages.add(draft, changed)
-        progress.add(draft, request_totals(pages.read_touched(draft, changed, ["request_id"])))
+        changed = materialize(changed, "batch")
+        requests = changed.select(request).distinct()
+        their_pages = lookup(pages.upsert(draft, changed), requests, "request_id", "left_semi")
+        progress.upsert(draft, request_totals(their_pages))
 
     def result(tables: Snapshot) -> DataFrame:
         announced = F.col("pages_announced")
@@ -111,10 +119,10 @@ def page_health(
         .withColumn("window_start", F.col("window.start"))
         .select("window_start", "responses", *failures, "failure_share")
     )
-    table = _running_totals("page_health", "window_start")
-    return StreamJob("page_health", windows, table.add, table.read)
+    table = _running_totals("page_health", ["window_start"], F.unix_seconds("window_start"))
+    return StreamJob("page_health", windows, table.upsert, table.read)
 
 
-def _running_totals(name: str, *keys: str) -> MergedTable:
+def _running_totals(name: str, keys: Sequence[str], place: Column) -> KeyedTable:
     """A table of totals that Spark's state keeps, where the one over most responses is current."""
-    return MergedTable(name, partial(last_per_key, keys=keys, order=["responses"]))
+    return KeyedTable(name, partial(last_per_key, keys=keys, order=["responses"]), place)

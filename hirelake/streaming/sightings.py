@@ -15,17 +15,17 @@ from hirelake.functions.dates import (
     utc_date,
 )
 from hirelake.functions.pay import if_paid
-from hirelake.operators.groups import last_per_key
 from hirelake.operators.joins import lookup
-from hirelake.plans.feed import SIGHTING_ORDER, identified, is_archived
+from hirelake.plans.feed import identified, is_archived
 from hirelake.plans.rates.income import with_income
 from hirelake.plans.reports.rankings import rank_companies
 from hirelake.plans.search.saved import with_keyword_searches
 from hirelake.schemas import SALARY_COLUMNS
 from hirelake.sources.scratch import materialize
 from hirelake.sources.warehouse import Snapshot, Transaction
+from hirelake.streaming.holders import holder_changes
 from hirelake.streaming.job import StreamJob
-from hirelake.streaming.state import MergedTable, first_arrivals
+from hirelake.streaming.state import KeyedTable, append_batch, first_arrivals, thinned_out
 
 
 def vacancy_upsert(feed: DataFrame, rates: DataFrame) -> StreamJob:
@@ -40,11 +40,12 @@ def vacancy_upsert(feed: DataFrame, rates: DataFrame) -> StreamJob:
         )
         return merged.select("vac_outid", "latest.*", "first_seen", "last_seen")
 
-    table = MergedTable("current_vacancies", merge)
+    table = KeyedTable("current_vacancies", merge, F.col("vac_outid"))
 
     def apply(draft: Transaction, batch: DataFrame) -> None:
         seen = dict.fromkeys(("first_seen", "last_seen"), F.col("fetched_at"))
-        table.add(draft, with_income(batch, rates).withColumns({**seen, "archived": is_archived()}))
+        priced = with_income(batch, rates)
+        table.upsert(draft, priced.withColumns({**seen, "archived": is_archived()}))
 
     named = identified(feed, "vac_name", "employer_id", "archived", *SALARY_COLUMNS)
     return StreamJob("vacancy_upsert", named, apply, table.read)
@@ -53,55 +54,34 @@ def vacancy_upsert(feed: DataFrame, rates: DataFrame) -> StreamJob:
 def company_counts(feed: DataFrame, employers: DataFrame) -> StreamJob:
     """Keep the company ranking live as vacancies open, close and change employer.
 
-    A batch takes its vacancies off the employers that held them and adds them to those that hold
-    them now. The other vacancies are not counted again.
+    Spark's state knows who holds each vacancy, and a batch brings only the employers' gains and
+    losses. The other vacancies are neither read nor counted again.
     """
-    holders = MergedTable(
-        "vacancy_holders", partial(last_per_key, keys=["vac_outid"], order=SIGHTING_ORDER)
-    )
-
-    def counting(vacancies: DataFrame, each: int) -> DataFrame:
-        return vacancies.select("employer_id", F.lit(each).alias("vacancy_count")).dropna()
 
-    def apply(draft: Transaction, batch: DataFrame) -> None:
-        seen = materialize(holders.merge(batch), "batch")
-        if holders.name in draft:
-            before = materialize(holders.read_touched(draft, seen, ["vac_outid"]), "before")
-            after = holders.merge(before.unionByName(seen))
-            tally = draft.read("open_counts").union(counting(before, -1)).union(counting(after, 1))
-        else:
-            tally = counting(seen, 1)
-        holders.add(draft, seen)
+    def apply(draft: Transaction, changes: DataFrame) -> None:
+        tally = changes.union(draft.read("open_counts")) if "open_counts" in draft else changes
         totals = tally.groupBy("employer_id").agg(F.sum("vacancy_count").alias("vacancy_count"))
         counts = draft.replace("open_counts", totals.filter(F.col("vacancy_count") > 0))
         draft.replace("live_company_counts", rank_companies(counts, employers))
 
-    held = identified(feed, F.when(~is_archived(), F.col("employer_id")).alias("employer_id"))
-    return StreamJob(
-        "company_counts", held, apply, lambda tables: tables.read("live_company_counts")
-    )
+    result = partial(Snapshot.read, name="live_company_counts")
+    return StreamJob("company_counts", holder_changes(feed), apply, result)
 
 
 def keyword_alerts(feed: DataFrame, searches: DataFrame) -> StreamJob:
-    """Append to ``keyword_alerts`` one row per saved search and open vacancy that matches it."""
-    keys, table = ["search_id", "vac_outid"], MergedTable("keyword_alerts")
-
-    def apply(draft: Transaction, batch: DataFrame) -> None:
-        # A vacancy is seen many times with the same text, which needs matching only once.
-        same_text = batch.groupBy("vac_outid", "vac_name", "vac_requirements")
-        texts = same_text.agg(F.min("feed_id").alias("feed_id"))
-        alerts = (
-            with_keyword_searches(texts, searches, ["vac_outid", "feed_id"])
-            .withColumn("search_id", F.explode("matches"))
-            .groupBy(*keys)
-            .agg(F.min("feed_id").alias("feed_id"))
-        )
-        if table.name in draft:
-            alerts = alerts.join(table.read_touched(draft, batch, ["vac_outid"]), keys, "left_anti")
-        table.add(draft, alerts)
+    """Append to ``keyword_alerts`` one row per saved search and open vacancy that matches it.
 
+    Spark's state knows which alerts were sent, so the table is only ever written.
+    """
     listed = identified(feed.filter(~is_archived()), "vac_name", "vac_requirements")
-    return StreamJob("keyword_alerts", listed, apply, table.read)
+    matched = with_keyword_searches(listed, searches, ["vac_outid", "feed_id"])
+    hits = matched.select(F.explode("matches").alias("search_id"), "vac_outid", "feed_id")
+    return StreamJob(
+        "keyword_alerts",
+        first_arrivals(hits, least_of=["feed_id"]),
+        lambda draft, alerts: append_batch(draft, "keyword_alerts", alerts),
+        partial(Snapshot.read, name="keyword_alerts"),
+    )
 
 
 def daily_income(feed: DataFrame, rates: DataFrame, late_after_hours: int = 24) -> StreamJob:
@@ -111,8 +91,9 @@ def daily_income(feed: DataFrame, rates: DataFrame, late_after_hours: int = 24)
     """
     keys, amounts = ["fetch_day", "area_name"], ["sightings", "late_rows", "paid", "income"]
     sums = [F.sum(amount).alias(amount) for amount in amounts]
-    totals = MergedTable("daily_income", lambda rows: rows.groupBy(*keys).agg(*sums))
-    set_aside = MergedTable("late_sightings")
+    totals = KeyedTable(
+        "daily_income", lambda rows: rows.groupBy(*keys).agg(*sums), F.unix_date("fetch_day")
+    )
     is_late = micros_between("fetched_at", "landed_at") > late_after_hours * HOUR
     arrivals = feed.select(
         "feed_id",
@@ -133,14 +114,17 @@ def daily_income(feed: DataFrame, rates: DataFrame, late_after_hours: int = 24)
             "paid": income.isNotNull().cast("bigint"),
             "income": income,
         }
-        totals.add(draft, with_income(batch, rates).withColumns(contributions))
-        set_aside.add(draft, batch.filter(~on_time).select("late.*"))
+        totals.upsert(draft, with_income(batch, rates).withColumns(contributions))
+        append_batch(draft, "late_sightings", batch.filter(~on_time).select("late.*"))
 
     def result(tables: Snapshot) -> DataFrame:
         mean = F.try_divide("income", "paid").alias("avg_income")
         return totals.read(tables).select(*keys, "sightings", "late_rows", mean)
 
-    return StreamJob("daily_income", first_arrivals(arrivals), apply, result)
+    # Only these two columns are remembered. The time lets a watermark on the input free them.
+    identity = ["feed_id", "fetched_at"]
+    new = thinned_out(arrivals, identity, identity).dropDuplicates(identity)
+    return StreamJob("daily_income", new, apply, result)
 
 
 def listing_spells(feed: DataFrame, max_gap_days: int = 7) -> StreamJob:
@@ -159,12 +143,12 @@ def listing_spells(feed: DataFrame, max_gap_days: int = 7) -> StreamJob:
             F.sum("sightings").alias("sightings"),
         )
 
-    periods = MergedTable("listing_periods", partial(spanned, by="period"))
+    periods = KeyedTable("listing_periods", partial(spanned, by="period"), F.col("vac_outid"))
 
     def apply(draft: Transaction, batch: DataFrame) -> None:
         seen = F.col("fetched_at")
         single = {"period": period_number(seen, gap), "spell_start": seen, "spell_end": seen}
-        periods.add(draft, batch.withColumns({**single, "sightings": F.lit(1)}))
+        periods.upsert(draft, batch.withColumns({**single, "sightings": F.lit(1)}))
 
     def result(tables: Snapshot) -> DataFrame:
         in_order = Window.partitionBy("vac_outid").orderBy("period")
@@ -185,7 +169,7 @@ def detail_join(feed: DataFrame, details: DataFrame, within_hours: int = 2) -> S
     has no pair so far is shown with nulls.
     """
     reach, instant = within_hours * HOUR, F.col("instant")
-    arrived, paired = MergedTable("detail_arrivals"), MergedTable("detail_pairs")
+    arrived, paired = "detail_arrivals", "detail_pairs"
     both = feed.select("vac_outid", "fetched_at", "feed_id").unionByName(
         details.select("vac_outid", "fetched_at", "detail_id"), allowMissingColumns=True
     )
@@ -205,19 +189,19 @@ def detail_join(feed: DataFrame, details: DataFrame, within_hours: int = 2) -> S
         )
 
     def apply(draft: Transaction, batch: DataFrame) -> None:
-        stored = arrived.read(draft) if arrived.name in draft else None
+        stored = draft.read(arrived) if arrived in draft else None
         timed = batch.withColumn("instant", F.unix_micros("fetched_at")).drop("fetched_at")
-        new = arrived.add(draft, timed)
+        new = append_batch(draft, arrived, timed)
         found = pairs(new, new)
         if stored is not None and not new.isEmpty():
             first, last = new.agg(F.min(instant), F.max(instant)).first()
             nearby = stored.filter(instant.between(first - reach, last + reach))
             found = found.union(pairs(new, nearby)).union(pairs(nearby, new))
-        paired.add(draft, found)
+        append_batch(draft, paired, found)
 
     def result(tables: Snapshot) -> DataFrame:
-        found = paired.read(tables)
-        sightings = arrived.read(tables).select("feed_id", "vac_outid").dropna()
+        found = tables.read(paired)
+        sightings = tables.read(arrived).select("feed_id", "vac_outid").dropna()
         waiting = sightings.join(found.select("feed_id").distinct(), "feed_id", "left_anti")
         return found.unionByName(waiting, allowMissingColumns=True)
 

@@ -1,62 +1,120 @@
-"""What streaming jobs remember between batches."""
+"""What streaming jobs remember between batches, and the tables that they keep up to date."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+import math
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.joins import lookup
+from hirelake.sources.scratch import materialize
 from hirelake.sources.warehouse import Snapshot, Transaction
 
+PART_ROWS_SETTING = "spark.hirelake.partRows"
+DEFAULT_PART_ROWS = 1_000_000
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+# When this many small parts have gathered in a table, they are rewritten together.
+_FAN_IN = 16
+
+
+def first_arrivals(stream: DataFrame, least_of: Sequence[str] = ()) -> DataFrame:
     """Each distinct row of a stream, once, in the batch in which it first arrives.
 
-    A streaming ``dropDuplicates`` sends all copies of a row to one task. As an aggregate, copies
-    are combined before the shuffle. Needs the update output mode.
+    Rows that differ only in the ``least_of`` columns count as one, with the least values of that
+    batch. A streaming ``dropDuplicates`` sends all copies of a row to one task. As an aggregate,
+    copies are combined before the shuffle. Needs the update output mode.
     """
     # Within a streaming query this is the time of the batch, which a replay repeats.
     stamped = stream.withColumn("_batch", F.current_timestamp())
     is_new = F.min("_batch") == F.max("_batch")
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).filter("_new").drop("_new")
+    groups = stamped.groupBy(*[column for column in stream.columns if column not in least_of])
+    arrived = groups.agg(is_new.alias("_new"), *[F.min(name).alias(name) for name in least_of])
+    return arrived.filter("_new").select(*stream.columns)
+
+
+def thinned_out(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of each few thousand rows, the last by ``order`` per key, so a hot key shuffles few of them."""
+
+    def keep_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranked = pc.sort_indices(batch, [(column, "ascending") for column in order])
+            places = pa.table(batch.select(keys).take(ranked)).append_column("_place", ranked)
+            last = places.group_by(keys, use_threads=False).aggregate([("_place", "last")])
+            yield batch.take(last["_place_last"].combine_chunks())
+
+    return stream.mapInArrow(keep_last, stream.schema)
+
+
+def append_batch(draft: Transaction, name: str, rows: DataFrame, fan_in: int = _FAN_IN) -> DataFrame:
+    """Append to a table whose rows never change, and return the batch as it was stored.
+
+    Whenever ``fan_in`` parts of one generation have gathered they are rewritten as one, so the
+    number of parts grows only with the logarithm of the number of batches.
+    """
+    added = draft.append(name, rows)
+    note = f"batches_in_{name}"
+    batches = draft.notes[note] = draft.notes.get(note, 0) + 1
+    while batches % fan_in == 0:
+        draft.compact(name, fan_in)
+        batches //= fan_in
+    return added
 
 
 @dataclass(frozen=True)
-class MergedTable:
-    """A warehouse table that takes each batch at the cost of the batch, not of the table.
+class KeyedTable:
+    """A warehouse table that has one row per key after every batch, for any reader.
 
     ``merge`` reduces rows to one per key, and must give the same result if run on parts first.
-    Without one, rows just pile up. A batch is merged by itself and appended, and readers merge
-    the parts. Whenever ``fan_in`` parts of one generation have gathered they are rewritten as
-    one, so both the parts to read and the rewrites of a row grow only with the logarithm of the
-    number of batches.
+    ``place`` is a non-null number that is equal for rows of one key. Each file holds a range of
+    places, and a batch reads and replaces only the files whose range it falls into. Ids and times
+    rise as data comes in, so those are mostly the newest.
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame] = field(default=lambda rows: rows)
-    fan_in: int = 16
-
-    def add(self, draft: Transaction, rows: DataFrame) -> DataFrame:
-        """Take in a batch, and return it as it was stored."""
-        added = draft.append(self.name, self.merge(rows))
-        note = f"batches_in_{self.name}"
-        batches = draft.notes[note] = draft.notes.get(note, 0) + 1
-        while batches % self.fan_in == 0:
-            draft.compact(self.name, self.fan_in, self.merge)
-            batches //= self.fan_in
-        return added
+    merge: Callable[[DataFrame], DataFrame]
+    place: Column
+
+    def upsert(self, draft: Transaction, batch: DataFrame) -> DataFrame:
+        """Merge a batch in, and return the files written. They have all rows at its places."""
+        part_rows = int(draft.spark.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
+        place = self.place.cast("double")
+        batch = materialize(self.merge(batch), "batch")
+        ranges = draft.notes.setdefault(f"ranges_of_{self.name}", {})
+        touched = self._touched(draft, ranges, batch.select(place.alias("place")), part_rows)
+
+        size = batch.count() + sum(ranges.pop(part)[2] for part in touched if part in ranges)
+        rows = self.merge(draft.read(self.name, touched).unionByName(batch)) if touched else batch
+        # The hash lets the rows at one very frequent place go to several files.
+        ranged = rows.repartitionByRange(size // part_rows + 1, place, F.xxhash64(*rows.columns))
+        parts = draft.rewrite(self.name, touched, ranged.sortWithinPartitions(place))
+
+        written = draft.read(self.name, parts)
+        extents = written.groupBy("_metadata.file_name").agg(F.min(place), F.max(place), F.count("*"))
+        by_file = {part.rpartition("/")[2]: part for part in parts}
+        ranges |= {by_file[file]: extent for file, *extent in extents.collect()}
+        return written
 
     def read(self, warehouse: Snapshot) -> DataFrame:
-        """The whole table, merged."""
-        return self._merged(warehouse, warehouse.read(self.name))
-
-    def read_touched(self, warehouse: Snapshot, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose ``keys`` occur in the batch. For a small batch, no others are shuffled."""
-        touched = batch.select(*keys).distinct()
-        return self._merged(
-            warehouse, lookup(warehouse.read(self.name), touched, keys, "left_semi")
+        return warehouse.read(self.name)
+
+    def _touched(self, draft: Snapshot, ranges: dict, places: DataFrame, part_rows: int) -> list[str]:
+        """The files that may hold one of the places, and the small ones once they are many."""
+        if not ranges:
+            return draft.parts(self.name)
+        bounds = {b for low, high, _ in ranges.values() for b in (low, math.nextafter(high, math.inf))}
+        zones = Bucketizer(
+            splits=[-math.inf, *sorted(bounds), math.inf], inputCol="place", outputCol="zone"
         )
+        met = sorted(least for _, least in zones.transform(places).groupBy("zone").min("place").collect())
+        small = {part for part, (*_, rows) in ranges.items() if 2 * rows < part_rows}
+
+        def is_touched(part: str) -> bool:
+            low, high, _ = ranges[part]
+            above = bisect_left(met, low)
+            return above < len(met) and met[above] <= high or len(small) >= _FAN_IN and part in small
 
-    def _merged(self, warehouse: Snapshot, rows: DataFrame) -> DataFrame:
-        return rows if len(warehouse.parts(self.name)) == 1 else self.merge(rows)
+        return [part for part in draft.parts(self.name) if part not in ranges or is_touched(part)]

@@ -19,7 +19,7 @@ from hirelake.sources.tables import DataFolder, literal_table
 from hirelake.sources.warehouse import Warehouse
 from hirelake.sqltext import load_sql
 from hirelake.streaming import queries, responses, sightings
-from hirelake.streaming.state import MergedTable
+from hirelake.streaming.state import PART_ROWS_SETTING, KeyedTable, append_batch
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_table, rows_of, run_sql
 
@@ -43,13 +43,13 @@ def land_part(source, target, part):
 
 @pytest.fixture(scope="module")
 def restarted(spark, awkward_dir, tmp_path_factory):
-    """Each stream's result after three runs, with more input landing before each."""
+    """Each stream's result and warehouse after three runs, with more input landing before each."""
 
     def run(query, folder):
         for part in range(PARTS):
             land_part(awkward_dir, folder, part)
             result = query(spark, str(folder), str(folder / "warehouse"))
-        return result.toArrow()
+        return result.toArrow(), Warehouse(spark, str(folder / "warehouse"))
 
     with ThreadPoolExecutor(5) as pool:
         return {
@@ -60,13 +60,30 @@ def restarted(spark, awkward_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_input_over_three_runs_gives_the_batch_answer(restarted, awkward_dir, name):
-    actual, expected = restarted[name].result(), run_sql(load_sql(name), awkward_dir)
+    actual, expected = restarted[name].result()[0], run_sql(load_sql(name), awkward_dir)
     if name == "stream_keyword_alerts":
         # An alert names whichever matching sighting came first.
         actual, expected = actual.drop_columns("feed_id"), expected.drop_columns("feed_id")
     assert_same_table(actual, expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_vacancy_upsert", "current_vacancies"),
+        ("stream_vacancy_ingest", "streamed_vacancies"),
+        ("stream_page_health", "page_health"),
+        ("stream_request_progress", "request_progress"),
+        ("stream_daily_income", "daily_income"),
+    ],
+)
+def test_any_reader_of_the_stored_table_sees_the_result(restarted, name, table):
+    result, warehouse = restarted[name].result()
+    stored = warehouse.read(table).toArrow()
+    common = [column for column in result.column_names if column in stored.column_names]
+    assert_same_table(stored.select(common), result.select(common))
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_crash_around_publishing_counts_no_row_twice(spark, awkward_dir, tmp_path, published):
     class Crashing(Warehouse):
@@ -135,10 +152,31 @@ def test_a_stream_to_which_nothing_has_come_has_an_empty_result(spark, tmp_path)
     assert spells.isEmpty()
 
 
-def test_a_merged_table_is_compacted_without_changing(spark, warehouse):
-    table = MergedTable("latest", partial(last_per_key, keys=["id"], order=["batch"]), fan_in=2)
+def test_appended_batches_are_compacted_without_changing(spark, warehouse):
     draft = warehouse.draft()
     for batch in range(5):
-        table.add(draft, spark.range(batch, batch + 2).withColumn("batch", F.lit(batch)))
-    assert len(draft.parts("latest")) == 2
-    assert rows_of(table.read(draft)) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
+        append_batch(draft, "log", spark.range(batch, batch + 1), fan_in=2)
+    assert len(draft.parts("log")) == 2
+    assert rows_of(draft.read("log")) == [(batch,) for batch in range(5)]
+
+
+def test_an_upsert_replaces_only_the_files_that_it_touches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(PART_ROWS_SETTING, "101")
+    table = KeyedTable("latest", partial(last_per_key, keys=["id"], order=["batch"]), F.col("id"))
+    warehouse, expected = Warehouse(session, str(tmp_path / "ware house")), {}
+
+    def files_replaced(batch, ids):
+        before = set(warehouse.snapshot().parts("latest"))
+        with warehouse.transaction() as draft:
+            table.upsert(draft, literal_table(session, [(n, batch) for n in ids], "id long, batch int"))
+        expected.update(dict.fromkeys(ids, batch))
+        assert rows_of(warehouse.read("latest")) == sorted(expected.items())
+        return len(before - set(draft.parts("latest")))
+
+    assert files_replaced(0, range(1000)) == 0 and len(warehouse.snapshot().parts("latest")) == 10
+    assert files_replaced(1, [2**62, 2**62 + 1]) == 0
+    assert files_replaced(2, [0, 999]) == 2
+    assert files_replaced(3, [2**62 + 1]) == 1
+    (unused,) = warehouse.unused_folders(1)
+    assert "/00000002-" in unused
