@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.catalog import all_queries
 from hirelake.functions.text import TERM_SEPARATOR
@@ -18,7 +19,7 @@ from hirelake.plans.rates.refresh import refresh_incomes
 from hirelake.plans.reports import rankings
 from hirelake.session import build_session
 from hirelake.sources.http import MAX_ATTEMPTS, REQUESTS_PER_SECOND, http_source, url_reader
-from hirelake.sources.paging import Fetcher
+from hirelake.sources.paging import EXHAUSTED, Fetcher
 from hirelake.sources.scratch import scratch_scope
 from hirelake.sources.tables import DataFolder, literal_table
 from hirelake.sources.warehouse import MissingTable, Warehouse
@@ -78,17 +79,22 @@ def _run_query(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _crawl(spark: SparkSession, options: Options) -> DataFrame:
+    return _fetch(Warehouse(spark, options.landing), options).summary()
+
+
+def _fetch(landing: Warehouse, options: Options) -> Fetcher:
     download = url_reader(dict(options.header))
     source = http_source(download, requests_per_second=options.rate, max_attempts=options.attempts)
-    fetcher = Fetcher(Warehouse(spark, options.landing), source, CRAWL_PAGES_PER_VERSION)
-    if options.retry:
-        for table in rebuild.Responses._fields:
-            fetcher.reopen_exhausted(table)
+    fetcher = Fetcher(landing, source, CRAWL_PAGES_PER_VERSION)
+    # Rates are downloaded anew each time, so an earlier failure to get them no longer matters.
+    for table in rebuild.Responses._fields if options.retry else ["rate_pages"]:
+        fetcher.reopen_exhausted(table)
     if options.employers is None:
         crawl.crawl_rates(fetcher, options.api)
     else:
-        crawl.crawl(fetcher, options.api, options.employers.split(TERM_SEPARATOR), options.host)
-    return fetcher.summary()
+        names = options.employers.split(TERM_SEPARATOR)
+        crawl.crawl(fetcher, options.api, names, options.host, options.max_per_employer)
+    return fetcher
 
 
 def _start_up(spark: SparkSession, options: Options) -> DataFrame:
@@ -131,9 +137,18 @@ def _unused(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _landed(spark: SparkSession, options: Options) -> Callable[[str], DataFrame]:
+    """The response tables by name, after a crawl if the options name an API."""
+    if bool(options.data) == bool(options.api or options.landing):
+        raise SystemExit("give either --data, or --api, --landing or both")
     if options.data:
-        return DataFolder(spark, options.data).spread
-    return Warehouse(spark, options.landing).snapshot().read
+        return DataFolder(spark, options.data).table
+    landing = Warehouse(spark, options.landing)
+    if options.api:
+        failed = _fetch(landing, options).summary().filter(F.col("status") == EXHAUSTED).collect()
+        if failed:
+            pages = ", ".join(f"{row.pages} of {row.table}" for row in failed)
+            raise SystemExit(f"nothing was loaded, since pages could not be fetched: {pages}")
+    return landing.snapshot().read
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -171,10 +186,6 @@ def _parser() -> argparse.ArgumentParser:
         "--landing", required=True, help="folder for the responses; reuse it to resume"
     )
     fetch.add_argument("--employers", help="names joined by +; without it, only rates are fetched")
-    fetch.add_argument("--rate", type=float, default=REQUESTS_PER_SECOND, help="requests a second")
-    fetch.add_argument("--attempts", type=int, default=MAX_ATTEMPTS, help="tries for each page")
-    fetch.add_argument("--header", help="an HTTP header to send", **repeated)
-    fetch.add_argument("--retry", action="store_true", help="ask again for pages that failed")
 
     start_up = command("startup", _start_up, "rebuild the warehouse and write the five reports")
     reload = command("reload", _reload, "rebuild the warehouse for other employers")
@@ -188,9 +199,15 @@ def _parser() -> argparse.ArgumentParser:
     for each in (start_up, reload, refresh, report, unused):
         each.add_argument("--warehouse", required=True, help="the warehouse's folder")
     for each in (start_up, reload, refresh):
-        source = each.add_mutually_exclusive_group(required=True)
-        source.add_argument("--data", help="folder with the response tables")
-        source.add_argument("--landing", help="folder that a crawl has filled")
+        each.add_argument("--data", help="folder with the response tables")
+        each.add_argument("--api", help="base URL of the board's API, to crawl it first")
+        each.add_argument("--landing", help="folder that a crawl has filled, or that --api fills")
+    refresh.set_defaults(employers=None)
+    for each in (fetch, start_up, reload, refresh):
+        each.add_argument("--rate", type=float, default=REQUESTS_PER_SECOND, help="requests/second")
+        each.add_argument("--attempts", type=int, default=MAX_ATTEMPTS, help="tries for each page")
+        each.add_argument("--header", help="an HTTP header to send", **repeated)
+        each.add_argument("--retry", action="store_true", help="ask again for pages that failed")
     for each, names in (
         (start_up, TERM_SEPARATOR.join(rebuild.DEFAULT_EMPLOYERS)),
         (reload, rebuild.DEFAULT_RELOAD_EMPLOYERS),
@@ -199,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--strict", action="store_true", help="fail on a rejected record")
     for each in (fetch, start_up, reload):
         each.add_argument("--host", default=BOARD_HOST, help="the board's host in employer URLs")
+        each.add_argument("--max-per-employer", type=int, help="ask for so many vacancies at most")
     for each in (start_up, report):
         each.add_argument("--keywords", default=rankings.DEFAULT_KEYWORDS, help="words joined by +")
     return parser

@@ -16,15 +16,20 @@ from hirelake.sources.tables import literal_table
 
 # The fixed query parameters of the board's two paged resources.
 EMPLOYER_PARAMETERS = "only_with_vacancies=true&per_page=100&page={page}"
-VACANCY_PARAMETERS = "count=1000&is_archive=false&order_field=payment&per_page=100&page={page}"
+VACANCY_PARAMETERS = "is_archive=false&order_field=payment&per_page=100&page={page}"
 
 
 def crawl(
-    fetcher: Fetcher, api_url: str, names: Sequence[str], host: str = BOARD_HOST
+    fetcher: Fetcher,
+    api_url: str,
+    names: Sequence[str],
+    host: str = BOARD_HOST,
+    max_per_employer: int | None = None,
 ) -> Responses:
     """Land everything that a reload for these employer names needs.
 
-    A rerun on the same landing warehouse resumes the crawl; use a new one to fetch fresh data.
+    A rerun on the same landing warehouse downloads the rates anew and resumes the rest; use a new
+    one to fetch fresh listings. ``max_per_employer`` asks the board to cut long listings short.
     """
     api_url = api_url.rstrip("/")
     crawl_rates(fetcher, api_url)
@@ -32,7 +37,8 @@ def crawl(
     search = f"{api_url}/employers?{EMPLOYER_PARAMETERS}&{urlencode({'text': ' or '.join(names)})}"
     found = ParsedPages.of(_fetch_one(fetcher, "employer_pages", search), EMPLOYER_FIELDS).records
 
-    listing = F.lit(f"{api_url}/vacancies?{VACANCY_PARAMETERS}&employer_id=")
+    limit = "" if max_per_employer is None else f"&count={max_per_employer}"
+    listing = F.lit(f"{api_url}/vacancies?{VACANCY_PARAMETERS}{limit}&employer_id=")
     employer = F.col("employer_outid")
     listings = (
         check_employers(found)
@@ -46,11 +52,18 @@ def crawl(
 
 
 def crawl_rates(fetcher: Fetcher, api_url: str) -> DataFrame:
-    """Land the currency dictionary, which is all that an income refresh needs."""
-    return _fetch_one(fetcher, "rate_pages", f"{api_url.rstrip('/')}/dictionaries", CURRENCIES)
+    """Land the currency dictionary as it is now, and return all its downloads so far.
+
+    The landing's version makes each download a request of its own, which is never taken for done.
+    """
+    url, version = f"{api_url.rstrip('/')}/dictionaries", fetcher.landing.snapshot().version
+    return _fetch_one(fetcher, "rate_pages", url, CURRENCIES, version)
 
 
-def _fetch_one(fetcher: Fetcher, table: str, url: str, section: str = ITEMS) -> DataFrame:
+def _fetch_one(
+    fetcher: Fetcher, table: str, url: str, section: str = ITEMS, *occasion: int
+) -> DataFrame:
     request = literal_table(fetcher.landing.spark, [(url,)], "url string")
-    fetcher.fetch(table, request.withColumn("request_id", F.xxhash64("url")), section)
+    request_id = F.xxhash64("url", *map(F.lit, occasion))
+    fetcher.fetch(table, request.withColumn("request_id", request_id), section)
     return fetcher.landing.read(table)

@@ -1,7 +1,10 @@
+import json
+
 import pytest
 
 from hirelake.catalog import all_queries
 from hirelake.cli import main
+from hirelake.plans.loading.crawl import EMPLOYER_PARAMETERS, VACANCY_PARAMETERS
 from hirelake.sqltext import load_sql
 from tests.compare import assert_same_table, run_sql
 
@@ -58,3 +61,27 @@ def test_a_crawl_shows_failed_pages_and_can_retry_them(spark, tmp_path, capsys):
     (tmp_path / "dictionaries").write_text('{"currency": []}')
     main([*crawl, "--retry"])
     assert "|rate_pages|    ok|" in capsys.readouterr().out
+
+
+def test_one_command_crawls_and_loads_and_each_refresh_gets_new_rates(spark, tmp_path, capsys):
+    def publish(name, **body):
+        """The board is made up for the test: one file per URL."""
+        (tmp_path / name.format(page=0)).write_text(json.dumps(body))
+
+    salary = {"to": 100, "currency": "USD", "gross": False}
+    employer = {"id": 7, "name": "Acme", "alternate_url": "https://jobs.example/7"}
+    publish(f"employers?{EMPLOYER_PARAMETERS}&text=acme", items=[employer])
+    listing = [{"id": 1, "name": "Cook", "salary": salary}]
+    publish(f"vacancies?{VACANCY_PARAMETERS}&employer_id=7", items=listing)
+    publish("dictionaries", currency=[{"code": "USD", "rate": 0.5}])
+    live = ["--api", tmp_path.as_uri(), "--warehouse", str(tmp_path / "warehouse"), "--attempts", "1"]
+    landing = ["--landing", str(tmp_path / "landing")]
+    main(["reload", "--employers", "acme", *live, *landing])
+    assert "Acme" in capsys.readouterr().out
+
+    publish("dictionaries", currency=[{"code": "USD", "rate": 0.02}])
+    main(["refresh", *live, *landing])
+    assert "5000.0" in capsys.readouterr().out
+    (tmp_path / "dictionaries").write_text("out of order")
+    with pytest.raises(SystemExit, match="1 of rate_pages"):
+        main(["refresh", *live])

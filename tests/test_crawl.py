@@ -58,14 +58,15 @@ def test_a_crawl_retries_lands_resumes_and_loads(spark, tmp_path, warehouse):
 
     crawl(fetcher, "https://api.jobs.example/", ["софт", "a&b"])
     loaded = reload(warehouse, landed, "софт")
-    assert log.read_text() == requests
+    assert log.read_text() == requests + "https://api.jobs.example/dictionaries\n"
+    assert "count=" not in requests
     assert rows_of(loaded.read("employers").select("empl_name")) == [("софт or a&b",)] * 2
     assert rows_of(loaded.read("vacancies").select("vac_outid", "vac_name")) == [(0, "1"), (1, "1")]
 
     fetcher.reopen_exhausted("vacancy_pages")
-    crawl(fetcher, "https://api.jobs.example/", ["софт", "a&b"])
+    crawl(fetcher, "https://api.jobs.example/", ["софт", "a&b"], max_per_employer=50)
     asked_again = log.read_text().removeprefix(requests).split()
-    assert ["&page=2" in url for url in asked_again] == [True] * 3
+    assert ["&page=2&count=50" in url for url in asked_again] == [False] * 2 + [True] * 3
 
 
 def test_connections_share_the_rate_limit(spark):
