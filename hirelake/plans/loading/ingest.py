@@ -2,30 +2,49 @@
 
 Each load appends to its table and continues its keys. It also leaves ``quarantined_<table>``,
 with every unusable response and rejected record, and a report of what it loaded.
+
+Vacancy records are wide, so they move as little as can be. Bodies are parsed where they lie and
+the records stored once. Which response counts, who owns it, who gets a URL, the key and the income
+are all settled on narrow rows. One join brings those decisions to the records, and one write
+stores both the table and the quarantine.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.json_values import Field
 from hirelake.functions.logic import is_true, names_where
 from hirelake.functions.text import mentions_any
-from hirelake.operators.joins import lookup
+from hirelake.operators.joins import Lookup, is_small
+from hirelake.operators.ordering import number_rows
 from hirelake.plans.loading import rules
 from hirelake.plans.loading.fields import EMPLOYER_FIELDS, VACANCY_FIELDS
+from hirelake.plans.rates.income import with_income
 from hirelake.schemas import EMPLOYERS
+from hirelake.session import side_by_side
 from hirelake.sources.responses import (
+    PAGE_KEY,
     ParsedPages,
     count_each_page_once,
     explode_records,
     extract,
+    is_usable,
+    record_content,
     triage,
 )
-from hirelake.sources.warehouse import Transaction
+from hirelake.sources.scratch import materialize
+from hirelake.sources.warehouse import Snapshot, Transaction
 
 BOARD_HOST = "jobs.example"
 RECORD_ORDER = ("request_id", "page", "item_pos")
+SUPERSEDED = "superseded"
+NO_OWNER = "no_owner"
+
+_LOAD_ORDER = ("employer_id", *RECORD_ORDER)
+_EMPLOYER_IDS = ("employer_id", "employer_outid")
 
 
 def is_on_board(host: str = BOARD_HOST) -> Column:
@@ -45,55 +64,144 @@ def listing_owners(employers: DataFrame, host: str = BOARD_HOST) -> DataFrame:
     return listed.agg(F.min("employer_id").alias("employer_id"))
 
 
-def load_employers(
+class Selection(NamedTuple):
+    """Parsed employer responses, and their ``checked`` records that are selected or invalid."""
+
+    parsed: ParsedPages
+    checked: DataFrame
+
+    @classmethod
+    def of(cls, responses: DataFrame, names: Sequence[str] | None = None) -> "Selection":
+        """With ``names``, only employers whose name holds one of them, in any case, are selected."""
+        parsed = ParsedPages.of(responses, EMPLOYER_FIELDS)
+        checked = check_employers(parsed.records)
+        if names is not None:
+            checked = checked.filter(~rules.is_accepted() | mentions_any(["empl_name"], names))
+        return cls(parsed, checked)
+
+    def load(self, draft: Transaction, *, strict: bool = False) -> None:
+        """Store the selected employers. If ``strict``, an invalid one raises ``RejectedRecords``."""
+        start = rules.next_key(draft, "employers", "employer_id")
+        verdicts = rules.assign_keys(self.checked, RECORD_ORDER, "employer_id", start)
+        if strict:
+            _raise_if_any(verdicts.rejected)
+        draft.write(
+            append={"employers": verdicts.accepted.select(*EMPLOYERS.names)},
+            replace={
+                "quarantined_employers": self.parsed.quarantine(verdicts.rejected, EMPLOYER_FIELDS),
+                "employer_load_report": _load_report(self.parsed.pages, verdicts),
+            },
+        )
+
+
+class Listings(NamedTuple):
+    """Vacancy responses as ``ParsedPages.rows``, with the mapping that they were parsed by."""
+
+    rows: DataFrame
+    fields: Sequence[Field]
+
+    @classmethod
+    def of(cls, responses: DataFrame, fields: Sequence[Field] = VACANCY_FIELDS) -> "Listings":
+        """Columns that ``fields`` leaves out get their defaults."""
+        parsed = ParsedPages.of(responses, fields, first_by=None)
+        return cls(rules.with_defaults(parsed.rows).drop("employer_id"), fields)
+
+    def judge(self, warehouse: Snapshot, host: str = BOARD_HOST) -> DataFrame:
+        """Each row, narrowly, with its ``employer_id``, its ``income`` and the ``reason`` against it.
+
+        If a whole response is turned away, that ``response_reason`` is also the reason of its rows:
+        its status, ``superseded`` by an earlier response to its page, or ``no_owner``.
+        """
+        pages = ParsedPages(self.rows).pages
+        firsts = pages.groupBy(*PAGE_KEY).agg(F.min("response_id").alias("counted"))
+        employers, rates = warehouse.read("employers"), warehouse.read("exchange_rate")
+        # The stored columns that the two tables are made from bound their sizes.
+        by_page, by_employer, checked = side_by_side(
+            warehouse.spark,
+            lambda: Lookup(self.rows, self.rows.select(*PAGE_KEY, "response_id"), PAGE_KEY),
+            lambda: Lookup(self.rows, employers.select(*_EMPLOYER_IDS), "employer_outid"),
+            lambda: with_income(rules.check_vacancies(self.rows, rates), rates),
+        )
+        rows = by_page.join(checked, firsts, "left")
+        rows = by_employer.join(rows, listing_owners(employers, host), "left")
+        response_reason = (
+            F.when(~is_usable(), F.col("status"))
+            .when(F.col("response_id") != F.col("counted"), SUPERSEDED)
+            .when(F.col("employer_id").isNull(), NO_OWNER)
+        )
+        narrow = rows.select(
+            "response_id",
+            *_LOAD_ORDER,
+            "vac_url",
+            "income",
+            response_reason.alias("response_reason"),
+            F.coalesce(response_reason, F.when(_is_record(), F.col("reason"))).alias("reason"),
+        )
+        return rules.check_urls(materialize(narrow, "judged"), _LOAD_ORDER, warehouse).drop("vac_url")
+
+    def load(self, draft: Transaction, host: str = BOARD_HOST, *, strict: bool = False) -> None:
+        """Store the valid vacancies of the warehouse's employers, each URL once, with their income.
+
+        A ``strict`` load raises ``RejectedRecords`` instead of quarantining a record.
+        """
+        owned = self.judge(draft, host).filter(F.col("employer_id").isNotNull())
+        counted = owned.filter(F.col("response_reason").isNull())
+        verdicts = rules.Verdicts(*map(counted.filter, (rules.is_accepted(), ~rules.is_accepted())))
+        if strict:
+            _raise_if_any(verdicts.rejected)
+        report = _load_report(counted.filter(_opens_response()), verdicts, "employer_id")
+        side_by_side(
+            draft.spark,
+            lambda: self._store(draft, owned.filter(F.col("reason") != SUPERSEDED)),
+            lambda: draft.replace("vacancy_load_report", report),
+        )
+
+    def _store(self, draft: Transaction, decisions: DataFrame) -> None:
+        start = rules.next_key(draft, "vacancies", "vac_id")
+        keyed = number_rows(decisions, [~rules.is_accepted(), *_LOAD_ORDER], "vac_id", start)
+        place = F.coalesce("item_pos", F.lit(-1)).alias("place")
+        decided = keyed.select("response_id", place, "vac_id", "employer_id", "income", "reason")
+        joined = self.rows.select("*", place).join(decided.hint("merge"), ["response_id", "place"])
+        content = F.when(~_is_record(), F.col("raw")).when(
+            ~rules.is_accepted(), record_content(self.fields)
+        )
+        draft.drop("quarantined_vacancies")
+        draft.append_each(
+            joined.withColumns({"content": content, **rules.texts_cut_to_limits()}),
+            F.when(rules.is_accepted(), "vacancies").otherwise("quarantined_vacancies"),
+            {
+                "vacancies": rules.stored_columns(draft),
+                "quarantined_vacancies": ("response_id", "item_pos", "reason", "content"),
+            },
+        )
+
+
+def load_vacancies(
     draft: Transaction,
     responses: DataFrame,
-    names: Sequence[str] | None = None,
+    host: str = BOARD_HOST,
     *,
+    fields: Sequence[Field] = VACANCY_FIELDS,
     strict: bool = False,
 ) -> None:
-    """Load the valid employers; with ``names``, only those whose name holds one, in any case.
+    """Parse the listings of the warehouse's employers by the mapping ``fields``, and load them."""
+    wanted = listings_of(draft.read("employers"), responses, host)
+    Listings.of(wanted, fields).load(draft, host, strict=strict)
 
-    A ``strict`` load raises ``RejectedRecords`` instead of quarantining a record.
-    """
-    parsed = ParsedPages.of(responses, EMPLOYER_FIELDS)
-    checked = check_employers(parsed.records)
-    if names is not None:
-        checked = checked.filter(~rules.is_accepted() | mentions_any(["empl_name"], names))
-    start = rules.next_key(draft, "employers", "employer_id")
-    verdicts = rules.assign_keys(checked, RECORD_ORDER, "employer_id", start)
-    if strict:
-        _raise_if_any(verdicts.rejected)
-    draft.write(
-        append={"employers": verdicts.accepted.select(*EMPLOYERS.names)},
-        replace={
-            "quarantined_employers": parsed.quarantine(verdicts.rejected, EMPLOYER_FIELDS),
-            "employer_load_report": _load_report(parsed.pages, verdicts),
-        },
-    )
 
+def listings_of(employers: DataFrame, responses: DataFrame, host: str = BOARD_HOST) -> DataFrame:
+    """Spare a load the parsing of other employers' responses, where that needs no shuffle.
 
-def load_vacancies(
-    draft: Transaction, responses: DataFrame, host: str = BOARD_HOST, *, strict: bool = False
-) -> None:
-    """Load the valid vacancies of the warehouse's employers, each URL once, with their income.
-
-    A ``strict`` load raises ``RejectedRecords`` instead of quarantining a record.
+    All responses stay if the employers are too many to broadcast, or if some request names several
+    employers, since another's response could then be the one that counts for a page.
     """
-    parsed = _parse_listings(responses, listing_owners(draft.read("employers"), host))
-    order = ("employer_id", *RECORD_ORDER)
-    checked = rules.check_vacancies(parsed.records, draft.read("exchange_rate"))
-    start = rules.next_key(draft, "vacancies", "vac_id")
-    verdicts = rules.assign_keys(rules.check_urls(checked, order, draft), order, "vac_id", start)
-    if strict:
-        _raise_if_any(verdicts.rejected)
-    draft.write(
-        append={"vacancies": rules.as_stored(verdicts.accepted, draft)},
-        replace={
-            "quarantined_vacancies": parsed.quarantine(verdicts.rejected, VACANCY_FIELDS),
-            "vacancy_load_report": _load_report(parsed.pages, verdicts, "employer_id"),
-        },
-    )
+    employer = F.col("employer_outid")
+    wanted = employers.filter(is_on_board(host)).select(employer)
+    mixed = responses.groupBy("request_id").agg((F.min(employer) < F.max(employer)).alias("mixed"))
+    tests = (lambda: is_small(wanted), mixed.filter("mixed").isEmpty)
+    if not all(side_by_side(responses.sparkSession, *tests)):
+        return responses
+    return responses.join(F.broadcast(wanted), "employer_outid", "left_semi")
 
 
 def currencies_with_default(responses: DataFrame) -> DataFrame:
@@ -112,27 +220,28 @@ def currencies_with_default(responses: DataFrame) -> DataFrame:
     )
 
 
-def rejections_by_reason(quarantine: DataFrame) -> DataFrame:
-    """Per reason, the quarantined rows that have it and the first response to look at."""
-    reasons = quarantine.withColumn("reason", F.explode(F.split("reason", ",")))
-    return reasons.groupBy(F.substring_index("reason", ":", 1).alias("reason")).agg(
-        F.count("*").alias("rejected"), F.min("response_id").alias("first_response_id")
+def outcomes(judged: DataFrame) -> DataFrame:
+    """Count every response and every record once: as ``loaded``, or by the first reason against it."""
+
+    def units(rows: DataFrame, unit: str, reason: str) -> DataFrame:
+        first = F.regexp_extract(F.nullif(reason, F.lit("")), r"\w+", 0)
+        outcome = F.coalesce(first, F.lit("loaded")).alias("outcome")
+        return rows.select(F.lit(unit).alias("unit"), outcome, "response_id")
+
+    return (
+        units(judged.filter(_opens_response()), "response", "response_reason")
+        .union(units(judged.filter(_is_record()), "record", "reason"))
+        .groupBy("unit", "outcome")
+        .agg(F.count("*").alias("total"), F.min("response_id").alias("first_response_id"))
     )
 
 
-def _parse_listings(responses: DataFrame, owners: DataFrame) -> ParsedPages:
-    """Parse the responses that have an owner, and stamp them with its ``employer_id``.
+def _is_record() -> Column:
+    return F.col("item_pos").isNotNull()
 
-    The others are dropped unparsed. Only if some request names several employers must they be
-    parsed too, since one of them could then be the response that counts for its page.
-    """
-    employer = F.col("employer_outid")
-    requests = responses.groupBy("request_id").agg(
-        (F.min(employer) < F.max(employer)).alias("mixed")
-    )
-    how = "inner" if requests.filter("mixed").isEmpty() else "left"
-    parsed = ParsedPages.of(lookup(responses, owners, "employer_outid", how), VACANCY_FIELDS)
-    return parsed.where(F.col("employer_id").isNotNull())
+
+def _opens_response() -> Column:
+    return F.coalesce("item_pos", F.lit(0)) == 0
 
 
 def _raise_if_any(rejected: DataFrame) -> None:

@@ -37,7 +37,7 @@ def startup_run(
     The result has one row per loaded vacancy, with its place by pay and whether the above-average
     and keyword reports list it.
     """
-    landed = rebuild.Responses.read(DataFolder(spark, data_dir).spread)
+    landed = rebuild.Responses.read(DataFolder(spark, data_dir).table)
     return rebuild.start_up(Warehouse(spark, folder), landed, names, keywords).overview
 
 
@@ -51,7 +51,7 @@ def full_reload(
 
     Nothing of the earlier load is carried over, but it stays readable until the new one is whole.
     """
-    landed = rebuild.Responses.read(DataFolder(spark, data_dir).spread)
+    landed = rebuild.Responses.read(DataFolder(spark, data_dir).table)
     loaded = rebuild.reload(Warehouse(spark, folder), landed, names)
     return rankings.standard_report(loaded, "company_counts")
 
@@ -63,7 +63,7 @@ def employer_ingest(spark: SparkSession, data_dir: str, folder: str | None = Non
     """
     with Warehouse(spark, folder).transaction() as draft:
         draft.drop("employers", "vacancies")
-        ingest.load_employers(draft, DataFolder(spark, data_dir).spread("employer_pages"))
+        ingest.Selection.of(DataFolder(spark, data_dir).table("employer_pages")).load(draft)
     return draft.read("employers")
 
 
@@ -74,26 +74,25 @@ def vacancy_ingest(
 
     Invalid records and repeated URLs are quarantined, or fail the load if it is ``strict``.
     """
-    data = DataFolder(spark, data_dir)
-    with Warehouse(spark, folder).transaction() as draft:
-        data.attach_to(draft, "employers", "exchange_rate")
-        draft.drop("vacancies")
-        ingest.load_vacancies(draft, data.spread("vacancy_pages"), strict=strict)
-    return draft.read("vacancies")
+    return _load_anew(DataFolder(spark, data_dir), folder, strict=strict)
 
 
 def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trial load of the vacancies: how many responses and records it turns away, and why."""
-    trial = Warehouse(spark)
-    vacancy_ingest(spark, data_dir, trial.folder)
-    return ingest.rejections_by_reason(trial.read("quarantined_vacancies"))
+    """A dry run of the vacancy load: how many responses and records load, and why the rest do not.
+
+    Each is counted once, so the totals of a ``unit`` add up to all that there are.
+    """
+    data = DataFolder(spark, data_dir)
+    trial = Warehouse(spark).draft()
+    data.attach_to(trial, "employers", "exchange_rate")
+    return ingest.outcomes(ingest.Listings.of(data.table("vacancy_pages")).judge(trial))
 
 
 def table_append(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Append the employer responses to the stored employers, continuing their keys."""
     data = DataFolder(spark, data_dir)
     with data.as_warehouse(folder).transaction() as draft:
-        ingest.load_employers(draft, data.spread("employer_pages"))
+        ingest.Selection.of(data.table("employer_pages")).load(draft)
     return draft.read("employers")
 
 
@@ -184,13 +183,15 @@ def default_currency_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.currencies_with_default(DataFolder(spark, data_dir).spread("vacancy_pages"))
 
 
-def column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a load would store under a field mapping that leaves out currency and address."""
-    mapped = [field for field in VACANCY_FIELDS if field.column not in ("sal_currency", "address")]
-    typed = responses.conform(_vacancy_records(DataFolder(spark, data_dir)), mapped)
-    return rules.with_defaults(typed).select(
-        "response_id", "item_pos", "vac_outid", "sal_currency", "address"
-    )
+def column_defaults(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    omitted: Sequence[str] = ("sal_currency", "address"),
+) -> DataFrame:
+    """Load the vacancies by a field mapping without some columns, which then get their defaults."""
+    mapped = [field for field in VACANCY_FIELDS if field.column not in omitted]
+    return _load_anew(DataFolder(spark, data_dir), folder, fields=mapped)
 
 
 def dependent_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +210,14 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(arrivals, ["landed_at", "feed_id"], "vac_id", start)
 
 
+def _load_anew(data: DataFolder, folder: str | None, **options) -> DataFrame:
+    with Warehouse(data.spark, folder).transaction() as draft:
+        data.attach_to(draft, "employers", "exchange_rate")
+        draft.drop("vacancies")
+        ingest.load_vacancies(draft, data.table("vacancy_pages"), **options)
+    return draft.read("vacancies")
+
+
 def _fetch_recorded(data: DataFolder, table: str, folder: str | None) -> DataFrame:
     requests = data.table(table).select("request_id").distinct()
     source = paging.replay(data.spread(table))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from hirelake.functions.logic import is_true
 from hirelake.functions.text import TERM_SEPARATOR
 from hirelake.operators.ordering import number_rows
-from hirelake.plans.loading.ingest import BOARD_HOST, load_employers, load_vacancies
+from hirelake.plans.loading.ingest import BOARD_HOST, Listings, Selection, listings_of
+from hirelake.plans.loading.rules import is_accepted
 from hirelake.plans.rates.downloads import latest_rates, store_rates
 from hirelake.plans.rates.income import average_income, is_above_average
 from hirelake.plans.reports import rankings
@@ -83,12 +84,22 @@ def _rebuild(
     draft: Transaction, responses: Responses, names: Sequence[str], host: str, strict: bool
 ) -> None:
     draft.drop(*draft.tables)
-    side_by_side(
+
+    def employers_and_listings() -> Listings:
+        selection = Selection.of(responses.employer_pages, names)
+        selected = selection.checked.filter(is_accepted())
+        return side_by_side(
+            draft.spark,
+            lambda: Listings.of(listings_of(selected, responses.vacancy_pages, host)),
+            lambda: selection.load(draft, strict=strict),
+        )[0]
+
+    listings, _ = side_by_side(
         draft.spark,
-        lambda: load_employers(draft, responses.employer_pages, names, strict=strict),
+        employers_and_listings,
         lambda: store_rates(draft, latest_rates(responses.rate_pages), responses.rate_pages),
     )
-    load_vacancies(draft, responses.vacancy_pages, host, strict=strict)
+    listings.load(draft, host, strict=strict)
 
 
 def _reports(tables: Snapshot, keywords: str) -> tuple[DataFrame, dict[str, DataFrame]]:

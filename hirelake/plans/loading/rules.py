@@ -49,6 +49,11 @@ def length_rules() -> dict[str, Column]:
     return {f"long_{column}": too_long(column, limit) for column, limit in MAX_LENGTHS.items()}
 
 
+def texts_cut_to_limits() -> dict[str, Column]:
+    """By name, the limited text columns without the spaces that lie beyond their limits."""
+    return {column: cut_padding(column, limit) for column, limit in MAX_LENGTHS.items()}
+
+
 def url_rules() -> dict[str, Column]:
     """The rules that read the flags of ``flag_collisions``."""
     return {"url_stored": F.col("key_stored"), "url_repeated": F.col("key_repeated")}
@@ -75,12 +80,14 @@ def check_vacancies(
     rows: DataFrame, rates: DataFrame, employers: DataFrame | None = None
 ) -> DataFrame:
     """Judge each row by every rule but the one on URLs, and cut excess trailing spaces."""
-    flagged, key_rules = with_key_rules(rows, rates, employers)
-    reason = names_where({**null_rules(), **length_rules(), **key_rules})
+    # Texts are judged ahead of the lookups, which then need not carry any that go unused.
+    broken = names_where({**null_rules(), **length_rules()})
+    judged = rows.withColumns({"reason": broken, **texts_cut_to_limits()})
+    flagged, key_rules = with_key_rules(judged, rates, employers)
+    reason = F.btrim(F.concat_ws(",", "reason", names_where(key_rules)), F.lit(","))
     if "cast_failures" in rows.columns:
         reason = cast_rule(otherwise=reason)
-    cut = {column: cut_padding(column, limit) for column, limit in MAX_LENGTHS.items()}
-    return flagged.withColumn("reason", reason).withColumns(cut).drop(*key_rules)
+    return flagged.withColumn("reason", reason).drop(*key_rules)
 
 
 def check_urls(checked: DataFrame, order: Sequence[str], warehouse: Snapshot) -> DataFrame:
@@ -114,9 +121,13 @@ def with_defaults(rows: DataFrame) -> DataFrame:
     )
 
 
+def stored_columns(warehouse: Snapshot) -> list[str]:
+    """The columns of the vacancies table. A new one holds incomes."""
+    return (warehouse.schema("vacancies") if "vacancies" in warehouse else PRICED_VACANCIES).names
+
+
 def as_stored(vacancies: DataFrame, warehouse: Snapshot) -> DataFrame:
     """Give keyed rows the columns of the stored table, pricing them if it holds incomes."""
-    table = warehouse.schema("vacancies") if "vacancies" in warehouse else PRICED_VACANCIES
-    if "income" in table.names:
+    if "income" in stored_columns(warehouse):
         vacancies = with_income(vacancies, warehouse.read("exchange_rate"))
-    return vacancies.select(*table.names)
+    return vacancies.select(*stored_columns(warehouse))

@@ -160,9 +160,12 @@ def flatten_records(
 
 @dataclass(frozen=True)
 class ParsedPages:
-    """Responses parsed once and stored in columns, for loads that write several outputs."""
+    """Responses parsed once and stored in columns, for loads that write several outputs.
 
-    _rows: DataFrame
+    ``rows`` has one row per record, and one with a null ``item_pos`` per response without any.
+    """
+
+    rows: DataFrame
 
     @classmethod
     def of(
@@ -183,30 +186,29 @@ class ParsedPages:
         rows = rows.withColumn("raw", raw).drop("body", "record", *omit)
         return cls(materialize(count_each_page_once(rows, first_by) if first_by else rows, "pages"))
 
-    def where(self, condition: Column) -> "ParsedPages":
-        """Keep the responses whose own columns meet the condition."""
-        return ParsedPages(self._rows.filter(condition))
-
     @property
     def records(self) -> DataFrame:
         """The records of the counted responses. Those that fail a cast keep their ``raw`` JSON."""
         page_facts = ("status", "record_count", "pages_announced")
-        return self._rows.filter(F.col("item_pos").isNotNull()).drop(*page_facts)
+        return self.rows.filter(F.col("item_pos").isNotNull()).drop(*page_facts)
 
     @property
     def pages(self) -> DataFrame:
         """One row per counted response, also if it is empty."""
-        return self._rows.filter(is_usable() & (F.coalesce("item_pos", F.lit(0)) == 0))
+        return self.rows.filter(is_usable() & (F.coalesce("item_pos", F.lit(0)) == 0))
 
     def quarantine(self, rejected: DataFrame, fields: Sequence[Field]) -> DataFrame:
         """The unusable responses and the ``rejected`` records, each with reason and content."""
-        content = F.coalesce("raw", F.to_json(F.struct(*[field.column for field in fields])))
-        unusable = self._rows.filter(~is_usable()).select(
+        unusable = self.rows.filter(~is_usable()).select(
             "response_id",
             "item_pos",
             F.col("status").alias("reason"),
             F.col("raw").alias("content"),
         )
-        return unusable.unionByName(
-            rejected.select("response_id", "item_pos", "reason", content.alias("content"))
-        )
+        content = record_content(fields).alias("content")
+        return unusable.unionByName(rejected.select("response_id", "item_pos", "reason", content))
+
+
+def record_content(fields: Sequence[Field]) -> Column:
+    """A parsed record as JSON for the quarantine: as received if it failed a cast, else as typed."""
+    return F.coalesce("raw", F.to_json(F.struct(*[field.column for field in fields])))

@@ -12,7 +12,8 @@ from hirelake.plans.loading.rules import RejectedRecords
 from hirelake.plans.reports.rankings import REPORTS, standard_report
 from hirelake.sources import responses
 from hirelake.sources.tables import DataFolder, literal_table
-from tests.compare import plan_of, rows_of
+from tests.awkward import write_tables
+from tests.compare import plan_of, rows_of, shuffled_columns, written_plans
 
 NOON = datetime(2024, 3, 25, 12, tzinfo=UTC)
 EMPLOYERS = [
@@ -103,6 +104,51 @@ def test_a_second_load_continues_the_keys_and_refuses_stored_urls(warehouse, lan
     assert rows_of(keys) == [(1, 2), (2, 6), (3, 6)]
 
 
+@pytest.fixture
+def listed_dir(landed, tmp_path):
+    """The landed listings, of which only those of employer 11 have an owner."""
+    tables = {
+        "vacancy_pages": landed.vacancy_pages.toArrow().to_pylist(),
+        "employers": [{"employer_id": 1, "employer_outid": 11, "empl_url": "jobs.example"}],
+        "exchange_rate": [{"cur_code": "USD", "cur_rate": 0.01}, {"cur_code": "RUR"}],
+    }
+    return write_tables(tmp_path, tables)
+
+
+def test_a_dry_run_accounts_for_every_response_and_record(spark, listed_dir):
+    assert rows_of(queries.load_rejections(spark, listed_dir)) == [
+        ("record", "loaded", 2, 2),
+        ("record", "long_vac_name", 1, 2),
+        ("record", "no_owner", 1, 4),
+        ("record", "null_vac_name", 1, 2),
+        ("record", "superseded", 1, 3),
+        ("record", "url_repeated", 1, 2),
+        ("record", "wrong_type_sal_from", 1, 2),
+        ("response", "challenge", 1, 1),
+        ("response", "loaded", 1, 2),
+        ("response", "no_owner", 1, 4),
+        ("response", "superseded", 1, 3),
+    ]
+
+
+def test_an_unmapped_currency_is_roubles_and_all_other_rules_still_hold(spark, listed_dir):
+    stored = queries.column_defaults(spark, listed_dir)
+    assert rows_of(stored.select("vac_id", "vac_outid", "sal_currency", "address", "income")) == [
+        (1, 2, "RUR", None, 87.0),
+        (2, 6, "RUR", None, 100.0),
+    ]
+
+
+def test_records_are_shuffled_once_and_written_twice(either_session, larger_dir):
+    with written_plans() as plans:
+        queries.vacancy_ingest(either_session, larger_dir)
+    shuffles = [columns for plan in plans for columns in shuffled_columns(plan)]
+    assert not any("body#" in columns for columns in shuffles)
+    for wide in ("vac_name", "address", "vac_requirements"):
+        assert sum(wide in columns for columns in shuffles) == 1
+        assert sum(wide in plan.splitlines()[0] for plan in plans) == 2
+
+
 def as_record(vacancy):
     record = {}
     for field in VACANCY_FIELDS:
