@@ -64,8 +64,9 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
     page = [F.col("headers")[_PAGE_ID.lower()].try_cast("bigint").alias("page_id"), "target_uri"]
 
     def records(kind: str, *columns: str) -> DataFrame:
-        scan = read_warc(spark, folder, ["record_type", "target_uri", "headers", *columns])
-        return scan.filter(F.col("record_type") == kind).select("record_type", *page, *columns)
+        needed = ["record_type", "target_uri", "headers", *columns]
+        scan = read_warc(spark, folder, needed, where=F.col("record_type") == kind)
+        return scan.select("record_type", *page, *columns)
 
     measured = {"payload_bytes": F.length("payload").cast("bigint"), "sha1": F.sha1("payload")}
     responses = records("response", "record_id", "payload").withColumns(measured).drop("payload")

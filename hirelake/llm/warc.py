@@ -3,6 +3,8 @@
 Reading: files are packed into partitions by size. Filters on header columns are pushed down and
 tested before a record's block is touched. Blocks are not decoded at all if the schema given to
 the reader has neither ``payload`` nor ``http_head``. A header that a record lacks is null.
+Spark 4.1 keeps the filters last pushed into a Python source for every frame derived from the same
+``load``, and then silently returns the wrong rows. Load once per query, or use ``read_warc``.
 
 Writing: each task writes files under hidden names, and only those of the attempts that Spark
 accepts get their real names, so a lost or repeated task leaves no records behind. Any subset of
@@ -20,7 +22,8 @@ from fnmatch import fnmatch
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,17 +75,23 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = RECORDS.names) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = RECORDS.names,
+    where: Column | str = "true",
+) -> DataFrame:
     """Some columns of the records in a file, or in the ``*.warc`` and ``*.warc.gz`` of a folder.
 
-    Call it once for each differently filtered scan: Spark keeps one planned reader per loaded
-    Python source, so frames that are derived from the same call share their pushed filters.
+    The condition ``where`` is pushed down. Later filters are not, so the result is safe to reuse.
     """
     register_warc(spark)
     schema = from_arrow_schema(pa.schema(map(RECORDS.field, columns)))
     reader = spark.read.format("warc").schema(schema)
     tasks = spark.sparkContext.defaultParallelism
-    return reader.load(Location(spark, path).uri, minPartitions=tasks)
+    scan = reader.load(Location(spark, path).uri, minPartitions=tasks).filter(where)
+    # Always true, but the optimizer moves no other filter past it.
+    return scan.filter(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, **options) -> None:
