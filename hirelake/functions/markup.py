@@ -39,10 +39,17 @@ def plain_text(markup: Column | str) -> Column:
     those, pass through Arrow batches.
     """
 
+    def decoded(entity: re.Match) -> str:
+        if entity[1]:
+            return html.entities.html5.get(entity[1], entity[0])
+        base, digits = filter(None, entity.groups())
+        # Eight digits lie beyond Unicode already, and thousands would be too many to convert.
+        return html.unescape(f"&{base}0{digits.lstrip('0')[:8]};")
+
     @F.arrow_udf("string")
     def decode_entities(batch: pa.Array) -> pa.Array:
         texts = batch.to_numpy(zero_copy_only=False)
-        return pa.array([text and _ENTITY.sub(_decoded, text) for text in texts], batch.type)
+        return pa.array([text and _ENTITY.sub(decoded, text) for text in texts], batch.type)
 
     text, has_ampersand = strip_tags(markup), F.contains(markup, F.lit("&"))
     return F.coalesce(decode_entities(F.when(has_ampersand, text)), text)
@@ -51,11 +58,3 @@ def plain_text(markup: Column | str) -> Column:
 def blank_markup(markup: Column | str) -> Column:
     """Put a space for every tag and entity: enough to split words, and all in the JVM."""
     return F.regexp_replace(strip_tags(markup, " "), r"&#?\w+;", " ")
-
-
-def _decoded(entity: re.Match) -> str:
-    if entity[1]:
-        return html.entities.html5.get(entity[1], entity[0])
-    base, digits = filter(None, entity.groups())
-    # Eight digits lie beyond Unicode already, and thousands would be too many to convert.
-    return html.unescape(f"&{base}0{digits.lstrip('0')[:8]};")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.groups import top_per_key
 from hirelake.operators.joins import lookup
+from hirelake.shipping import ship_package
 from hirelake.sources.scratch import materialize
 
 BLOCK_LISTS = 128
@@ -32,6 +33,7 @@ def most_similar(listed: DataFrame, limit: int = 5, quality: float = 0.96) -> Da
 
     The search goes on until the audited lists have ``quality`` times their best possible sum.
     """
+    ship_package()
     hashed = listed.withColumn("skill", F.xxhash64("skill"))
     # The XOR of its skills' hashes names a set of skills without gathering it in one place.
     fingerprint = F.bit_xor("skill").alias("list")

@@ -19,6 +19,11 @@ class Location:
         """The absolute URI, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    @property
+    def escaped_uri(self) -> str:
+        """The absolute URI with spaces and the like percent-encoded."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -47,10 +52,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file. It is an error if it exists."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

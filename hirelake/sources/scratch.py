@@ -23,7 +23,7 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared checkpoint folder that nothing else uses."""
-    folder = f"{_shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
     made = _made_in_scope.get()
     if made is not None:
         made.append(folder)
@@ -55,11 +55,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Location(spark, folder).delete()
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder. Only a local session without one gets a temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
-        return root
+        return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     own_folder = tempfile.mkdtemp(prefix="hirelake-")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hirelake.plans.feed import identified, is_archived
+from hirelake.shipping import ship_package
 from hirelake.streaming.state import thinned_out
 
 # Up to 2**_SHELF_BITS vacancies with neighbouring ids share one state, which saves Python calls.
@@ -24,6 +25,7 @@ def holder_changes(feed: DataFrame) -> DataFrame:
 
     A vacancy counts for the employer of its latest sighting, unless it was archived by then.
     """
+    ship_package()
     sightings = identified(
         feed,
         F.unix_micros("fetched_at").alias("instant"),
