@@ -19,6 +19,7 @@ from hirelake.llm.documents import text_or_empty
 from hirelake.llm.role_repair import START, Move, Step, TurnRules, cheapest_routes
 from hirelake.operators.joins import is_small, join_on
 from hirelake.operators.ordering import OrderedGroups
+from hirelake.shipping import ship_package
 from hirelake.sources.scratch import materialize
 
 _ROWS_AT_ONCE = 256
@@ -55,6 +56,7 @@ def format_chats(
     and by a hash of the text, so a repeated row is a repeated turn. A null text is empty, and the
     rows with a null ``conv_id`` are one conversation.
     """
+    ship_package()
     rules, template = rules or TurnRules(), template or ChatTemplate()
     text = text_or_empty()
     turns = turns.select("conv_id", "turn", "role", text.alias("text"), F.xxhash64(text).alias("lot"))

@@ -21,6 +21,7 @@ from hirelake.llm.arrays import bounds_of, owners_of, places_of, portions, run_s
 from hirelake.llm.documents import text_digest, text_or_empty, wrap
 from hirelake.llm.shingles import shingles_of
 from hirelake.operators.joins import lookup
+from hirelake.shipping import ship_package
 from hirelake.sources.scratch import materialize
 
 _SMALLEST_PARTITION = 8
@@ -55,6 +56,7 @@ def find_contamination(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    ship_package()
     texts = documents.select(F.col("doc_id").cast("bigint"), text_digest().alias("digest"), "text")
 
     def scan(items: pa.Table) -> DataFrame:

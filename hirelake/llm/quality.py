@@ -15,6 +15,7 @@ from hirelake.llm.arrays import as_blobs, as_lists, by_portion, portions
 from hirelake.llm.attention import GatedAttention
 from hirelake.llm.documents import text_or_empty
 from hirelake.llm.passages import FEATURES, describe_passages
+from hirelake.shipping import ship_package
 from hirelake.sources.scratch import materialize
 
 ACCEPT_FROM = 0.7
@@ -44,6 +45,7 @@ def fit_quality_model(
     contradicting labels teach nothing, and repeated rows count once. With no usable label at all,
     the model gives every text 0.5.
     """
+    ship_package()
     usable = labels.filter(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
     agreed = usable.groupBy("doc_id").agg(F.avg(label).alias("label")).filter("label in (0, 1)")
     present = agreed.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -80,6 +82,7 @@ def quality_score(model: GatedAttention, text: Column | str = "text") -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(by_portion(chances, texts, _PORTION_BYTES))
 
+    ship_package()
     return score(text)
 
 
@@ -94,6 +97,7 @@ def passage_attention(model: GatedAttention, text: Column | str = "text") -> Col
             lists.append(as_lists(model.predict(passages, sizes)[1], sizes))
         return pa.concat_arrays(lists)
 
+    ship_package()
     return attention(text)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from hirelake.llm.arrays import as_blobs, owners_of, places_of, portions, run_starts, run_sums, utf8
 from hirelake.llm.shingles import shingles_of
 from hirelake.session import shuffle_tasks
+from hirelake.shipping import ship_package
 
 # One entry of a vector. Weights are integers, so their sums do not depend on the order of adding.
 TERM = np.dtype([("shingle", "<u8"), ("weight", "<u2")])
@@ -54,6 +55,7 @@ def shared_shingle_vectors(
     ``vector`` of those shared shingles as sorted ``TERM`` entries. Texts that share less than
     ``least_share`` of their weight are left out, as their similarity to any text is lower still.
     """
+    ship_package()
     ranges = max(math.ceil(text_bytes / _RANGE_BYTES), 8 * shuffle_tasks(texts.sparkSession))
     # Sorted, so that a retried task forms the very blocks that answers already refer to.
     rows = texts.sortWithinPartitions("digest").withColumn("row", F.monotonically_increasing_id())

@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 from hirelake.llm.arrays import by_portion, run_sums
 from hirelake.llm.documents import text_or_empty
 from hirelake.llm.vocabulary import WordMemo, cut_after_words
+from hirelake.shipping import ship_package
 
 _PORTION_BYTES = 8 * 2**20
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -35,6 +36,7 @@ def token_count(spark: SparkSession, text: Column | str, vocabulary_file: str |
     (``.json``), and the count equals that library's. The file is read here and broadcast, so the
     executors need no copy. Time grows as n log n with the length of a word.
     """
+    ship_package()
     path = Path(vocabulary_file)
     kind = _ByteVocabulary if path.suffix == ".json" else _PieceVocabulary
     vocabulary = spark.sparkContext.broadcast(kind(path.read_bytes()))

@@ -25,6 +25,7 @@ from hirelake.functions.logic import any_of, constant_array
 from hirelake.llm.arrays import as_lists, as_texts, bounds_of, flat, portions, run_sums, utf8
 from hirelake.llm.documents import text_or_empty
 from hirelake.llm.vocabulary import WordMemo, cut_after_words, word_ends
+from hirelake.shipping import ship_package
 from hirelake.sources.tables import literal_table
 
 _TOKENS = "doc_id bigint, shard int, shard_offset bigint, n_tokens bigint, token_ids array<int>"
@@ -57,6 +58,7 @@ class TokenStore:
         id are all stored, in an order fixed by their texts. The folder must not hold a store yet.
         The texts are shuffled once, and the ids never.
         """
+        ship_package()
         encoder = self._spark.sparkContext.broadcast(_Encoder(Path(tokenizer_file).read_bytes()))
 
         def encode(batches):

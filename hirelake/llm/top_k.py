@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import flat, owners_of, places_of
 from hirelake.operators.groups import top_per_key
+from hirelake.shipping import ship_package
 from hirelake.sources.scratch import materialize
 
 _BIN_BITS = 8
@@ -50,6 +51,7 @@ def top_k_by_inner_product(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    ship_package()
     candidates = materialize(_usable(candidates), "candidates")
     candidate_count, longest = candidates.agg(F.count("*"), F.max("norm")).first()
     # By the Cauchy-Schwarz inequality, no score of a query lies further from 0 than its reach.

@@ -34,6 +34,7 @@ from hirelake.llm.warc_records import (
     sha1_label,
     split_http,
 )
+from hirelake.shipping import ship_package
 from hirelake.sources.filesystem import Location
 
 # The columns that stand for one text header each. ``headers`` has all headers, by lower-case name.
@@ -71,6 +72,7 @@ _COMPARISONS = {
 
 def register_warc(spark: SparkSession) -> None:
     """Make the format known to a session, and turn on filter pushdown for Python sources there."""
+    ship_package()
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 
