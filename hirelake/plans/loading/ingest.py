@@ -72,7 +72,7 @@ class Selection(NamedTuple):
 
     @classmethod
     def of(cls, responses: DataFrame, names: Sequence[str] | None = None) -> "Selection":
-        """With ``names``, only employers whose name holds one of them, in any case, are selected."""
+        """With ``names``, select only the employers whose name holds one, in any case."""
         parsed = ParsedPages.of(responses, EMPLOYER_FIELDS)
         checked = check_employers(parsed.records)
         if names is not None:
@@ -80,7 +80,7 @@ class Selection(NamedTuple):
         return cls(parsed, checked)
 
     def load(self, draft: Transaction, *, strict: bool = False) -> None:
-        """Store the selected employers. If ``strict``, an invalid one raises ``RejectedRecords``."""
+        """Store the selection. If ``strict``, an invalid employer raises ``RejectedRecords``."""
         start = rules.next_key(draft, "employers", "employer_id")
         verdicts = rules.assign_keys(self.checked, RECORD_ORDER, "employer_id", start)
         if strict:
@@ -107,7 +107,7 @@ class Listings(NamedTuple):
         return cls(rules.with_defaults(parsed.rows).drop("employer_id"), fields)
 
     def judge(self, warehouse: Snapshot, host: str = BOARD_HOST) -> DataFrame:
-        """Each row, narrowly, with its ``employer_id``, its ``income`` and the ``reason`` against it.
+        """Each row's place, ``employer_id`` and ``income``, and the ``reason`` against it.
 
         If a whole response is turned away, that ``response_reason`` is also the reason of its rows:
         its status, ``superseded`` by an earlier response to its page, or ``no_owner``.
@@ -137,7 +137,8 @@ class Listings(NamedTuple):
             response_reason.alias("response_reason"),
             F.coalesce(response_reason, F.when(_is_record(), F.col("reason"))).alias("reason"),
         )
-        return rules.check_urls(materialize(narrow, "judged"), _LOAD_ORDER, warehouse).drop("vac_url")
+        judged = rules.check_urls(materialize(narrow, "judged"), _LOAD_ORDER, warehouse)
+        return judged.drop("vac_url")
 
     def load(self, draft: Transaction, host: str = BOARD_HOST, *, strict: bool = False) -> None:
         """Store the valid vacancies of the warehouse's employers, each URL once, with their income.
@@ -221,7 +222,7 @@ def currencies_with_default(responses: DataFrame) -> DataFrame:
 
 
 def outcomes(judged: DataFrame) -> DataFrame:
-    """Count every response and every record once: as ``loaded``, or by the first reason against it."""
+    """Count every response and record once: as ``loaded``, or by the first reason against it."""
 
     def units(rows: DataFrame, unit: str, reason: str) -> DataFrame:
         first = F.regexp_extract(F.nullif(reason, F.lit("")), r"\w+", 0)

@@ -33,8 +33,8 @@ def with_occupation(vacancies: DataFrame, min_similarity: float = 0.6) -> DataFr
     uses = word_uses(titled_words(vacancies, titles))
     profiles = materialize(lookup(uses, telling_words(uses), "word", "left_semi"), "profiles")
     summaries = materialize(_summaries(profiles), "summaries")
-    names = titles.select("base_title").distinct()
-    names = materialize(names.join(summaries.drop("draws"), "base_title", "left").fillna(0), "names")
+    names = titles.select("base_title").distinct().join(summaries, "base_title", "left")
+    names = materialize(names.drop("draws").fillna(0), "names")
 
     by_profile = materialize(_by_profile(profiles, summaries, min_similarity), "followed")
     unmatched = names.join(by_profile, "base_title", "left_anti")
@@ -82,7 +82,8 @@ def _by_profile(profiles: DataFrame, summaries: DataFrame, min_similarity: float
         for row in range(_ROWS)
         for words in range(1, _WORDS_PER_ROW + 1)
     ]
-    entries = summaries.select(_standing().alias("own"), F.explode(F.array(*buckets)).alias("bucket"))
+    bucket = F.explode(F.array(*buckets)).alias("bucket")
+    entries = summaries.select(_standing().alias("own"), bucket)
     heads = entries.groupBy("bucket").agg(F.min("own").alias("head"), F.count("*").alias("size"))
     met = lookup(entries, materialize(heads.filter("size > 1"), "heads"), "bucket")
     pairs = met.filter(F.col("own") != F.col("head")).select(

@@ -62,7 +62,7 @@ def most_similar(listed: DataFrame, limit: int = 5, quality: float = 0.96) -> Da
 
 
 def _similar_lists(lists: DataFrame, limit: int, quality: float) -> DataFrame:
-    """For each ``list``, the best ``other`` lists that were found, with the exact ``similarity``."""
+    """For each ``list``, the best ``other`` lists found, with their exact ``similarity``."""
     audited = materialize(lists.orderBy(F.xxhash64("list")).limit(_AUDITED_LISTS), "audited")
 
     def audited_sum(pairs: DataFrame) -> float:
@@ -78,7 +78,8 @@ def _similar_lists(lists: DataFrame, limit: int, quality: float) -> DataFrame:
     # A list that is still short of partners has only rare skills, so all of them are few.
     served = found.groupBy("list").count().filter(F.col("count") == limit)
     lonely = materialize(lists.join(served, "list", "left_anti"), "lonely")
-    return found.join(lonely, "list", "left_anti").union(_best(_every_partner(lonely, lists), limit))
+    exact = _best(_every_partner(lonely, lists), limit)
+    return found.join(lonely, "list", "left_anti").union(exact)
 
 
 def _best(pairs: DataFrame, limit: int) -> DataFrame:

@@ -210,5 +210,5 @@ class ParsedPages:
 
 
 def record_content(fields: Sequence[Field]) -> Column:
-    """A parsed record as JSON for the quarantine: as received if it failed a cast, else as typed."""
+    """A record as JSON for the quarantine: as received if it failed a cast, else as typed."""
     return F.coalesce("raw", F.to_json(F.struct(*[field.column for field in fields])))

@@ -56,4 +56,4 @@ def _update_shelf(
     lost, won = (latest["employer_id"][latest["held"]] for latest in (before, after))
     employers, which = np.unique(np.concatenate([lost, won]), return_inverse=True)
     change = np.bincount(which, np.repeat([-1, 1], [len(lost), len(won)])).astype(np.int64)
-    yield pd.DataFrame({"employer_id": employers[change != 0], "vacancy_count": change[change != 0]})
+    yield pd.DataFrame({"employer_id": employers, "vacancy_count": change})[change != 0]

@@ -48,7 +48,8 @@ def vacancy_ingest(responses: DataFrame, rates: DataFrame) -> StreamJob:
     def apply(draft: Transaction, batch: DataFrame) -> None:
         parsed = ParsedPages.of(over_all_cores(batch), VACANCY_FIELDS, first_by=None)
         checked = rules.check_vacancies(parsed.records, rates)
-        table.upsert(draft, with_income(checked.filter(rules.is_accepted()).select(*columns), rates))
+        accepted = checked.filter(rules.is_accepted()).select(*columns)
+        table.upsert(draft, with_income(accepted, rates))
         rejected = parsed.quarantine(checked.filter(~rules.is_accepted()), VACANCY_FIELDS)
         append_batch(draft, "quarantined_streamed_vacancies", rejected)
 

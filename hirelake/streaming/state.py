@@ -1,8 +1,8 @@
 """What streaming jobs remember between batches, and the tables that they keep up to date."""
 
 import math
-from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -37,7 +37,7 @@ def first_arrivals(stream: DataFrame, least_of: Sequence[str] = ()) -> DataFrame
 
 
 def thinned_out(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Of each few thousand rows, the last by ``order`` per key, so a hot key shuffles few of them."""
+    """Of every few thousand rows, each key's last by ``order``, so a hot key shuffles few."""
 
     def keep_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,7 +49,9 @@ def thinned_out(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return stream.mapInArrow(keep_last, stream.schema)
 
 
-def append_batch(draft: Transaction, name: str, rows: DataFrame, fan_in: int = _FAN_IN) -> DataFrame:
+def append_batch(
+    draft: Transaction, name: str, rows: DataFrame, fan_in: int = _FAN_IN
+) -> DataFrame:
     """Append to a table whose rows never change, and return the batch as it was stored.
 
     Whenever ``fan_in`` parts of one generation have gathered they are rewritten as one, so the
@@ -84,7 +86,11 @@ class KeyedTable:
         place = self.place.cast("double")
         batch = materialize(self.merge(batch), "batch")
         ranges = draft.notes.setdefault(f"ranges_of_{self.name}", {})
-        touched = self._touched(draft, ranges, batch.select(place.alias("place")), part_rows)
+        left_alone = ranges.keys() - _reached(ranges, batch.select(place.alias("place")))
+        small = {part for part, (*_, rows) in ranges.items() if 2 * rows < part_rows}
+        if len(small) >= _FAN_IN:
+            left_alone -= small
+        touched = [part for part in draft.parts(self.name) if part not in left_alone]
 
         size = batch.count() + sum(ranges.pop(part)[2] for part in touched if part in ranges)
         rows = self.merge(draft.read(self.name, touched).unionByName(batch)) if touched else batch
@@ -93,7 +99,8 @@ class KeyedTable:
         parts = draft.rewrite(self.name, touched, ranged.sortWithinPartitions(place))
 
         written = draft.read(self.name, parts)
-        extents = written.groupBy("_metadata.file_name").agg(F.min(place), F.max(place), F.count("*"))
+        files = written.groupBy("_metadata.file_name")
+        extents = files.agg(F.min(place), F.max(place), F.count("*"))
         by_file = {part.rpartition("/")[2]: part for part in parts}
         ranges |= {by_file[file]: extent for file, *extent in extents.collect()}
         return written
@@ -101,20 +108,18 @@ class KeyedTable:
     def read(self, warehouse: Snapshot) -> DataFrame:
         return warehouse.read(self.name)
 
-    def _touched(self, draft: Snapshot, ranges: dict, places: DataFrame, part_rows: int) -> list[str]:
-        """The files that may hold one of the places, and the small ones once they are many."""
-        if not ranges:
-            return draft.parts(self.name)
-        bounds = {b for low, high, _ in ranges.values() for b in (low, math.nextafter(high, math.inf))}
-        zones = Bucketizer(
-            splits=[-math.inf, *sorted(bounds), math.inf], inputCol="place", outputCol="zone"
-        )
-        met = sorted(least for _, least in zones.transform(places).groupBy("zone").min("place").collect())
-        small = {part for part, (*_, rows) in ranges.items() if 2 * rows < part_rows}
-
-        def is_touched(part: str) -> bool:
-            low, high, _ = ranges[part]
-            above = bisect_left(met, low)
-            return above < len(met) and met[above] <= high or len(small) >= _FAN_IN and part in small
 
-        return [part for part in draft.parts(self.name) if part not in ranges or is_touched(part)]
+def _reached(ranges: Mapping[str, Sequence[float]], places: DataFrame) -> set[str]:
+    """The parts whose range has one of the places. Only one between two bounds is collected."""
+    if not ranges:
+        return set()
+    bounds = {low for low, *_ in ranges.values()}
+    bounds |= {math.nextafter(high, math.inf) for _, high, _ in ranges.values()}
+    splits = [-math.inf, *sorted(bounds), math.inf]
+    zoned = Bucketizer(splits=splits, inputCol="place", outputCol="zone").transform(places)
+    met = sorted(least for _, least in zoned.groupBy("zone").min("place").collect())
+    return {
+        part
+        for part, (low, high, _) in ranges.items()
+        if bisect_left(met, low) < bisect_right(met, high)
+    }

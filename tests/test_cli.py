@@ -74,7 +74,7 @@ def test_one_command_crawls_and_loads_and_each_refresh_gets_new_rates(spark, tmp
     listing = [{"id": 1, "name": "Cook", "salary": salary}]
     publish(f"vacancies?{VACANCY_PARAMETERS}&employer_id=7", items=listing)
     publish("dictionaries", currency=[{"code": "USD", "rate": 0.5}])
-    live = ["--api", tmp_path.as_uri(), "--warehouse", str(tmp_path / "warehouse"), "--attempts", "1"]
+    live = ["--api", tmp_path.as_uri(), "--warehouse", str(tmp_path / "tables"), "--attempts", "1"]
     landing = ["--landing", str(tmp_path / "landing")]
     main(["reload", "--employers", "acme", *live, *landing])
     assert "Acme" in capsys.readouterr().out

@@ -119,7 +119,8 @@ def test_plain_text(spark):
         "<p></p>": "",
         "a<!-->b<!--->c<!---->d": "abcd",
         "?id=1&region=2&copy=3&notit; &copy;": "?id=1&region=2&copy=3&notit; ©",
-        f"&#{'9' * 5000};&#x{'f' * 5000};&#{'0' * 5000}65;&#0;&#xD800;": "\ufffd\ufffdA\ufffd\ufffd",
+        f"&#{'9' * 5000};&#x{'f' * 5000};&#{'0' * 5000}65;": "\ufffd\ufffdA",
+        "&#0;&#xD800;": "\ufffd\ufffd",
         None: None,
     }
     check(spark, "html string", markup.plain_text("html"), cases)

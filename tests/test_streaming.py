@@ -168,8 +168,9 @@ def test_an_upsert_replaces_only_the_files_that_it_touches(spark, tmp_path):
 
     def files_replaced(batch, ids):
         before = set(warehouse.snapshot().parts("latest"))
+        rows = literal_table(session, [(n, batch) for n in ids], "id bigint, batch int")
         with warehouse.transaction() as draft:
-            table.upsert(draft, literal_table(session, [(n, batch) for n in ids], "id long, batch int"))
+            table.upsert(draft, rows)
         expected.update(dict.fromkeys(ids, batch))
         assert rows_of(warehouse.read("latest")) == sorted(expected.items())
         return len(before - set(draft.parts("latest")))

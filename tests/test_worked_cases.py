@@ -44,8 +44,9 @@ def rates(**by_code):
 
 
 def download(response_id, when, **by_code):
-    body = json.dumps({"currency": [{"code": code, "rate": rate} for code, rate in by_code.items()]})
-    return {"response_id": response_id, "fetched_at": when, "body": body if by_code else "<html>"}
+    entries = [{"code": code, "rate": rate} for code, rate in by_code.items()]
+    body = json.dumps({"currency": entries}) if entries else "<html>"
+    return {"response_id": response_id, "fetched_at": when, "body": body}
 
 
 def response(response_id, request_id, page, when, items=(), pages=None, body=None):
@@ -133,7 +134,11 @@ CASES = {
                 seen(5, 4, at(3 * WEEK)),
             ]
         },
-        demand(0, 2, {"sql": 1}, None) + demand(1, 1, {"vba": 1}, {"sql": 1}) + demand(3, 1, {}, None),
+        [
+            *demand(0, 2, {"sql": 1}, None),
+            *demand(1, 1, {"vba": 1}, {"sql": 1}),
+            *demand(3, 1, {}, None),
+        ],
     ),
     # A reopened vacancy is active, and its nulls are not filled from older rows.
     "active_vacancies": (
@@ -155,7 +160,9 @@ CASES = {
                 for n, when in enumerate([at(1, -1), at(1), at(2), at(3)])
             ],
             "rate_pages": [
-                download(1, at(1), USD=0.25), download(2, at(2), USD=0), download(3, at(3), USD=None)
+                download(1, at(1), USD=0.25),
+                download(2, at(2), USD=0),
+                download(3, at(3), USD=None),
             ],
             "exchange_rate": rates(USD=0.5),
         },
@@ -176,7 +183,9 @@ CASES = {
             "vacancies": [vacancy(1, 100.0), vacancy(2), vacancy(3, 50.0, sal_currency="USD")],
             "exchange_rate": rates(USD=0.5),
             "rate_pages": [
-                download(1, at(24, -1)), download(2, at(24), USD=0.25), download(3, at(72), USD=None)
+                download(1, at(24, -1)),
+                download(2, at(24), USD=0.25),
+                download(3, at(72), USD=None),
             ],
         },
         [(MONDAY, 100, 0), (TUESDAY, 150, 1), (THURSDAY, 75, 1)],
@@ -189,7 +198,8 @@ CASES = {
             "vacancy_pages": [
                 response(1, 1, 0, at(0), [{"id": 1, "name": "job", "salary": {"gross": False}}]),
                 response(2, 1, 0, at(1), [{"id": 8}]),
-                response(3, 1, 1, at(0), [{"id": 2, "name": "job"}, {"id": 3, "name": []}, {"id": 4}]),
+                response(3, 1, 1, at(0), [{"id": 2, "name": "job"}, {"id": 3, "name": []}]),
+                response(5, 1, 2, at(0), [{"id": 4}]),
                 response(4, 2, 0, at(0), body=CHALLENGE),
             ],
         },
