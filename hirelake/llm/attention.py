@@ -49,6 +49,11 @@ class GatedAttention(NamedTuple):
                 weights -= rate * mean / (np.sqrt(square) + 1e-8)
         return model
 
+    @property
+    def is_fitted(self) -> bool:
+        """Whether the model has learnt from any bag."""
+        return bool(self.output.any())
+
     def predict(self, instances: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The chance of label 1 for each bag, and the attention of each instance within its bag."""
         *_, attention, _, chance = self._forward(instances, sizes)

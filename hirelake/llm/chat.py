@@ -27,6 +27,7 @@ _RENDERED = """part bigint, n_parts bigint, text string, roles array<string>,
     target_spans array<struct<start: bigint, end: bigint>>, n_turns bigint, n_merged bigint,
     n_relabelled bigint, n_inserted bigint, cost bigint"""
 _SUMMARY = "part bigint, routes array<struct<entry: string, exit: string, cost: bigint>>"
+_BORDERS = "part bigint, entry string, exit string"
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,8 @@ def format_chats(
     """
     ship_package()
     rules, template = rules or TurnRules(), template or ChatTemplate()
-    text = text_or_empty()
-    turns = turns.select("conv_id", "turn", "role", text.alias("text"), F.xxhash64(text).alias("lot"))
+    turns = turns.select("conv_id", "turn", "role", text_or_empty().alias("text"))
+    turns = turns.withColumn("lot", F.xxhash64("text"))
     ordered = OrderedGroups.of(turns, ["conv_id"], [F.asc_nulls_last("turn"), "role", "lot"])
     numbered = ordered.with_sums(running={"place": F.lit(1)}, totals={"length": F.lit(1)}).rows
     numbered = numbered.withColumns(
@@ -103,7 +104,7 @@ def _borders(parts: DataFrame, rules: TurnRules) -> DataFrame:
 
     summaries = _map_rows(parts, summarise, _SUMMARY).groupBy("conv_id")
     chats = summaries.agg(F.collect_list(F.struct("part", "routes")).alias("parts"))
-    return materialize(_map_rows(chats, settle, "part bigint, entry string, exit string"), "borders")
+    return materialize(_map_rows(chats, settle, _BORDERS), "borders")
 
 
 def _steps(part: dict, rules: TurnRules) -> list[Step]:

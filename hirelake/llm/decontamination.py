@@ -190,7 +190,7 @@ class _Partition:
             for row, key in zip(owners[window[known]].tolist(), probes[known].tolist()):
                 met.setdefault(row, set()).add(key)
         for row, keys in met.items():
-            first, last = (np.searchsorted(self._keys, list(keys), end) for end in ("left", "right"))
+            first, last = (self._keys.searchsorted(list(keys), end) for end in ("left", "right"))
             yield row, np.unique(self._items[places_of(last - first, first)])
 
     def _window_minima(

@@ -26,7 +26,7 @@ _SAMPLE_TASKS = 8
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """For each pair of characters, ln P(second | first, random) - ln P(second | first, ordinary)."""
+    """Per pair of characters, ln P(second | first, random) - ln P(second | first, ordinary)."""
 
     log_ratios: tuple[float, ...]
 
@@ -59,7 +59,7 @@ class RandomnessModel:
         pairs = _character_pairs(token)
         return let(
             constant_array(self.log_ratios, "double"),
-            lambda table: F.aggregate(pairs, F.lit(0.0), lambda total, at: total + F.get(table, at)),
+            lambda table: F.aggregate(pairs, F.lit(0.0), lambda total, at: total + table[at]),
         )
 
 

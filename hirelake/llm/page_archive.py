@@ -96,4 +96,5 @@ def _base32(sha1: str) -> Column:
 def _record_id(page_id: Column, url: Column) -> Column:
     """A name-based UUID, so that a revisit can refer to a record that another task writes."""
     name = F.md5(F.to_json(F.array(page_id.cast("string"), url, F.col("sha1"))))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

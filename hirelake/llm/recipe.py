@@ -34,4 +34,4 @@ def store_token_ids(
     spark = documents.sparkSession
     store = TokenStore(spark, folder or new_folder(spark, "token-ids"))
     stored = store.write(documents, vocabulary_path(TOKENIZER, tokenizer_dir), END_ID).read()
-    return stored.select("doc_id", "start", "n_tokens", ids_checksum("token_ids").alias("ids_crc32"))
+    return stored.withColumn("ids_crc32", ids_checksum("token_ids")).drop("token_ids")

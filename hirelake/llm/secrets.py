@@ -87,7 +87,7 @@ def _ends(span: Column) -> list[Column]:
 
 
 def _spans(text: Column, pattern: str, accepts: Callable[[Column], Column], order: int) -> Column:
-    """Place the accepted matches by adding up the lengths of all matches and of the gaps between."""
+    """Place the accepted matches by adding up the lengths of all matches and the gaps between."""
 
     def measure(match: Column) -> Column:
         return F.struct(F.length(match).alias("length"), accepts(match).alias("accepted"))

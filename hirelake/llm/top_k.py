@@ -125,7 +125,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _narrow(searches: DataFrame, tiles: _Tiles, open_bits: int) -> DataFrame:
-    """A search ``wanted`` so many of the 2**open_bits scores from ``low``. Find the last one's bin."""
+    """Find the bin of the ``wanted``-th highest score in the 2**open_bits values from ``low``."""
     shift = max(open_bits - _BIN_BITS, 0)
     bins = 2 ** (open_bits - shift)
 

@@ -41,7 +41,8 @@ def encode_record(headers: Mapping[str, str], block: bytes, level: int | None) -
     if level is None:
         return record
     packed = zlib.compress(record, level, wbits=-zlib.MAX_WBITS)
-    lengths = _TWO_NUMBERS.pack(len(_MEMBER_HEAD) + 2 * _TWO_NUMBERS.size + len(packed), len(record))
+    framing = len(_MEMBER_HEAD) + 2 * _TWO_NUMBERS.size
+    lengths = _TWO_NUMBERS.pack(framing + len(packed), len(record))
     trailer = _TWO_NUMBERS.pack(zlib.crc32(record), len(record))
     return b"".join([_MEMBER_HEAD, lengths, packed, trailer])
 

@@ -14,7 +14,8 @@ from tests.llm.corpus import documents_of, odd_rows, prose, with_clashing_column
 
 
 def benchmark_of(spark, items):
-    return with_clashing_columns(literal_table(spark, items, CORPUS_TABLES["benchmark"])).coalesce(1)
+    table = literal_table(spark, items, CORPUS_TABLES["benchmark"])
+    return with_clashing_columns(table).coalesce(1)
 
 
 def shingles(text):
@@ -25,10 +26,12 @@ def shingles(text):
 @pytest.mark.parametrize("block_bytes", [2**20, 30_000])
 def test_hits_equal_brute_force_for_items_and_documents_of_all_sizes(spark, block_bytes):
     draw = random.Random(0)
-    items = [(n, prose(("item", n), size)) for n, size in enumerate([5, 9, 13, 20, 37, 90, 700] * 3)]
+    sizes = [5, 9, 13, 20, 37, 90, 700] * 3
+    items = [(n, prose(("item", n), size)) for n, size in enumerate(sizes)]
     rows = []
     for n in range(150):
-        words, item = prose(n, draw.choice([0, 3, 200, 3000])).split(), draw.choice(items)[1].split()
+        words = prose(n, draw.choice([0, 3, 200, 3000])).split()
+        item = draw.choice(items)[1].split()
         place = draw.choice([0, len(words) // 3, len(words)])
         words[place:place] = item[: round(len(item) * draw.choice([0.3, 0.55, 0.7, 1, 1]))]
         rows.append((n, " ".join(words)))
@@ -46,8 +49,9 @@ def test_disguised_items_are_dropped_and_odd_rows_stay_unchanged(either_session)
     question = "What is the boiling point of water at sea level, in degrees?"
     disguised = "“WHAT is the boiling\n\npoint—of water (at sea\xa0level) in degrees”"
     items = [(1, question), (1, question), (None, "Two words"), (2, None), (3, ""), (4, "?!")]
-    dirty = [(50, f"{prose(1, 99)} {disguised}"), (None, question), (101, question), (51, "two words")]
-    clean = [*odd_rows(), (52, "these two words are fine"), (53, "what is the boiling point of oil")]
+    dirty = [(50, f"{prose(1, 99)} {disguised}"), (None, question), (101, question)]
+    dirty.append((51, "two words"))
+    clean = [*odd_rows(), (52, "two words are fine"), (53, "what is the boiling point of oil")]
     documents = with_clashing_columns(documents_of(either_session, [*clean, *dirty, dirty[0]]))
     hits = find_contamination(documents.coalesce(2), benchmark_of(either_session, items))
 

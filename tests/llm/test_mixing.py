@@ -33,7 +33,8 @@ def test_an_excess_is_shared_out_again_until_no_target_is_above_its_limit(spark,
     documents_of(spark, rows).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
     mixed = queries.source_mix(spark, str(tmp_path))
     totals = mixed.groupBy("source", "source_size", "target").agg(F.sum("taken"), F.max("copies"))
-    assert rows_of(totals) == [("a", 970, 510, 510, 1), ("b", 220, 660, 660, 3), ("c", 10, 30, 30, 3)]
+    expected = [("a", 970, 510, 510, 1), ("b", 220, 660, 660, 3), ("c", 10, 30, 30, 3)]
+    assert rows_of(totals) == expected
     assert "Sort" not in plan_of(mixed)
 
 

@@ -116,3 +116,4 @@ def test_held_out_documents_are_judged_right_and_never_learnt_from(spark, larger
 def test_without_labels_every_text_scores_a_half(spark, odd_documents):
     model = fit_quality_model(odd_documents, literal_table(spark, [], LABELS))
     assert rows_of(odd_documents.select(quality_score(model)).distinct()) == [(0.5,)]
+    assert not model.is_fitted

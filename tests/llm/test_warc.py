@@ -18,7 +18,8 @@ from hirelake.sources.tables import literal_table
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import with_clashing_columns
 
-BLOCKS = [b"", b"\r\n\r\nWARC/1.1\r\n\r\n", random.Random(0).randbytes(3_000_000), b"a" * 90_000, b"z"]
+NOISE = random.Random(0).randbytes(3_000_000)
+BLOCKS = [b"", b"\r\n\r\nWARC/1.1\r\n\r\n", NOISE, b"a" * 90_000, b"z"]
 
 
 def archive(level, blocks=BLOCKS):
@@ -61,7 +62,8 @@ def test_headers_may_be_folded_or_long_and_cannot_be_forged():
 
 
 def test_files_are_packed_by_size_and_unfinished_ones_ignored(tmp_path):
-    for name, size in {"a.warc": 90, "b.warc.gz": 50, "c.warc": 40, ".d.warc": 9, "e.txt": 9}.items():
+    sizes = {"a.warc": 90, "b.warc.gz": 50, "c.warc": 40, ".d.warc": 9, "e.txt": 9}
+    for name, size in sizes.items():
         (tmp_path / name).write_bytes(bytes(size))
     reader = WarcReader({"path": str(tmp_path), "maxPartitionBytes": "100"}, ["record_type"])
     planned = [[path.rpartition("/")[2] for path in part.paths] for part in reader.partitions()]
@@ -72,7 +74,8 @@ def test_files_are_packed_by_size_and_unfinished_ones_ignored(tmp_path):
 
 def test_pushed_filters_select_what_spark_would(spark, tmp_path):
     uris = [None, "http://a.example/1", "https://b.example/2", "http://b.example/3"]
-    rows = [(kind, uri, b"x" * n) for kind in ("resource", "metadata") for n, uri in enumerate(uris)]
+    kinds = ("resource", "metadata")
+    rows = [(kind, uri, b"x" * n) for kind in kinds for n, uri in enumerate(uris)]
     records = literal_table(spark, rows, "record_type string, target_uri string, payload binary")
     write_warc(records.coalesce(1), str(tmp_path), compression="none", maxFileBytes=500)
     assert len(list(tmp_path.glob("*.warc"))) > 2
