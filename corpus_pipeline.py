@@ -20,9 +20,9 @@ from hirelake.sources.scratch import materialize, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the classifier accepts. Without usable labels it accepts nothing."""
+    """Keep what the classifier accepts. Without any usable label, nothing is rejected."""
     model = recipe.quality_model(docs, corpus_table(spark, sf_dir, "labels"))
-    return keep_good_documents(docs, model)
+    return keep_good_documents(docs, model) if model.is_fitted else docs
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
