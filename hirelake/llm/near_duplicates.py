@@ -4,28 +4,22 @@
 2. Shingles are weighed. A text that shares too little with all others together needs no partner.
 3. The other texts are sampled and banded. Only their shared shingles are sampled, which can only
    raise the chance that two similar texts meet in a bucket.
-4. In each bucket, every text is verified against one central text. That settles a family of any
-   size with one comparison per member.
-5. Where a bucket still holds several classes, the texts outside its largest class are verified
-   against all texts of other classes. So no link that could join two classes goes untested.
+4. Candidates are verified by their exact weighted Jaccard similarity, and joined into classes.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.documents import text_digest, text_or_empty, wrap
+from hirelake.llm.linking import link_components, shuffled_lookup
 from hirelake.llm.tfidf import shared_shingle_vectors
-from hirelake.llm.weighted_minhash import band_keys, common_weight
-from hirelake.operators.components import connected_components
+from hirelake.llm.weighted_minhash import band_keys
 from hirelake.operators.groups import first_per_key
 from hirelake.operators.joins import Lookup, is_small, lookup
 from hirelake.sources.scratch import materialize
 
-# Two sets of texts in one bucket are compared in tiles with about this many on a side.
-_TILE_TEXTS = 256
-
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -72,7 +66,7 @@ class NearDuplicates:
         nodes = vectors.withColumns({"buckets": keys, "node": F.monotonically_increasing_id()})
         nodes = materialize(nodes, "vectors")
 
-        linked = nodes.select("node", "digest").join(_components(nodes, threshold), "node")
+        linked = nodes.select("node", "digest").join(link_components(nodes, threshold), "node")
         return cls(documents, rows, materialize(_members(texts, linked), "members"))
 
     def classes(self) -> DataFrame:
@@ -111,72 +105,6 @@ def _distinct_texts(documents: DataFrame, repeated: DataFrame) -> DataFrame:
     return single.union(texts.join(F.broadcast(repeated), "digest", "left_semi").distinct())
 
 
-def _components(nodes: DataFrame, threshold: float) -> DataFrame:
-    """The ``component`` of each ``node`` that has a verified link."""
-    entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "total", "shared")
-    centre = F.max_by("node", F.col("shared") / F.col("total")).alias("centre")
-    buckets = entries.groupBy("bucket").agg(centre, F.count("*").alias("size"))
-    buckets = materialize(buckets.filter("size > 1"), "buckets")
-    entries = materialize(_shuffled_lookup(entries, buckets, "bucket"), "entries")
-
-    spokes = entries.filter(F.col("node") != F.col("centre")).select("centre", "node")
-    links = _verified(spokes, nodes, threshold)
-    components = connected_components(links)
-    bridges = _verified(_pairs_across_classes(entries, components, threshold), nodes, threshold)
-    return components if bridges.isEmpty() else connected_components(links.union(bridges))
-
-
-def _pairs_across_classes(entries: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that share a bucket but no class, and whose weights leave room for a link."""
-    # A centre has met its whole bucket already.
-    others = entries.filter((F.col("node") != F.col("centre")) & (F.col("size") > 2))
-    others = others.join(components, "node", "left").select(
-        "bucket", "node", "total", "shared", F.coalesce("component", "node").alias("class")
-    )
-    sizes = others.groupBy("bucket", "class").count()
-    mixed = sizes.groupBy("bucket").agg(
-        F.max_by("class", "count").alias("largest"),
-        F.ceil(F.sum("count") / _TILE_TEXTS).alias("columns"),
-        F.ceil((F.sum("count") - F.max("count")) / _TILE_TEXTS).alias("rows"),
-    )
-    mixed = materialize(mixed.filter(F.col("rows") > 0), "buckets")
-    is_outside = (F.col("class") != F.col("largest")).alias("is_outside")
-    texts = Lookup(entries, mixed, "bucket", broadcast=False).join(others, mixed)
-    texts = texts.withColumn("text", F.struct("node", "total", "shared", "class", is_outside))
-
-    def tiled(side: DataFrame, own: str, every: str, name: str) -> DataFrame:
-        return side.select(
-            "bucket",
-            F.pmod(F.xxhash64("node"), own).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every),
-            F.col("text").alias(name),
-        )
-
-    outside = tiled(texts.filter("text.is_outside"), "rows", "columns", "one")
-    met = outside.join(tiled(texts, "columns", "rows", "other"), ["bucket", "rows", "columns"])
-    one, other = F.col("one"), F.col("other")
-    best_case = _jaccard(F.least(one["shared"], other["shared"]), one["total"], other["total"])
-    once = ~other["is_outside"] | (one["class"] < other["class"])
-    return met.filter(once & (best_case >= threshold)).select("one.node", "other.node")
-
-
-def _verified(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of nodes whose weighted Jaccard similarity reaches the threshold."""
-    ends = pairs.toDF("a", "b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-    loaded = pairs = materialize(ends.distinct(), "pairs")
-    if pairs.isEmpty():
-        return pairs
-    for end in pairs.columns:
-        vectors = nodes.select("node", "total", "vector").toDF(end, f"total_{end}", f"vector_{end}")
-        needed = pairs.select(end)
-        if is_small(needed):
-            vectors = vectors.join(F.broadcast(needed), end, "left_semi")
-        loaded = Lookup(pairs, vectors, end, broadcast=False).join(loaded, vectors)
-    common = common_weight("vector_a", "vector_b")
-    similar = _jaccard(common, F.col("total_a"), F.col("total_b")) >= threshold
-    return materialize(loaded.filter(similar).select("a", "b"), "links")
-
-
 def _members(texts: DataFrame, linked: DataFrame) -> DataFrame:
     texts = texts.join(linked, "digest", "left").filter("copies > 1 or component is not null")
     texts = materialize(texts, "texts")
@@ -184,16 +112,8 @@ def _members(texts: DataFrame, linked: DataFrame) -> DataFrame:
     in_family = texts.filter(F.col("component").isNotNull())
     leaders = materialize(in_family.groupBy("component").agg(F.min(rank).alias("leader")), "leaders")
     only_copied = texts.filter(F.col("component").isNull()).withColumn("leader", rank)
-    led = _shuffled_lookup(in_family, leaders, "component").unionByName(only_copied)
+    led = shuffled_lookup(in_family, leaders, "component").unionByName(only_copied)
     contenders = F.when(F.col("leader.digest") == F.col("digest"), F.col("contenders")).otherwise(0)
     return led.select(
         "digest", F.col("leader.first_id").alias("class_id"), contenders.alias("contenders")
     )
-
-
-def _shuffled_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    return Lookup(rows, table, key, broadcast=False).join(rows, table)
-
-
-def _jaccard(common: Column, one_total: Column, other_total: Column) -> Column:
-    return common / (one_total + other_total - common)

@@ -3,6 +3,7 @@
 The hashes come from improved consistent weighted sampling (Ioffe, ICDM 2010).
 """
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -34,17 +35,23 @@ def band_keys(vector: Column | str, bands: int, band_rows: int) -> Column:
 def common_weight(left: Column | str, right: Column | str) -> Column:
     """Over the shingles that two non-empty vectors share, the sum of the smaller weight."""
 
-    def common(one: np.ndarray, other: np.ndarray) -> int:
-        places = np.searchsorted(other["shingle"], one["shingle"]).clip(max=len(other) - 1)
-        both = other["shingle"][places] == one["shingle"]
-        return int(np.minimum(one["weight"], other["weight"][places])[both].sum())
-
     @F.arrow_udf("bigint")
-    def weigh(ones: pa.Array, others: pa.Array) -> pa.Array:
-        sides = [(np.frombuffer(blob.as_py(), TERM) for blob in side) for side in (ones, others)]
-        return pa.array(map(common, *sides), pa.int64())
+    def common(ones: pa.Array, others: pa.Array) -> pa.Array:
+        sums = [np.minimum(own["weight"], theirs).sum() for own, theirs in _aligned(ones, others)]
+        return pa.array(sums, pa.int64())
+
+    return common(left, right)
+
+
+def surplus_shingles(left: Column | str, right: Column | str) -> Column:
+    """The shingles that weigh more in the left of two non-empty vectors than in the right."""
 
-    return weigh(left, right)
+    @F.arrow_udf("array<bigint>")
+    def surplus(ones: pa.Array, others: pa.Array) -> pa.Array:
+        found = [own["shingle"][own["weight"] > theirs] for own, theirs in _aligned(ones, others)]
+        return pa.array([each.view(np.int64) for each in found], pa.list_(pa.int64()))
+
+    return surplus(left, right)
 
 
 def weighted_samples(terms: np.ndarray, count: int) -> np.ndarray:
@@ -64,6 +71,14 @@ def weighted_samples(terms: np.ndarray, count: int) -> np.ndarray:
     return samples
 
 
+def _aligned(ones: pa.Array, others: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each first vector, and the weights that its shingles have in the second."""
+    for blobs in zip(ones, others):
+        one, other = (np.frombuffer(blob.as_py(), TERM) for blob in blobs)
+        nearest = other.take(np.searchsorted(other["shingle"], one["shingle"]), mode="clip")
+        yield one, np.where(nearest["shingle"] == one["shingle"], nearest["weight"], 0)
+
+
 def _uniforms(shingles: np.ndarray, count: int) -> np.ndarray:
     """Five numbers in (0, 1) per sample and shingle, the same whichever vector has the shingle."""
     mixed = scramble(shingles)
