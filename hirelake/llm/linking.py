@@ -95,6 +95,8 @@ def _split(
     no more in common than either has with the centre, which rules most outsiders out.
     """
     centres = _with_class(nodes, components).groupBy(F.col("class").alias("largest")).agg(_centre())
+    # Stored, so that a tie between centres is not settled anew by a retried task.
+    centres = materialize(centres, "centres")
     near = materialize(contested.select("largest", "node").distinct(), "near")
     pairs = shuffled_lookup(near, centres, "largest").select("node", "centre").toDF("a", "b")
     compared = _with_vectors(materialize(pairs, "pairs"), nodes).select(

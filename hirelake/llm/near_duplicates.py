@@ -110,7 +110,7 @@ def _members(texts: DataFrame, linked: DataFrame) -> DataFrame:
     texts = materialize(texts, "texts")
     rank = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "digest")
     in_family = texts.filter(F.col("component").isNotNull())
-    leaders = materialize(in_family.groupBy("component").agg(F.min(rank).alias("leader")), "leaders")
+    leaders = in_family.groupBy("component").agg(F.min(rank).alias("leader"))
     only_copied = texts.filter(F.col("component").isNull()).withColumn("leader", rank)
     led = shuffled_lookup(in_family, leaders, "component").unionByName(only_copied)
     contenders = F.when(F.col("leader.digest") == F.col("digest"), F.col("contenders")).otherwise(0)

@@ -18,7 +18,7 @@ _TERMS_AT_ONCE = 128
 
 
 def band_keys(vector: Column | str, bands: int, band_rows: int) -> Column:
-    """A key per band of samples. Two vectors of similarity s share each with chance s**band_rows."""
+    """A key per band of samples. Vectors of similarity s share each with chance s**band_rows."""
 
     def keys_of(blob: bytes) -> np.ndarray:
         samples = weighted_samples(np.frombuffer(blob, TERM), bands * band_rows)
@@ -55,7 +55,7 @@ def surplus_shingles(left: Column | str, right: Column | str) -> Column:
 
 
 def weighted_samples(terms: np.ndarray, count: int) -> np.ndarray:
-    """Hashes of ``count`` consistent samples (shingle, level) from a vector with positive weights."""
+    """Hashes of ``count`` consistent samples (shingle, level) from a vector of positive weights."""
     best, samples = np.full(count, np.inf, np.float32), np.zeros(count, np.uint64)
     each = np.arange(count)
     for start in range(0, len(terms), _TERMS_AT_ONCE):
