@@ -2,7 +2,7 @@
 
 A source's target is met by whole passes over it, plus the documents whose hash lies under a
 threshold. The threshold comes from a histogram of sizes by source and hash bucket, of which only
-the bucket on the boundary is refined. Documents are never sorted, and only three narrow columns
+the bucket on the boundary is refined. Documents are never sorted, and only four narrow columns
 of them are kept between the steps. Sources are rows of a table, so there may be any number.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm.documents import text_or_empty, wrap
-from hirelake.operators.joins import lookup
+from hirelake.operators.joins import Lookup, lookup
 from hirelake.operators.ordering import number_rows
 from hirelake.sources.scratch import materialize
 
@@ -46,6 +46,7 @@ class Mix:
     plan: DataFrame
     budgets: tuple[float, ...]
     seed: int
+    _lots: DataFrame
 
     @classmethod
     def of(
@@ -68,37 +69,40 @@ class Mix:
         one listed twice has the sum. Null sizes are 0, and such documents are drawn like the rest.
         """
         size = word_count() if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-        lots = documents.select("source", _lot(seed).alias("lot"), size.alias("size"))
+        lots = documents.select("doc_id", "source", _lot(seed).alias("lot"), size.alias("size"))
         lots = materialize(lots, "lots")
-        given = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
+        weight = F.sum(F.nanvl(F.col("weight").cast("double"), F.lit(0.0))).alias("weight")
+        given = weights.groupBy("source").agg(weight)
         totals = lots.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = totals.join(given, totals.source.eqNullSafe(given.source), "left").select(
             totals.source, "source_size", F.greatest("weight", F.lit(0.0)).alias("weight")
         )
         budgets = tuple(dict.fromkeys(map(float, budgets)))
         targets = _targets(materialize(sources, "sources"), budgets, max_passes)
-        return cls(_with_thresholds(targets, lots), budgets, seed)
+        return cls(_with_thresholds(targets, lots), budgets, seed, lots)
 
-    def decide(self, documents: DataFrame, budget: float | None = None) -> DataFrame:
-        """Per input row: the ``row`` as a struct, ``source_size``, ``target`` and ``copies``.
+    def ledger(self, budget: float | None = None) -> DataFrame:
+        """Per planned row: doc_id, source, size, its hash ``lot``, source_size, target and copies.
 
-        The budget is the first by default. Rows of sources that the plan lacks are left out.
+        The budget is the first by default. No text is read again.
         """
+        decided = self._with_copies(self._lots, budget)
+        return decided.select("doc_id", "source", "size", "lot", "source_size", "target", "copies")
+
+    def apply(self, documents: DataFrame, budget: float | None = None) -> DataFrame:
+        """Every row, unchanged, as often as it is taken. Sources that the plan lacks are not."""
+        rows = wrap(documents, source=F.col("source"), lot=_lot(self.seed))
+        repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
+        return self._with_copies(rows, budget).select("row", repeats).select("row.*")
+
+    def _with_copies(self, rows: DataFrame, budget: float | None) -> DataFrame:
         budget = self.budgets[0] if budget is None else budget
         if budget not in self.budgets:
             raise ValueError(f"the mix was planned for the budgets {self.budgets}, not {budget}")
         plan = self.plan.filter(F.col("budget") == budget)
-        rows = wrap(documents, source=F.col("source"), lot=_lot(self.seed))
         copies = F.col("passes") + (F.col("lot") < F.col("threshold")).cast("int")
-        return lookup(rows, plan, "source", null_safe=True).select(
-            "row", "source_size", "target", copies.alias("copies")
-        )
-
-    def apply(self, documents: DataFrame, budget: float | None = None) -> DataFrame:
-        """The mixed corpus: every row, unchanged, as often as it is taken."""
-        decided = self.decide(documents, budget)
-        repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-        return decided.select("row", repeats).select("row.*")
+        planned = Lookup(self._lots, plan, "source").join(rows, plan, null_safe=True)
+        return planned.withColumn("copies", copies)
 
 
 def _lot(seed: int) -> Column:

@@ -9,7 +9,6 @@ from hirelake.llm.chat import format_chats
 from hirelake.llm.decontamination import contamination_report, find_contamination
 from hirelake.llm.documents import corpus_table, text_or_empty
 from hirelake.llm.markov import RandomnessModel, labelled_samples
-from hirelake.llm.mixing import word_count
 from hirelake.llm.near_duplicates import NearDuplicates
 from hirelake.llm.page_archive import archive_inventory, archive_pages
 from hirelake.llm.quality import ACCEPT_FROM, is_held_out, quality_score
@@ -32,17 +31,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, its source's size and target, and the words that the mix takes."""
-    documents = corpus_table(spark, data_dir, "documents")
-    decided = recipe.source_mix(documents).decide(documents)
-    return decided.withColumn("size", once(word_count("row.text"))).select(
-        "row.doc_id",
-        "size",
-        "source_size",
-        "target",
-        (F.col("size") * F.col("copies")).alias("taken"),
-        "row.source",
-        "copies",
-    )
+    ledger = recipe.source_mix(corpus_table(spark, data_dir, "documents")).ledger()
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return ledger.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def nearest_vectors(

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.llm import mixing, queries
+from hirelake.llm import queries
 from hirelake.llm.mixing import Mix, cyclic_weights, word_count
 from hirelake.sources.tables import literal_table
 from tests.compare import plan_of, rows_of, values_of
@@ -45,17 +45,13 @@ def test_thresholds_take_what_sorting_by_hash_would_and_are_nested(at_scale):
     documents = documents_of(at_scale, rows).coalesce(2)
     weights = literal_table(at_scale, [("hot", 1.0), ("cold", 2.0), (None, 1.0)], WEIGHTS)
     mix = Mix.of(documents, weights, budgets=(0.3, 1.0))
-
-    def decided(budget):
-        rows = mix.decide(documents, budget).select("row.*", "target", "copies")
-        described = rows.withColumns({"lot": mixing._lot(0), "words": word_count()})
-        return described.toPandas().sort_values("lot", ignore_index=True)
-
-    small, large = decided(0.3), decided(1.0)
+    small, large = (mix.ledger(budget).orderBy("lot").toPandas() for budget in mix.budgets)
+    applied = Counter(row.doc_id for row in mix.apply(documents, 1.0).collect())
+    assert applied == Counter(dict(zip(large.doc_id, large.copies)))
     assert (small.copies <= large.copies).all()
     for chosen in (small, large):
         for _, source in chosen.groupby("source", dropna=False):
-            queue = np.concatenate([[0], np.tile(source.words, 3)]).cumsum()
+            queue = np.concatenate([[0], np.tile(source["size"], 3)]).cumsum()
             taken = np.arange(3 * len(source)) < np.abs(queue - source.target.iloc[0]).argmin()
             assert source.copies.tolist() == taken.reshape(3, -1).sum(axis=0).tolist()
 
