@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from hirelake.functions.logic import all_of
 from hirelake.operators.skew import HotKeys
+from hirelake.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.hirelake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -51,9 +52,11 @@ def lookup(
 
     A table measured to be small is broadcast. Otherwise the join shuffles, with each hot key
     split over several tasks. ``how`` is inner, left, left_semi or left_anti, and ``null_safe``
-    lets null keys match each other. The table is evaluated once more for the measurement, so
-    materialize it first if it is costly.
+    lets null keys match each other. A table that takes more than a scan to compute is stored
+    first, since it is read for the measurement too.
     """
+    if not _is_scan(table):
+        table = materialize(table, "lookup")
     return Lookup(rows, table, on).join(rows, table, how, null_safe=null_safe)
 
 
@@ -98,6 +101,14 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def _is_scan(table: DataFrame) -> bool:
+    """Whether the frame is one source, at most filtered, projected or exploded."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter", "Generate"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def _bytes_on_disk(table: DataFrame) -> int | None:
     """The planner's figure for the columns' share of their files; None unless it is a bare scan."""
     plan = table._jdf.queryExecution().optimizedPlan()

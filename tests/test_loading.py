@@ -102,6 +102,8 @@ def test_a_second_load_continues_the_keys_and_refuses_stored_urls(warehouse, lan
         ingest.load_vacancies(draft, landed.vacancy_pages)
     keys = draft.read("vacancies").select("vac_id", "vac_outid")
     assert rows_of(keys) == [(1, 2), (2, 6), (3, 6)]
+    draft.append("vacancies", draft.read("vacancies"))
+    assert draft.read("vacancies").count() == 6
 
 
 @pytest.fixture

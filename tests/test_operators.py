@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -52,6 +53,19 @@ def test_lookup_matches_hot_keys_of_a_wider_type(at_scale):
     assert rows_of(lookup(rows, table, "key")) == rows_of(rows.join(table, "key"))
 
 
+def test_a_stored_table_is_measured_once_and_a_large_one_not_at_all(spark, at_scale, tmp_path):
+    spark.range(100).write.parquet(folder := str(tmp_path / "table"))
+    with patch("hirelake.operators.joins._measure", return_value=800) as measure:
+        assert not is_small(at_scale.read.parquet(folder))
+        assert all(is_small(spark.read.parquet(folder).toDF("key")) for _ in range(3))
+    assert measure.call_count == 1
+
+
+def test_lookup_computes_a_costly_table_only_once(spark):
+    counts = skewed(spark).groupBy("key").count()
+    assert "Aggregate" not in plan_of(lookup(skewed(spark), counts, "key"))
+
+
 def test_lookup_splits_a_hot_key_over_tasks(at_scale):
     table = at_scale.range(100).toDF("key")
     assert largest_task_share(skewed(at_scale).join(table, "key", "left")) >= 0.6
