@@ -74,6 +74,8 @@ def register_warc(spark: SparkSession) -> None:
     """Make the format known to a session, and turn on filter pushdown for Python sources there."""
     ship_package()
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks Python sources up in the thread's active session, which a new thread lacks.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcSource)
 
 
