@@ -31,8 +31,8 @@ ODD_TEXTS = [
     "one",
     "  two  spaces   three ",
     "it's  <|endoftext|> <s> </s><unk> isn't\r\n\r\n x",
-    "no\xa0 break  wide　 ▁ mark▁▁ \x85 nul\x00 end",
-    "Éclair ÉCLAIR naïve Привет, мир! 你好，世界 🚀🧑‍🚀 é ﷽ 𝔘",
+    "no\xa0 break\u2003 wide\u3000 ▁ mark▁▁ \x85 nul\x00 end",
+    "Éclair ÉCLAIR naïve Привет, мир! 你好，世界 🚀🧑\u200d🚀 e\u0301 ﷽ 𝔘",
     "x" * 30_000,
     " " * 70 + "indented",
     prose("long", 40_000),

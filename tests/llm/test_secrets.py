@@ -19,8 +19,8 @@ from tests.llm.corpus import documents_of, odd_rows, with_clashing_columns
 
 HEX = "0123456789abcdef" * 2
 PIECES = [
-    *" \n\"':=-🚀é", "  ", "token", "PassWord", "api_key", "APIKEY", "ſecret", "toKen", "AKIA",
-    "ABCDEF12", "abc1234", HEX, HEX[:31], "token = ", "secret:'",
+    *" \n\"':=-🚀é", "  ", "token", "PassWord", "api_key", "APIKEY", "ſecret", "to\u212aen",
+    "AKIA", "ABCDEF12", "abc1234", HEX, HEX[:31], "token = ", "secret:'",
 ]
 SAMPLES = "sample string, is_random boolean"
 
@@ -32,7 +32,8 @@ def base_spans(text):
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
     }
-    spans = sorted(((kind, *m.span()) for kind in found for m in found[kind]), key=lambda s: s[1])
+    spans = [(kind, *match.span(match.lastindex or 0)) for kind in found for match in found[kind]]
+    spans.sort(key=lambda span: span[1])
     return [len(each) for each in found.values()], ",".join("%s:%d:%d" % span for span in spans)
 
 
@@ -81,8 +82,9 @@ def test_unseen_keys_are_found_and_ordinary_identifiers_are_not(spark, model):
 
 def test_the_model_adds_only_what_no_rule_covers(spark, model):
     key = "q7ZxK2vB9mWj4TgY8pLc3RfN"
-    texts = {f"é {key}.": "random:2:26", f"token: {key}": "assign:0:31", None: ""}
+    texts = {f"é {key}.": "random:2:26", f"token: {key}": "assign:7:31", None: ""}
     texts[f"{HEX}Z{key}"] = "hex:0:32,random:0:57"
+    texts[f'Secret="{HEX}"'] = "assign:8:40,hex:8:40"
     spans = spans_as_text(secret_spans("t", model))
     assert values_of(spark, "t string", [(text,) for text in texts], spans) == list(texts.values())
 

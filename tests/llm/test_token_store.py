@@ -23,7 +23,8 @@ def encoded(name, rows):
 
 @pytest.fixture(scope="module")
 def rows():
-    draw, pieces = random.Random(0), [*"   \n\r\t\xa0 \x85aé.,1好", "the", "'s", "<|endoftext|>"]
+    draw = random.Random(0)
+    pieces = [*"   \n\r\t\xa0\u2003\x85aé.,1好", "the", "'s", "<|endoftext|>"]
     mixed = [(n, "".join(draw.choices(pieces, k=40)) + prose(n, 40)) for n in range(200, 2200)]
     return draw.sample([*odd_rows(), *mixed], len(odd_rows()) + len(mixed))
 
