@@ -71,15 +71,15 @@ def _similar_lists(lists: DataFrame, limit: int, quality: float) -> DataFrame:
     goal = quality * audited_sum(_best(_every_partner(audited, lists), limit))
     orders = _FIRST_ORDERS
     found = materialize(_best(_neighbours(lists, 0, orders, limit), limit), "found")
+    # A list that is still short of partners has only rare skills, so all its partners are few.
+    served = found.groupBy("list").count().filter(F.col("count") == limit)
+    lonely = materialize(lists.join(served, "list", "left_anti"), "lonely")
+    found = materialize(_best(found.union(_every_partner(lonely, lists)), limit), "found")
+
     while audited_sum(found) < goal - 1e-9:
         further = _neighbours(lists, orders, 2 * orders, limit)
         found, orders = materialize(_best(found.union(further), limit), "found"), 2 * orders
-
-    # A list that is still short of partners has only rare skills, so all of them are few.
-    served = found.groupBy("list").count().filter(F.col("count") == limit)
-    lonely = materialize(lists.join(served, "list", "left_anti"), "lonely")
-    exact = _best(_every_partner(lonely, lists), limit)
-    return found.join(lonely, "list", "left_anti").union(exact)
+    return found
 
 
 def _best(pairs: DataFrame, limit: int) -> DataFrame:
