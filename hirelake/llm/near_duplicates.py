@@ -8,6 +8,7 @@
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,10 +62,9 @@ class NearDuplicates:
         texts = materialize(texts, "texts")
         count, size = texts.agg(F.count("*"), F.sum("size")).first()
         distinct = _distinct_texts(documents, texts.filter("copies > 1").select("digest"))
-        vectors = shared_shingle_vectors(distinct, count, size or 0, shingle_words, threshold)
-        keys = band_keys("vector", bands, band_rows)
-        nodes = vectors.withColumns({"buckets": keys, "node": F.monotonically_increasing_id()})
-        nodes = materialize(nodes, "vectors")
+        keys = partial(band_keys, bands=bands, band_rows=band_rows)
+        nodes = shared_shingle_vectors(distinct, count, size or 0, shingle_words, threshold, keys)
+        nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
         linked = nodes.select("node", "digest").join(link_components(nodes, threshold), "node")
         return cls(documents, rows, materialize(_members(texts, linked), "members"))

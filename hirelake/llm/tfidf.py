@@ -9,7 +9,7 @@ once and never shuffled; what moves is about ten bytes per shingle, in arrays.
 
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -43,7 +43,12 @@ _ANSWERS = pa.schema({"block": pa.int64(), "is_ledger": pa.bool_(), "body": pa.b
 
 
 def shared_shingle_vectors(
-    texts: DataFrame, text_count: int, text_bytes: int, width: int, least_share: float
+    texts: DataFrame,
+    text_count: int,
+    text_bytes: int,
+    width: int,
+    least_share: float,
+    buckets_of: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
     """Weigh distinct texts, given as ``digest`` and ``text`` with their number and total size.
 
@@ -51,8 +56,9 @@ def shared_shingle_vectors(
     lies between 1 and 2 at any corpus size. An unbounded one would let the few words in which the
     members of a very large family differ outweigh everything that they share.
 
-    Returns ``digest``, the ``total`` weight, the weight ``shared`` with any other text, and the
-    ``vector`` of those shared shingles as sorted ``TERM`` entries. Texts that share less than
+    Returns ``digest``, the ``total`` weight, the weight ``shared`` with any other text, the
+    ``vector`` of those shared shingles as sorted ``TERM`` entries, and the ``buckets`` of that
+    vector; computing them here spares each task a second Python process. Texts that share less than
     ``least_share`` of their weight are left out, as their similarity to any text is lower still.
     """
     ship_package()
@@ -67,10 +73,12 @@ def shared_shingle_vectors(
         return _total_range(received, text_count)
 
     def weigh(received: pa.Table) -> pa.Table:
-        return _weigh_block(received, least_share)
+        weighed = _weigh_block(received, least_share)
+        buckets = [buckets_of(np.frombuffer(blob.as_py(), TERM)) for blob in weighed["vector"]]
+        return weighed.append_column("buckets", pa.array(buckets, pa.list_(pa.int64())))
 
     answers = messages.groupBy("to").applyInArrow(total, from_arrow_schema(_ANSWERS))
-    schema = "digest binary, total bigint, shared bigint, vector binary"
+    schema = "digest binary, total bigint, shared bigint, vector binary, buckets array<bigint>"
     return answers.groupBy("block").applyInArrow(weigh, schema)
 
 

@@ -67,6 +67,9 @@ class WordMemo:
         results = self._results.take(places).take(coded.indices)
         while self._words.nbytes + self._results.nbytes > self._max_bytes:
             self._forget_least_used()
+        # Workers outlive their tasks, and the allocators would keep all that was ever in use.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         return results
 
     def _forget_least_used(self) -> None:

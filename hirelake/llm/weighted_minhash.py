@@ -17,19 +17,11 @@ from hirelake.llm.tfidf import TERM
 _TERMS_AT_ONCE = 128
 
 
-def band_keys(vector: Column | str, bands: int, band_rows: int) -> Column:
+def band_keys(terms: np.ndarray, bands: int, band_rows: int) -> np.ndarray:
     """A key per band of samples. Vectors of similarity s share each with chance s**band_rows."""
-
-    def keys_of(blob: bytes) -> np.ndarray:
-        samples = weighted_samples(np.frombuffer(blob, TERM), bands * band_rows)
-        placed = scramble(samples + np.arange(len(samples), dtype=np.uint64))
-        return placed.reshape(bands, band_rows).sum(axis=1).view(np.int64)
-
-    @F.arrow_udf("array<bigint>")
-    def keys(vectors: pa.Array) -> pa.Array:
-        return pa.array([keys_of(blob.as_py()) for blob in vectors], pa.list_(pa.int64()))
-
-    return keys(vector)
+    samples = weighted_samples(terms, bands * band_rows)
+    placed = scramble(samples + np.arange(len(samples), dtype=np.uint64))
+    return placed.reshape(bands, band_rows).sum(axis=1).view(np.int64)
 
 
 def common_weight(left: Column | str, right: Column | str) -> Column:
