@@ -3,8 +3,8 @@
 Queries and candidates are dealt into blocks, and a task scores one block of each, a tile. Each
 pass scores every tile and counts, per query, the scores in the bins of an interval that holds its
 kth highest. The summed counts narrow the interval to one bin, until it is a single value. A last
-pass keeps the scores from that value up. Scores are never stored, shuffled or sorted in bulk, and
-neither side is collected or broadcast.
+pass keeps the scores from that value up. Scores are never stored, shuffled or sorted in bulk.
+Queries that are measured to be few are broadcast, and the candidates then stay where they lie.
 """
 
 import math
@@ -40,6 +40,7 @@ def top_k_by_inner_product(
     skip_own_id: bool = True,
     query_block_rows: int = 1024,
     candidate_block_rows: int = 8192,
+    broadcast_bytes: int = 16 * 2**20,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: query_id, rank, vec_id and score.
 
@@ -64,7 +65,9 @@ def top_k_by_inner_product(
         F.lit(k).cast("bigint").alias("wanted"),
     )
     searches = materialize(searches, "searches")
-    search_count, widest = searches.agg(F.count("*"), F.max(-F.col("low"))).first()
+    search_count, search_bytes, widest = searches.agg(
+        F.count("*"), F.sum(8 * (F.size("vector") + len(searches.columns))), F.max(-F.col("low"))
+    ).first()
     if widest == _LARGEST_SCORE:
         raise ValueError("the vectors are too long for their scores to fit into 64 bits")
 
@@ -73,6 +76,7 @@ def top_k_by_inner_product(
         max(1, math.ceil(search_count / query_block_rows)),
         max(1, math.ceil(candidate_count / candidate_block_rows)),
         skip_own_id,
+        broadcast=(search_bytes or 0) <= broadcast_bytes,
     )
     open_bits = (2 * (widest or 0)).bit_length()
     while open_bits:
@@ -91,6 +95,7 @@ class _Tiles:
     query_blocks: int
     candidate_blocks: int
     skip_own_id: bool
+    broadcast: bool
 
     def score(self, searches: DataFrame, digest: Callable[..., dict], schema: str) -> DataFrame:
         """Score everything. ``digest`` turns some searches, the ids and their scores into rows."""
@@ -100,6 +105,15 @@ class _Tiles:
             strips = _strips(some_searches, some_candidates.sort_by("vec_id"), skip_own_id)
             return pa.concat_tables(pa.table(digest(*strip)) for strip in strips).combine_chunks()
 
+        if self.broadcast:
+            shared = searches.sparkSession.sparkContext.broadcast(searches.toArrow())
+
+            def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    yield from score_tile(shared.value, pa.table(batch)).to_batches()
+
+            return self.candidates.mapInArrow(score_batches, schema)
+
         def one_of(blocks: int) -> Column:
             # Both sides are read from stored files, so a retried task deals its rows alike.
             return F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).cast("int")

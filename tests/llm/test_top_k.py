@@ -26,8 +26,11 @@ def brute_force(queries, candidates, k):
     return sorted(found)
 
 
-@pytest.mark.parametrize(("largest", "k"), [(3, 7), (3_000, 500), (2**27, 4)])
-def test_results_equal_brute_force_with_ties_and_odd_rows(spark, largest, k):
+@pytest.mark.parametrize(
+    ("largest", "k", "broadcast_bytes"),
+    [(3, 7, 0), (3, 7, 2**20), (3_000, 500, 0), (3_000, 500, 2**20), (2**27, 4, 0)],
+)
+def test_results_equal_brute_force_with_ties_and_odd_rows(spark, largest, k, broadcast_bytes):
     draw = random.Random(largest)
     rows = [(n, [draw.randint(-largest, largest) for _ in range(6)]) for n in range(200)]
     rows += [(n, rows[0][1]) for n in range(200, 300)]
@@ -41,6 +44,7 @@ def test_results_equal_brute_force_with_ties_and_odd_rows(spark, largest, k):
         k,
         query_block_rows=15,
         candidate_block_rows=70,
+        broadcast_bytes=broadcast_bytes,
     )
     assert rows_of(found) == brute_force(queries, rows, k)
     assert not any(node in plan_of(found) for node in ("Cartesian", "Broadcast"))
