@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from hirelake.llm.attention import GatedAttention
 from hirelake.llm.mixing import Mix, cyclic_weights
 from hirelake.llm.quality import fit_quality_model, is_held_out
-from hirelake.llm.token_store import TokenStore, ids_checksum
+from hirelake.llm.token_store import TokenStore
 from hirelake.llm.vocabulary import vocabulary_path
 from hirelake.sources.scratch import new_folder
 
@@ -33,5 +33,4 @@ def store_token_ids(
     """
     spark = documents.sparkSession
     store = TokenStore(spark, folder or new_folder(spark, "token-ids"))
-    stored = store.write(documents, vocabulary_path(TOKENIZER, tokenizer_dir), END_ID).read()
-    return stored.withColumn("ids_crc32", ids_checksum("token_ids")).drop("token_ids")
+    return store.write(documents, vocabulary_path(TOKENIZER, tokenizer_dir), END_ID).inventory()

@@ -12,6 +12,8 @@ written last, so a store without it is unfinished. Thanks to it the ids are writ
 import json
 import os
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
 
@@ -26,10 +28,12 @@ from hirelake.llm.arrays import as_lists, as_texts, bounds_of, flat, portions, r
 from hirelake.llm.documents import text_or_empty
 from hirelake.llm.vocabulary import WordMemo, cut_after_words, word_ends
 from hirelake.shipping import ship_package
+from hirelake.sources.scratch import materialize
 from hirelake.sources.tables import literal_table
 
 _TOKENS = "doc_id bigint, shard int, shard_offset bigint, n_tokens bigint, token_ids array<int>"
 _SHARDS = "shard int, start bigint, n_tokens bigint"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PORTION_BYTES = 6 * 2**20
 _LIBRARY_CALL_BYTES = 2**16
 _WORDS_PER_RUN = 64
@@ -79,7 +83,7 @@ class TokenStore:
                     written += len(ids)
 
         in_order = _in_sorted_shards(documents)
-        in_order.mapInArrow(encode, _TOKENS).write.options(
+        writer = in_order.mapInArrow(encode, _TOKENS).write.options(
             **{
                 "compression": "zstd",
                 "parquet.writer.version": "v2",
@@ -90,7 +94,9 @@ class TokenStore:
                 "parquet.page.size": page_bytes,
                 "parquet.page.size.row.check.min": 4,
             }
-        ).parquet(self.tokens_folder)
+        )
+        with _small_batches(self._spark):
+            writer.parquet(self.tokens_folder)
 
         shards, start = [], 0
         for shard, size in sorted(self._tokens().groupBy("shard").sum("n_tokens").collect()):
@@ -106,6 +112,12 @@ class TokenStore:
         """
         return self._with_start(self._tokens())
 
+    def inventory(self) -> DataFrame:
+        """Like ``read``, but with ``ids_crc32`` in place of the ids. All of them are read now."""
+        summed = self.read().withColumn("ids_crc32", ids_checksum("token_ids")).drop("token_ids")
+        with _small_batches(self._spark):
+            return materialize(summed, "inventory")
+
     def read_span(self, start: int, stop: int) -> DataFrame:
         """Like ``read``, but only the documents with tokens at the positions [start, stop).
 
@@ -158,6 +170,17 @@ def ids_checksum(token_ids: Column | str) -> Column:
     return checksum(token_ids)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Rows here are long, and a batch exists several times over on its way to Python."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, _PORTION_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def _in_sorted_shards(documents: DataFrame) -> DataFrame:
     """The input partition comes last in the order, so even a mass of equal rows can be split."""
     order = ["doc_id", "text_hash", "origin"]
