@@ -141,7 +141,7 @@ def _landed(spark: SparkSession, options: Options) -> Callable[[str], DataFrame]
     if bool(options.data) == bool(options.api or options.landing):
         raise SystemExit("give either --data, or --api, --landing or both")
     if options.data:
-        return DataFolder(spark, options.data).table
+        return DataFolder(spark, options.data).shared_out
     landing = Warehouse(spark, options.landing)
     if options.api:
         failed = _fetch(landing, options).summary().filter(F.col("status") == EXHAUSTED).collect()

@@ -22,7 +22,7 @@ from hirelake.operators.joins import Lookup, is_small
 from hirelake.operators.ordering import number_rows
 from hirelake.plans.loading import rules
 from hirelake.plans.loading.fields import EMPLOYER_FIELDS, VACANCY_FIELDS
-from hirelake.plans.rates.income import with_income
+from hirelake.plans.rates.income import income_at
 from hirelake.schemas import EMPLOYERS
 from hirelake.session import side_by_side
 from hirelake.sources.responses import (
@@ -115,14 +115,16 @@ class Listings(NamedTuple):
         pages = ParsedPages(self.rows).pages
         firsts = pages.groupBy(*PAGE_KEY).agg(F.min("response_id").alias("counted"))
         employers, rates = warehouse.read("employers"), warehouse.read("exchange_rate")
-        # The stored columns that the two tables are made from bound their sizes.
-        by_page, by_employer, checked = side_by_side(
+        by_code = rates.withColumnRenamed("cur_code", "sal_currency")
+        # The stored columns that pages and owners are made from bound their sizes.
+        by_page, by_employer, by_currency, checked = side_by_side(
             warehouse.spark,
             lambda: Lookup(self.rows, self.rows.select(*PAGE_KEY, "response_id"), PAGE_KEY),
             lambda: Lookup(self.rows, employers.select(*_EMPLOYER_IDS), "employer_outid"),
-            lambda: with_income(rules.check_vacancies(self.rows, rates), rates),
+            lambda: Lookup(self.rows, by_code, "sal_currency"),
+            lambda: rules.check_vacancies(self.rows, rates),
         )
-        rows = by_page.join(checked, firsts, "left")
+        rows = by_page.join(by_currency.join(checked, by_code, "left"), firsts, "left")
         rows = by_employer.join(rows, listing_owners(employers, host), "left")
         response_reason = (
             F.when(~is_usable(), F.col("status"))
@@ -133,7 +135,7 @@ class Listings(NamedTuple):
             "response_id",
             *_LOAD_ORDER,
             "vac_url",
-            "income",
+            income_at().alias("income"),
             response_reason.alias("response_reason"),
             F.coalesce(response_reason, F.when(_is_record(), F.col("reason"))).alias("reason"),
         )

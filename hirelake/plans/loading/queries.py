@@ -37,7 +37,7 @@ def startup_run(
     The result has one row per loaded vacancy, with its place by pay and whether the above-average
     and keyword reports list it.
     """
-    landed = rebuild.Responses.read(DataFolder(spark, data_dir).table)
+    landed = rebuild.Responses.read(DataFolder(spark, data_dir).shared_out)
     return rebuild.start_up(Warehouse(spark, folder), landed, names, keywords).overview
 
 
@@ -51,7 +51,7 @@ def full_reload(
 
     Nothing of the earlier load is carried over, but it stays readable until the new one is whole.
     """
-    landed = rebuild.Responses.read(DataFolder(spark, data_dir).table)
+    landed = rebuild.Responses.read(DataFolder(spark, data_dir).shared_out)
     loaded = rebuild.reload(Warehouse(spark, folder), landed, names)
     return rankings.standard_report(loaded, "company_counts")
 
@@ -85,7 +85,7 @@ def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     trial = Warehouse(spark).draft()
     data.attach_to(trial, "employers", "exchange_rate")
-    return ingest.outcomes(ingest.Listings.of(data.table("vacancy_pages")).judge(trial))
+    return ingest.outcomes(ingest.Listings.of(data.shared_out("vacancy_pages")).judge(trial))
 
 
 def table_append(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -214,7 +214,7 @@ def _load_anew(data: DataFolder, folder: str | None, **options) -> DataFrame:
     with Warehouse(data.spark, folder).transaction() as draft:
         data.attach_to(draft, "employers", "exchange_rate")
         draft.drop("vacancies")
-        ingest.load_vacancies(draft, data.table("vacancy_pages"), **options)
+        ingest.load_vacancies(draft, data.shared_out("vacancy_pages"), **options)
     return draft.read("vacancies")
 
 

@@ -6,6 +6,7 @@ requests also have a ``request_id`` and a ``page``.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,6 +99,13 @@ def extract(records: DataFrame, fields: Sequence[Field], section: str = ITEMS) -
 
     Strings come out decoded, numbers and booleans as spelt, objects and arrays as compact JSON.
     """
+    kinds, spelt, texts = _extraction(tuple(fields), section)
+    return records.withColumns(kinds).withColumn("_spelt", spelt).withColumns(texts).drop("_spelt")
+
+
+@cache
+def _extraction(fields: tuple[Field, ...], section: str) -> tuple[dict, Column, dict]:
+    """Kept, since building it takes thousands of JVM calls and streams need it for every batch."""
     record = F.col("record")
     kinds, texts, needs_spelling = {}, {}, []
     for field in fields:
@@ -109,7 +117,7 @@ def extract(records: DataFrame, fields: Sequence[Field], section: str = ITEMS) -
         texts[field.column] = F.try_variant_get(source, path, "string")
     place = F.concat(F.lit(f"${key_steps(section)}["), F.col("item_pos").cast("string"), F.lit("]"))
     spelt = F.when(any_of(needs_spelling), json_values.as_spelt(F.col("body"), place))
-    return records.withColumns(kinds).withColumn("_spelt", spelt).withColumns(texts).drop("_spelt")
+    return kinds, spelt, texts
 
 
 def conform(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -118,6 +126,17 @@ def conform(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ``cast_failures`` lists those columns as ``column:json_type``, joined by commas. It is empty
     for a sound record; a missing or null value is no failure.
     """
+    typed, failures = _casts(tuple(fields))
+    return (
+        extract(records, fields)
+        .withColumns(typed)
+        .withColumn("cast_failures", once(F.concat_ws(",", *failures)))
+        .drop(*[f"{field.column}_kind" for field in fields])
+    )
+
+
+@cache
+def _casts(fields: tuple[Field, ...]) -> tuple[dict[str, Column], list[Column]]:
     typed, failures = {}, []
     for field in fields:
         kind, value = F.col(f"{field.column}_kind"), F.col(field.column)
@@ -125,12 +144,7 @@ def conform(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
         json_type = F.when(kind == "integer", "number").otherwise(kind)
         failed = value.isNull() & (kind != "null")
         failures.append(F.when(failed, F.concat(F.lit(f"{field.column}:"), json_type)))
-    return (
-        extract(records, fields)
-        .withColumns(typed)
-        .withColumn("cast_failures", once(F.concat_ws(",", *failures)))
-        .drop(*[f"{field.column}_kind" for field in fields])
-    )
+    return typed, failures
 
 
 def flatten_records(

@@ -1,9 +1,11 @@
 """Reading a data folder: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,7 @@ BATCH_BYTES = 256 * 2**30
 
 _LEAST_TASK_BYTES = 128 * 2**10
 _ROW_GROUP_BYTES = 128 * 2**20
+_MOST_REREADS = 6
 
 
 class DataFolder:
@@ -35,11 +38,14 @@ class DataFolder:
         A table with too few splits to busy the cores is dealt out, by its key, over as many of them
         as its size warrants. Large tables are read as they lie, without a shuffle.
         """
-        files, size = Location(self.spark, self._path(name)).files_and_bytes()
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
-        splits = max(files, size // _ROW_GROUP_BYTES, 1)
-        rows = self.table(name)
-        return rows.repartition(tasks, rows.columns[0]) if 2 * splits <= tasks else rows
+        rows, tasks = self.table(name), self._tasks_to_deal_over(name)
+        return rows.repartition(tasks, rows.columns[0]) if tasks else rows
+
+    def shared_out(self, name: str) -> DataFrame:
+        """Like ``spread``, but unshuffled: each task reads a small table and keeps its share."""
+        rows, tasks = self.table(name), min(self._tasks_to_deal_over(name), _MOST_REREADS)
+        share = F.pmod(F.hash(rows.columns[0]), F.lit(tasks))
+        return reduce(DataFrame.union, [rows.filter(share == n) for n in range(tasks)] or [rows])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as a stream: the files it has now, then those that land later."""
@@ -68,6 +74,12 @@ class DataFolder:
         for name in names:
             draft.attach(name, self._path(name), INPUT_TABLES[name])
 
+    def _tasks_to_deal_over(self, name: str) -> int:
+        """0 if the table has enough splits as it is."""
+        files, size = Location(self.spark, self._path(name)).files_and_bytes()
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+        return tasks if 2 * max(files, size // _ROW_GROUP_BYTES, 1) <= tasks else 0
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
