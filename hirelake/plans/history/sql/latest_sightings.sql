@@ -1,2 +1,3 @@
 -- Shared: each vacancy's most recent sighting.
-SELECT DISTINCT ON (vac_outid) * FROM vacancy_feed WHERE vac_outid IS NOT NULL ORDER BY fetched_at DESC, feed_id DESC
+SELECT * FROM vacancy_feed WHERE vac_outid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY vac_outid ORDER BY fetched_at DESC, feed_id DESC) = 1
