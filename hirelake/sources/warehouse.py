@@ -191,13 +191,18 @@ class Warehouse:
             raise ValueError("the current version must be kept")
         current = self._current_version()
         kept = map(self.snapshot, range(max(current - keep_versions, 0) + 1, current + 1))
-        parts = (part for each in kept for name in each.tables for part in each.parts(name))
-        needed = {"/".join(part.split("/")[:3]) for part in parts}
+        parts = {part for each in kept for name in each.tables for part in each.parts(name)}
+        needed = parts | {part.rpartition("/")[0] for part in parts}
         unused = []
         for uri in Location(self.spark, f"{self.folder}/tables/*/[0-9]*-*").matches():
             *_, table, part = uri.split("/")
             if int(part.partition("-")[0]) <= current and f"tables/{table}/{part}" not in needed:
                 unused.append(uri)
+        # Tables that were written together share a folder, but can fall out of use one by one.
+        for uri in Location(self.spark, f"{self.folder}/tables/*/[0-9]*-*/table=*").matches():
+            part = "/".join(uri.split("/")[-4:])
+            if part not in needed and part.rpartition("/")[0] in needed:
+                unused.append(uri)
         return unused
 
     def _current_version(self) -> int:
