@@ -2,9 +2,11 @@
 
 A long conversation is never held by one task. It is cut into parts, each part is summed up as its
 cheapest cost from every state to every other, and the same search over those summaries fixes the
-states between the parts. The repair is thus the one that the whole conversation would get.
+states between the parts. Many summaries are in turn cut into parts, so no group outgrows a part at
+any length. The repair is the one that the whole conversation would get.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,7 +28,8 @@ _ROWS_AT_ONCE = 256
 _RENDERED = """part bigint, n_parts bigint, text string, roles array<string>,
     target_spans array<struct<start: bigint, end: bigint>>, n_turns bigint, n_merged bigint,
     n_relabelled bigint, n_inserted bigint, cost bigint"""
-_SUMMARY = "part bigint, routes array<struct<entry: string, exit: string, cost: bigint>>"
+_SUMMARY = """place bigint, length bigint,
+    routes array<struct<entry: string, exit: string, cost: bigint>>"""
 _BORDERS = "part bigint, entry string, exit string"
 
 
@@ -63,64 +66,85 @@ def format_chats(
     turns = turns.withColumn("lot", F.xxhash64("text"))
     ordered = OrderedGroups.of(turns, ["conv_id"], [F.asc_nulls_last("turn"), "role", "lot"])
     numbered = ordered.with_sums(running={"place": F.lit(1)}, totals={"length": F.lit(1)}).rows
-    numbered = numbered.withColumns(
-        {
-            "part": F.floor((F.col("place") - 1) / part_turns),
-            "n_parts": F.ceil(F.col("length") / part_turns),
-        }
-    )
+    parts = _in_parts(numbered, part_turns, "role", "text")
+    longest = turns.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    if longest > part_turns:
+        roles = _in_parts(numbered.filter(F.col("length") > part_turns), part_turns, "role")
+        summaries = _summaries(roles, _turn_steps, rules)
+        most_parts = math.ceil(longest / part_turns)
+        parts = _with_borders(parts, summaries, most_parts, max(part_turns, 2), rules)
+    return _map_rows(parts, partial(_render, rules=rules, template=template), _RENDERED)
 
-    def parts(rows: DataFrame, *fields: str) -> DataFrame:
-        listed = F.sort_array(F.collect_list(F.struct("place", *fields))).alias("turns")
-        return rows.groupBy("conv_id", "part", "n_parts").agg(listed)
 
-    whole = parts(numbered, "role", "text")
-    if not turns.groupBy("conv_id").count().filter(F.col("count") > part_turns).isEmpty():
-        borders = _borders(parts(numbered.filter("n_parts > 1"), "role"), rules)
-        borders = F.broadcast(borders) if is_small(borders) else borders
-        whole = join_on(whole, borders, ["conv_id", "part"], "left", null_safe=True)
-    return _map_rows(whole, partial(_render, rules=rules, template=template), _RENDERED)
+def _in_parts(rows: DataFrame, size: int, *fields: str) -> DataFrame:
+    """Gather rows, each at a ``place`` from 1 to ``length``, as the ``members`` of parts."""
+    part = F.floor((F.col("place") - 1) / size).alias("part")
+    n_parts = F.ceil(F.col("length") / size).alias("n_parts")
+    members = F.sort_array(F.collect_list(F.struct("place", *fields))).alias("members")
+    return rows.groupBy("conv_id", part, n_parts).agg(members)
 
 
-def _borders(parts: DataFrame, rules: TurnRules) -> DataFrame:
-    """The states in which the best repair enters and leaves each part."""
+def _summaries(parts: DataFrame, steps_of: Callable, rules: TurnRules) -> DataFrame:
+    """Each part's cheapest routes from every state, as one row for ``_in_parts``."""
 
     def summarise(part: dict) -> Iterator[dict]:
-        steps = _steps(part, rules)
+        steps = steps_of(part, rules)
         routes = [
             {"entry": entry, "exit": route.state, "cost": route.cost}
             for entry in rules.follows
             for route in cheapest_routes(entry, steps)
         ]
-        yield {"part": part["part"], "routes": routes}
+        yield {"place": part["part"] + 1, "length": part["n_parts"], "routes": routes}
 
-    def settle(chat: dict) -> list[dict]:
-        steps = [{state: [] for state in rules.follows} for _ in chat["parts"]]
-        for part in chat["parts"]:
-            for route in part["routes"]:
-                move = Move(route["exit"], route["cost"], route | {"part": part["part"]})
-                steps[part["part"]][route["entry"]].append(move)
-        return cheapest_routes(START, steps)[0].label
+    return materialize(_map_rows(parts, summarise, _SUMMARY), "summaries")
 
-    summaries = _map_rows(parts, summarise, _SUMMARY).groupBy("conv_id")
-    chats = summaries.agg(F.collect_list(F.struct("part", "routes")).alias("parts"))
-    return materialize(_map_rows(chats, settle, _BORDERS), "borders")
 
+def _with_borders(
+    parts: DataFrame, summaries: DataFrame, most_parts: int, size: int, rules: TurnRules
+) -> DataFrame:
+    """Add the states in which the best repair enters and leaves each part that has a summary."""
+
+    def settle(group: dict) -> list[dict]:
+        return _best_route(group, _summary_steps(group, rules)).label
+
+    groups = _in_parts(summaries, size, "routes")
+    if most_parts > size:
+        coarser = _summaries(groups.filter("n_parts > 1"), _summary_steps, rules)
+        groups = _with_borders(groups, coarser, math.ceil(most_parts / size), size, rules)
+    borders = materialize(_map_rows(groups, settle, _BORDERS), "borders")
+    borders = F.broadcast(borders) if is_small(borders) else borders
+    return join_on(parts, borders, ["conv_id", "part"], "left", null_safe=True)
 
-def _steps(part: dict, rules: TurnRules) -> list[Step]:
-    steps = [rules.steps[rules.known_role(turn["role"])] for turn in part["turns"]]
+
+def _turn_steps(part: dict, rules: TurnRules) -> list[Step]:
+    steps = [rules.steps[rules.known_role(turn["role"])] for turn in part["members"]]
     return [*steps, rules.ending] if part["part"] == part["n_parts"] - 1 else steps
 
 
-def _render(part: dict, rules: TurnRules, template: ChatTemplate) -> Iterator[dict]:
+def _summary_steps(group: dict, rules: TurnRules) -> list[Step]:
+    steps = [{state: [] for state in rules.follows} for _ in group["members"]]
+    for step, summary in zip(steps, group["members"]):
+        for route in summary["routes"]:
+            borders = route | {"part": summary["place"] - 1}
+            step[route["entry"]].append(Move(route["exit"], route["cost"], borders))
+    return steps
+
+
+def _best_route(part: dict, steps: list[Step]) -> Move:
+    """The cheapest route between a part's borders. A part without any is a whole conversation."""
     entry, leaving = part.get("entry") or START, part.get("exit") or START
-    (best,) = [way for way in cheapest_routes(entry, _steps(part, rules)) if way.state == leaving]
-    edits, turns = best.label, part["turns"]
+    (best,) = [route for route in cheapest_routes(entry, steps) if route.state == leaving]
+    return best
+
+
+def _render(part: dict, rules: TurnRules, template: ChatTemplate) -> Iterator[dict]:
+    best = _best_route(part, _turn_steps(part, rules))
+    edits, turns = best.label, part["members"]
     pieces, roles, spans, length = [], [], [], 0
     for edit, turn in zip(edits, [*turns, {"text": template.closing}]):
         lead = template.joint if edit.merged else ""
         for role in () if edit.merged else filter(None, (*edit.inserted, edit.role)):
-            lead += template.closing if roles or entry != START else ""
+            lead += template.closing if roles or part["part"] > 0 else ""
             lead += template.opening.format(role=role)
             roles.append(role)
         pieces += [lead, turn["text"]]

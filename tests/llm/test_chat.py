@@ -5,6 +5,7 @@ import re
 from functools import cache
 from itertools import pairwise, product
 
+from hirelake.llm import chat as formatting
 from hirelake.llm import queries
 from hirelake.llm.chat import ChatTemplate, format_chats
 from hirelake.llm.documents import CORPUS_TABLES, corpus_table
@@ -79,6 +80,22 @@ def test_parts_of_long_conversations_add_up_to_the_whole(spark, at_scale):
         assert said == [chat.text[start:end] for start, end in chat.target_spans]
 
 
+def test_no_group_outgrows_a_part_however_long_the_conversation(spark, monkeypatch):
+    largest, gather = [], formatting._in_parts
+
+    def measuring(rows, size, *fields):
+        groups = gather(rows, size, *fields)
+        largest.append(groups.selectExpr("max(size(members))").first()[0])
+        return groups
+
+    monkeypatch.setattr(formatting, "_in_parts", measuring)
+    roles = tuple(random.Random(1).choices([*ROLES, None], k=70))
+    turns = turns_of(spark, [(1, n, role, "t") for n, role in enumerate(roles)])
+    parts = format_chats(turns, template=BRIEF, part_turns=4).collect()
+    assert max(largest) == 4 and len(parts) == 18
+    assert sum(part.cost for part in parts) == least_cost(START, roles)
+
+
 def test_no_stored_turn_is_lost_or_reordered(spark, sample_dir):
     chats = queries.formatted_chats(spark, sample_dir).orderBy("conv_id").collect()
     said = re.findall(r"(?s)<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>", "".join(c.text for c in chats))
