@@ -61,10 +61,10 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
     Length and base32 SHA-1 are computed from the stored bytes. A revisit gets those of the response
     that it refers to, and that response's page id; all three are null if it is missing.
     """
-    page = [F.col("headers")[_PAGE_ID.lower()].try_cast("bigint").alias("page_id"), "target_uri"]
+    page = [F.col(_PAGE_ID).try_cast("bigint").alias("page_id"), "target_uri"]
 
     def records(kind: str, *columns: str) -> DataFrame:
-        needed = ["record_type", "target_uri", "headers", *columns]
+        needed = ["record_type", "target_uri", _PAGE_ID, *columns]
         scan = read_warc(spark, folder, needed, where=F.col("record_type") == kind)
         return scan.select("record_type", *page, *columns)
 

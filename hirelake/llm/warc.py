@@ -2,7 +2,9 @@
 
 Reading: files are packed into partitions by size. Filters on header columns are pushed down and
 tested before a record's block is touched. Blocks are not decoded at all if the schema given to
-the reader has neither ``payload`` nor ``http_head``. A header that a record lacks is null.
+the reader has neither ``payload`` nor ``http_head``. Any other header becomes a string column, with
+pushdown too, if the schema names it: a name with a hyphen, such as ``WARC-IP-Address``, is taken
+for that of a header, in any case. A header that a record lacks is null.
 Spark 4.1 keeps the filters last pushed into a Python source for every frame derived from the same
 ``load``, and then silently returns the wrong rows. Load once per query, or use ``read_warc``.
 
@@ -56,7 +58,6 @@ RECORDS = pa.schema(
 _PARTITION_BYTES = 128 * 2**20
 _BATCH_BYTES, _BATCH_ROWS = 8 * 2**20, 4096
 _BLOCK_COLUMNS = {"http_head", "payload"}
-_FILTER_COLUMNS = {*HEADER_COLUMNS, "content_length", "file"}
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
     datasource.GreaterThan: operator.gt,
@@ -90,7 +91,7 @@ def read_warc(
     The condition ``where`` is pushed down. Later filters are not, so the result is safe to reuse.
     """
     register_warc(spark)
-    schema = from_arrow_schema(pa.schema(map(RECORDS.field, columns)))
+    schema = from_arrow_schema(_schema_of(columns))
     reader = spark.read.format("warc").schema(schema)
     tasks = spark.sparkContext.defaultParallelism
     scan = reader.load(Location(spark, path).uri, minPartitions=tasks).filter(where)
@@ -138,7 +139,7 @@ class WarcReader(datasource.DataSourceReader):
         self._uri = options["path"]
         self._partition_bytes = int(options.get("maxPartitionBytes", _PARTITION_BYTES))
         self._least_partitions = int(options.get("minPartitions", 1))
-        self._schema = pa.schema(map(RECORDS.field, columns))
+        self._schema = _schema_of(columns)
         self._filters: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
@@ -176,10 +177,11 @@ class WarcReader(datasource.DataSourceReader):
     def _records(self, path: str) -> Iterator[dict]:
         tests = [_as_test(each) for each in self._filters]
         wants_block = not _BLOCK_COLUMNS.isdisjoint(self._schema.names)
+        named = {column: name for column in self._schema.names if (name := _header_of(column))}
         with _locate(self._uri)[0].open_input_file(path) as file:
             try:
                 for headers, read_block in read_records(file):
-                    row = {key: headers.get(name.lower()) for key, name in HEADER_COLUMNS.items()}
+                    row = {column: headers.get(name) for column, name in named.items()}
                     row |= {"content_length": int(headers["content-length"]), "file": path}
                     if all(test(row) for test in tests):
                         if wants_block:
@@ -239,6 +241,18 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return encode_record(headers, block, self._level)
 
 
+def _header_of(column: str) -> str | None:
+    """The lower-case name of the text header that a column stands for, if it does."""
+    name = HEADER_COLUMNS.get(column, column)
+    return name.lower() if "-" in name else None
+
+
+def _schema_of(columns: Sequence[str]) -> pa.Schema:
+    return pa.schema(
+        pa.field(name, pa.string()) if _header_of(name) else RECORDS.field(name) for name in columns
+    )
+
+
 def _as_test(condition: datasource.Filter) -> Callable[[dict], bool | None] | None:
     """A filter as a function of a row that answers as SQL does, with None for unknown.
 
@@ -248,7 +262,7 @@ def _as_test(condition: datasource.Filter) -> Callable[[dict], bool | None] | No
         inner = _as_test(condition.child)
         return inner and (lambda row: None if (answer := inner(row)) is None else not answer)
     column, *nested = condition.attribute
-    if nested or column not in _FILTER_COLUMNS:
+    if nested or column == "headers" or column in _BLOCK_COLUMNS:
         return None
     if isinstance(condition, (datasource.IsNull, datasource.IsNotNull)):
         return lambda row: (row[column] is None) == isinstance(condition, datasource.IsNull)

@@ -93,6 +93,23 @@ def test_pushed_filters_select_what_spark_would(spark, tmp_path):
     assert rows_of(halves) == rows_of(records.filter(condition))
 
 
+def test_any_header_can_be_a_column_whose_filter_spares_other_payloads(spark, tmp_path):
+    language = "WARC-Identified-Content-Language"
+    wanted = encode_record({language.upper(): "deu"}, b"kept", 1)
+    other = encode_record({language: "eng"}, NOISE, 1)
+    # Inflating this payload would fail.
+    other = other[:10_000] + bytes(len(other) - 10_000)
+    (tmp_path / "a.warc.gz").write_bytes(other + wanted + encode_record({}, b"unmarked", 1))
+
+    def matching(condition):
+        return rows_of(read_warc(spark, str(tmp_path), [language, "payload"], where=condition))
+
+    assert matching(F.col(language) == "deu") == [("deu", b"kept")]
+    assert matching(F.col(language).isNull()) == [(None, b"unmarked")]
+    with pytest.raises(KeyError):
+        read_warc(spark, str(tmp_path), ["paylod"])
+
+
 def test_odd_pages_come_back_with_one_response_per_payload(at_scale, tmp_path):
     long = "<p>é🚀</p>\r\n\r\n" * 100_000
     pages = [(1, long), (7, long), (None, long), (2, None), (3, ""), (4, "ab"), (5, "ab")]
