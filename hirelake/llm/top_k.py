@@ -38,8 +38,9 @@ def top_k_by_inner_product(
     k: int,
     *,
     skip_own_id: bool = True,
-    query_block_rows: int = 1024,
-    candidate_block_rows: int = 8192,
+    query_block_rows: int = 16_384,
+    candidate_block_rows: int = 16_384,
+    block_bytes: int = 16 * 2**20,
     broadcast_bytes: int = 16 * 2**20,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: query_id, rank, vec_id and score.
@@ -49,12 +50,15 @@ def top_k_by_inner_product(
     Repeated rows stay separate: each is a candidate, and each query row gets its own list. With
     ``skip_own_id``, a query meets no candidate of its own id. Scores are exact; vectors so long
     that a score could pass 2**61 are a ``ValueError``.
+
+    Blocks hold about ``block_bytes`` at most, however wide the vectors are. Each vector is sent
+    once per block of the other side, so for a given memory, blocks of equal size move the least.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_package()
     candidates = materialize(_usable(candidates), "candidates")
-    candidate_count, longest = candidates.agg(F.count("*"), F.max("norm")).first()
+    candidate_count, candidate_bytes, longest = _measure(candidates, F.max("norm"))
     # By the Cauchy-Schwarz inequality, no score of a query lies further from 0 than its reach.
     reach = F.ceil(F.least(F.col("norm") * (longest or 0.0) * (1 + 1e-9), F.lit(_LARGEST_SCORE)))
     searches = _usable(queries).select(
@@ -65,18 +69,16 @@ def top_k_by_inner_product(
         F.lit(k).cast("bigint").alias("wanted"),
     )
     searches = materialize(searches, "searches")
-    search_count, search_bytes, widest = searches.agg(
-        F.count("*"), F.sum(8 * (F.size("vector") + len(searches.columns))), F.max(-F.col("low"))
-    ).first()
+    search_count, search_bytes, widest = _measure(searches, F.max(-F.col("low")))
     if widest == _LARGEST_SCORE:
         raise ValueError("the vectors are too long for their scores to fit into 64 bits")
 
     tiles = _Tiles(
         candidates,
-        max(1, math.ceil(search_count / query_block_rows)),
-        max(1, math.ceil(candidate_count / candidate_block_rows)),
+        math.ceil(max(1, search_count / query_block_rows, search_bytes / block_bytes)),
+        math.ceil(max(1, candidate_count / candidate_block_rows, candidate_bytes / block_bytes)),
         skip_own_id,
-        broadcast=(search_bytes or 0) <= broadcast_bytes,
+        broadcast=search_bytes <= broadcast_bytes,
     )
     open_bits = (2 * (widest or 0)).bit_length()
     while open_bits:
@@ -138,6 +140,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     ).dropna()
 
 
+def _measure(rows: DataFrame, extreme: Column) -> tuple[int, int, float | None]:
+    """The number of rows, their bytes at eight a number, and one more aggregate."""
+    size = F.sum(8 * (F.size("vector") + len(rows.columns)))
+    return tuple(rows.agg(F.count("*"), F.coalesce(size, F.lit(0)), extreme).first())
+
+
 def _narrow(searches: DataFrame, tiles: _Tiles, open_bits: int) -> DataFrame:
     """Find the bin of the ``wanted``-th highest score in the 2**open_bits values from ``low``."""
     shift = max(open_bits - _BIN_BITS, 0)

@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from hirelake.llm import top_k
 from hirelake.llm.top_k import quantize, top_k_by_inner_product
 from hirelake.sources.tables import literal_table
 from tests.compare import plan_of, rows_of, values_of
@@ -50,6 +51,22 @@ def test_results_equal_brute_force_with_ties_and_odd_rows(spark, largest, k, bro
     assert not any(node in plan_of(found) for node in ("Cartesian", "Broadcast"))
 
 
+def test_wide_vectors_are_dealt_into_blocks_by_their_bytes(spark, monkeypatch):
+    planned, narrow = set(), top_k._narrow
+
+    def noting(searches, tiles, open_bits):
+        planned.add((tiles.query_blocks, tiles.candidate_blocks))
+        return narrow(searches, tiles, open_bits)
+
+    monkeypatch.setattr(top_k, "_narrow", noting)
+    draw = random.Random(0)
+    rows = [(n, [draw.randint(-1, 1) for _ in range(500)]) for n in range(60)]
+    queries, candidates = vectors_of(spark, rows[:20]), vectors_of(spark, rows)
+    found = top_k_by_inner_product(queries, candidates, 3, block_bytes=50_000, broadcast_bytes=0)
+    assert rows_of(found) == brute_force(rows[:20], rows, 3)
+    assert planned == {(2, 5)}
+
+
 def test_a_lone_vector_finds_only_itself_and_only_if_allowed(spark):
     lone = vectors_of(spark, [(1, [2, -3])])
     assert rows_of(top_k_by_inner_product(lone, lone, 5)) == []
