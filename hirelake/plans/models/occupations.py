@@ -5,20 +5,22 @@ requirements can. So each base title gets a profile of all its telling words, an
 similar title that is used more than itself. Titles that lead to the same one are an occupation,
 named after it. Since a title follows only one other, a vague one cannot join two occupations.
 
-Similar titles are found by locality-sensitive hashing. A title meets only the most used title of
-each of its buckets, so a word that a third of all titles use costs no more than any other.
+Similar titles are found by prefix filtering (Bayardo, Ma and Srikant, WWW 2007). Two titles meet at
+a shared word only if their profiles from that word on, rarest first, leave room for a match. So the
+result is that of comparing all titles, while a common word pairs only those that lean on it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.components import connected_components
 from hirelake.operators.joins import lookup
+from hirelake.operators.tiles import pairs_within
 from hirelake.plans.models.titles import parsed_titles, telling_words, titled_words, word_uses
 from hirelake.sources.scratch import materialize
 
-# A title draws this many rows of words from its profile. Each start of a row is a bucket.
-_ROWS, _WORDS_PER_ROW = 8, 4
+# Keeps rounding in a bound from ruling out a pair that just reaches the similarity.
+_SLACK = 1e-9
 # With fewer uses of telling words, a profile may match no other just by chance.
 _THIN_PROFILE = 20
 
@@ -34,7 +36,7 @@ def with_occupation(vacancies: DataFrame, min_similarity: float = 0.6) -> DataFr
     profiles = materialize(lookup(uses, telling_words(uses), "word", "left_semi"), "profiles")
     summaries = materialize(_summaries(profiles), "summaries")
     names = titles.select("base_title").distinct().join(summaries, "base_title", "left")
-    names = materialize(names.drop("draws").fillna(0), "names")
+    names = materialize(names.fillna(0), "names")
 
     by_profile = materialize(_by_profile(profiles, summaries, min_similarity), "followed")
     unmatched = names.join(by_profile, "base_title", "left_anti")
@@ -57,42 +59,39 @@ def _standing() -> Column:
 
 
 def _summaries(profiles: DataFrame) -> DataFrame:
-    """Per title, its ``uses``, the ``length`` of its profile, and ``draws`` of its words.
+    """Per title, its ``uses`` and the ``length`` of its profile."""
+    return profiles.groupBy("base_title").agg(
+        F.sum("uses").alias("uses"), F.sqrt(F.sum(F.pow("uses", 2))).alias("length")
+    )
 
-    A word wins a draw with a chance that follows its squared count. The lots depend on the word
-    alone, so titles with similar profiles tend to draw the same words.
-    """
-    square = F.pow("uses", 2)
 
-    def drawn(number: int) -> Column:
-        lot = (F.shiftrightunsigned(F.xxhash64(F.lit(number), "word"), 11) + 1) / 2.0**53
-        return F.min_by(F.xxhash64("word"), -F.log(lot) / square)
+def _candidates(profiles: DataFrame, summaries: DataFrame, min_similarity: float) -> DataFrame:
+    """Each title with every more used one that it may match, and the product of their ``lengths``.
 
-    return profiles.groupBy("base_title").agg(
-        F.sum("uses").alias("uses"),
-        F.sqrt(F.sum(square)).alias("length"),
-        F.array(*map(drawn, range(_ROWS * _WORDS_PER_ROW))).alias("draws"),
+    A word's ``reach`` is the share of a profile's length that lies in it and all commoner words.
+    The cosine of two profiles is at most the product of their reaches at the rarest shared word.
+    """
+    least = min_similarity - _SLACK
+    spread = profiles.groupBy("word").agg(F.count("*").alias("titles"))
+    standings = summaries.select("base_title", _standing().alias("standing"))
+    words = lookup(profiles, spread, "word").join(standings, "base_title")
+    commonest_first = Window.partitionBy("base_title").orderBy(F.desc("titles"), "word")
+    reach = F.sqrt(F.sum(F.pow("uses", 2)).over(commonest_first)) / F.col("standing.length")
+    entries = words.withColumn("reach", reach).filter(F.col("reach") >= least)
+    entries = entries.select("word", F.struct("standing.*", "reach").alias("title"))
+
+    met = pairs_within(materialize(entries, "entries"), "word", "title")
+    pairs = met.filter(F.col("lesser.reach") * F.col("greater.reach") >= least).select(
+        "greater.base_title",
+        F.col("lesser.base_title").alias("followed"),
+        (F.col("greater.length") * F.col("lesser.length")).alias("lengths"),
     )
+    return pairs.distinct()
 
 
 def _by_profile(profiles: DataFrame, summaries: DataFrame, min_similarity: float) -> DataFrame:
     """The title that each one has ``followed``, by the exact cosine of their whole profiles."""
-    buckets = [
-        F.xxhash64(F.lit(row), F.slice("draws", row * _WORDS_PER_ROW + 1, words))
-        for row in range(_ROWS)
-        for words in range(1, _WORDS_PER_ROW + 1)
-    ]
-    bucket = F.explode(F.array(*buckets)).alias("bucket")
-    entries = summaries.select(_standing().alias("own"), bucket)
-    heads = entries.groupBy("bucket").agg(F.min("own").alias("head"), F.count("*").alias("size"))
-    met = lookup(entries, materialize(heads.filter("size > 1"), "heads"), "bucket")
-    pairs = met.filter(F.col("own") != F.col("head")).select(
-        "own.base_title",
-        F.col("head.base_title").alias("followed"),
-        (F.col("own.length") * F.col("head.length")).alias("lengths"),
-    )
-    pairs = materialize(pairs.distinct(), "pairs")
-
+    pairs = materialize(_candidates(profiles, summaries, min_similarity), "pairs")
     theirs = profiles.select("base_title", "word", "uses").toDF("followed", "word", "their_uses")
     shared = lookup(lookup(profiles, pairs, "base_title"), theirs, ["followed", "word"])
     product = F.sum(F.col("uses").cast("double") * F.col("their_uses"))

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake.operators import tiles
 from hirelake.plans.models import (
     occupations,
     pay_estimate,
@@ -100,6 +101,32 @@ def test_a_thousand_trades_are_each_one_occupation(many_trades):
     assert len(pairs) == pairs.occupation.nunique() == 1000
 
 
+def test_occupations_equal_brute_force_when_trades_share_words(either_session, monkeypatch):
+    monkeypatch.setattr(tiles, "_TILE_MEMBERS", 3)
+    # Made-up trades: each has two titles that share seven of their ten words, out of 200 in all.
+    draw, counts = random.Random(0), np.zeros((300, 200), int)
+    for trade in range(150):
+        words = draw.sample(range(200), 13)
+        for title, own in ((2 * trade, words[:10]), (2 * trade + 1, words[3:])):
+            counts[title, own] = draw.choices(range(8, 20), k=10)
+    counts = counts[np.argsort(-counts.sum(axis=1))]
+    rows = [
+        (100 * title + n, f"title{title:03}", " ".join(f"w{w}x" for w in np.flatnonzero(uses > n)))
+        for title, uses in enumerate(counts)
+        for n in range(uses.max())
+    ]
+    lengths = np.linalg.norm(counts, axis=1)
+    cosines = np.tril(counts @ counts.T / np.outer(lengths, lengths), -1)
+    expected = []
+    for title, row in enumerate(cosines):
+        expected.append(expected[row.argmax()] if row.max() >= 0.6 else f"title{title:03}")
+
+    schema = "vac_id bigint, vac_name string, vac_requirements string"
+    found = occupations.with_occupation(literal_table(either_session, rows, schema))
+    pairs = sorted(found.select("base_title", "occupation").distinct().collect())
+    assert [occupation for _, occupation in pairs] == expected
+
+
 def test_with_thousands_of_telling_words_every_vacancy_gets_a_topic(many_trades, monkeypatch):
     monkeypatch.setattr(topics, "_PASSES", 2)
     assert topics.with_topics(many_trades, topics=3).dropna().count() == 24_000
