@@ -5,21 +5,24 @@ LSH Ensemble (Zhu, Nargesian, Pu and Miller, VLDB 2016), items are therefore par
 and each partition turns the containment threshold into a Jaccard threshold of its own. A document
 is probed in overlapping windows of twice the partition's size, which cover all of it, so that its
 length does not matter. Every candidate is then verified against the whole document.
+
+An item that is no longer than a shingle is one shingle of its own width, and is looked up exactly.
 """
 
 import math
+import warnings
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import bounds_of, owners_of, places_of, portions, run_sums, scramble
 from hirelake.llm.documents import text_digest, text_or_empty, wrap
-from hirelake.llm.shingles import shingles_of
+from hirelake.llm.shingles import UNSPACED, plain_words
 from hirelake.operators.joins import lookup
 from hirelake.shipping import ship_package
 from hirelake.sources.scratch import materialize
@@ -39,6 +42,7 @@ def find_contamination(
     *,
     threshold: float = 0.5,
     shingle_words: int = 5,
+    min_letters: int = 10,
     miss_chance: float = 1e-4,
     block_bytes: int = 64 * 2**20,
 ) -> DataFrame:
@@ -48,8 +52,13 @@ def find_contamination(
     repeated rows. Case, punctuation and spacing are ignored. A passage that just reaches the
     threshold is overlooked with at most ``miss_chance``, and a whole item with about its square.
 
-    Null and empty texts, on either side, match nothing, and null ids are reported as they are. An
-    item with fewer than ``shingle_words`` words matches only a document of those very words.
+    Null and empty texts, on either side, match nothing, and null ids are reported as they are.
+
+    In a script without spaces each character counts as a word, and an item that is mostly in such
+    a script has shingles of twice as many. An item of fewer than ``shingle_words`` words is found
+    wherever it stands whole, unless it also has fewer than ``min_letters`` letters and digits. Then
+    it is taken for a stock phrase and matches only a document of those very words; a warning counts
+    such items. With ``min_letters=0``, every item is searched for inside documents.
 
     The benchmark (``item_id``, ``text``) is indexed and broadcast in blocks that are measured to
     hold at most ``block_bytes``, or one item. Each block costs one scan and no shuffle of texts.
@@ -60,7 +69,12 @@ def find_contamination(
     texts = documents.select(F.col("doc_id").cast("bigint"), text_digest().alias("digest"), "text")
 
     def scan(items: pa.Table) -> DataFrame:
-        built = _ItemIndex(items, threshold, shingle_words, miss_chance)
+        built = _ItemIndex(items, threshold, shingle_words, min_letters, miss_chance)
+        if built.stock_phrases:
+            warnings.warn(
+                f"{built.stock_phrases} of {len(items)} benchmark items in a block are shorter "
+                f"than min_letters={min_letters} and match only whole documents"
+            )
         index = documents.sparkSession.sparkContext.broadcast(built)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,30 +125,44 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 class _ItemIndex:
-    """A block of items: their shingles, and their partitions by size, in powers of two."""
-
-    def __init__(self, items: pa.Table, threshold: float, width: int, miss_chance: float):
-        self._ids, self._threshold, self._width = items["item_id"], threshold, width
-        shingles, lengths = shingles_of(items["text"].combine_chunks(), width, False)
-        sets = [np.unique(each) for each in np.split(shingles, bounds_of(lengths)[1:])]
-        self._shingles = np.concatenate(sets)
-        self._sizes = np.array([len(each) for each in sets[:-1]], np.int64)
-        self._starts = bounds_of(self._sizes)
+    """A block of items: their shingles, and their partitions by shingle width and by size."""
 
-        filled = np.flatnonzero(lengths)
-        limits = 2 ** np.ceil(np.log2(np.maximum(lengths[filled], _SMALLEST_PARTITION))).astype(int)
-        self._partitions = [
-            _Partition(limit, {i: sets[i] for i in filled[limits == limit]}, threshold, miss_chance)
-            for limit in np.unique(limits).tolist()
-        ]
+    def __init__(
+        self, items: pa.Table, threshold: float, width: int, min_letters: int, miss_chance: float
+    ):
+        self._ids, self._threshold = items["item_id"], threshold
+        texts = items["text"].combine_chunks()
+        words = plain_words(texts)
+        letters, unspaced = (
+            pc.count_substring_regex(texts, kind).to_numpy() for kind in (r"[\pL\pM\pN]", UNSPACED)
+        )
+        full_widths = np.where(2 * unspaced > words.per_text, 2 * width, width)
+        is_stock = (words.per_text > 0) & (words.per_text < width) & (letters < min_letters)
+        # At a width above its own, an item is padded like a document of just its words.
+        widths = np.where(is_stock, width, np.minimum(words.per_text, full_widths))
+        self.stock_phrases = int(is_stock.sum())
+
+        sets = [np.empty(0, np.uint64)] * len(items)
+        self._partitions: dict[int, list[_Partition | _WholeItems]] = {}
+        for own_width in np.unique(widths[widths > 0]).tolist():
+            shingles, lengths = words.shingles(own_width)
+            bounds, by_limit = bounds_of(lengths), {}
+            for item in np.flatnonzero(widths == own_width).tolist():
+                sets[item] = np.unique(shingles[bounds[item] : bounds[item + 1]])
+                limit = 2 ** math.ceil(math.log2(max(lengths[item], _SMALLEST_PARTITION)))
+                by_limit.setdefault(limit if lengths[item] > 1 else 1, {})[item] = sets[item]
+            self._partitions[own_width] = [
+                _Partition(limit, own, threshold, miss_chance) if limit > 1 else _WholeItems(own)
+                for limit, own in by_limit.items()
+            ]
+        self._shingles = np.concatenate([np.empty(0, np.uint64), *sets])
+        self._sizes = np.array([len(each) for each in sets], np.int64)
+        self._starts = bounds_of(self._sizes)
 
     def search(self, documents: pa.RecordBatch) -> pa.RecordBatch:
-        shingles, lengths = shingles_of(documents["text"], self._width, False)
-        bounds = bounds_of(lengths)
         rows, items, shares = [], [], []
-        probed = (partition.candidates(shingles, lengths) for partition in self._partitions)
-        for row, candidates in chain.from_iterable(probed):
-            share = self._containment(candidates, shingles[bounds[row] : bounds[row + 1]])
+        for row, candidates, shingles in self._candidates(documents["text"]):
+            share = self._containment(candidates, shingles)
             found = share >= self._threshold
             rows += [row] * found.sum()
             items += candidates[found].tolist()
@@ -144,6 +172,16 @@ class _ItemIndex:
         containment = pa.array(shares, pa.float64())
         return hits.append_column("item_id", ids).append_column("containment", containment)
 
+    def _candidates(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """A document, some items that it may contain, and its shingles at their width."""
+        words = plain_words(texts)
+        for width, partitions in self._partitions.items():
+            shingles, lengths = words.shingles(width)
+            bounds = bounds_of(lengths)
+            for partition in partitions:
+                for row, items in partition.candidates(shingles, lengths):
+                    yield row, items, shingles[bounds[row] : bounds[row + 1]]
+
     def _containment(self, items: np.ndarray, document: np.ndarray) -> np.ndarray:
         sizes, document = self._sizes[items], np.sort(document)
         wanted = self._shingles[places_of(sizes, self._starts[items])]
@@ -151,6 +189,27 @@ class _ItemIndex:
         return run_sums(present, sizes) / sizes
 
 
+class _WholeItems:
+    """The items that are a single shingle, by that shingle."""
+
+    def __init__(self, sets: dict[int, np.ndarray]):
+        keys = np.concatenate(list(sets.values()))
+        order = np.argsort(keys)
+        self._keys, self._items = keys[order], np.array(list(sets))[order]
+
+    def candidates(
+        self, shingles: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each document with the items that are among its shingles."""
+        known = self._keys.take(np.searchsorted(self._keys, shingles), mode="clip") == shingles
+        bounds = bounds_of(lengths)
+        for row in np.flatnonzero(run_sums(known, lengths)).tolist():
+            own = slice(bounds[row], bounds[row + 1])
+            keys = np.unique(shingles[own][known[own]])
+            first, last = (self._keys.searchsorted(keys, end) for end in ("left", "right"))
+            yield row, self._items[places_of(last - first, first)]
+
+
 class _Partition:
     """The items of over half of ``limit`` shingles and at most that many, by their min-hashes.
 

@@ -14,6 +14,9 @@ _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _IN_WORD = np.array([byte > 0x20 and chr(byte) not in string.punctuation for byte in range(256)])
 # How the characters of Latin-1, general and CJK punctuation begin in UTF-8; one byte follows.
 _PUNCTUATION_BLOCKS = (b"\xc2", b"\xe2\x80", b"\xe3\x80")
+_WIDE_PUNCTUATION = "[・！-／：-＠［-｀｛-･]"
+# A character of a script that is written without spaces between its words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 
 @dataclass(frozen=True)
@@ -60,6 +63,17 @@ def shingles_of(
     return Words.of(*utf8(pc.utf8_lower(texts)), keep_punctuation).shingles(width)
 
 
+def plain_words(texts: pa.Array) -> Words:
+    """The lower-cased words without punctuation. Each ``UNSPACED`` character is a word."""
+    texts = pc.utf8_lower(texts)
+    data, bounds = utf8(texts)
+    # All the characters in question begin with such a byte, so most texts are spared the patterns.
+    if ((data >= 0xE0) & (data != 0xE2)).any():
+        texts = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+        data, bounds = utf8(pc.replace_substring_regex(texts, UNSPACED, r" \0 "))
+    return Words.of(data, bounds, keep_punctuation=False)
+
+
 def _outside_punctuation(data: np.ndarray) -> np.ndarray:
     inside = _IN_WORD.take(data)
     for prefix in _PUNCTUATION_BLOCKS:

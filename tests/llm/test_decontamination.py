@@ -61,3 +61,24 @@ def test_disguised_items_are_dropped_and_odd_rows_stay_unchanged(either_session)
     assert report.count() == documents.count()
     expected = with_clashing_columns(documents_of(either_session, clean))
     assert rows_of(drop_contaminated(documents, hits)) == rows_of(expected)
+
+
+def test_short_and_unspaced_items_are_found_inside_longer_documents(spark):
+    # All questions and documents are made up for the test.
+    short = ["Photosynthesis", "Define entropy", "Capital of Peru?", "Who painted the Guernica?"]
+    unspaced = ["水在海平面的沸点是多少度？", "秘鲁的首都", "น้ำเดือดที่กี่องศา", "甲一，乙二，丙三，丁四，求和"]
+    items = [*enumerate(short + unspaced), (8, "define ENTROPY!")]
+    rows = [(n, f"{prose(n, 40 * n)} {text.upper()} {prose(-n, 9)}") for n, text in items[:4]]
+    rows += [(n, f"{prose(n, 40)} 请问{text.replace('，', ',')}请回答") for n, text in items[4:8]]
+    rows += [(20, "the capital of Chile is not in Peru"), (21, "智利的首都在海平面之上")]
+    hits = find_contamination(documents_of(spark, rows), benchmark_of(spark, items))
+    assert rows_of(hits.drop("digest")) == sorted([(1, 8, 1.0), *[(n, n, 1.0) for n in range(8)]])
+
+
+def test_stock_phrases_are_counted_and_can_be_searched_for(spark):
+    documents = documents_of(spark, [(1, "thank you"), (2, "we thank you for all the fish")])
+    benchmark = benchmark_of(spark, [(1, "Thank you!"), (2, "")])
+    with pytest.warns(UserWarning, match="1 of 2 benchmark items"):
+        assert rows_of(find_contamination(documents, benchmark).select("doc_id")) == [(1,)]
+    assert find_contamination(documents, benchmark, min_letters=0).count() == 2
+    assert find_contamination(documents, benchmark.limit(0)).isEmpty()
