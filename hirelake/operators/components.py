@@ -7,29 +7,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.joins import Lookup, is_small, lookup
+from hirelake.operators.joins import Lookup, lookup
 from hirelake.sources.scratch import materialize
 
+# A task thins out about this many edges at a time, which bounds its memory.
+_EDGES_AT_ONCE = 2**20
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For the two bigint columns of ``links``, each linked ``node`` and its ``component``.
 
     A component is named by one of its nodes. In each step every node joins the neighbour, or
     itself, with the lowest hash. That shrinks any graph by a constant factor, so a chain takes
-    logarithmically many steps, and a hub costs one partial aggregate. Once the links that are
-    left are measured to be as small as a broadcast, one task finishes them.
+    logarithmically many steps, and a hub costs one partial aggregate. Before each step, every
+    task thins out the edges that it has, so that what is connected among them contracts at once.
     """
-    edges, steps = _simplified(links), []
-    while not (is_small(edges) or edges.isEmpty()):
+    edges, steps = _simplified(links, seed=0), []
+    while not edges.isEmpty():
         leaders = _choose_leaders(edges, seed=len(steps))
         contracted = edges
         for end in ("a", "b"):
             renamed = leaders.toDF(end, f"leader_{end}")
             contracted = Lookup(edges, renamed, end).join(contracted, renamed)
-        edges = _simplified(contracted.select("leader_a", "leader_b"))
         steps.append(leaders)
+        edges = _simplified(contracted.select("leader_a", "leader_b"), seed=len(steps))
 
-    labels = materialize(_finish(edges), "components")
+    labels = (steps.pop() if steps else edges).toDF("node", "component")
     for leaders in reversed(steps):
         followed = lookup(leaders, labels.toDF("leader", "component"), "leader", "left")
         component = F.coalesce("component", "leader").alias("component")
@@ -37,10 +40,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    """Each link once, as ``a`` < ``b``."""
+def _simplified(links: DataFrame, seed: int) -> DataFrame:
+    """Edges between ``a`` and ``b`` that connect the same nodes, and no more of them than links."""
     ends = links.select(F.least(*links.columns).alias("a"), F.greatest(*links.columns).alias("b"))
-    return materialize(ends.filter(F.col("a") < F.col("b")).distinct(), "edges")
+    return materialize(_thinned_out(ends.filter(F.col("a") < F.col("b")).distinct(), seed), "edges")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -53,19 +56,33 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(leaders, "leaders")
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find in one task, only for edges that ``is_small`` has measured."""
+def _thinned_out(edges: DataFrame, seed: int) -> DataFrame:
+    """Union-find within each partition: what is connected becomes a star around its lowest hash."""
+    at_once = _EDGES_AT_ONCE
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        columns = np.concatenate([np.stack(batch.columns) for batch in batches], axis=1)
+        nodes, firsts, ends = np.unique(columns[:2], return_index=True, return_inverse=True)
+        by_hash = np.argsort(columns[2:].ravel()[firsts])
+        nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+        roots = np.arange(len(nodes))
         while (roots[ends[0]] != roots[ends[1]]).any():
             np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
             while (roots[roots] != roots).any():
                 roots = roots[roots]
-        yield pa.record_batch({"node": nodes, "component": nodes[roots]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+        is_leaf = nodes != nodes[roots]
+        return pa.record_batch({"a": nodes[is_leaf], "b": nodes[roots[is_leaf]]})
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= at_once:
+                yield stars(held)
+                held, size = [], 0
+        if size:
+            yield stars(held)
+
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    return hashed.mapInArrow(thin_out, "a bigint, b bigint")

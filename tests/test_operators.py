@@ -153,6 +153,21 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(either_session):
     assert all(component in nodes for component, nodes in groups)
 
 
+def test_no_task_receives_the_whole_of_a_small_graph(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chain = session.range(400, numPartitions=4).selectExpr("id AS x", "id + 1 AS y")
+    map_in_arrow, shares = type(chain).mapInArrow, []
+
+    def watched(edges, *arguments):
+        shares.extend(rows for _, rows in edges.groupBy(F.spark_partition_id()).count().collect())
+        return map_in_arrow(edges, *arguments)
+
+    monkeypatch.setattr(type(chain), "mapInArrow", watched)
+    assert rows_of(connected_components(chain).groupBy("component").count())[0][1:] == (401,)
+    assert max(shares) < 200
+
+
 def test_one_edit_pairs_equal_all_pairs_edit_distance(spark):
     draw = random.Random(0)
     texts = {"".join(draw.choices("aя🚀", k=draw.randrange(6))) for _ in range(300)}
