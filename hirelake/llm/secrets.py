@@ -18,17 +18,16 @@ MODEL_KIND = "random"
 
 @dataclass(frozen=True)
 class Rule:
-    """A pattern whose leftmost, non-overlapping matches end in a secret, as their ``group``."""
+    """A pattern whose leftmost, non-overlapping matches count if one group is long enough."""
 
     kind: str
     pattern: str
     least_length: int = 1
     group: int = 0
 
-    def secret_length(self, match: Column) -> Column:
-        """Null if the secret is too short to count."""
-        secret = F.regexp_extract(match, self.pattern, self.group) if self.group else match
-        return let(F.length(secret), lambda length: F.when(length >= self.least_length, length))
+    def accepts(self, match: Column) -> Column:
+        judged = F.regexp_extract(match, self.pattern, self.group) if self.group else match
+        return F.length(judged) >= self.least_length
 
 
 BASE_RULES = (
@@ -54,18 +53,15 @@ def secret_spans(
 ) -> Column:
     """An array of (kind, start, end), in code points from 0 with the end exclusive.
 
-    Every secret that a rule finds is a span. The model adds, with the kind ``random``, each token
-    of at least ``least_length`` key characters that scores ``least_log_ratio`` or more, unless one
-    of those spans covers it already. Spans are ordered by start, then as the rules are listed.
-    A null or empty text has none.
+    Every accepted match of a rule is a span as a whole, so an assignment starts at its keyword.
+    The model adds, with the kind ``random``, each token of at least ``least_length`` key characters
+    that scores ``least_log_ratio`` or more, unless one of those spans covers it already. Spans are
+    ordered by start, then as the rules are listed. A null or empty text has none.
     """
     text = text_or_empty(text)
     token = f"[A-Za-z0-9+/_-]{{{least_length},}}"
-
-    def length_if_random(match: Column) -> Column:
-        return F.when(model.score(match) >= least_log_ratio, F.length(match))
-
-    searches = [*((rule.pattern, rule.secret_length) for rule in rules), (token, length_if_random)]
+    searches = [(rule.pattern, rule.accepts) for rule in rules]
+    searches.append((token, lambda match: model.score(match) >= least_log_ratio))
     kinds = F.lit([*(rule.kind for rule in rules), MODEL_KIND])
     found = F.concat(*[_spans(text, *search, order) for order, search in enumerate(searches)])
 
@@ -90,13 +86,11 @@ def _ends(span: Column) -> list[Column]:
     return [span["start"].alias("start"), span["end"].alias("end")]
 
 
-def _spans(
-    text: Column, pattern: str, secret_length: Callable[[Column], Column], order: int
-) -> Column:
-    """Place the secrets by adding up the lengths of all matches and of the gaps between them."""
+def _spans(text: Column, pattern: str, accepts: Callable[[Column], Column], order: int) -> Column:
+    """Place the accepted matches by adding up the lengths of all matches and the gaps between."""
 
     def measure(match: Column) -> Column:
-        return F.struct(F.length(match).alias("length"), secret_length(match).alias("secret"))
+        return F.struct(F.length(match).alias("length"), accepts(match).alias("accepted"))
 
     def place(matches: Column) -> Column:
         gaps = F.split(text, pattern)
@@ -106,11 +100,11 @@ def _spans(
         ends = F.slice(running(steps, lambda one, other: one + other), 2, F.size(matches))
 
         def span(match: Column, end: Column) -> Column:
-            start = (end - match["secret"]).alias("start")
+            start = (end - match["length"]).alias("start")
             fields = F.struct(start, F.lit(order).alias("order"), end.alias("end"))
-            return F.when(match["secret"].isNotNull(), fields)
+            return F.when(match["accepted"], fields)
 
         placed = F.array_compact(F.zip_with(matches, ends, span))
-        return F.when(F.array_max(matches["secret"]).isNotNull(), placed).otherwise(F.array())
+        return F.when(F.array_contains(matches["accepted"], True), placed).otherwise(F.array())
 
     return let(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), measure), place)

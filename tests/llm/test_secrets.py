@@ -32,7 +32,7 @@ def base_spans(text):
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
     }
-    spans = [(kind, *match.span(match.lastindex or 0)) for kind in found for match in found[kind]]
+    spans = [(kind, *match.span()) for kind in found for match in found[kind]]
     spans.sort(key=lambda span: span[1])
     return [len(each) for each in found.values()], ",".join("%s:%d:%d" % span for span in spans)
 
@@ -64,6 +64,20 @@ def test_base_spans_equal_those_of_plain_regular_expressions(spark, sample_dir,
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(scan))
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long_enough(spark, tmp_path):
+    texts = {
+        "🚀 API_KEY = 'abcd1234'": "assign:2:21",
+        "password = abcd123": "",
+        f'token="{HEX}"': "assign:0:39,hex:7:39",
+    }
+    documents_of(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    scan = queries.secret_scan(spark, str(tmp_path))
+    assert rows_of(scan.select("doc_id", "base_sha256")) == [
+        (doc_id, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(texts.values())
+    ]
+
+
 def test_unseen_keys_are_found_and_ordinary_identifiers_are_not(spark, model):
     draw = random.Random(0)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567"]
@@ -82,9 +96,9 @@ def test_unseen_keys_are_found_and_ordinary_identifiers_are_not(spark, model):
 
 def test_the_model_adds_only_what_no_rule_covers(spark, model):
     key = "q7ZxK2vB9mWj4TgY8pLc3RfN"
-    texts = {f"é {key}.": "random:2:26", f"token: {key}": "assign:7:31", None: ""}
+    texts = {f"é {key}.": "random:2:26", f"token: {key}": "assign:0:31", None: ""}
     texts[f"{HEX}Z{key}"] = "hex:0:32,random:0:57"
-    texts[f'Secret="{HEX}"'] = "assign:8:40,hex:8:40"
+    texts[f'Secret="{HEX}"'] = "assign:0:40,hex:8:40"
     spans = spans_as_text(secret_spans("t", model))
     assert values_of(spark, "t string", [(text,) for text in texts], spans) == list(texts.values())
 
