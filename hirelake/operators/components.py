@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,8 @@ from hirelake.sources.scratch import materialize
 
 # A task thins out about this many edges at a time, which bounds its memory.
 _EDGES_AT_ONCE = 2**20
+# What a step leaves of this many edges goes to one task.
+_EDGES_PER_TASK = 2**16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,16 +24,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself, with the lowest hash. That shrinks any graph by a constant factor, so a chain takes
     logarithmically many steps, and a hub costs one partial aggregate. Before each step, every
     task thins out the edges that it has, so that what is connected among them contracts at once.
+    What a step leaves is dealt over fewer tasks as the graph shrinks. Spread thinly, its edges
+    would meet no neighbours in their tasks, and a handful of them would take many more steps.
     """
-    edges, steps = _simplified(links, seed=0), []
-    while not edges.isEmpty():
+    edges, steps = materialize(_thinned_out(_without_loops(links), seed=0), "edges"), []
+    while count := edges.count():
         leaders = _choose_leaders(edges, seed=len(steps))
         contracted = edges
         for end in ("a", "b"):
             renamed = leaders.toDF(end, f"leader_{end}")
             contracted = Lookup(edges, renamed, end).join(contracted, renamed)
         steps.append(leaders)
-        edges = _simplified(contracted.select("leader_a", "leader_b"), seed=len(steps))
+        left = _without_loops(contracted.select("leader_a", "leader_b"))
+        left = left.repartition(math.ceil(count / _EDGES_PER_TASK))
+        edges = materialize(_thinned_out(left, seed=len(steps)), "edges")
 
     labels = (steps.pop() if steps else edges).toDF("node", "component")
     for leaders in reversed(steps):
@@ -40,10 +47,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _simplified(links: DataFrame, seed: int) -> DataFrame:
-    """Edges between ``a`` and ``b`` that connect the same nodes, and no more of them than links."""
+def _without_loops(links: DataFrame) -> DataFrame:
+    """The links between two different nodes, as ``a`` and ``b``."""
     ends = links.select(F.least(*links.columns).alias("a"), F.greatest(*links.columns).alias("b"))
-    return materialize(_thinned_out(ends.filter(F.col("a") < F.col("b")).distinct(), seed), "edges")
+    return ends.filter(F.col("a") < F.col("b"))
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

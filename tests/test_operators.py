@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hirelake.operators import components
 from hirelake.operators.components import connected_components
 from hirelake.operators.groups import top_per_key
 from hirelake.operators.joins import BROADCAST_SETTING, is_small, join_on, lookup
@@ -168,6 +169,23 @@ def test_no_task_receives_the_whole_of_a_small_graph(spark, monkeypatch):
     assert max(shares) < 200
 
 
+def test_hubs_spread_thinly_over_many_partitions_contract_in_two_steps(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    hubs = session.range(10, 1010, numPartitions=32).selectExpr("id AS x", "id % 10 AS y")
+    choose_leaders, steps = components._choose_leaders, []
+
+    def counted(edges, seed):
+        steps.append(seed)
+        return choose_leaders(edges, seed)
+
+    monkeypatch.setattr(components, "_choose_leaders", counted)
+    groups = connected_components(hubs).groupBy("component", F.col("node") % 10).count()
+    assert [size for *_, size in groups.collect()] == [101] * 10
+    assert len(steps) <= 2
+
+
 def test_one_edit_pairs_equal_all_pairs_edit_distance(spark):
     draw = random.Random(0)
     texts = {"".join(draw.choices("aя🚀", k=draw.randrange(6))) for _ in range(300)}
