@@ -2,14 +2,17 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.logic import constant_array
-from hirelake.operators.joins import lookup
+from hirelake.operators.joins import is_small, lookup
 from hirelake.plans.models.titles import parsed_titles, telling_words, titled_words, word_uses
 from hirelake.sources.scratch import materialize
 
@@ -18,6 +21,7 @@ _PASSES = 15
 # Words are hashed into this many slots each, up to a width at which the model is still small.
 _SLOTS_PER_WORD, _WIDEST_MODEL = 16, 2**17
 _TERMS_SHOWN = 8
+_TASKS_PER_CORE = 4
 
 
 def with_topics(vacancies: DataFrame, topics: int = 14, seed: int = 0) -> DataFrame:
@@ -31,11 +35,9 @@ def with_topics(vacancies: DataFrame, topics: int = 14, seed: int = 0) -> DataFr
     texts = titled_words(vacancies, parsed_titles(vacancies))
     texts = materialize(texts.select("vac_id", "base_title", "words"), "words")
     vocabulary = telling_words(word_uses(texts))
-    used = texts.select("vac_id", "base_title", F.explode("words").alias("word"))
-    told = lookup(used, vocabulary.select("word"), "word").groupBy("vac_id", "base_title")
-    told = materialize(told.agg(F.collect_list("word").alias("words")), "words")
+    told, untold = within_vocabulary(texts, vocabulary.select("word"))
 
-    even = texts.join(told, "vac_id", "left_anti").select(
+    even = untold.select(
         "vac_id",
         F.lit(None).cast("int").alias("topic"),
         F.lit(None).cast("array<string>").alias("topic_terms"),
@@ -55,7 +57,9 @@ def with_topics(vacancies: DataFrame, topics: int = 14, seed: int = 0) -> DataFr
     )
     model = lda.fit(hashing.transform(pooled(told)))
 
-    mixes = model.transform(hashing.transform(told))
+    # These texts are few bytes and much work, so their files would make few, uneven tasks.
+    tasks = _TASKS_PER_CORE * vacancies.sparkSession.sparkContext.defaultParallelism
+    mixes = model.transform(hashing.transform(told.repartition(tasks, "vac_id")))
     mix = F.col("topic_mix")
     main = (F.array_position(mix, F.array_max(mix)) - 1).cast("int")
     terms = constant_array(_terms(model, hashing, vocabulary), "array<string>")
@@ -66,6 +70,22 @@ def with_topics(vacancies: DataFrame, topics: int = 14, seed: int = 0) -> DataFr
     )
 
 
+def within_vocabulary(texts: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored texts with only their ``words`` of the vocabulary, and the texts that have none.
+
+    Texts with one ``vac_id`` and title count as one. Where every id is unique and the vocabulary
+    can be broadcast, words are dropped in place, which spares sorting and shuffling all of them.
+    """
+    ambiguous = texts.groupBy("vac_id").count().filter("count > 1 or vac_id is null")
+    if is_small(vocabulary) and ambiguous.isEmpty():
+        kept = materialize(texts.withColumn("words", _known("words", vocabulary)), "words")
+        return kept.filter(F.size("words") > 0), kept.filter(F.size("words") == 0)
+    used = texts.select("vac_id", "base_title", F.explode("words").alias("word"))
+    told = lookup(used, vocabulary, "word").groupBy("vac_id", "base_title")
+    told = materialize(told.agg(F.collect_list("word").alias("words")), "words")
+    return told, texts.join(told, "vac_id", "left_anti")
+
+
 def pooled(texts: DataFrame) -> DataFrame:
     """The ``words`` of pools of texts with one title, dealt by a hash of ``vac_id``.
 
@@ -80,6 +100,20 @@ def pooled(texts: DataFrame) -> DataFrame:
     return dealt.groupBy("pool").agg(words).sortWithinPartitions("pool")
 
 
+def _known(words: Column | str, vocabulary: DataFrame) -> Column:
+    """Those of a list of words that a small vocabulary has."""
+    shared = vocabulary.sparkSession.sparkContext.broadcast(vocabulary.toArrow()["word"])
+
+    @F.arrow_udf("array<string>")
+    def known(lists: pa.Array) -> pa.Array:
+        every, bounds = lists.flatten(), lists.offsets.to_numpy()
+        places = np.flatnonzero(pc.is_in(every, shared.value).to_numpy(zero_copy_only=False))
+        kept_bounds = pa.array(np.searchsorted(places, bounds - bounds[0]), pa.int32())
+        return pa.ListArray.from_arrays(kept_bounds, every.take(places))
+
+    return known(words)
+
+
 def _terms(model: LDAModel, hashing: HashingTF, vocabulary: DataFrame) -> list[list[str]]:
     """Each topic's heaviest slots, each named by the most used word in it."""
     heaviest = [topic.termIndices for topic in sorted(model.describeTopics(_TERMS_SHOWN).collect())]

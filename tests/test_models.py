@@ -18,7 +18,7 @@ from hirelake.plans.models import (
 from hirelake.plans.rates.income import priced_vacancies
 from hirelake.sources.tables import literal_table
 from hirelake.sqltext import load_sql
-from tests.compare import assert_same_table, run_sql, values_of
+from tests.compare import assert_same_table, plan_of, rows_of, run_sql, values_of
 
 # A made-up market: each trade's titles, skills and usual pay.
 TRADES = {
@@ -132,6 +132,28 @@ def test_with_thousands_of_telling_words_every_vacancy_gets_a_topic(many_trades,
     assert topics.with_topics(many_trades, topics=3).dropna().count() == 24_000
 
 
+def test_topics_need_no_join_back_and_equal_those_of_regrouped_words(market, monkeypatch):
+    monkeypatch.setattr(topics, "_PASSES", 2)
+    in_place = topics.with_topics(market, topics=3)
+    assert "Join" not in plan_of(in_place)
+    monkeypatch.setattr(topics, "is_small", lambda table: False)
+    assert sorted(in_place.collect()) == sorted(topics.with_topics(market, topics=3).collect())
+
+
+@pytest.mark.parametrize(
+    "last_id, expected", [(4, [(1, "a я"), (4, "a")]), (1, [(1, "a a я")])], ids=["unique", "twice"]
+)
+def test_texts_keep_exactly_their_words_of_the_vocabulary(either_session, last_id, expected):
+    rows = [(1, "t", ["я", "x", "a"]), (2, "t", []), (3, "t", ["x"]), (last_id, "t", ["y", "a"])]
+    texts = literal_table(
+        either_session, rows, "vac_id bigint, base_title string, words array<string>"
+    )
+    vocabulary = literal_table(either_session, [("a",), ("я",), ("unused",)], "word string")
+    told, untold = topics.within_vocabulary(texts, vocabulary)
+    assert rows_of(told.selectExpr("vac_id", "array_join(sort_array(words), ' ')")) == expected
+    assert rows_of(untold.select("vac_id")) == [(2,), (3,)]
+
+
 def test_pools_hold_every_text_and_do_not_depend_on_the_partitioning(spark, at_scale):
     def pools(session, partitions):
         texts = session.range(500, numPartitions=partitions).selectExpr(
