vacancy_column_profile: drop redeliveries on narrow rows

Symptom: vacancy_column_profile shuffled 130 MB for a 26 MB feed.
Evidence: Dropping redeliveries moved whole rows (81 MB) and scattered equal values over all tasks, so the distinct count moved the texts again (50 MB).
Fix: A copy adds no value, so distinct values now come straight from the scan. Only feed_id and the names of a row's null and blank columns are deduplicated for the counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 257 -> 195 s, shuffle 1.28 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.37 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 453 -> 134 MB; at 6 GB of input CPU 797 -> 628 s, shuffle 8.18 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 2.22 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 241 -> 207 s, shuffle 1.26 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 453 -> 134 MB.

@@ -109,8 +109,9 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vacancy_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at a batch: how many nulls, blanks and distinct values each feed column has."""
-    feed = each_sighting_once(DataFolder(spark, data_dir).table("vacancy_feed"))
-    return staged.profile_columns(feed, [name for name in VACANCIES.names if name != "vac_id"])
+    feed = DataFolder(spark, data_dir).table("vacancy_feed")
+    columns = [name for name in VACANCIES.names if name != "vac_id"]
+    return staged.profile_columns(feed, columns, drop_copies=each_sighting_once)
 
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

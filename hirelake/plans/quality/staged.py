@@ -1,6 +1,6 @@
 """Looking at a batch of vacancies before it is loaded."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +46,18 @@ def violations(offending: DataFrame) -> DataFrame:
     return reasons.select("feed_id", F.explode(F.split("reason", ",")).alias("violation"))
 
 
-def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: rows, nulls and exact distinct values; for text also blanks and length."""
+def profile_columns(
+    rows: DataFrame,
+    columns: Sequence[str],
+    drop_copies: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Per column: rows, nulls and exact distinct values; for text also blanks and length.
+
+    ``drop_copies`` removes exact copies of rows that should count once. A copy brings no new value,
+    so only the counts need that step, and they need only the names of a row's nulls and blanks.
+    """
     types = dict(rows.dtypes)
+    texts = [c for c in columns if types[c] == "string"]
 
     def as_text(column: str) -> Column:
         # Adding zero turns -0.0 into 0.0, which is the same value but not the same text.
@@ -56,26 +65,32 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return value.cast("string").alias(column)
 
     values = rows.select(*map(as_text, columns)).unpivot([], None, "column_name", "value")
-    counted = values.groupBy("column_name", "value").count()
+    gaps = {
+        "_nulls": names_where({c: F.col(c).isNull() for c in columns}),
+        "_blanks": names_where({c: F.trim(c) == "" for c in texts}),
+    }
+    counted = drop_copies(rows.withColumns(gaps)).groupBy(*gaps).count()
     every_column = literal_table(
         rows.sparkSession,
         [(column, None, 0) for column in columns],
         "column_name string, value string, count bigint",
     )
     value = F.col("value")
-    is_text = F.col("column_name").isin([c for c in columns if types[c] == "string"])
+    is_text = F.col("column_name").isin(texts)
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+    def rows_with(gap: str) -> Column:
+        return F.sum(F.when(F.find_in_set("column_name", gap) > 0, F.col("count")).otherwise(0))
 
     return (
-        counted.union(every_column)
+        counted.withColumn("column_name", F.explode(F.lit(list(columns))))
+        .unionByName(values.distinct(), allowMissingColumns=True)
+        .unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             F.sum("count").alias("row_count"),
-            rows_where(value.isNull()).alias("null_count"),
+            rows_with("_nulls").alias("null_count"),
             F.count(value).alias("distinct_count"),
-            F.when(is_text, rows_where(F.trim(value) == "")).alias("blank_count"),
+            F.when(is_text, rows_with("_blanks")).alias("blank_count"),
             F.when(is_text, F.max(F.length(value))).alias("max_length"),
         )
     )

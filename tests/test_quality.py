@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from hirelake.plans.quality import anomalies, crawl_audit, queries
 from hirelake.sources.tables import literal_table
-from tests.compare import rows_of
+from tests.awkward import write_tables
+from tests.compare import plan_of, rows_of, shuffled_columns
 
 
 def test_triage_quarantines_exactly_the_unusable_responses_with_their_body(
@@ -26,6 +27,32 @@ def test_offending_rows_are_quarantined_whole_and_once(spark, awkward, tmp_path)
     assert rows_of(spark.read.parquet(folder).select(*feed.columns)) == rows_of(offending) != []
 
 
+def test_the_profile_drops_redeliveries_without_shuffling_their_texts(spark, awkward):
+    shuffles = shuffled_columns(plan_of(queries.vacancy_column_profile(spark, awkward.folder)))
+    (by_sighting,) = [columns.split(", ") for columns in shuffles if "feed_id" in columns]
+    # The id, and two lists of column names with an aggregation flag each.
+    assert len(by_sighting) <= 5
+
+
+def test_the_profile_counts_redelivered_nulls_and_blanks_once(either_session, tmp_path):
+    # Made-up sightings.
+    feed = [
+        {"feed_id": 1, "vac_name": "  ", "address": "", "sal_from": 0.0},
+        {"feed_id": 2, "vac_name": "🚀 я ", "address": "\t", "sal_from": -0.0},
+        {"feed_id": 3, "vac_name": "🚀 я "},
+        {"feed_id": 4},
+        {"feed_id": None, "vac_name": ""},
+    ]
+    folder = write_tables(tmp_path, {"vacancy_feed": feed * 2 + feed[:1]})
+    profile = rows_of(queries.vacancy_column_profile(either_session, folder))
+    counts = {row[0]: row[1:] for row in profile}
+    assert len(profile) == 11
+    assert counts["vac_name"] == (5, 1, 3, 2, 4)
+    assert counts["address"] == (5, 3, 2, 1, 1)
+    assert counts["sal_from"] == (5, 3, 1, None, None)
+    assert counts["vac_url"] == (5, 5, 0, 0, None)
+
+
 def test_a_load_reaches_back_one_second_across_the_minute(spark):
     burst = datetime(2024, 3, 25, 11, 59, 59, 500_000, tzinfo=UTC)
     after = [0, 0, 0, 999_999, 1_000_000]
