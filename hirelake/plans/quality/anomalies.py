repeated_postings: count copies and areas in one shuffle

Symptom: repeated_postings shuffled 121 MB for a 39 MB table.
Evidence: The distinct count of areas shuffled by posting and area (64 MB), then by posting (57 MB). Most postings are unique, so the second shuffle still moved 888,032 of 892,004 rows.
Fix: One window per posting gives the first id, the copies and the areas. Hot keys keep the two-step aggregate, so no task has to hold a huge group.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 223 -> 232 s, shuffle 1.25 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.64 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 611 -> 582 s, shuffle 7.57 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 3.85 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 210 -> 226 s, shuffle 1.31 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.65 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -1,14 +1,17 @@
 """Stored vacancies that distort the reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import normalize_name
 from hirelake.operators.joins import lookup
 from hirelake.operators.percentiles import distribution, percentile
+from hirelake.operators.skew import HotKeys
 from hirelake.plans.rates.income import paid_only
 from hirelake.sources.scratch import materialize
 
+_POSTING = ("employer_id", "title", "digest")
+
 
 def implausible_salaries(priced: DataFrame, factor: float = 5.0, min_peers: int = 5) -> DataFrame:
     """Incomes over ``factor`` times above or below their title's median, such as hourly rates.
@@ -35,19 +38,46 @@ def repeated_postings(vacancies: DataFrame) -> DataFrame:
 
     The requirements travel through the shuffle as a SHA-256 digest of the whole text.
     """
-    posting = [
-        F.col("employer_id"),
-        normalize_name("vac_name").alias("title"),
-        F.unhex(F.sha2("vac_requirements", 256)).alias("digest"),
-    ]
+    owned = vacancies.filter(F.col("employer_id").isNotNull())
+    # Copies agree in these stored columns, so a group is never split between the two sides.
+    hot = HotKeys(owned, ["employer_id", "vac_requirements"]).is_hot()
     return (
-        vacancies.filter(F.col("employer_id").isNotNull())
-        .groupBy(*posting)
-        .agg(
-            F.min("vac_id").alias("first_vac_id"),
-            F.count("*").alias("copies"),
-            F.count_distinct("area_name").alias("area_count"),
-        )
+        _small_groups(_postings(owned.filter(~hot)))
+        .unionByName(_large_groups(_postings(owned.filter(hot))))
         .filter(F.col("copies") > 1)
         .select("first_vac_id", "employer_id", "title", "copies", "area_count")
     )
+
+
+def _postings(vacancies: DataFrame) -> DataFrame:
+    return vacancies.select(
+        "vac_id",
+        "area_name",
+        "employer_id",
+        normalize_name("vac_name").alias("title"),
+        F.unhex(F.sha2("vac_requirements", 256)).alias("digest"),
+    )
+
+
+def _small_groups(postings: DataFrame) -> DataFrame:
+    """One row per posting, with a single shuffle that brings all its copies to one task."""
+    in_order = Window.partitionBy(*_POSTING).orderBy(F.asc_nulls_last("vac_id"))
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = postings.select(
+        "*",
+        F.count("*").over(group).alias("copies"),
+        F.size(F.collect_set("area_name").over(group)).cast("bigint").alias("area_count"),
+        F.row_number().over(in_order).alias("place"),
+    )
+    return counted.filter(F.col("place") == 1).select(
+        *_POSTING, F.col("vac_id").alias("first_vac_id"), "copies", "area_count"
+    )
+
+
+def _large_groups(postings: DataFrame) -> DataFrame:
+    """The same for more copies than one task can take. Counting their areas takes two shuffles."""
+    return postings.groupBy(*_POSTING).agg(
+        F.min("vac_id").alias("first_vac_id"),
+        F.count("*").alias("copies"),
+        F.count_distinct("area_name").alias("area_count"),
+    )

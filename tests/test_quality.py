@@ -66,3 +66,37 @@ def test_exactly_five_times_the_median_is_still_plausible(spark):
     priced = literal_table(spark, list(enumerate(incomes)), "vac_id bigint, income double")
     flagged = anomalies.implausible_salaries(priced.withColumn("vac_name", F.lit("Курьер")))
     assert rows_of(flagged.select("income", "side")) == [(19.0, "low"), (501.0, "high")]
+
+
+def test_postings_are_shuffled_once_unless_they_are_hot(spark, awkward):
+    assert len(shuffled_columns(plan_of(queries.repeated_postings(spark, awkward.folder)))) == 1
+
+
+def test_hot_and_rare_postings_are_grouped_alike(either_session):
+    # Made-up vacancies. Employer 1 holds most rows, and vacancies 1 and 107 come twice.
+    areas = ["Ломск", "ломск", "", None]
+    vacancies = [(n, 1, " " * (n % 3) + "Курьер", None, areas[n % 4]) for n in [1, *range(1, 80)]]
+    vacancies += [
+        (100, 1, "Повар", None, "Тиша"),
+        (101, 1, "Курьер", "", "Тиша"),
+        (103, 2, "Шеф  повар", None, "Тиша"),
+        (102, 2, "шеф повар ", None, "Тиша"),
+        (104, 2, "шеф повар", "", "Ломск"),
+        (105, 2, None, "SQL", None),
+        (106, 2, None, "SQL", None),
+        (107, 3, "", "SQL", ""),
+        (107, 3, "", "SQL", ""),
+        (108, None, "Курьер", "SQL", "Тиша"),
+        (109, None, "Курьер", "SQL", "Тиша"),
+        (None, 4, "Курьер", "SQL", "Тиша"),
+        (110, 4, "Курьер", "SQL", "Ломск"),
+    ]
+    schema = "vac_id long, employer_id long, vac_name string, vac_requirements string"
+    stored = literal_table(either_session, vacancies, f"{schema}, area_name string")
+    assert rows_of(anomalies.repeated_postings(stored)) == [
+        (1, 1, "курьер", 80, 3),
+        (102, 2, "шеф повар", 2, 1),
+        (105, 2, None, 2, 0),
+        (107, 3, "", 2, 1),
+        (110, 4, "курьер", 2, 2),
+    ]
