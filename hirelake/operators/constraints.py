constraint_check: drop redeliveries within the shuffle by URL

Symptom: constraint_check shuffled 98 MB for 67 MB of tables.
Evidence: 87 MB were whole offending rows dealt out by feed_id to drop redeliveries, and their ids were then deduplicated again. A large feed had already been shuffled whole for the URL join.
Fix: Copies share their URL, so they are dropped once, partitioned by URL. That reuses the join's shuffle on a large feed and compresses better on a small one. Hot URLs still go by feed_id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 451 -> 467 s, shuffle 1.92 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.85 GB, longest task 9 -> 27 s, peak JVM execution memory of a task 440 -> 432 MB; at 6 GB of input CPU 1431 -> 1157 s, shuffle 11.56 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 4.98 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 475 -> 430 s, shuffle 1.92 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.85 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 440 -> 432 MB.

@@ -39,31 +39,41 @@ def flag_orphans(rows: DataFrame, key: str, parent_keys: DataFrame, flag: str) -
 
 def flag_collisions(
     rows: DataFrame,
-    claim: Column,
+    claim: Column | str,
     order: Sequence[str],
     stored_keys: DataFrame | None = None,
+    *,
+    skewed: bool = True,
 ) -> DataFrame:
     """Unique key: flag the rows that cannot have the value they ``claim``. Null claims nothing.
 
     ``key_repeated`` is true if a row earlier by ``order`` claims the same value, and
     ``key_stored`` if the one column of ``stored_keys`` has it. Only contested values are joined
     back to the rows, and a small batch scans the stored keys without shuffling them.
+
+    Turn ``skewed`` off for rows without hot values. If the claim is a column's name, a join that
+    shuffles such rows leaves them partitioned by that column, for later steps to use.
     """
+    key, value = (claim, F.col(claim)) if isinstance(claim, str) else ("_claim", claim)
     turn = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    claiming = rows.withColumns({"_claim": claim, "_turn": turn})
+    claiming = rows.withColumns({key: value, "_turn": turn})
     claims = (
-        claiming.filter(F.col("_claim").isNotNull())
-        .groupBy("_claim")
+        claiming.filter(F.col(key).isNotNull())
+        .groupBy(key)
         .agg(F.min("_turn").alias("_first"), (F.count("*") > 1).alias("_shared"))
     )
     if stored_keys is None:
         claims = claims.withColumn("_stored", F.lit(False))
     else:
         claims = materialize(claims, "claims")
-        taken = lookup(stored_keys.toDF("_claim"), claims.select("_claim"), "_claim", "left_semi")
-        claims = claims.join(taken.distinct().withColumn("_stored", F.lit(True)), "_claim", "left")
+        taken = lookup(stored_keys.toDF(key), claims.select(key), key, "left_semi")
+        claims = claims.join(taken.distinct().withColumn("_stored", F.lit(True)), key, "left")
     contested = materialize(claims.filter(F.col("_shared") | F.col("_stored")), "contested")
-    return lookup(claiming, contested, "_claim", "left").select(
+    if skewed or is_small(contested):
+        flagged = lookup(claiming, contested, key, "left")
+    else:
+        flagged = claiming.join(contested.hint("merge"), key, "left")
+    return flagged.select(
         *rows.columns,
         is_true("_stored").alias("key_stored"),
         is_true(F.col("_turn") > F.col("_first")).alias("key_repeated"),

@@ -1,5 +1,7 @@
 """Common views of the crawl feed, which has one row per sighting of a vacancy."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,12 @@ def is_archived() -> Column:
     return is_true("archived")
 
 
-def each_sighting_once(feed: DataFrame) -> DataFrame:
-    """Drop redeliveries. Rows with the same ``feed_id`` are copies of each other."""
-    return feed.dropDuplicates(["feed_id"])
+def each_sighting_once(feed: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
+    """Drop redeliveries. Rows with the same ``feed_id`` are copies of each other.
+
+    If the feed is ``partitioned_by`` any columns, its copies lie together and need no shuffle.
+    """
+    return feed.dropDuplicates([*partitioned_by, "feed_id"])
 
 
 def identified(feed: DataFrame, *columns: Column | str) -> DataFrame:

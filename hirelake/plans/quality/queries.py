@@ -75,10 +75,10 @@ def constraint_check(spark: SparkSession, data_dir: str, folder: str | None = No
     """
     data = DataFolder(spark, data_dir)
     stored = map(data.table, ("vacancies", "employers", "exchange_rate"))
-    offending = each_sighting_once(staged.offending_rows(data.table("vacancy_feed"), *stored))
+    offending = staged.offending_sightings(data.table("vacancy_feed"), *stored)
     folder = folder or new_folder(spark, "quarantine")
     offending.write.parquet(folder)
-    return staged.violations(spark.read.schema(offending.schema).parquet(folder))
+    return staged.violations(spark.read.schema(offending.schema).parquet(folder), has_copies=False)
 
 
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:

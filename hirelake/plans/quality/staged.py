@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hirelake.functions.json_values import Field
 from hirelake.functions.logic import names_where
 from hirelake.operators.constraints import flag_collisions
+from hirelake.operators.skew import HotKeys
+from hirelake.plans.feed import each_sighting_once
 from hirelake.plans.loading import rules
 from hirelake.sources.responses import conform, explode_records, triage
 from hirelake.sources.tables import literal_table
@@ -23,26 +25,54 @@ def cast_failures(responses: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def offending_rows(
-    batch: DataFrame, vacancies: DataFrame, employers: DataFrame, rates: DataFrame
+    batch: DataFrame,
+    vacancies: DataFrame,
+    employers: DataFrame,
+    rates: DataFrame,
+    *,
+    skewed: bool = True,
 ) -> DataFrame:
     """The rows that would break a constraint on insert, with all they break as ``reason``.
 
     Unlike in a load, each rule is judged alone: an invalid row still takes its URL.
+    Turn ``skewed`` off for a batch without hot URLs.
     """
     flagged, key_rules = rules.with_key_rules(batch, rates, employers)
-    flagged = flag_collisions(flagged, F.col("vac_url"), ["feed_id"], vacancies.select("vac_url"))
+    stored = vacancies.select("vac_url")
+    flagged = flag_collisions(flagged, "vac_url", ["feed_id"], stored, skewed=skewed)
     broken = {**rules.null_rules(), **rules.length_rules(), **key_rules, **rules.url_rules()}
     return breaking(flagged, broken).select(*batch.columns, "reason")
 
 
+def offending_sightings(
+    feed: DataFrame, vacancies: DataFrame, employers: DataFrame, rates: DataFrame
+) -> DataFrame:
+    """The feed's ``offending_rows`` without redeliveries.
+
+    A large feed is shuffled by URL to be checked. Copies share their URL, so they are dropped
+    within that same shuffle. Only the rows of hot URLs are dealt out by ``feed_id`` instead.
+    """
+    hot = HotKeys(feed, ["vac_url"])
+    usual = offending_rows(feed.filter(~hot.is_hot()), vacancies, employers, rates, skewed=False)
+    # A vacancy's sightings mostly repeat its texts, which compress well when they are adjacent.
+    by_url = usual.sortWithinPartitions("vac_url").repartition("vac_url")
+    offending = each_sighting_once(by_url, partitioned_by=["vac_url"])
+    if not hot:
+        return offending
+    crowded = offending_rows(feed.filter(hot.is_hot()), vacancies, employers, rates)
+    return offending.union(each_sighting_once(crowded))
+
+
 def breaking(batch: DataFrame, broken: Mapping[str, Column]) -> DataFrame:
     """The rows that break any of the given rules, with the rules' names as ``reason``."""
     return batch.withColumn("reason", names_where(broken)).filter(~rules.is_accepted())
 
 
-def violations(offending: DataFrame) -> DataFrame:
-    """One row per ``feed_id`` and broken rule."""
-    reasons = offending.select("feed_id", "reason").distinct()
+def violations(offending: DataFrame, *, has_copies: bool = True) -> DataFrame:
+    """One row per ``feed_id`` and broken rule. Rows known to have no copies need no shuffle."""
+    reasons = offending.select("feed_id", "reason")
+    if has_copies:
+        reasons = reasons.distinct()
     return reasons.select("feed_id", F.explode(F.split("reason", ",")).alias("violation"))
 
 

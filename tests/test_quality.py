@@ -2,12 +2,24 @@
 
 from datetime import UTC, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from hirelake.operators.joins import BROADCAST_SETTING
 from hirelake.plans.quality import anomalies, crawl_audit, queries
+from hirelake.schemas import VACANCY_FEED
 from hirelake.sources.tables import literal_table
 from tests.awkward import write_tables
-from tests.compare import plan_of, rows_of, shuffled_columns
+from tests.compare import plan_of, rows_of, shuffled_columns, written_plans
+
+
+@pytest.fixture(scope="module")
+def large_feed_session(spark):
+    """A session in which the awkward employers and currencies are small, but the URLs are not."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "1000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 def test_triage_quarantines_exactly_the_unusable_responses_with_their_body(
@@ -27,6 +39,39 @@ def test_offending_rows_are_quarantined_whole_and_once(spark, awkward, tmp_path)
     assert rows_of(spark.read.parquet(folder).select(*feed.columns)) == rows_of(offending) != []
 
 
+def test_a_large_feed_is_shuffled_once_to_be_checked(large_feed_session, awkward_dir):
+    with written_plans() as plans:
+        violations = queries.constraint_check(large_feed_session, awkward_dir)
+    shuffles = [columns for plan in plans for columns in shuffled_columns(plan)]
+    assert "SortMergeJoin" in plans[-1]
+    assert sum("feed_id" in columns for columns in shuffles) == 1
+    assert shuffled_columns(plan_of(violations)) == []
+
+
+@pytest.mark.parametrize("session", ["spark", "large_feed_session", "at_scale"])
+def test_redelivered_rows_offend_once_whatever_their_url(request, session, tmp_path):
+    # Made-up sightings, each delivered twice. Most have the URL "hot" or none.
+    session = request.getfixturevalue(session)
+    urls = ["new", "stored", "", "", "Hot", *["hot"] * 30, *[None] * 30]
+    feed = [
+        {"feed_id": n, "vac_outid": 7, "vac_name": "", "vac_url": url} for n, url in enumerate(urls)
+    ]
+    feed += [{"feed_id": 90, "employer_id": 1, "vac_name": ""}, {"feed_id": None, "vac_outid": 7}]
+    tables = {"vacancy_feed": feed * 2, "vacancies": [{"vac_url": "stored"}, {"vac_url": None}] * 2}
+    folder = str(tmp_path / "quarantine")
+    violations = queries.constraint_check(session, write_tables(tmp_path, tables), folder)
+    assert rows_of(violations) == [
+        (1, "url_stored"),
+        *[(n, "url_repeated") for n in [3, *range(6, 35)]],
+        (90, "null_vac_outid"),
+        (90, "unknown_employer"),
+        (None, "null_vac_name"),
+    ]
+    quarantined = session.read.parquet(folder)
+    assert quarantined.columns == [*VACANCY_FEED.names, "reason"]
+    assert rows_of(quarantined.select("feed_id")) == [(n,) for n in [1, 3, *range(6, 35), 90, None]]
+
+
 def test_the_profile_drops_redeliveries_without_shuffling_their_texts(spark, awkward):
     shuffles = shuffled_columns(plan_of(queries.vacancy_column_profile(spark, awkward.folder)))
     (by_sighting,) = [columns.split(", ") for columns in shuffles if "feed_id" in columns]
